@@ -1,0 +1,73 @@
+"""Comparing Spark results with their SQL definitions and with each other."""
+
+from __future__ import annotations
+
+import math
+from contextlib import contextmanager
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortline.definitions import definition
+from cohortline.sources.schemas import SCHEMAS
+
+
+def run_sql(folder: str | Path, statement: str) -> pa.Table:
+    """The result of a DuckDB statement over the input tables in a folder."""
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            path = Path(folder, f"{name}.parquet")
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+        return database.sql(statement).to_arrow_table()
+
+
+def defined(folder: str | Path, name: str) -> pa.Table:
+    """What the SQL definition ``name`` gives for the input tables in a folder."""
+    return run_sql(folder, definition(name))
+
+
+def _sorted_rows(table: pa.Table) -> list[tuple]:
+    def key(row: tuple) -> tuple:
+        exact = [repr(value) for value in row if not isinstance(value, float)]
+        return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
+
+    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=key)
+
+
+def _same(left, right) -> bool:
+    if isinstance(left, float) and isinstance(right, float):
+        return math.isclose(left, right, rel_tol=1e-9) or math.isnan(left) and math.isnan(right)
+    return left == right
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Both have the same columns and types in the same order, and the same rows in any order."""
+    actual, expected = (
+        table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected)
+    )
+    assert actual.column_names == expected.column_names
+    for got, wanted in zip(actual.schema, expected.schema):
+        assert got.type.id == wanted.type.id, f"{got.name} is {got.type}, not {wanted.type}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
+    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
+        pairs = zip(actual.column_names, got, wanted)
+        wrong = {name: (left, right) for name, left, right in pairs if not _same(left, right)}
+        assert not wrong, f"{wrong} in the row that starts with {got[:3]}"
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings that hold inside a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
