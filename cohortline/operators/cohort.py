@@ -52,7 +52,11 @@ def enrich_cohort(
     shift_days: Column,
     config: StudyConfig,
 ) -> DataFrame:
-    """The cohort rows of ``members``. ``shift_days`` is the largest shift in the whole cohort."""
+    """The cohort rows of ``members``, followed by any further columns that they have.
+
+    ``shift_days`` is the largest date shift in the whole cohort.
+    """
+    further = (name for name in members.columns if name not in COHORT_COLUMNS)
     traits = persons.distinct_persons(
         person, *persons.BIRTH_PARTS, *persons.SOURCE_LABELS, "location_id"
     )
@@ -61,5 +65,5 @@ def enrich_cohort(
         persons.attach_addresses(known, person, location)
         .join(sites.withColumnRenamed("run_date", "data_extraction_date"), "data_partner_id")
         .withColumns(persons.reporting_groups(config) | persons.birth_and_age(shift_days, config))
-        .select(*COHORT_COLUMNS)
+        .select(*COHORT_COLUMNS, *further)
     )

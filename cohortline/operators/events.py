@@ -22,10 +22,10 @@ def dated(events: DataFrame) -> DataFrame:
     return events.where(F.isnotnull("date"))
 
 
-def positive_tests(measurement: DataFrame, tests: Lookup, positive: Lookup) -> DataFrame:
-    """(person_id, date) of every measurement that is one of the tests with a positive result."""
+def tests_with_result(measurement: DataFrame, tests: Lookup, results: Lookup) -> DataFrame:
+    """(person_id, date) of every measurement that is one of the tests with one of the results."""
     events = coded_events(measurement, MEASUREMENTS, "value_as_concept_id")
-    found = positive.keep(tests.keep(events, "concept_id"), "value_as_concept_id")
+    found = results.keep(tests.keep(events, "concept_id"), "value_as_concept_id")
     return found.select(*PERSON_DAY)
 
 

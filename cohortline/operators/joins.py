@@ -41,6 +41,8 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 def hot_keys(frame: DataFrame, key: str) -> dict[Any, int]:
     """The most frequent values of ``key`` that overload a task, with the tasks that each needs."""
+    if frame.isStreaming:
+        return {}
     per_task = int(frame.sparkSession.conf.get(*HOT_KEY_ROWS))
     heavy = frame.groupBy(key).count().where(F.col("count") > per_task)
     heaviest = heavy.orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)

@@ -78,7 +78,7 @@ def lab_values(
 ) -> DataFrame:
     """One row per dated numeric result and quantitative set that holds its concept."""
     sets = concepts.carrying(PREFIX, "harmonized_flag", "lower_bound", "upper_bound")
-    tagged = sets.tag(dated(numeric_results(measurement)), "concept_id")
+    tagged = sets.tag(dated(numeric_results(measurement)), "concept_id").where(F.isnotnull(PREFIX))
     named = units.describe(tagged, "harmonized_unit_concept_id")
     return choose_value_and_unit(named, rejected_value)
 

@@ -63,10 +63,12 @@ def severity_classes(
     )
 
 
-def baseline_covariates(aged: DataFrame, days: DataFrame, config: StudyConfig) -> DataFrame:
+def baseline_covariates(
+    aged: DataFrame, days: DataFrame, config: StudyConfig, keep: Sequence[str] = ()
+) -> DataFrame:
     """What was known on the index date: age, sex, risk factors and vaccination.
 
-    ``aged`` are the members with their ``age_at_covid`` and ``sex``.
+    ``aged`` are the members with their ``age_at_covid`` and ``sex``, and the columns to ``keep``.
     """
     sources = {name: name for name in RISK_FLAGS} | {"vaccinated": "had_vaccine_administered"}
     index = F.col(config.index_column)
@@ -82,6 +84,7 @@ def baseline_covariates(aged: DataFrame, days: DataFrame, config: StudyConfig) -
             age_group(age).alias("age_group"),
             is_male(F.col("sex")).alias("male"),
             *(flag(F.col(source) <= index).alias(name) for name, source in sources.items()),
+            *keep,
         )
     )
 

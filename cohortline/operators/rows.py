@@ -5,8 +5,23 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows held in the plan itself, so that Spark knows their size and starts no Python."""
+    fields, rows = StructType.fromDDL(schema), list(rows)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
+
+
+def as_rows(records: Iterable[Mapping[str, Column]]) -> Column:
+    """A generator that turns each input row into one row per record, with the records' keys."""
+    structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in records)
+    return F.inline(F.array(*structs))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -14,6 +29,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def beside(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
+    """Summaries with one row per key, side by side. Unlike in a join, null keys match."""
+    rows = stack(summaries)
+    values = (F.max(name).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*values)
+
+
 def smallest_row(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Per key, the columns ``order`` of the row that sorts first by them, nulls last."""
     ranked = (

@@ -112,6 +112,21 @@ def timing_flags(positive: Column, config: StudyConfig) -> dict[str, Column]:
     return flags
 
 
+def closest_to_index(days: DataFrame, indexed: DataFrame, *columns: str) -> DataFrame:
+    """Per member: ``date``, ``offset_days`` and the columns of the day nearest to the index.
+
+    Of two equally near days the earlier is taken. A member without days gets nulls.
+    """
+    offset = F.datediff("date", "index_date")
+    distance = 2 * F.abs(offset) + flag(offset > 0)
+    return (
+        indexed.join(days, "person_id", "left")
+        .withColumn("offset_days", offset)
+        .groupBy("person_id", "index_date")
+        .agg(*(F.min_by(name, distance).alias(name) for name in ("date", "offset_days", *columns)))
+    )
+
+
 def fill_indicators(frame: DataFrame) -> DataFrame:
     """Turn nulls into 0 in the int columns. Counts, ages and lab values keep their nulls."""
     return frame.fillna(0, [name for name, kind in frame.dtypes if kind == "int"])

@@ -65,8 +65,12 @@ outcomes AS (
 units AS (
     SELECT list_sort(list(DISTINCT COLUMNS('_unit$')), 'ASC', 'NULLS LAST') FROM day_facts
 )
-SELECT *, unnest((SELECT units FROM units))
-FROM confirmed_cohort
+SELECT * EXCLUDE (lists), unnest(lists)
+FROM (SELECT * REPLACE (
+                 coalesce(observation_period_before_covid, 0) AS observation_period_before_covid,
+                 coalesce(observation_period_post_covid, 0) AS observation_period_post_covid),
+             (SELECT units FROM units) AS lists
+      FROM confirmed_cohort)
 JOIN pre USING (person_id)
 JOIN strong USING (person_id)
 JOIN weak USING (person_id)

@@ -14,6 +14,7 @@ from cohortline.config import COVID_STUDY, StudyConfig
 from cohortline.operators import (
     concepts,
     events,
+    infections,
     measurements,
     outcomes,
     persons,
@@ -132,8 +133,8 @@ class Study:
 
     def positive_tests(self, measurement: DataFrame) -> DataFrame:
         """(person_id, date) of the positive PCR and antigen tests, undated ones included."""
-        tests = self.concept_set(self.config.test_set)
-        return events.positive_tests(measurement, tests, self.concept_set(self.config.positive_set))
+        tests, positive = map(self.concept_set, (self.config.test_set, self.config.positive_set))
+        return events.tests_with_result(measurement, tests, positive)
 
     def diagnoses(self, conditions: DataFrame) -> DataFrame:
         """(person_id, date) of the diagnoses, undated ones included."""
@@ -144,15 +145,19 @@ class Study:
         found = self.positive_tests(measurement), self.diagnoses(conditions)
         return events.evidence(*map(events.dated, found))
 
-    def test_days(self, measurement: DataFrame) -> DataFrame:
-        """The members' daily test flags."""
-        flagged = measurements.flag_results(
+    def outcomes_of_tests(self, measurement: DataFrame) -> DataFrame:
+        """(person_id, date, positive) of the dated PCR and antigen tests."""
+        tests, positive = map(self.concept_set, (self.config.test_set, self.config.positive_set))
+        return infections.outcomes_of_tests(measurement, tests, positive)
+
+    def result_flags(self, measurement: DataFrame) -> DataFrame:
+        """Everyone's qualitative tests, with a positive and a negative flag per kind of test."""
+        return measurements.flag_results(
             measurement,
             self.measurement_concepts.having("is_qual", 1),
             self.features.tests,
             self.config.shared_result_flags,
         )
-        return self.of_members(timeline.collapse_person_day(flagged))
 
     def lab_values(self, measurement: DataFrame, *prefixes: str) -> DataFrame:
         """Everyone's range-checked results of the given measures, or of all measures."""
@@ -162,11 +167,6 @@ class Study:
         rejected = self.config.rejected_value
         return measurements.lab_values(measurement, sets, self.unit_names, rejected)
 
-    def lab_maxima(self, measurement: DataFrame, *prefixes: str) -> DataFrame:
-        """The members' greatest daily :meth:`lab_values`."""
-        values = self.lab_values(measurement, *prefixes)
-        return self.of_members(measurements.daily_max_measurement(values))
-
     # The cohort
 
     @cached_property
@@ -241,7 +241,13 @@ class Study:
     @cached_property
     def qualitative_days(self) -> DataFrame:
         """The table of daily test flags."""
-        return self.test_days(self.table("measurement"))
+        flagged = self.result_flags(self.table("measurement"))
+        return self.of_members(timeline.collapse_person_day(flagged))
+
+    def lab_maxima(self, *prefixes: str) -> DataFrame:
+        """The members' greatest daily value of the given measures, or of all measures."""
+        values = self.lab_values(self.table("measurement"), *prefixes)
+        return self.of_members(measurements.daily_max_measurement(values))
 
     @cached_property
     def quantitative_days(self) -> DataFrame:

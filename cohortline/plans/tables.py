@@ -117,8 +117,7 @@ def cohort_visit_history(spark: SparkSession, source: Source) -> DataFrame:
 
 def daily_lab_maxima(spark: SparkSession, source: Source) -> DataFrame:
     """Each member's highest range-checked value per day and measure, with its unit."""
-    study = Study.of(spark, source)
-    return study.lab_maxima(study.table("measurement"))
+    return Study.of(spark, source).lab_maxima()
 
 
 def daily_bmi_obesity(spark: SparkSession, source: Source) -> DataFrame:

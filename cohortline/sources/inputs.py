@@ -78,6 +78,10 @@ class Inputs:
         changed._loaded = self._loaded
         return changed
 
+    def reopened(self) -> Inputs:
+        """These inputs with the files that their tables have now."""
+        return Inputs(self.spark, self._location, self._storage, self._given)
+
     def check(self, names: Iterable[str] = tuple(SCHEMAS)) -> None:
         """Load the named tables and raise one :class:`InputError` with all their problems."""
 

@@ -7,7 +7,7 @@ Each table is a plain Parquet folder that any tool can read. A small JSON record
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 from uuid import uuid4
@@ -34,14 +34,14 @@ class TableRecord:
 
     ``size`` is set only while the table is whole. ``staged`` names the finished copy of an edit
     that is being published. ``stamp`` identifies the inputs and parameters behind the rows, and
-    ``batches`` are the deliveries that have been merged in.
+    ``batch`` is the number of the last delivery that was merged in.
     """
 
     schema: dict[str, Any]
     size: int | None = None
     staged: str | None = None
     stamp: str | None = None
-    batches: Sequence[str] = ()
+    batch: int | None = None
     bucket_by: str | None = None
     buckets: int = 1
     staged_buckets_only: bool = False
@@ -55,12 +55,18 @@ def replacing_keys(*keys: str) -> Merge:
     """The merge in which new rows take the place of all stored rows with the same keys."""
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        changed = changes.select(*keys).distinct()
-        return stored.join(changed, list(keys), "left_anti").unionByName(changes)
+        changed = changes.select(*(F.col(key).alias(f"changed_{key}") for key in keys)).distinct()
+        same = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in keys]
+        return stored.join(changed, same, "left_anti").unionByName(changes)
 
     return merge
 
 
+def reducing_with(reduce: Callable[[DataFrame], DataFrame]) -> Merge:
+    """The merge that reduces stored and new rows together to one row per key."""
+    return lambda stored, changes: reduce(stored.unionByName(changes))
+
+
 class TableStore:
     """The tables in one output folder; without ``root``, in a new scratch folder.
 
@@ -108,12 +114,16 @@ class TableStore:
         self.set_note(name, asdict(record))
         return record
 
-    def write(self, name: str, rows: DataFrame, stamp: str | None = None) -> DataFrame:
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the table, in place of an earlier one, and return the stored table."""
-        record = replace(self.begin(name, rows.schema), stamp=stamp)
+        record = self.begin(name, rows.schema)
         self._save(rows, self.path(name), record)
         return self._scan(self.path(name), self._finish(name, record))
 
+    def certify(self, name: str, stamp: str) -> None:
+        """Record what a table was built from, once it has been written and checked."""
+        self.set_note(name, asdict(replace(self._record(name), stamp=stamp)))
+
     def edit(self, name: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace a table by a function of its rows, and return the stored table."""
         record = self.resume(name)
@@ -121,32 +131,30 @@ class TableStore:
         return self.read(name)
 
     def upsert(
-        self, name: str, changes: DataFrame, merge: Merge, bucket_by: str, batch: str | None = None
+        self, name: str, changes: DataFrame, merge: Merge, bucket_by: str, batch: int | None = None
     ) -> None:
         """Merge ``changes`` into a table, creating it if need be.
 
         Rows are spread over partition folders by the SQL expression ``bucket_by``, which may
         depend on key columns only. Just the folders in which changes fall are read and rewritten.
-        A named ``batch`` is recorded together with its rows and is skipped if it comes again.
+        The number ``batch`` is recorded in the same step that completes the merge.
         """
-        applied = [batch] if batch else []
         layout = {"bucket_by": bucket_by, "buckets": self._buckets}
         record = self.resume(name)
         if record is None:
             self._refuse_damaged(name)
-            record = replace(self.begin(name, changes.schema), batches=applied, **layout)
+            record = replace(self.begin(name, changes.schema), batch=batch, **layout)
             self._save(self._bucketed(changes, record), self.path(name), record)
             self._finish(name, record)
             return
-        if batch in record.batches:
-            return
 
         stored = self._scan(self.path(name), record)
-        edited = replace(record, stamp=None, batches=[*record.batches, *applied])
+        edited = replace(record, stamp=None, batch=batch)
         changes = changes.persist()
         try:
             if record.bucket_by is None:
-                self._stage_and_publish(name, merge(stored, changes), replace(edited, **layout))
+                edited = replace(edited, schema=changes.schema.jsonValue(), **layout)
+                self._stage_and_publish(name, merge(stored, changes), edited)
             elif touched := changes.select(record.bucket()).distinct().collect():
                 stored = stored.where(F.col(BUCKET).isin([row[0] for row in touched]))
                 edited = replace(edited, staged_buckets_only=True)
