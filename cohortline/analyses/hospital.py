@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortline.columns import GRADES, STRONG, WEAK, Grade
+from cohortline.columns import GRADES, PERSON_DAY, STRONG, WEAK, Grade
 from cohortline.functions.dates import each_date, in_first_stay, length_of_stay
 from cohortline.functions.severity import DEATH
 from cohortline.functions.values import any_of, flag
@@ -15,7 +15,6 @@ from cohortline.operators.infections import admission_days
 from cohortline.operators.ordering import local_running_totals, quantile
 from cohortline.operators.outcomes import flag_onsets
 from cohortline.operators.rows import as_rows
-from cohortline.operators.timeline import collapse_person_day
 from cohortline.operators.visits import merge_stays
 from cohortline.plans.study import Source, Study
 
@@ -62,9 +61,8 @@ def daily_hospital_census(spark: SparkSession, source: Source) -> DataFrame:
     first_day, last_day = F.lit(study.config.earliest_event), F.col("run_date")
     changes = (
         merge_stays(study.table("microvisits"))
-        .join(study.person_sites, "person_id")
+        .join(study.sites.tag(study.person_sites, "data_partner_id"), "person_id")
         .join(study.table("covid_episodes"), "person_id", "left")
-        .join(study.sites, "data_partner_id")
         .select("data_partner_id", "run_date", as_rows(_census_changes(first_day, last_day)))
         .where(F.col("day").between(first_day, last_day))
         .groupBy("data_partner_id", "run_date", "day")
@@ -155,7 +153,8 @@ def _treatment_path(treatments: Sequence[str]) -> Column:
         return F.concat_ws("+", *(F.when(F.col(name) == day, name) for name in sorted(treatments)))
 
     days = F.sort_array(F.array_distinct(F.array_compact(F.array(*treatments))))
-    return F.when(F.size(days) > 0, F.array_join(F.transform(days, started_on), ">")).otherwise("none")
+    path = F.array_join(F.transform(days, started_on), ">")
+    return F.when(F.size(days) > 0, path).otherwise("none")
 
 
 def inpatient_treatment_paths(
@@ -165,7 +164,8 @@ def inpatient_treatment_paths(
     study = Study.of(spark, source)
     stays = study.table("covid_episodes").where(length_of_stay(STRONG) >= 0)
     treated = study.prepared_days.where(any_of(F.col(name) == 1 for name in treatments))
-    in_stay = collapse_person_day(treated).join(stays, "person_id").where(in_first_stay("date", STRONG))
+    days = treated.select(*PERSON_DAY, *treatments).distinct()
+    in_stay = days.join(stays, "person_id").where(in_first_stay("date", STRONG))
     return (
         study.with_severity(study.indexed.join(stays, "person_id", "left_semi"))
         .join(flag_onsets(in_stay, treatments), "person_id", "left")

@@ -58,12 +58,13 @@ def time_to_negative_test(spark: SparkSession, source: Source) -> DataFrame:
     study = Study.of(spark, source)
     day, first, positive = F.col("date"), F.col("first_positive_date"), F.col("pcr_ag_pos") == 1
     cleared = (day > first) & (F.col("pcr_ag_neg") == 1) & ~positive
+    first_cleared = F.min(F.when(cleared, day)).over(Window.partitionBy("person_id"))
     until_cleared = F.isnull("negative_date") | (day < F.col("negative_date"))
     return (
         study.members.select("person_id", F.col(FIRST_POSITIVE).alias("first_positive_date"))
         .where(first.isNotNull())
         .join(study.qualitative_days, "person_id", "left")
-        .withColumn("negative_date", F.min(F.when(cleared, day)).over(Window.partitionBy("person_id")))
+        .withColumn("negative_date", first_cleared)
         .groupBy("person_id", "first_positive_date", "negative_date")
         .agg(
             F.datediff("negative_date", first).alias("days_to_negative"),

@@ -50,7 +50,7 @@ def weekly_incidence(spark: SparkSession, source: Source) -> DataFrame:
     """
     study = Study.of(spark, source)
     weekly = (
-        study.indexed.join(study.sites, "data_partner_id")
+        study.sites.tag(study.indexed, "data_partner_id")
         .where(is_plausible("index_date", "run_date", study.config))
         .groupBy("data_partner_id", week_start("index_date").alias("week"))
         .count()

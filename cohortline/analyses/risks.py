@@ -39,12 +39,13 @@ def kaplan_meier(followed: DataFrame, group: Sequence[str]) -> DataFrame:
         F.count("*").alias("leaving"), F.sum("died").alias("deaths")
     )
     at_risk = F.col(TOTAL) - F.col(RUNNING) + F.col("leaving")
+    so_far = Window.partitionBy(*group).orderBy("day")
     surviving = 1 - F.col("deaths") / F.col("at_risk")
     return (
         local_running_totals(exits, group, ["day"], "leaving")
         .where(F.col("deaths") > 0)
         .select(*group, "day", at_risk.alias("at_risk"), "deaths")
-        .withColumn("survival", F.product(surviving).over(Window.partitionBy(*group).orderBy("day")))
+        .withColumn("survival", F.product(surviving).over(so_far))
     )
 
 
@@ -112,7 +113,9 @@ def new_onset_conditions(
     """Per condition and severity, how many members first had it charted after the index."""
     study = Study.of(spark, source)
     onsets = flag_onsets(study.prepared_days, conditions)
-    delays = ({"condition": F.lit(name), "days": F.datediff(name, "index_date")} for name in conditions)
+    delays = (
+        {"condition": F.lit(name), "days": F.datediff(name, "index_date")} for name in conditions
+    )
     group = ["condition", "severity_level"]
     per_delay = (
         study.with_severity(study.indexed)

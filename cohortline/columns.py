@@ -56,10 +56,6 @@ class Grade:
     def in_ed(self) -> str:
         return f"during_first_{self.name}_covid_ed_visit"
 
-    @property
-    def life_support(self) -> str:
-        return f"life_support_in_{self.name}_stay"
-
 
 STRONG = Grade("strong")
 WEAK = Grade("weak")

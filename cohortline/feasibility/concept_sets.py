@@ -33,7 +33,7 @@ def cohorts_for_all_sets(spark: SparkSession, source: Source) -> DataFrame:
     """
     study = Study.of(spark, source)
     sets = Lookup.of(current_concepts(study.table("concept_set_members")))
-    known = study.person_sites.join(study.sites, "data_partner_id", "left_semi")
+    known = study.sites.keep(study.person_sites, "data_partner_id")
     charted = sets.keep(_dated_events(study, CONDITIONS), "concept_id").distinct()
     wait = study.config.reinfection_wait_days
     return (

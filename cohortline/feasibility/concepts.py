@@ -42,8 +42,8 @@ def approx_uncatalogued_concepts(
     the size of the vocabulary, so the counts are exact at the cost of a sketch.
     """
     study = Study.of(spark, source)
-    sheets = study.table("concept_sheets")
-    covered = current_concepts(study.table("concept_set_members")).join(sheets, SET_NAME, "left_semi")
+    sheets, members = study.table("concept_sheets"), study.table("concept_set_members")
+    covered = current_concepts(members).join(sheets, SET_NAME, "left_semi")
     events = stack(
         coded_events(study.table(table.name), table).withColumn("table_name", F.lit(table.name))
         for table in CODED_TABLES

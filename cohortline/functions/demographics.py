@@ -36,7 +36,7 @@ def impute_birth_date(year: Column, month: Column, day: Column) -> Column:
     return F.when(year.isNotNull(), text.try_cast("date"))
 
 
-def bound_birth_date(birth: Column, shift_days: Column, config: StudyConfig) -> Column:
+def bound_birth_date(birth: Column, shift_days: float, config: StudyConfig) -> Column:
     """The birth date if it is plausible, allowing for dates that sites shift into the future."""
     not_future = F.datediff(birth, F.lit(config.as_of)) <= shift_days
     return F.when((birth >= F.lit(config.earliest_birth)) & not_future, birth)
@@ -44,8 +44,7 @@ def bound_birth_date(birth: Column, shift_days: Column, config: StudyConfig) ->
 
 def age_at_index(birth: Column, index: Column) -> Column:
     """Completed years. In common years, a birthday on 29 February falls on the 28th."""
-    years = F.year(index) - F.year(birth)
-    return (years - flag(index < F.add_months(birth, years * 12))).cast("bigint")
+    return F.floor(F.months_between(index, birth) / 12)
 
 
 def age_group(age: Column) -> Column:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortline.columns import GRADES
-from cohortline.functions.values import any_of, first_label
+from cohortline.columns import GRADES, Grade
+from cohortline.functions.dates import in_death_window
+from cohortline.functions.values import first_label
 
 # Day flags for extracorporeal oxygenation and invasive ventilation.
 LIFE_SUPPORT_FLAGS = ("ecmo", "imv")
@@ -16,26 +15,29 @@ LIFE_SUPPORT_FLAGS = ("ecmo", "imv")
 MILD, MODERATE, SEVERE, DEATH = "Mild", "Moderate", "Severe", "Death"
 
 
-def on_life_support(columns: Collection[str]) -> Column:
-    """Whether a day row shows life support. A flag that is not among ``columns`` is 0."""
-    return any_of(F.col(name) == 1 for name in LIFE_SUPPORT_FLAGS if name in columns)
-
-
-def classify_severity(index: Column, died_in_window: Column) -> Column:
-    """The severity label of a row with the episode dates and each grade's life support flag.
+def classify_severity(index: str, deaths: str, support: str, death_window_days: int) -> Column:
+    """The severity label of a row with the episode dates and arrays of death and support days.
 
     Any strong signal outranks any weak one, so an emergency visit that is firmly tied to
     COVID-19 counts before ventilation in a stay that is only loosely tied to it.
     """
+
+    def soon_after_index(day: Column) -> Column:
+        return in_death_window(F.datediff(day, index), death_window_days)
+
+    def supported(grade: Grade) -> Column:
+        start, end = F.col(grade.stay_start), F.col(grade.stay_end)
+        return F.exists(support, lambda day: day.between(start, end))
+
     rules = {
-        "No_COVID_index": index.isNull(),
-        "Death_within_n_days_after_COVID_index": died_in_window,
+        "No_COVID_index": F.isnull(index),
+        "Death_within_n_days_after_COVID_index": F.exists(deaths, soon_after_index),
     }
     for grade in GRADES:
         signal = f"around_{grade.name}_signal_COVID_index"
-        rules[f"Severe_ECMO_IMV_in_Hosp_{signal}"] = F.col(grade.life_support)
-        rules[f"Moderate_Hosp_{signal}"] = F.col(grade.stay_start).isNotNull()
-        rules[f"Mild_ED_{signal}"] = F.col(grade.ed_date).isNotNull()
+        rules[f"Severe_ECMO_IMV_in_Hosp_{signal}"] = supported(grade)
+        rules[f"Moderate_Hosp_{signal}"] = F.isnotnull(grade.stay_start)
+        rules[f"Mild_ED_{signal}"] = F.isnotnull(grade.ed_date)
     return first_label(rules, "Mild_No_ED_or_Hosp_around_COVID_index")
 
 

@@ -1,21 +1,24 @@
-"""Regression by sums of products, each pass being one Spark aggregation.
+"""Regression by sums of products, each pass being one Spark job.
 
 Newton's method reaches the exact optimum in a handful of passes and gives the covariance of the
-estimates, which pooling needs. MLlib's first-order solver offers neither, nor a Cox model.
+estimates, which pooling needs. MLlib's penalised solver offers neither, nor a Cox model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.models import kernels
+from cohortline.sources.scratch import snapshot
+
 MOST_NEWTON_PASSES = 100
-_STEP_TOLERANCE = 1e-6
+_STEP_TOLERANCE = 1e-5
 
 
 class Likelihood(NamedTuple):
@@ -33,64 +36,35 @@ class Fit(NamedTuple):
     covariance: np.ndarray
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame in the executors' cache for the passes of one fit."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
-
-
-def numbers(values: np.ndarray) -> Column:
-    """A vector or matrix as one literal.
+def sum_by_key(
+    table: DataFrame, kernel: kernels.Kernel, shape: tuple[int, int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted values of the first column and, for each, the sum of ``kernel`` over its rows.
 
-    Spark passes an array to generated code by value, so a pass with new coefficients reuses the
-    code that was compiled for the last.
+    The columns must be numbers without nulls, and the first must have few values. Each task sends
+    one matrix per key, and a shuffle adds those up.
     """
+    parts = table.mapInArrow(partial(kernels.partial_sums, kernel), "key long, sums array<double>")
+    totals = (
+        parts.select("key", F.posexplode("sums").alias("place", "part"))
+        .groupBy("key", "place")
+        .agg(F.sum("part").alias("total"))
+        .toArrow()
+        .sort_by([("key", "ascending"), ("place", "ascending")])
+    )
+    return np.unique(totals["key"].to_numpy()), totals["total"].to_numpy().reshape(-1, *shape)
 
-    def text(part: np.ndarray) -> str:
-        return f"array({', '.join(map(text, part))})" if part.ndim else f"{float(part)!r}D"
-
-    return F.expr(text(np.asarray(values)))
-
-
-def dot(coefficients: str, terms: Sequence[str]) -> Column:
-    """The sum of SQL ``terms``, each multiplied by its entry of the array ``coefficients``."""
-    return F.expr(" + ".join(f"{coefficients}[{i}] * ({term})" for i, term in enumerate(terms)))
-
-
-def with_score(rows: DataFrame, terms: Sequence[str], coefficients: Column) -> DataFrame:
-    """Add the linear predictor as ``score``."""
-    weighted = rows.withColumn("coefficients", coefficients)
-    return weighted.withColumn("score", dot("coefficients", terms)).drop("coefficients")
-
-
-def logistic(score: Column) -> Column:
-    """The probability with the given log-odds."""
-    return 1 / (1 + F.exp(-score))
 
+def cross_products(rows: DataFrame, terms: Sequence[str], by: str) -> tuple[np.ndarray, np.ndarray]:
+    """Per value of the SQL expression ``by``, the sums of products of every two SQL ``terms``."""
+    table = rows.selectExpr(by, *terms).toDF("key", *(f"x{i}" for i in range(len(terms))))
+    return sum_by_key(table, kernels.cross_products, (len(terms), len(terms)))
 
-def cross_products(
-    rows: DataFrame, left: Sequence[str], right: Sequence[str], by: str = "0"
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted values of ``by`` and, for each, the matrix of sums of left term x right term.
 
-    All three are SQL expressions, and ``by`` must have few values. The left terms are unrolled
-    into rows, which keeps the aggregation narrow enough for whole-stage code generation.
-    """
-    factors = (f"double({term}) AS factor_{j}" for j, term in enumerate(right))
-    products = ", ".join(f"sum(term * factor_{j})" for j in range(len(right)))
-    sums = (
-        rows.selectExpr(f"{by} AS key", f"array({', '.join(left)}) AS terms", *factors)
-        .selectExpr("*", "posexplode(terms) AS (i, term)")
-        .groupBy("key", "i")
-        .agg(F.expr(f"array({products})").alias("sums"))
-        .toArrow()
-        .sort_by([("key", "ascending"), ("i", "ascending")])
-    )
-    matrices = np.array(sums["sums"].to_pylist()).reshape(-1, len(left), len(right))
-    return sums["key"].to_numpy()[:: len(left)], matrices
+def linear_predictor(coefficients: np.ndarray, terms: Sequence[str]) -> Column:
+    """The intercept plus each SQL term times its coefficient."""
+    products = (f"{value!r}D * ({term})" for value, term in zip(coefficients.tolist(), (1, *terms)))
+    return F.expr(" + ".join(products))
 
 
 def maximize(
@@ -105,7 +79,7 @@ def maximize(
         trial = best + step
         found = evaluate(trial)
         value = found.value.sum() - (penalty * trial**2).sum() / 2
-        if not value >= best_value - 1e-10 * abs(best_value):
+        if not np.isfinite(value) or value < best_value - 1e-10 * abs(best_value):
             step = step / 2
             continue
         best, best_value = trial, value
@@ -117,49 +91,49 @@ def maximize(
     raise ArithmeticError(f"the fit has not converged after {MOST_NEWTON_PASSES} passes")
 
 
+def _count_patterns(rows: DataFrame, key: str, event: str, terms: Sequence[str]) -> DataFrame:
+    """(key, count, events, 1, terms) per distinct key and terms, written for the passes to read.
+
+    With discrete terms, this table and so the cost of a pass stop growing with the cohort.
+    """
+    design = [f"x{i}" for i in range(len(terms) + 1)]
+    table = rows.selectExpr(key, event, "1", *terms).toDF("key", "event", *design)
+    counted = table.groupBy("key", *design).agg(
+        F.count("*").alias("count"), F.sum("event").alias("events")
+    )
+    return snapshot(counted.select("key", "count", "events", *design), "patterns")
+
+
 def fit_logistic(
     rows: DataFrame, label: str, terms: Sequence[str], ridge: float, model: str = "0"
 ) -> Fit | None:
     """Logistic regressions of a 0/1 ``label`` on an unpenalised intercept and the SQL ``terms``.
 
-    ``model`` numbers separate regressions from 0, which share their passes. Rows with equal terms
-    are counted first, so with discrete terms a pass does not grow with the cohort. There is no
-    fit, and the result is None, unless both labels occur.
+    ``model`` numbers separate regressions from 0, which share their passes. There is no fit, and
+    the result is None, unless both labels occur.
     """
-    design = ["1", *(f"x{i}" for i in range(len(terms)))]
-    named = (f"double({term}) AS {name}" for term, name in zip(terms, design[1:]))
-    counted = (
-        rows.selectExpr(f"{model} AS model", *named, f"{label} AS label")
-        .groupBy("model", *design[1:])
-        .agg(F.count("*").alias("n"), F.sum("label").alias("events"))
-    )
-    with cached(counted) as patterns:
-        sizes, events = cross_products(patterns, ["1"], ["n", "events"], "model")[1][:, 0].T
-        if not len(sizes) or (events == 0).any() or (events == sizes).any():
-            return None
-
-        def evaluate(coefficients: np.ndarray) -> Likelihood:
-            scored = with_score(patterns, design, numbers(coefficients)[F.col("model")])
-            right = [
-                *(f"n * p * (1 - p) * {name}" for name in design),
-                "events - n * p",
-                "events * score - n * (greatest(score, 0) + log1p(exp(-abs(score))))",
-            ]
-            fitted = scored.withColumn("p", logistic(F.col("score")))
-            _, sums = cross_products(fitted, design, right, "model")
-            return Likelihood(sums[:, 0, -1], sums[:, :, -2], sums[:, :, :-2])
-
-        start = np.zeros((len(sizes), len(design)))
-        start[:, 0] = np.log(events / (sizes - events))
-        return maximize(evaluate, start, np.array([0.0] + [ridge] * len(terms)))
-
-
-def with_probability(rows: DataFrame, terms: Sequence[str], fit: Fit | None, name: str) -> DataFrame:
-    """Add the probability that a single logistic fit gives each row; null without a fit."""
+    patterns = _count_patterns(rows, model, label, terms)
+    rates = patterns.groupBy("key").agg(F.sum("events") / F.sum("count")).collect()
+    rates = np.array([rate for _, rate in sorted(rates)])
+    if not len(rates) or np.isin(rates, (0, 1)).any():
+        return None
+    size = len(terms) + 1
+
+    def evaluate(coefficients: np.ndarray) -> Likelihood:
+        kernel = partial(kernels.logistic_terms, coefficients)
+        _, sums = sum_by_key(patterns, kernel, (size, size + 2))
+        return Likelihood(sums[:, 0, -1], sums[:, :, -2], sums[:, :, :-2])
+
+    start = np.zeros((len(rates), size))
+    start[:, 0] = np.log(rates / (1 - rates))
+    return maximize(evaluate, start, np.array([0.0] + [ridge] * len(terms)))
+
+
+def probability(fit: Fit | None, terms: Sequence[str]) -> Column:
+    """The probability that a single logistic fit gives a row; null without a fit."""
     if fit is None:
-        return rows.withColumn(name, F.lit(None).cast("double"))
-    scored = with_score(rows, ["1", *terms], numbers(fit.coefficients[0]))
-    return scored.withColumn(name, logistic(F.col("score"))).drop("score")
+        return F.lit(None).cast("double")
+    return 1 / (1 + F.exp(-linear_predictor(fit.coefficients[0], terms)))
 
 
 def fit_cox(followed: DataFrame, terms: Sequence[str], ridge: float) -> Fit:
@@ -168,31 +142,23 @@ def fit_cox(followed: DataFrame, terms: Sequence[str], ridge: float) -> Fit:
     Each pass sums the weighted terms per day of exit. The risk sets are running sums over those
     days, whose number the length of the study bounds.
     """
-    design = [f"x{i}" for i in range(len(terms))]
-    named = (f"double({term}) AS {name}" for term, name in zip(terms, design))
-    counted = (
-        followed.selectExpr("follow_up_days", *named, "died")
-        .groupBy("follow_up_days", *design)
-        .agg(F.count("*").alias("n"), F.sum("died").alias("deaths"))
-    )
-    with cached(counted) as patterns:
-
-        def evaluate(coefficients: np.ndarray) -> Likelihood:
-            scored = with_score(patterns, design, numbers(coefficients[0]))
-            left = ["1", *design]
-            right = [*(f"n * exp(score) * {name}" for name in left), "deaths"]
-            _, latest_first = cross_products(scored, left, right, "-follow_up_days")
-            with_deaths = latest_first[:, 0, -1] > 0
-            deaths = latest_first[with_deaths, 0, -1]
-            at_risk = latest_first[:, :, :-1].cumsum(axis=0)[with_deaths]
-            moments = at_risk / at_risk[:, :1, :1]
-            means = moments[:, 0, 1:]
-            spread = moments[:, 1:, 1:] - means[:, :, None] * means[:, None, :]
-            of_the_dead = latest_first[:, 1:, -1].sum(axis=0)
-            return Likelihood(
-                coefficients @ of_the_dead - deaths @ np.log(at_risk[:, 0, 0]),
-                (of_the_dead - deaths @ means)[None],
-                np.tensordot(deaths, spread, axes=1)[None],
-            )
-
-        return maximize(evaluate, np.zeros((1, len(terms))), np.full(len(terms), ridge))
+    patterns = _count_patterns(followed, "-follow_up_days", "died", terms)
+    size = len(terms) + 1
+
+    def evaluate(coefficients: np.ndarray) -> Likelihood:
+        kernel = partial(kernels.hazard_terms, coefficients[0])
+        _, latest_first = sum_by_key(patterns, kernel, (size, size + 1))
+        with_deaths = latest_first[:, 0, -1] > 0
+        deaths = latest_first[with_deaths, 0, -1]
+        at_risk = latest_first[:, :, :-1].cumsum(axis=0)[with_deaths]
+        moments = at_risk / at_risk[:, :1, :1]
+        means = moments[:, 0, 1:]
+        spread = moments[:, 1:, 1:] - means[:, :, None] * means[:, None, :]
+        of_the_dead = latest_first[:, 1:, -1].sum(axis=0)
+        return Likelihood(
+            coefficients @ of_the_dead - deaths @ np.log(at_risk[:, 0, 0]),
+            (of_the_dead - deaths @ means)[None],
+            np.tensordot(deaths, spread, axes=1)[None],
+        )
+
+    return maximize(evaluate, np.zeros((1, len(terms))), np.full(len(terms), ridge))

@@ -4,57 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.draws import normal_draw, uniform_draw
 from cohortline.functions.values import flag
-from cohortline.models.fitting import Fit, cross_products, dot, numbers
+from cohortline.models.fitting import Fit, cross_products
+from cohortline.models.kernels import Redraw, redraw_gaps
 from cohortline.sources.scratch import snapshot
 
 COMPLETION = "completion"
 
-_GAPS = "gaps"
 _ROW_KEY = ("person_id", COMPLETION)
+# Keeps the regressions solvable when a predictor never varies.
 _RIDGE = 1e-3
 
 
-def _draw_regression(sums: np.ndarray, generator: np.random.Generator) -> np.ndarray:
-    """Coefficients, then the residual deviation, drawn from a linear regression's posterior.
-
-    ``sums`` are the cross products of the predictors and, last, the target.
-    """
-    inverse = np.linalg.inv(sums[:-1, :-1] + _RIDGE * np.eye(len(sums) - 1))
-    estimate = inverse @ sums[:-1, -1]
-    residual = max(sums[-1, -1] - estimate @ sums[:-1, -1], 0.0)
-    deviation = np.sqrt(residual / generator.chisquare(max(sums[0, 0] - len(estimate), 1)))
-    noise = np.linalg.cholesky(inverse) @ generator.standard_normal(len(estimate))
-    return np.append(estimate + deviation * noise, deviation)
-
-
-def _draw_discriminant(sums: np.ndarray, dummies: int, generator: np.random.Generator) -> np.ndarray:
-    """Per class, the coefficients of its log-probability under a drawn linear discriminant.
-
-    ``sums`` are the cross products of 1, the predictors and, last, the dummies of all classes
-    but the first.
-    """
-    products = sums[:-dummies, :-dummies]
-    classes = np.vstack([products[0] - sums[-dummies:, :-dummies].sum(axis=0), sums[-dummies:, :-dummies]])
-    counts = classes[:, :1]
-    # One more member at the overall mean gives an empty class a position.
-    means = (classes[:, 1:] + products[0, 1:] / products[0, 0]) / (counts + 1)
-    within = (products[1:, 1:] - classes[:, 1:].T @ (classes[:, 1:] / np.maximum(counts, 1)))
-    within = within / products[0, 0] + _RIDGE * np.eye(len(within))
-    means += generator.standard_normal(means.shape) @ np.linalg.cholesky(within).T / np.sqrt(counts + 1)
-    slopes = np.linalg.solve(within, means.T).T
-    priors = generator.dirichlet(counts[:, 0] + 0.5)
-    return np.column_stack([np.log(priors) - (slopes * means).sum(axis=1) / 2, slopes])
-
-
 @dataclass(frozen=True)
 class Numeric:
     """A number with gaps, drawn from a Bayesian linear regression on the other variables."""
@@ -66,47 +36,95 @@ class Numeric:
         """The column that is null where the number is missing."""
         return [self.name]
 
+    def noise(self, seed: str) -> list[Column]:
+        """The random input of each row."""
+        return [normal_draw(seed, *_ROW_KEY)]
+
     def draw_model(self, sums: np.ndarray, generator: np.random.Generator) -> np.ndarray:
-        """One completion's parameters."""
-        return _draw_regression(sums, generator)
+        """Weights of the predictors and the noise, drawn from the regression's posterior.
 
-    def draw_values(self, rows: DataFrame, predictors: Sequence[str], seed: str) -> DataFrame:
-        """Add ``drawn``, an array with a value for the column, from the parameters in ``model``."""
-        noise = F.element_at("model", -1) * normal_draw(seed, *_ROW_KEY)
-        return rows.withColumn("drawn", F.array(dot("model", predictors) + noise))
+        ``sums`` are the cross products of 1, the other predictors and, last, this number.
+        """
+        inverse = np.linalg.inv(sums[:-1, :-1] + _RIDGE * np.eye(len(sums) - 1))
+        estimate = inverse @ sums[:-1, -1]
+        residual = max(sums[-1, -1] - estimate @ sums[:-1, -1], 0.0)
+        deviation = np.sqrt(residual / generator.chisquare(max(sums[0, 0] - len(estimate), 1)))
+        error = np.linalg.cholesky(inverse) @ generator.standard_normal(len(estimate))
+        return np.append(estimate + deviation * error, deviation)[None]
 
 
 @dataclass(frozen=True)
 class Category:
-    """A category with gaps, as 0/1 columns for all classes but one. Drawn by discriminant."""
+    """A category with gaps, as 0/1 columns for all classes but the first.
+
+    It is drawn from a linear discriminant: the class whose log-probability plus Gumbel noise is
+    greatest is a draw with exactly those probabilities.
+    """
 
     columns: Sequence[str]
 
-    def draw_model(self, sums: np.ndarray, generator: np.random.Generator) -> np.ndarray:
-        """One completion's parameters."""
-        return _draw_discriminant(sums, len(self.columns), generator)
+    def noise(self, seed: str) -> list[Column]:
+        """The random inputs of each row, one per class."""
+        uniform = (uniform_draw(f"{seed}/{k}", *_ROW_KEY) for k in range(len(self.columns) + 1))
+        return [-F.ln(-F.ln(draw)) for draw in uniform]
 
-    def draw_values(self, rows: DataFrame, predictors: Sequence[str], seed: str) -> DataFrame:
-        """Add ``drawn``, an array with a value for each column, from the parameters in ``model``.
+    def draw_model(self, sums: np.ndarray, generator: np.random.Generator) -> np.ndarray:
+        """Per class, weights of the predictors and the noise, from drawn class means and sizes.
 
-        The class with the greatest log-probability plus Gumbel noise is a draw from the classes.
+        ``sums`` are the cross products of 1, the other predictors and, last, these columns.
         """
-        classes = range(len(self.columns) + 1)
-        noisy = (
-            F.struct(
-                dot(f"model[{k}]", predictors) - F.ln(-F.ln(uniform_draw(f"{seed}/{k}", *_ROW_KEY))),
-                F.lit(k).alias("class"),
-            )
-            for k in classes
-        )
-        chosen = F.array_max(F.array(*noisy))["class"]
-        return rows.withColumn("drawn", numbers(np.eye(len(classes))[:, 1:])[chosen])
+        products, listed = np.split(sums[:, : -len(self.columns)], [-len(self.columns)])
+        classes = np.vstack([products[0] - listed.sum(axis=0), listed])
+        counts, totals = classes[:, :1], classes[:, 1:]
+        within = (products[1:, 1:] - totals.T @ (totals / np.maximum(counts, 1))) / products[0, 0]
+        within += _RIDGE * np.eye(len(within))
+        # One more member at the overall mean gives even an empty class a position.
+        means = (totals + products[0, 1:] / products[0, 0]) / (counts + 1)
+        errors = generator.standard_normal(means.shape) @ np.linalg.cholesky(within).T
+        means += errors / np.sqrt(counts + 1)
+        slopes = np.linalg.solve(within, means.T).T
+        priors = generator.dirichlet(counts[:, 0] + 0.5)
+        intercepts = np.log(priors) - (slopes * means).sum(axis=1) / 2
+        return np.column_stack([intercepts, slopes, np.eye(len(priors))])
+
+
+Variable = Numeric | Category
+
+
+def _sweep(
+    filled: DataFrame,
+    usable: Sequence[str],
+    incomplete: Sequence[Variable],
+    completions: int,
+    generator: np.random.Generator,
+) -> DataFrame:
+    """Redraw every gap once, from the ``usable`` columns.
+
+    One pass fits all variables of all completions: it sums per pattern of gaps, and a variable
+    is fitted on the patterns in which it is observed.
+    """
+    terms = [name for name in filled.columns if name not in (*_ROW_KEY, "gaps")]
+    keys, sums = cross_products(filled, terms, f"gaps * {completions} + {COMPLETION}")
+    patterns, owners = np.divmod(keys, completions)
+    steps, noises = [], {}
+    for bit, variable in enumerate(incomplete):
+        predictors = [name for name in usable if name not in variable.columns]
+        places = [terms.index(name) for name in (*predictors, *variable.columns)]
+        observed = patterns >> bit & 1 == 0
+        fitted = (sums[observed & (owners == owner)].sum(axis=0) for owner in range(completions))
+        models = [variable.draw_model(total[np.ix_(places, places)], generator) for total in fitted]
+        draws = variable.noise(f"imputation/{generator.integers(2**62)}")
+        noise = {f"noise_{bit}_{place}": draw for place, draw in enumerate(draws)}
+        steps.append(Redraw(bit, [*predictors, *noise], variable.columns, np.array(models)))
+        noises |= noise
+    noisy = filled.withColumns(noises)
+    return noisy.mapInArrow(partial(redraw_gaps, steps), noisy.schema).select(filled.columns)
 
 
 def impute_chained(
     rows: DataFrame,
     complete: Sequence[str],
-    incomplete: Sequence[Numeric | Category],
+    incomplete: Sequence[Variable],
     completions: int,
     sweeps: int,
     seed: int,
@@ -114,44 +132,27 @@ def impute_chained(
     """``completions`` numbered copies of the persons' rows, each with its own draws in the gaps.
 
     Every variable must be observed somewhere. The first sweep draws from the complete columns
-    alone, and each later one from all other columns. A sweep is one aggregation, which fits all
-    variables of all completions by grouping on the pattern of gaps, and one written table.
+    alone, and each later one from all other columns. Every sweep ends in a written table.
     """
-    gaps = sum(flag(F.isnull(variable.columns[0])) * 2**bit for bit, variable in enumerate(incomplete))
-    filled = rows.withColumn(_GAPS, F.lit(0) + gaps).fillna(0)
-    filled = filled.withColumn(COMPLETION, F.explode(F.lit(list(range(completions)))))
-    terms = ["1", *complete, *(name for variable in incomplete for name in variable.columns)]
+    partly = [name for variable in incomplete for name in variable.columns]
+    gaps = (flag(F.isnull(variable.columns[0])) * 2**bit for bit, variable in enumerate(incomplete))
+    filled = rows.select(
+        "person_id",
+        F.explode(F.lit(list(range(completions)))).alias(COMPLETION),
+        sum(gaps, F.lit(0)).alias("gaps"),
+        F.lit(1).alias("one"),
+        *complete,
+        *(F.zeroifnull(name).cast("double").alias(name) for name in partly),
+    )
     generator = np.random.default_rng(seed)
-
     for sweep in range(sweeps if incomplete else 0):
-        keys, sums = cross_products(filled, terms, terms, f"{_GAPS} * {completions} + {COMPLETION}")
-        patterns, owners = np.divmod(keys, completions)
-        for bit, variable in enumerate(incomplete):
-            usable = terms if sweep else ["1", *complete]
-            predictors = [name for name in usable if name not in variable.columns]
-            places = [terms.index(name) for name in (*predictors, *variable.columns)]
-            observed = patterns & 2**bit == 0
-            models = [
-                variable.draw_model(
-                    sums[observed & (owners == owner)].sum(axis=0)[np.ix_(places, places)], generator
-                )
-                for owner in range(completions)
-            ]
-            modelled = filled.withColumn("model", numbers(np.array(models))[F.col(COMPLETION)])
-            drawn = variable.draw_values(modelled, predictors, f"imputation/{seed}/{sweep}/{bit}")
-            missing = F.col(_GAPS).bitwiseAND(2**bit) != 0
-            values = {
-                name: F.when(missing, F.col("drawn")[place]).otherwise(F.col(name))
-                for place, name in enumerate(variable.columns)
-            }
-            filled = drawn.withColumns(values).drop("model", "drawn")
-        filled = snapshot(filled, "completions")
-    return filled.drop(_GAPS)
+        usable = ["one", *complete, *(partly if sweep else ())]
+        filled = snapshot(_sweep(filled, usable, incomplete, completions, generator), "completions")
+    return filled.drop("gaps", "one")
 
 
 class Pooled(NamedTuple):
-    """Per term: the estimate, its standard error, the half width of its 95% interval, and the
-    share of its variance that is due to the missing values."""
+    """Per term: estimate, standard error, half of the 95% interval, and missing information."""
 
     estimate: np.ndarray
     standard_error: np.ndarray

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from datetime import date
 
 import numpy as np
@@ -45,8 +46,8 @@ def severe_outcome_model(
     trains, terms = F.col("index_date") < cutoff, (*PATIENT_TERMS, "vaccinated")
     members = _with_mean_age(snapshot(labelled, "labelled"), trains)
     fit = fitting.fit_logistic(members.where(trains), "label", terms, ridge=1.0)
-    scored = fitting.with_probability(members.where(~trains), terms, fit, "risk")
-    return scored.select("person_id", "label", "risk")
+    risk = fitting.probability(fit, terms)
+    return members.where(~trains).select("person_id", "label", risk.alias("risk"))
 
 
 def death_hazard_ratios(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,7 +60,9 @@ def death_hazard_ratios(spark: SparkSession, source: Source) -> DataFrame:
     return literal_table(spark, ratios, "covariate string, hazard_ratio double")
 
 
-def bmi_imputation(spark: SparkSession, source: Source, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def bmi_imputation(
+    spark: SparkSession, source: Source, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """Each member's baseline BMI: the greatest observed by the index, or else a predicted one.
 
     The least-squares model is trained on the earlier members. Its root mean squared error on the
@@ -74,24 +77,23 @@ def bmi_imputation(spark: SparkSession, source: Source, cutoff: date = TRAINING_
     )
     known, held_out = F.isnotnull("observed_bmi"), F.col("index_date") >= cutoff
     members = snapshot(study.covariates.join(observed, "person_id", "left"), "baseline-bmi")
-    members = _with_mean_age(members, known & ~held_out).withColumn("held_out", held_out)
-
-    design = ["1", *PATIENT_TERMS]
-    terms = [*design, "observed_bmi"]
-    sums = dict(zip(*fitting.cross_products(members.where(known), terms, terms, "held_out")))
-    training, later, report = sums.get(False), sums.get(True), {}
-    if training is None:
-        scored = members.withColumn("score", F.lit(None).cast("double"))
-    else:
+    members = _with_mean_age(members, known & ~held_out).withColumn("held_out", flag(held_out))
+
+    terms = ["1", *PATIENT_TERMS, "observed_bmi"]
+    sums = dict(zip(*fitting.cross_products(members.where(known), terms, "held_out")))
+    training, later = sums.get(0), sums.get(1)
+    predicted, report = F.lit(None).cast("double"), {}
+    if training is not None:
         coefficients = np.linalg.lstsq(training[:-1, :-1], training[:-1, -1], rcond=1e-12)[0]
-        scored = fitting.with_score(members, design, fitting.numbers(coefficients.round(10)))
+        predicted = fitting.linear_predictor(coefficients.round(10), PATIENT_TERMS)
         if later is not None:
             residual = np.append(coefficients, -1)
-            report["held_out_rmse"] = float(max(residual @ later @ residual, 0) / later[0, 0]) ** 0.5
-            log.info("BMI error on %d later members: %.3f", later[0, 0], report["held_out_rmse"])
-    return scored.select(
+            error = math.sqrt(max(residual @ later @ residual, 0) / later[0, 0])
+            log.info("BMI is predicted to within %.3f for %d later members", error, later[0, 0])
+            report["held_out_rmse"] = error
+    return members.select(
         "person_id",
         "observed_bmi",
-        F.col("score").alias("predicted_bmi", metadata=report),
-        F.coalesce("observed_bmi", "score").alias("bmi"),
+        predicted.alias("predicted_bmi", metadata=report),
+        F.coalesce("observed_bmi", predicted).alias("bmi"),
     )

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.columns import RISK_FLAGS, column_name
@@ -57,20 +57,19 @@ def _baseline_labs(study: Study, labs: Sequence[str]) -> DataFrame:
     ranked = F.struct("count", "unit")
     commonest = values.groupBy(PREFIX, "unit").count().groupBy(PREFIX).agg(F.max(ranked)["unit"])
     units = dict(commonest.collect())
-    latest = (
-        F.max_by(
-            F.log2("value"),
-            F.when((F.col(PREFIX) == lab) & F.col("unit").eqNullSafe(units.get(lab)), F.col("date")),
-        ).alias(_lab_term(lab))
-        for lab in labs
-    )
-    return values.groupBy("person_id").agg(F.count("*").alias("lab_days"), *latest)
+
+    def latest(lab: str) -> Column:
+        comparable = (F.col(PREFIX) == lab) & F.col("unit").eqNullSafe(units.get(lab))
+        return F.max_by(F.log2("value"), F.when(comparable, F.col("date"))).alias(_lab_term(lab))
+
+    return values.groupBy("person_id").agg(F.count("*").alias("lab_days"), *map(latest, labs))
 
 
 def risk_factor_table(study: Study, labs: Sequence[str] = BASELINE_LABS) -> DataFrame:
     """One row per member: ``severe``, and each risk factor as known on the index date or null."""
     traits = baseline_covariates(study.demographics, study.prepared_days, study.config, ["race"])
-    bmi = _by_index(study, study.bmi_days).groupBy("person_id").agg(F.max_by("bmi", "date").alias("bmi"))
+    weighed = _by_index(study, study.bmi_days)
+    bmi = weighed.groupBy("person_id").agg(F.max_by("bmi", "date").alias("bmi"))
     race = F.nullif("race", F.lit(UNKNOWN_RACE))
     races = {term: race == group for term, group in RACE_TERMS.items()}
     races["race_other"] = ~race.isin(COMPARISON_RACE, *RACE_TERMS.values())
@@ -141,4 +140,6 @@ def multiple_imputation_effects(
     table = snapshot(risk_factor_table(Study.of(spark, source), labs), "risk-factors")
     numeric = ("age_per_10_years", "bmi_per_5_points", *map(_lab_term, labs))
     incomplete = [*map(Numeric, numeric), Category((*RACE_TERMS, "race_other"))]
-    return pooled_odds_ratios(table, "severe", COMPLETE_TERMS, incomplete, completions, sweeps, seed)
+    return pooled_odds_ratios(
+        table, "severe", COMPLETE_TERMS, incomplete, completions, sweeps, seed
+    )

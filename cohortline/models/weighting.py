@@ -40,7 +40,7 @@ def with_propensity(covariates: DataFrame, since: date) -> DataFrame:
     eligible = covariates.where(F.isnotnull("age") & (F.col("index_date") >= since))
     candidates = snapshot(eligible, "candidates")
     fit = fitting.fit_logistic(candidates, "vaccinated", PATIENT_TERMS, ridge=1.0)
-    scored = fitting.with_probability(candidates, PATIENT_TERMS, fit, "propensity")
+    scored = candidates.withColumn("propensity", fitting.probability(fit, PATIENT_TERMS))
     return scored.where(F.lit(fit is not None))
 
 
@@ -51,7 +51,8 @@ def _rake(cells: pd.DataFrame, sweeps: int) -> pd.DataFrame:
     targets = {trait: cells.groupby(trait)["persons"].transform("sum") for trait in RAKING_TRAITS}
     weight = pd.Series(1.0, cells.index)
     for trait in RAKING_TRAITS * sweeps:
-        weight *= targets[trait] / (weight * cells["members"]).groupby(cells[trait]).transform("sum")
+        reached = (weight * cells["members"]).groupby(cells[trait]).transform("sum")
+        weight *= targets[trait] / reached
     return cells[RAKING_TRAITS].assign(weight=weight)
 
 
@@ -63,12 +64,13 @@ def cohort_raking_weights(spark: SparkSession, source: Source, sweeps: int = 20)
     weights of those cells are broadcast back.
     """
     study = Study.of(spark, source)
+    members = study.index_dates.select("person_id", F.lit(True).alias("member"))
     persons = (
         distinct_persons(study.table("person"), "data_partner_id", *SOURCE_LABELS)
+        .transform(study.sites.keep, "data_partner_id")
         .withColumns(reporting_groups(study.config))
         .withColumn("male", is_male(F.col("sex")))
-        .join(study.index_dates.select("person_id", F.lit(True).alias("member")), "person_id", "left")
-        .join(study.sites, "data_partner_id", "left_semi")
+        .join(members, "person_id", "left")
     )
     persons = snapshot(persons.select("person_id", *RAKING_TRAITS, "member"), "traits")
     cells = persons.groupBy(RAKING_TRAITS).agg(

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.columns import COHORT_DATES
 from cohortline.config import StudyConfig
 from cohortline.operators import persons
+from cohortline.operators.joins import Lookup
 
 COHORT_COLUMNS = (
     "person_id",
@@ -48,8 +49,8 @@ def enrich_cohort(
     history: DataFrame,
     person: DataFrame,
     location: DataFrame,
-    sites: DataFrame,
-    shift_days: Column,
+    sites: Lookup,
+    shift_days: float,
     config: StudyConfig,
 ) -> DataFrame:
     """The cohort rows of ``members``, followed by any further columns that they have.
@@ -62,8 +63,8 @@ def enrich_cohort(
     )
     known = members.join(traits, "person_id").join(history, "person_id", "left")
     return (
-        persons.attach_addresses(known, person, location)
-        .join(sites.withColumnRenamed("run_date", "data_extraction_date"), "data_partner_id")
+        sites.tag(persons.attach_addresses(known, person, location), "data_partner_id")
+        .withColumnRenamed("run_date", "data_extraction_date")
         .withColumns(persons.reporting_groups(config) | persons.birth_and_age(shift_days, config))
         .select(*COHORT_COLUMNS, *further)
     )

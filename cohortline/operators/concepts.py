@@ -46,16 +46,15 @@ def merge_concept_sheets(sheets: DataFrame) -> DataFrame:
     return sheets.select(*SHEET_COLUMNS, marked.alias("custom_measure")).distinct()
 
 
-def set_profiles(members: DataFrame, canonical: DataFrame, single_member: bool = False) -> DataFrame:
+def set_profiles(members: DataFrame, canonical: DataFrame, single_member: bool) -> DataFrame:
     """Per set name: its latest ``codeset_id``, its widest bounds, and whether it is harmonized.
 
     Canonical units count for a name through any of its versions. With ``single_member``, they
     make it harmonized only through a version of exactly one member row and one canonical row.
     """
-    versions = members.join(canonical, "codeset_id", "left_semi")
-    pairs = versions.join(canonical, "codeset_id").groupBy("codeset_id").count()
     ranges = canonical.withColumn("has_units", F.lit(True))
     if single_member:
+        pairs = members.join(canonical, "codeset_id").groupBy("codeset_id").count()
         ranges = ranges.join(pairs, "codeset_id").withColumn("has_units", F.col("count") == 1)
     return (
         members.join(ranges, "codeset_id", "left")

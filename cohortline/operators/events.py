@@ -60,7 +60,7 @@ def earliest_evidence(*tables: DataFrame) -> DataFrame:
     )
 
 
-def index_dates(dated_evidence: DataFrame, person: DataFrame, sites: DataFrame) -> DataFrame:
+def index_dates(dated_evidence: DataFrame, person: DataFrame, sites: Lookup) -> DataFrame:
     """The members of the cohort: persons with evidence, a person row and a listed site."""
     first = earliest_evidence(dated_evidence, person.select("person_id", "data_partner_id"))
-    return first.join(sites, "data_partner_id", "left_semi").select(first.columns)
+    return sites.keep(first, "data_partner_id")

@@ -7,15 +7,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.columns import GRADES, PERSON_DAY, RISK_FLAGS, Grade
+from cohortline.columns import PERSON_DAY, RISK_FLAGS
 from cohortline.config import StudyConfig
-from cohortline.functions.dates import in_death_window, too_early
+from cohortline.functions.dates import too_early
 from cohortline.functions.demographics import age_group, is_male
-from cohortline.functions.severity import classify_severity, on_life_support, severity_level
+from cohortline.functions.severity import LIFE_SUPPORT_FLAGS, classify_severity
 from cohortline.functions.values import any_of, flag
+from cohortline.operators.joins import Lookup
 from cohortline.operators.rows import day_sets
 from cohortline.operators.timeline import DEATH_FLAG, plausible_deaths
 
@@ -37,30 +38,18 @@ def flag_onsets(days: DataFrame, flags: Sequence[str]) -> DataFrame:
     return days.where(any_of(raised.values())).groupBy("person_id").agg(*onsets)
 
 
-def severity_classes(
-    indexed: DataFrame, episodes: DataFrame, days: DataFrame, deaths: DataFrame, config: StudyConfig
+def with_severity_type(
+    patients: DataFrame, index: str, days: DataFrame, deaths: DataFrame, config: StudyConfig
 ) -> DataFrame:
-    """Add ``severity_type`` and ``severity_level`` to rows with a person and an ``index_date``.
+    """Add ``severity_type`` to rows with a person, the column ``index`` and the episode dates.
 
     ``days`` are the prepared day rows and ``deaths`` the result of :func:`death_days`.
     """
-
-    def supported(grade: Grade) -> Column:
-        start, end = F.col(grade.stay_start), F.col(grade.stay_end)
-        return F.exists("support_days", lambda day: day.between(start, end))
-
-    def soon_after_index(day: Column) -> Column:
-        return in_death_window(F.datediff(day, "index_date"), config.death_window_days)
-
-    signals = day_sets(support_days=days.where(on_life_support(days.columns)), death_days=deaths)
-    label = classify_severity(F.col("index_date"), F.exists("death_days", soon_after_index))
-    return (
-        indexed.join(episodes, "person_id", "left")
-        .join(signals, "person_id", "left")
-        .withColumns({grade.life_support: supported(grade) for grade in GRADES})
-        .select(*indexed.columns, label.alias("severity_type"))
-        .withColumn("severity_level", severity_level("severity_type"))
-    )
+    supported = days.where(any_of(F.col(name) == 1 for name in LIFE_SUPPORT_FLAGS))
+    signals = day_sets(death_days=deaths, support_days=supported)
+    label = classify_severity(index, "death_days", "support_days", config.death_window_days)
+    graded = patients.join(signals, "person_id", "left")
+    return graded.select(*patients.columns, label.alias("severity_type"))
 
 
 def baseline_covariates(
@@ -90,7 +79,7 @@ def baseline_covariates(
 
 
 def follow_up(
-    indexed: DataFrame, sites: DataFrame, deaths: DataFrame, config: StudyConfig
+    indexed: DataFrame, sites: Lookup, deaths: DataFrame, config: StudyConfig
 ) -> DataFrame:
     """Add ``end_date``, ``follow_up_days`` and ``died`` to the members who can be followed.
 
@@ -101,7 +90,7 @@ def follow_up(
     observed = ~too_early("index_date", config) & (index <= extract)
     end = F.least(death, extract)
     return (
-        indexed.join(sites.select("data_partner_id", "run_date"), "data_partner_id")
+        sites.tag(indexed, "data_partner_id")
         .join(first_event_date(deaths, "death_date"), "person_id", "left")
         .where(observed & (end >= index))
         .select(

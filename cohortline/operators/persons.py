@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortline.config import StudyConfig
 from cohortline.functions import demographics
 from cohortline.functions.draws import uniform_draw
-from cohortline.operators.joins import hot_keys, spread_join
+from cohortline.operators.joins import Lookup, hot_keys, spread_join
 from cohortline.operators.rows import smallest_row
 
 BIRTH_PARTS = ("year_of_birth", "month_of_birth", "day_of_birth")
@@ -51,15 +51,14 @@ def reporting_groups(config: StudyConfig) -> dict[str, Column]:
     return {"sex": sex, "race": race, "race_ethnicity": combined}
 
 
-def largest_shift(members: DataFrame, sites: DataFrame) -> DataFrame:
-    """One value: the most days by which a site with members shifts its dates, or 0."""
+def largest_shift(members: DataFrame, sites: Lookup) -> float:
+    """The most days by which a site with members shifts its dates; 0 if none states a number."""
     days = demographics.whole_number(demographics.clean_shift_days(F.col("max_num_shift_days")))
-    shifts = sites.select("data_partner_id", days.alias("shift_days"))
-    used = members.select("data_partner_id").join(shifts, "data_partner_id")
-    return used.agg(F.zeroifnull(F.max("shift_days")))
+    [(largest,)] = sites.tag(members, "data_partner_id").agg(F.max(days)).collect()
+    return largest or 0.0
 
 
-def birth_and_age(shift_days: Column, config: StudyConfig) -> dict[str, Column]:
+def birth_and_age(shift_days: float, config: StudyConfig) -> dict[str, Column]:
     """The cleaned shift, birth date and age of a member row with its person and site columns."""
     imputed = demographics.impute_birth_date(*map(F.col, BIRTH_PARTS))
     birth = demographics.bound_birth_date(imputed, shift_days, config)

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.columns import EPISODE_DATES, GRADES, STRONG
-from cohortline.config import StudyConfig
+from cohortline.columns import EPISODE_DATES, STRONG
 from cohortline.functions.dates import length_of_stay
-from cohortline.functions.severity import classify_severity, on_life_support
 from cohortline.operators.features import PHASES, Features, Phase
 from cohortline.operators.rows import melt
 from cohortline.operators.timeline import DEATH_FLAG, DEATH_IN_WINDOW, fill_indicators
@@ -50,37 +48,25 @@ def unit_inventory(facts: DataFrame) -> DataFrame:
 
 
 def patient_summary(
-    facts: DataFrame,
-    cohort: DataFrame,
-    episodes: DataFrame,
-    deaths: DataFrame,
-    features: Features,
-    config: StudyConfig,
+    facts: DataFrame, cohort: DataFrame, episodes: DataFrame, deaths: DataFrame, features: Features
 ) -> DataFrame:
-    """The cohort with phase features, episodes, death outcomes, unit lists and severity.
+    """The cohort with phase features, episodes, death outcomes and unit lists.
 
     The general death indicator counts undated and implausible records too. The unit lists
     describe the whole study and are the same on every row. They take a second, narrow read of
     ``facts``, which should therefore be a stored table.
     """
     phases = phase_aggregates(facts, features)
-    supported = on_life_support(facts.columns)
     courses = facts.groupBy("person_id").agg(
         *(aggregate.alias(name) for name, aggregate in phases.items()),
         F.max(DEATH_IN_WINDOW).alias(DEATH_IN_WINDOW),
-        *(
-            F.bool_or(supported & (F.col(grade.in_stay) == 1)).alias(grade.life_support)
-            for grade in GRADES
-        ),
     )
     died = deaths.groupBy("person_id").agg(F.max(DEATH_FLAG).alias(f"{DEATH_FLAG}_indicator"))
-    units = unit_inventory(facts)
-    severity = classify_severity(F.col(config.index_column), F.col(DEATH_IN_WINDOW) == 1)
     summary = (
         cohort.join(courses, "person_id", "left")
         .join(episodes, "person_id", "left")
         .join(died, "person_id", "left")
-        .withColumn("units", units.select(F.struct("*")).scalar())
+        .withColumn("units", unit_inventory(facts).select(F.struct("*")).scalar())
         .select(
             *cohort.columns,
             *phases,
@@ -89,7 +75,6 @@ def patient_summary(
             f"{DEATH_FLAG}_indicator",
             DEATH_IN_WINDOW,
             "units.*",
-            severity.alias("severity_type"),
         )
     )
     return fill_indicators(summary)

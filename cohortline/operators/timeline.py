@@ -7,13 +7,14 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortline.columns import COHORT_DATES, EPISODE_DATES, GRADES, PERSON_DAY
+from cohortline.columns import COHORT_DATES, EPISODE_DATES, GRADES, PERSON_DAY, column_name
 from cohortline.config import StudyConfig
 from cohortline.functions.dates import in_death_window, in_first_stay, is_plausible
 from cohortline.functions.values import flag
 from cohortline.operators.persons import restrict_to_persons
 from cohortline.operators.rows import stack
 from cohortline.operators.visits import STAY_END, STAY_START, VISIT_DATE, valid_stays
+from cohortline.sources.schemas import DAY_FLAGS
 
 DEATH_FLAG = "covid_patient_death"
 DEATH_IN_WINDOW = "death_within_specified_window_post_covid"
@@ -22,11 +23,16 @@ POSITIVE_TEST = "pcr_ag_pos"
 
 
 def stack_day_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``domain_days`` input from separate tables of (person_id, date, flags), by source."""
-    return stack(
+    """The ``domain_days`` input from separate tables of (person_id, date, flags), by source.
+
+    A standard flag that none of the tables has is null throughout.
+    """
+    days = stack(
         table.withColumnRenamed("date", "fact_date").withColumn("source_table", F.lit(source))
         for source, table in tables.items()
     )
+    absent = (name for name in DAY_FLAGS if name not in map(column_name, days.columns))
+    return days.withColumns(dict.fromkeys(absent, F.lit(None).cast("int")))
 
 
 def prepared_days(domain_days: DataFrame) -> DataFrame:

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from cohortline.config import StudyConfig
 from cohortline.functions.dates import is_plausible
+from cohortline.operators.joins import Lookup
 
 VISIT_DATE = "visit_start_date"
 STAY_START = "macrovisit_start_date"
 STAY_END = "macrovisit_end_date"
 
 
-def plausible_visits(visits: DataFrame, sites: DataFrame, config: StudyConfig) -> DataFrame:
+def plausible_visits(visits: DataFrame, sites: Lookup, config: StudyConfig) -> DataFrame:
     """The visit rows whose date is plausible for the extract of the site that reports them."""
-    extracted = visits.join(sites.select("data_partner_id", "run_date"), "data_partner_id")
+    extracted = sites.tag(visits, "data_partner_id")
     return extracted.where(is_plausible(VISIT_DATE, "run_date", config)).select(visits.columns)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.operators.rows import literal_table, stack
-from cohortline.plans.stages import COHORT, DAY_FACTS, STEPS, SUMMARY, Stage
+from cohortline.plans.stages import COHORT, STEPS, SUMMARY, Stage
 from cohortline.plans.study import Source, Study
 from cohortline.session import side_by_side
 from cohortline.sources.store import StoreError, TableStore
@@ -136,8 +136,8 @@ def study_trial_sample(
     config = replace(study.config, sample_share=share, sample_seed=seed)
     trial = StudyBuild(Study(study.inputs, config), output)
     trial.run()
-    days = trial.store.read(DAY_FACTS.name).groupBy("person_id").agg(F.count("*").alias("fact_days"))
-    members = trial.store.read(SUMMARY.name).select(
+    days = trial.study.day_facts.groupBy("person_id").agg(F.count("*").alias("fact_days"))
+    members = trial.study.patient_summary.select(
         "person_id", F.col(config.index_column).alias("index_date"), "severity_type"
     )
     return members.join(days, "person_id")

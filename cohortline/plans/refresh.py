@@ -67,7 +67,8 @@ def _advance_members(study: Study, delivery: Delivery, earlier: DataFrame) -> Da
 
 def _with_batch_columns(cohort: DataFrame) -> DataFrame:
     """A cohort from a full build counts as delivery 0."""
-    return cohort.withColumns({name: F.lit(0) for name in _BATCH_COLUMNS if name not in cohort.columns})
+    absent = (name for name in _BATCH_COLUMNS if name not in cohort.columns)
+    return cohort.withColumns(dict.fromkeys(absent, F.lit(0)))
 
 
 def _changed_members(study: Study, delivery: Delivery, stored: DataFrame) -> DataFrame:
@@ -104,12 +105,10 @@ def refresh_cohort(store: TableStore, study: Study, delivery: Delivery) -> None:
     else:
         stored = _with_batch_columns(store.read(COHORT.name)).select(*_REGISTER_COLUMNS)
         changed = snapshot(_changed_members(study, delivery, stored), "changed-members")
-        shifts = (largest_shift(rows, study.sites) for rows in (stored, stack([stored, changed])))
-        [(before, now)] = study.spark.range(1).select(*(one.scalar() for one in shifts)).collect()
-        if now != before:
+        shift = largest_shift(stack([stored, changed]), study.sites)
+        if shift != largest_shift(stored, study.sites):
             # A site with a larger date shift has joined, which moves everyone's birth date limit.
             changed = replacing_keys("person_id")(stored, changed)
-        shift = F.lit(now)
 
     def merge(cohort: DataFrame, rows: DataFrame) -> DataFrame:
         return replacing_keys("person_id")(_with_batch_columns(cohort), rows)
@@ -129,8 +128,8 @@ def refresh_day_facts(store: TableStore, study: Study, delivery: Delivery) -> No
         return
     study = as_delivered(without_withdrawn_sites(study, store), delivery)
     if last is not None:
-        arrived = (delivery.rows(study.table(table.name)) for table in DELIVERED_TABLES)
-        touched = snapshot(stack(rows.select("person_id") for rows in arrived).distinct(), "touched")
+        arrived = stack(delivery.rows(study.table(table.name)) for table in DELIVERED_TABLES)
+        touched = snapshot(arrived.select("person_id").distinct(), "touched")
         study = study.replacing(
             person=restrict_to_persons(study.inputs["person"].distinct(), touched),
             covid_episodes=restrict_to_persons(study.inputs["covid_episodes"], touched),
@@ -148,12 +147,13 @@ def _latest_measurements(rows: DataFrame) -> DataFrame:
     return latest.select("measurement_id", "latest.*", "first_load_date")
 
 
-def refresh_measurements(store: TableStore, delivered: DataFrame) -> None:
+def refresh_measurements(store: TableStore, study: Study, delivery: Delivery) -> None:
     """Upsert delivered measurement rows by id, the latest load winning. Any order will do.
 
     Neighbouring ids share a bucket, so where ids are issued in sequence, a delivery of new
     results rewrites only a few buckets.
     """
+    delivered = delivery.rows(study.table("measurement"))
     changes = _latest_measurements(delivered.withColumn("first_load_date", F.col("load_date")))
     merge = reducing_with(_latest_measurements)
     store.upsert(CURRENT_MEASUREMENT, changes, merge, "shiftright(measurement_id, 14)")
@@ -192,9 +192,9 @@ def measurement_latest_delivery(
     cutoffs: Sequence[date] = DELIVERY_CUTOFFS,
 ) -> DataFrame:
     """The stored table of current results, where a re-sent or corrected row replaces the old."""
-    measurement, store = Study.of(spark, source).table("measurement"), TableStore(spark, output)
+    study, store = Study.of(spark, source), TableStore(spark, output)
     for delivery in split_at(cutoffs):
-        refresh_measurements(store, delivery.rows(measurement))
+        refresh_measurements(store, study, delivery)
     return store.read(CURRENT_MEASUREMENT)
 
 

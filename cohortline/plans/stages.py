@@ -102,7 +102,14 @@ DAY_FACTS = Stage(
 )
 SUMMARY = Stage(
     "patient_summary",
-    reads=(CATALOG.name, COHORT.name, DAY_FACTS.name, "covid_deaths", "covid_episodes"),
+    reads=(
+        CATALOG.name,
+        COHORT.name,
+        DAY_FACTS.name,
+        "domain_days",
+        "covid_deaths",
+        "covid_episodes",
+    ),
     parameters=("omit_qualitative_features",),
 )
 

@@ -6,11 +6,12 @@ import os
 import warnings
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.columns import COHORT_DATES, PERSON_DAY, column_name
+from cohortline.columns import COHORT_DATES, EPISODE_DATES, PERSON_DAY, column_name
 from cohortline.config import COVID_STUDY, StudyConfig
+from cohortline.functions.severity import severity_level
 from cohortline.operators import (
     concepts,
     events,
@@ -25,9 +26,18 @@ from cohortline.operators import (
 from cohortline.operators.cohort import enrich_cohort, with_index_date
 from cohortline.operators.features import BMI, HEIGHT, WEIGHT, Features
 from cohortline.operators.joins import Lookup, broadcast_if_small
+from cohortline.session import side_by_side
 from cohortline.sources.inputs import Inputs
 from cohortline.sources.scratch import snapshot
 
+_MEMBER_INPUTS = (
+    "person",
+    "site_manifest",
+    "measurement",
+    "condition_occurrence",
+    "concept_set_members",
+)
+
 
 class UnharmonizedWarning(UserWarning):
     """Some measures have no canonical units, so their values may be in mixed units."""
@@ -61,6 +71,11 @@ class Study:
         self._stored[stage] = stored
         setattr(self, stage, stored)
 
+    def _prepare(self, *names: str) -> None:
+        """Compute independent attributes side by side, so that small jobs do not queue up."""
+        pending = [name for name in names if name not in vars(self)]
+        side_by_side(self.spark, lambda name: getattr(self, name), pending)
+
     # Inputs and vocabulary
 
     def table(self, name: str) -> DataFrame:
@@ -73,9 +88,9 @@ class Study:
         return persons.sample_persons(frame, self.config.sample_share, self.config.sample_seed)
 
     @cached_property
-    def sites(self) -> DataFrame:
+    def sites(self) -> Lookup:
         """The site manifest."""
-        return broadcast_if_small(self.table("site_manifest"))
+        return Lookup.of(self.table("site_manifest"))
 
     @cached_property
     def person_sites(self) -> DataFrame:
@@ -177,6 +192,8 @@ class Study:
     @cached_property
     def index_dates(self) -> DataFrame:
         """The plan that finds the members, their three dates and their site."""
+        self.inputs.check(_MEMBER_INPUTS)
+        self._prepare("defining_sets", "sites")
         found = self.evidence(self.table("measurement"), self.table("condition_occurrence"))
         return events.index_dates(found, self.table("person"), self.sites)
 
@@ -197,17 +214,17 @@ class Study:
         return persons.restrict_to_persons(days, self.members)
 
     @cached_property
-    def shift_days(self) -> Column:
-        """The largest date shift among the members' sites, as a scalar subquery."""
-        return persons.largest_shift(self.members, self.sites).scalar()
+    def shift_days(self) -> float:
+        """The largest date shift among the members' sites."""
+        return persons.largest_shift(self.members, self.sites)
 
     @cached_property
     def demographics(self) -> DataFrame:
         """The members with birth date, age and reporting groups."""
         traits = (*persons.BIRTH_PARTS, *persons.SOURCE_LABELS)
         return (
-            self.members.join(persons.distinct_persons(self.table("person"), *traits), "person_id")
-            .join(self.sites, "data_partner_id")
+            self.sites.tag(self.members, "data_partner_id")
+            .join(persons.distinct_persons(self.table("person"), *traits), "person_id")
             .withColumns(persons.birth_and_age(self.shift_days, self.config))
             .withColumns(persons.reporting_groups(self.config))
         )
@@ -218,7 +235,7 @@ class Study:
         plausible = visits.plausible_visits(self.table("microvisits"), self.sites, self.config)
         return visits.dedupe_visits(plausible)
 
-    def cohort_rows(self, members: DataFrame, shift_days: Column) -> DataFrame:
+    def cohort_rows(self, members: DataFrame, shift_days: float) -> DataFrame:
         """The rows of the cohort table for all or some of the members."""
         offsets = visits.visit_offsets(self.countable_visits, with_index_date(members, self.config))
         return enrich_cohort(
@@ -241,11 +258,13 @@ class Study:
     @cached_property
     def qualitative_days(self) -> DataFrame:
         """The table of daily test flags."""
+        self._prepare("members", "measurement_concepts")
         flagged = self.result_flags(self.table("measurement"))
         return self.of_members(timeline.collapse_person_day(flagged))
 
     def lab_maxima(self, *prefixes: str) -> DataFrame:
         """The members' greatest daily value of the given measures, or of all measures."""
+        self._prepare("members", "measurement_concepts", "unit_names")
         values = self.lab_values(self.table("measurement"), *prefixes)
         return self.of_members(measurements.daily_max_measurement(values))
 
@@ -262,6 +281,7 @@ class Study:
         return acceptable.select(*PERSON_DAY, "bmi", "bmi_source", "bmi_rounded", "obesity")
 
     def _measured_days(self, measures: measurements.Columns) -> DataFrame:
+        self._prepare("members", "measurement_concepts", "unit_names")
         prefixes = (prefix for feeding in measures.values() for prefix in feeding)
         values = self.lab_values(self.table("measurement"), *prefixes)
         wide = self.of_members(measurements.pivot_measurements(values, measures))
@@ -302,14 +322,14 @@ class Study:
     def patient_summary(self) -> DataFrame:
         """The patient summary table."""
         facts = self.day_facts
-        return summary.patient_summary(
+        patients = summary.patient_summary(
             facts if "day_facts" in self._stored else snapshot(facts, "day-facts"),
             self.confirmed_cohort,
             self.table("covid_episodes"),
             self.table("covid_deaths"),
             self.features,
-            self.config,
         )
+        return self._graded(patients, self.config.index_column)
 
     @cached_property
     def death_days(self) -> DataFrame:
@@ -323,9 +343,13 @@ class Study:
 
     def with_severity(self, indexed: DataFrame) -> DataFrame:
         """Add the severity of the first infection to members with an ``index_date``."""
-        return outcomes.severity_classes(
-            indexed, self.table("covid_episodes"), self.prepared_days, self.death_days, self.config
-        )
+        cared_for = indexed.join(self.table("covid_episodes"), "person_id", "left")
+        graded = self._graded(cared_for, "index_date").drop(*EPISODE_DATES)
+        return graded.withColumn("severity_level", severity_level("severity_type"))
+
+    def _graded(self, patients: DataFrame, index: str) -> DataFrame:
+        days, deaths = self.prepared_days, self.death_days
+        return outcomes.with_severity_type(patients, index, days, deaths, self.config)
 
     def with_follow_up(self, indexed: DataFrame) -> DataFrame:
         """Add the time to death or censoring to members with an ``index_date`` and a site."""

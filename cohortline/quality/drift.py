@@ -27,6 +27,8 @@ VOLUME, LAB_LEVEL, UNCONVERTED = "volume", "lab_level", "unconverted"
 
 # For normal data, the standard deviation is this many median absolute deviations.
 _DEVIATIONS_PER_MAD = 1.4826
+# Without a floor, any change in a lab that always has the same value would score infinitely.
+_LEAST_LAB_NOISE = 0.01
 
 
 @dataclass(frozen=True)
@@ -50,12 +52,12 @@ def _robust_deviation(residual: Column, series: WindowSpec) -> Column:
     return _DEVIATIONS_PER_MAD * F.percentile(F.abs(residual), 0.5).over(series)
 
 
-def _off_by(factor: float) -> Column:
-    observed, expected = F.abs("observed"), F.abs("expected")
-    return F.greatest(observed, expected) >= factor * F.least(observed, expected)
+def _off_by(value: Column, factor: float) -> Column:
+    sizes = F.abs(value), F.abs("expected")
+    return F.greatest(*sizes) >= factor * F.least(*sizes)
 
 
-def _judge(scored: DataFrame, signal: str, large: Column, limits: DriftLimits) -> DataFrame:
+def _with_flags(scored: DataFrame, signal: str, large: Column, limits: DriftLimits) -> DataFrame:
     learnt = F.count("*").over(Window.partitionBy(SITE, "subject")) >= limits.least_weeks
     score = F.when(learnt, F.col("score"))
     return scored.select(
@@ -83,7 +85,7 @@ def weekly_volumes(study: Study) -> DataFrame:
         records.groupBy(records.columns)
         .count()
         .join(study.person_sites, "person_id")
-        .join(study.sites, SITE)
+        .transform(study.sites.tag, SITE)
         .groupBy(SITE, "run_date", "subject", F.col(WEEK).alias("week"))
         .agg(F.sum("count").alias("records"), F.sum(F.pow("count", 2)).alias("squares"))
     )
@@ -112,56 +114,66 @@ def volume_scores(volumes: DataFrame, limits: DriftLimits) -> DataFrame:
     """
     series, network = Window.partitionBy(SITE, "subject"), Window.partitionBy("subject", WEEK)
     observed, level, residual = F.col("observed"), F.col("level"), F.col("residual")
-    others = F.try_divide(F.sum(observed).over(network) - observed, F.sum(level).over(network) - level)
+    others_now, others_usually = (F.sum(part).over(network) - part for part in (observed, level))
+    tide = F.col("tide")
     one_patient = F.when(residual > 0, F.sqrt("clustering"))
     noise = F.greatest(_robust_deviation(residual, series), one_patient, F.lit(1.0))
     scored = (
         volumes.withColumn("level", F.avg(observed).over(series))
-        .withColumn("tide", F.coalesce(F.nullifzero(others), F.lit(1.0)))
-        .withColumn("expected", F.percentile(observed / F.col("tide"), 0.5).over(series) * F.col("tide"))
+        .withColumn("tide", F.when(others_now > 0, others_now / others_usually).otherwise(1.0))
+        .withColumn("expected", F.percentile(observed / tide, 0.5).over(series) * tide)
         .withColumn("residual", 2 * (F.sqrt(observed + 3 / 8) - F.sqrt(F.col("expected") + 3 / 8)))
         .withColumn("score", residual / noise)
     )
-    return _judge(scored, VOLUME, _off_by(limits.factor), limits)
+    return _with_flags(scored, VOLUME, _off_by(observed, limits.factor), limits)
 
 
 def weekly_labs(study: Study) -> DataFrame:
-    """Per site, concept and week: patients with a number, those with a converted one, its median.
+    """Per site, concept and week: patients with a number, those with a converted one, quartiles.
 
     Each patient counts once, with their mean, so one patient's long stay cannot carry a week.
     """
-    results = _weekly_records(study, MEASUREMENTS).withColumnRenamed(MEASUREMENTS.concept, "subject")
     converted = F.when(is_finite(HARMONIZED_VALUE), F.col(HARMONIZED_VALUE))
     return (
-        results.where((F.col("subject") != 0) & (is_finite(RAW_VALUE) | converted.isNotNull()))
+        _weekly_records(study, MEASUREMENTS)
+        .withColumnRenamed(MEASUREMENTS.concept, "subject")
+        .where((F.col("subject") != 0) & (is_finite(RAW_VALUE) | converted.isNotNull()))
         .groupBy("person_id", "subject", WEEK)
         .agg(F.avg(converted).alias("value"))
         .join(study.person_sites, "person_id")
-        .join(study.sites, SITE, "left_semi")
+        .transform(study.sites.keep, SITE)
         .groupBy(SITE, "subject", WEEK)
         .agg(
             F.count("*").alias("patients"),
             F.count("value").alias("converted"),
-            F.percentile_approx("value", 0.5, 1000).alias("median"),
+            F.percentile_approx("value", [0.25, 0.5, 0.75], 1000).alias("quartiles"),
         )
     )
 
 
 def level_scores(labs: DataFrame, limits: DriftLimits) -> DataFrame:
-    """Score each weekly median against the site's usual one. A wrong factor shows up here."""
-    series, residual = Window.partitionBy(SITE, "subject"), F.col("residual")
-    # Without a floor, any change in a lab that always has the same value would score infinitely.
-    noise = F.greatest(_robust_deviation(residual, series), F.abs("expected") / 100)
+    """Score each weekly median against the site's usual one. A wrong factor shows up here.
+
+    A week of sicker patients moves some values, and a broken conversion moves them all. So a flag
+    needs even the quartile that is nearest to the usual level to be off by the factor.
+    """
+    series, usual = Window.partitionBy(SITE, "subject"), F.col("expected")
+    lower, median, upper = (F.col("quartiles")[place] for place in range(3))
+
+    def magnitude(value: Column) -> Column:
+        """Like a logarithm, so that halving weighs as doubling, but defined at and below 0."""
+        return F.asinh(F.try_divide(10 * value, F.abs(usual)))
+
+    noise = F.greatest(_robust_deviation(F.col("residual"), series), F.lit(_LEAST_LAB_NOISE))
+    enough = F.col("converted") >= limits.least_patients
     scored = (
         labs.where(F.col("converted") > 0)
-        .withColumn("observed", F.col("median"))
-        .withColumn("expected", F.percentile("median", 0.5).over(series))
-        .withColumn("residual", (F.col("median") - F.col("expected")) * F.sqrt("converted"))
-        .withColumn(
-            "score", F.when(F.col("converted") >= limits.least_patients, F.try_divide(residual, noise))
-        )
+        .withColumns({"observed": median, "expected": F.percentile(median, 0.5).over(series)})
+        .withColumn("residual", (magnitude(median) - magnitude(usual)) * F.sqrt("converted"))
+        .withColumn("score", F.when(enough, F.col("residual") / noise))
     )
-    return _judge(scored, LAB_LEVEL, _off_by(limits.factor), limits)
+    nearest = F.greatest(lower, F.least(usual, upper))
+    return _with_flags(scored, LAB_LEVEL, _off_by(nearest, limits.factor), limits)
 
 
 def conversion_scores(labs: DataFrame, limits: DriftLimits) -> DataFrame:
@@ -172,7 +184,7 @@ def conversion_scores(labs: DataFrame, limits: DriftLimits) -> DataFrame:
     scored = labs.withColumns({"observed": 1 - F.col("converted") / patients, "expected": usual})
     score = F.when(patients >= limits.least_patients, 2 * F.sqrt(patients) * angle)
     halved = 1 - F.col("expected") >= limits.factor * (1 - F.col("observed"))
-    return _judge(scored.withColumn("score", score), UNCONVERTED, halved, limits)
+    return _with_flags(scored.withColumn("score", score), UNCONVERTED, halved, limits)
 
 
 def site_drift_scores(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.values import is_finite, label_counts, tidy_text
-from cohortline.operators.concepts import SET_NAME, current_concepts, sets_without_units
+from cohortline.operators.concepts import SET_NAME, expand_concepts, sets_without_units
 from cohortline.operators.events import coded_events
 from cohortline.operators.joins import Lookup, broadcast_if_small
 from cohortline.operators.measurements import HARMONIZED_VALUE, PREFIX, RAW_VALUE, numeric_results
@@ -32,7 +32,7 @@ def unharmonized_sets(spark: SparkSession, source: Source) -> DataFrame:
         message = "some measures on the concept sheets have no canonical units"
         warnings.warn(message, UnharmonizedWarning, stacklevel=2)
 
-    concepts = Lookup.of(current_concepts(members).join(lacking, SET_NAME, "left_semi").select("concept_id", SET_NAME))
+    concepts = Lookup.of(expand_concepts(lacking.select(SET_NAME), members))
     results = coded_events(study.table("measurement"), MEASUREMENTS, "unit_concept_name")
     sizes = {
         "measurement_rows": F.count("*"),

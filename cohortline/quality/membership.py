@@ -23,13 +23,12 @@ def cohort_attrition(spark: SparkSession, source: Source) -> DataFrame:
     study = Study.of(spark, source)
     measurement, conditions = study.table("measurement"), study.table("condition_occurrence")
     found = stack([study.positive_tests(measurement), study.diagnoses(conditions)])
-    listed = study.sites.select("data_partner_id", F.lit(True).alias("known_site"))
-    known = study.table("person").join(listed, "data_partner_id", "left")
+    known = study.sites.mark(study.table("person"), "data_partner_id", "listed")
     facts = [
         measurement.select("person_id"),
         conditions.select("person_id"),
         found.withColumns({"evidence": F.lit(True), "dated_evidence": F.isnotnull("date")}),
-        known.select("person_id", F.lit(True).alias("known_person"), "known_site"),
+        known.withColumns({"known_person": F.lit(True), "known_site": F.col("listed") == 1}),
     ]
     persons = stack(facts).groupBy("person_id")
     passes = persons.agg(*(F.bool_or(rule).alias(rule) for rule in _ATTRITION_RULES))

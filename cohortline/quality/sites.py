@@ -23,7 +23,7 @@ def site_visit_plausibility(spark: SparkSession, source: Source) -> DataFrame:
         "too_early": too_early(VISIT_DATE, study.config),
         "too_late": too_late(VISIT_DATE, "run_date", study.config),
     }
-    visits = study.table("microvisits").join(study.sites, "data_partner_id", "left")
+    visits = study.sites.describe(study.table("microvisits"), "data_partner_id")
     return visits.groupBy("data_partner_id").agg(
         F.count("*").alias("visit_rows"),
         *label_counts(faults, "plausible"),

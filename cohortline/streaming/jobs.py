@@ -120,7 +120,8 @@ def track_admissions_after_positive(
         known = target.recall(ADMISSIONS, days.distinct(), "person_id")
         stays, tests = (known.where(kind).select(*PERSON_DAY) for kind in (admitted, ~admitted))
         links = infections.link_admissions(stays, tests, window_days)
-        target.store.upsert(ADMISSIONS, links, replacing_keys("person_id", "admission_date"), "person_id")
+        merge = replacing_keys("person_id", "admission_date")
+        target.store.upsert(ADMISSIONS, links, merge, "person_id")
 
     kinds = {True: infections.admission_days(visits), False: study.positive_tests(measurement)}
     days = stack(rows.withColumn("admitted", F.lit(kind)) for kind, rows in kinds.items())

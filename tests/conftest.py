@@ -9,6 +9,8 @@ import pytest
 
 from cohortline import Study
 from cohortline.session import build_session
+from tests.damage import write_damaged_copy
+from tests.records import Records
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +19,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Jobs on small tables end before the optimizing compiler has paid for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -31,26 +36,39 @@ def data_dir() -> Path:
 
 
 @pytest.fixture(scope="session")
-def tiny(data_dir) -> str:
-    """The smallest sample tables."""
-    return str(data_dir / "sf0.001")
+def sample(data_dir) -> str:
+    """The ordinary sample tables."""
+    return str(data_dir / "sf0.01")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def folder(request, data_dir) -> str:
-    """The ordinary sample tables, and the copy with extra nulls and repeats if there is one."""
-    path = data_dir / request.param
-    if request.param == "odd" and not path.exists():
-        pytest.skip("the sample tables have no odd copy")
-    return str(path)
+@pytest.fixture(scope="session")
+def sample_study(spark, sample) -> Study:
+    return Study.of(spark, sample)
+
+
+@pytest.fixture(scope="session")
+def large(data_dir) -> str:
+    """Sample tables with enough patients to measure the accuracy of models and sketches."""
+    return str(data_dir / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def damaged(sample, tmp_path_factory) -> str:
+    """The sample tables with odd values, repeats and hot keys."""
+    return write_damaged_copy(sample, tmp_path_factory.mktemp("damaged"))
+
+
+@pytest.fixture(scope="session")
+def damaged_study(spark, damaged) -> Study:
+    return Study.of(spark, damaged)
 
 
 @pytest.fixture(scope="session")
-def study(spark, folder) -> Study:
-    return Study.of(spark, folder)
+def empty(tmp_path_factory) -> str:
+    """A vocabulary and a site, but no patients."""
+    return Records().write(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture(scope="session")
-def large_study(spark, data_dir) -> Study:
-    """Enough patients to judge the accuracy of a model."""
-    return Study.of(spark, data_dir / "sf0.1")
+def empty_study(spark, empty) -> Study:
+    return Study.of(spark, empty)

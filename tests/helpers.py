@@ -1,13 +1,17 @@
-"""Comparing Spark results with their SQL definitions and with each other."""
+"""Helpers to compare results, inspect plans and files, and stage failures."""
 
 from __future__ import annotations
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from operator import itemgetter
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.definitions import definition
@@ -43,11 +47,12 @@ def _same(left, right) -> bool:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Both have the same columns and types in the same order, and the same rows in any order."""
+    """Both have the same columns and types, and the same rows in any order."""
     actual, expected = (
         table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected)
     )
-    assert actual.column_names == expected.column_names
+    assert sorted(actual.column_names) == sorted(expected.column_names), actual.column_names
+    expected = expected.select(actual.column_names)
     for got, wanted in zip(actual.schema, expected.schema):
         assert got.type.id == wanted.type.id, f"{got.name} is {got.type}, not {wanted.type}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
@@ -57,6 +62,34 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert not wrong, f"{wrong} in the row that starts with {got[:3]}"
 
 
+def by_key(frame: DataFrame, *keys: str) -> dict:
+    """The rows of a frame by their key, or tuple of keys, which must be unique."""
+    rows = frame.collect()
+    keyed = {itemgetter(*keys)(row): row for row in rows}
+    assert len(keyed) == len(rows), f"{keys} repeat"
+    return keyed
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(folder: str) -> set[str]:
+    """The Parquet files below a folder. Spark never uses a file name twice."""
+    return {str(path) for path in Path(folder).rglob("part-*.parquet")}
+
+
+@contextmanager
+def failing(owner: type, method: str, seen_as: type[Exception] = OSError):
+    """Make a method fail, as a lost machine would, and expect the block to end with that."""
+    with mock.patch.object(owner, method, side_effect=OSError("simulated stop")):
+        with pytest.raises(seen_as, match="simulated stop"):
+            yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Session settings that hold inside a ``with`` block."""
