@@ -25,20 +25,22 @@ from cohortline.streaming.runtime import StreamTarget, read_stream
 
 Command = Callable[[Study, TableStore, argparse.Namespace], None]
 
+# Each refresh job with the table that it keeps current.
 REFRESHES = {
-    "cohort": refresh.refresh_cohort,
-    "day_facts": refresh.refresh_day_facts,
-    "measurements": refresh.refresh_measurements,
+    "cohort": (refresh.refresh_cohort, refresh.CURRENT_COHORT),
+    "day_facts": (refresh.refresh_day_facts, refresh.CURRENT_DAY_FACTS),
+    "measurements": (refresh.refresh_measurements, refresh.CURRENT_MEASUREMENT),
 }
 
-# Each streaming job with the input tables that it follows.
+# Each streaming job with the table that it keeps current and the input tables that it follows.
+_LABS, _EVIDENCE = ["measurement"], ["measurement", "condition_occurrence"]
 STREAMS = {
-    "index_dates": (jobs.track_index_dates, "measurement", "condition_occurrence"),
-    "qualitative_days": (jobs.track_qualitative_days, "measurement"),
-    "lab_maxima": (jobs.track_lab_maxima, "measurement"),
-    "first_reinfections": (jobs.track_first_reinfections, "measurement", "condition_occurrence"),
-    "weekly_positivity": (jobs.track_weekly_positivity, "measurement"),
-    "admissions": (jobs.track_admissions_after_positive, "measurement", "microvisits"),
+    "index_dates": (jobs.track_index_dates, jobs.INDEX_DATES, _EVIDENCE),
+    "qualitative_days": (jobs.track_qualitative_days, jobs.QUALITATIVE_DAYS, _LABS),
+    "lab_maxima": (jobs.track_lab_maxima, jobs.LAB_MAXIMA, _LABS),
+    "first_reinfections": (jobs.track_first_reinfections, jobs.FIRST_REINFECTIONS, _EVIDENCE),
+    "positivity": (jobs.track_weekly_positivity, jobs.WEEKLY_POSITIVITY, _LABS),
+    "admissions": (jobs.track_admissions_after_positive, jobs.ADMISSIONS, [*_LABS, "microvisits"]),
 }
 
 
@@ -49,7 +51,10 @@ def _build(study: Study, store: TableStore, options: argparse.Namespace) -> None
 
 def _refresh(study: Study, store: TableStore, options: argparse.Namespace) -> None:
     """Merge one delivery into a stored table."""
-    REFRESHES[options.table](store, study, Delivery(options.number, options.since, options.until))
+    apply, table = REFRESHES[options.table]
+    apply(store, study, Delivery(options.number, options.since, options.until))
+    if not options.defer_compaction:
+        table.compact(store)
 
 
 def _withdraw(study: Study, store: TableStore, options: argparse.Namespace) -> None:
@@ -70,13 +75,15 @@ def _report(study: Study, store: TableStore, options: argparse.Namespace) -> Non
 
 def _stream(study: Study, store: TableStore, options: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that land in the input tables' folders."""
-    track, *tables = STREAMS[options.name]
+    track, result, tables = STREAMS[options.name]
     folders = {table: table_path(options.input, table, "parquet") for table in tables}
     streams = (
         read_stream(study.spark, folder, table, options.files_per_batch)
         for table, folder in folders.items()
     )
     track(study, StreamTarget(store, options.every), *streams).awaitTermination()
+    if not options.defer_compaction:
+        result.compact(store)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -90,7 +97,6 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("output", help="folder of the stored tables")
         command.add_argument("--storage", choices=FORMATS, default="parquet")
         command.add_argument("--config", type=Path, help="TOML file of study parameters")
-        command.add_argument("--buckets", type=int, help="partitions of a table that gets upserts")
         command.set_defaults(run=run)
         return command
 
@@ -108,6 +114,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
     stream.add_argument("--files-per-batch", type=int)
+
+    for command in (delivery, stream):
+        command.add_argument(
+            "--defer-compaction",
+            action="store_true",
+            help="write only the new rows; plain Parquet readers see them after a later compaction",
+        )
     return parser
 
 
@@ -126,6 +139,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     study = Study(Inputs(spark, options.input, options.storage), config)
     try:
-        options.run(study, TableStore(spark, options.output, options.buckets), options)
+        options.run(study, TableStore(spark, options.output), options)
     except (InputError, StoreError) as error:
         parser.exit(1, f"cohortline: {error}\n")

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortline.functions.dates import first_after
 from cohortline.operators.concepts import SET_NAME, current_concepts
 from cohortline.operators.events import coded_events, dated
 from cohortline.operators.joins import Lookup
@@ -26,24 +25,23 @@ def _dated_events(study: Study, *tables: EventTable) -> DataFrame:
 
 
 def cohorts_for_all_sets(spark: SparkSession, source: Source) -> DataFrame:
-    """The diagnosis cohort of every concept set: first date, days and first later recurrence.
-
-    Diagnoses are spread over their sets only after the last shuffle, so overlapping sets add
-    nothing to the data that is moved.
-    """
+    """The diagnosis cohort of every concept set: first date, days and first later recurrence."""
     study = Study.of(spark, source)
     sets = Lookup.of(current_concepts(study.table("concept_set_members")))
-    known = study.sites.keep(study.person_sites, "data_partner_id")
-    charted = sets.keep(_dated_events(study, CONDITIONS), "concept_id").distinct()
-    wait = study.config.reinfection_wait_days
-    return (
-        sets.tag(restrict_to_persons(charted, known), "concept_id")
-        .groupBy(SET_NAME, "person_id")
-        .agg(F.min("date").alias("index_date"), F.collect_set("date").alias("days"))
-        .withColumn("diagnosis_days", F.size("days").cast("bigint"))
-        .withColumn("first_recurrence_date", first_after("days", "index_date", wait))
-        .drop("days")
+    recurs = F.datediff("date", "index_date") > study.config.reinfection_wait_days
+    cohorts = (
+        sets.tag(_dated_events(study, CONDITIONS), "concept_id")
+        .drop("concept_id")
+        .distinct()
+        .withColumn("index_date", F.min("date").over(Window.partitionBy("person_id", SET_NAME)))
+        .groupBy(SET_NAME, "person_id", "index_date")
+        .agg(
+            F.count("*").alias("diagnosis_days"),
+            F.min(F.when(recurs, F.col("date"))).alias("first_recurrence_date"),
+        )
     )
+    known = study.sites.keep(study.person_sites, "data_partner_id")
+    return restrict_to_persons(cohorts, known).select(cohorts.columns)
 
 
 def _person_sketches(study: Study, events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -78,7 +76,8 @@ def approx_set_overlaps(spark: SparkSession, source: Source) -> DataFrame:
     sketches = _person_sketches(study, _dated_events(study, CONDITIONS))
     sets = number_rows(sketches.withColumn("everyone", F.lit(True)), ["everyone"], [SET_NAME])
     earlier = sets.select("position", F.col(SET_NAME).alias("set_a"), F.col("sketch").alias("a"))
-    later = sets.where(F.col("position") > 1).select(
+    spread = sets.repartition(spark.sparkContext.defaultParallelism, "position")
+    later = spread.where(F.col("position") > 1).select(
         F.explode(F.sequence(F.lit(1), F.col("position") - 1)).alias("position"),
         F.col(SET_NAME).alias("set_b"),
         F.col("sketch").alias("b"),

@@ -54,9 +54,10 @@ def approx_uncatalogued_concepts(
         .agg(F.count("*").alias("estimated_rows"))
         .join(covered, "concept_id", "left_anti")
     )
+    # One row per table.
     totals = counts.groupBy("table_name").agg(F.sum("estimated_rows").alias("total"))
     return (
-        counts.join(totals, "table_name")
+        counts.join(F.broadcast(totals), "table_name")
         .where(F.col("estimated_rows") / F.col("total") >= least_share)
         .select("table_name", "concept_id", "estimated_rows")
     )

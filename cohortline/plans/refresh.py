@@ -22,14 +22,27 @@ from cohortline.plans.study import Source, Study
 from cohortline.sources.deliveries import DELIVERY_CUTOFFS, Delivery, split_at
 from cohortline.sources.schemas import CODED_TABLES, DELIVERED_TABLES
 from cohortline.sources.scratch import snapshot
-from cohortline.sources.store import StoreError, TableStore, reducing_with, replacing_keys
-
-CURRENT_MEASUREMENT = "current_measurement"
+from cohortline.sources.store import StoreError, TableStore
+from cohortline.sources.upserts import KeyedTable, reducing_with, replacing_keys
 
 _BATCH_COLUMNS = ("first_batch", "index_batch")
 _REGISTER_COLUMNS = ("person_id", *COHORT_DATES, "data_partner_id", *_BATCH_COLUMNS)
 
 
+def _latest_measurements(rows: DataFrame) -> DataFrame:
+    fields = rows.drop("measurement_id", "first_load_date").columns
+    latest = rows.groupBy("measurement_id").agg(
+        F.max_by(F.struct(*fields), "load_date").alias("latest"),
+        F.min("first_load_date").alias("first_load_date"),
+    )
+    return latest.select("measurement_id", "latest.*", "first_load_date")
+
+
+CURRENT_COHORT = KeyedTable(COHORT.name, replacing_keys("person_id"))
+CURRENT_DAY_FACTS = KeyedTable(DAY_FACTS.name, replacing_keys("person_id"))
+CURRENT_MEASUREMENT = KeyedTable("current_measurement", reducing_with(_latest_measurements))
+
+
 def as_delivered(study: Study, delivery: Delivery) -> Study:
     """The study over the records that had arrived by the end of a delivery."""
     names = (table.name for table in DELIVERED_TABLES)
@@ -65,10 +78,13 @@ def _advance_members(study: Study, delivery: Delivery, earlier: DataFrame) -> Da
     )
 
 
-def _with_batch_columns(cohort: DataFrame) -> DataFrame:
-    """A cohort from a full build counts as delivery 0."""
-    absent = (name for name in _BATCH_COLUMNS if name not in cohort.columns)
-    return cohort.withColumns(dict.fromkeys(absent, F.lit(0)))
+def _stored_members(store: TableStore) -> DataFrame:
+    """The members in the stored cohort. One from a full build is first marked as delivery 0."""
+    cohort = CURRENT_COHORT.read(store)
+    if "first_batch" not in cohort.columns:
+        numbered = cohort.withColumns(dict.fromkeys(_BATCH_COLUMNS, F.lit(0)))
+        cohort = store.rewrite(COHORT.name, numbered)
+    return cohort.select(*_REGISTER_COLUMNS)
 
 
 def _changed_members(study: Study, delivery: Delivery, stored: DataFrame) -> DataFrame:
@@ -103,18 +119,13 @@ def refresh_cohort(store: TableStore, study: Study, delivery: Delivery) -> None:
         changed = study.members.withColumns(dict.fromkeys(_BATCH_COLUMNS, F.lit(delivery.number)))
         shift = study.shift_days
     else:
-        stored = _with_batch_columns(store.read(COHORT.name)).select(*_REGISTER_COLUMNS)
+        stored = _stored_members(store)
         changed = snapshot(_changed_members(study, delivery, stored), "changed-members")
         shift = largest_shift(stack([stored, changed]), study.sites)
         if shift != largest_shift(stored, study.sites):
             # A site with a larger date shift has joined, which moves everyone's birth date limit.
-            changed = replacing_keys("person_id")(stored, changed)
-
-    def merge(cohort: DataFrame, rows: DataFrame) -> DataFrame:
-        return replacing_keys("person_id")(_with_batch_columns(cohort), rows)
-
-    rows = study.cohort_rows(changed, shift)
-    store.upsert(COHORT.name, rows, merge, "person_id", delivery.number)
+            changed = stack([changed, stored.join(changed, "person_id", "left_anti")])
+    CURRENT_COHORT.upsert(store, study.cohort_rows(changed, shift), delivery.number)
 
 
 def refresh_day_facts(store: TableStore, study: Study, delivery: Delivery) -> None:
@@ -134,29 +145,14 @@ def refresh_day_facts(store: TableStore, study: Study, delivery: Delivery) -> No
             person=restrict_to_persons(study.inputs["person"].distinct(), touched),
             covid_episodes=restrict_to_persons(study.inputs["covid_episodes"], touched),
         )
-    merge = replacing_keys("person_id")
-    store.upsert(DAY_FACTS.name, study.day_facts, merge, "person_id", delivery.number)
-
-
-def _latest_measurements(rows: DataFrame) -> DataFrame:
-    fields = rows.drop("measurement_id", "first_load_date").columns
-    latest = rows.groupBy("measurement_id").agg(
-        F.max_by(F.struct(*fields), "load_date").alias("latest"),
-        F.min("first_load_date").alias("first_load_date"),
-    )
-    return latest.select("measurement_id", "latest.*", "first_load_date")
+    CURRENT_DAY_FACTS.upsert(store, study.day_facts, delivery.number)
 
 
 def refresh_measurements(store: TableStore, study: Study, delivery: Delivery) -> None:
-    """Upsert delivered measurement rows by id, the latest load winning. Any order will do.
-
-    Neighbouring ids share a bucket, so where ids are issued in sequence, a delivery of new
-    results rewrites only a few buckets.
-    """
+    """Upsert delivered measurement rows by id, the latest load winning. Any order will do."""
     delivered = delivery.rows(study.table("measurement"))
     changes = _latest_measurements(delivered.withColumn("first_load_date", F.col("load_date")))
-    merge = reducing_with(_latest_measurements)
-    store.upsert(CURRENT_MEASUREMENT, changes, merge, "shiftright(measurement_id, 14)")
+    CURRENT_MEASUREMENT.upsert(store, changes)
 
 
 def cohort_incremental_refresh(
@@ -169,7 +165,7 @@ def cohort_incremental_refresh(
     study, store = Study.of(spark, source), TableStore(spark, output)
     for delivery in split_at(cutoffs):
         refresh_cohort(store, study, delivery)
-    return store.read(COHORT.name)
+    return CURRENT_COHORT.read(store)
 
 
 def day_facts_incremental_refresh(
@@ -182,7 +178,7 @@ def day_facts_incremental_refresh(
     study, store = Study.of(spark, source), TableStore(spark, output)
     for delivery in split_at(cutoffs):
         refresh_day_facts(store, study, delivery)
-    return store.read(DAY_FACTS.name)
+    return CURRENT_DAY_FACTS.read(store)
 
 
 def measurement_latest_delivery(
@@ -195,7 +191,7 @@ def measurement_latest_delivery(
     study, store = Study.of(spark, source), TableStore(spark, output)
     for delivery in split_at(cutoffs):
         refresh_measurements(store, study, delivery)
-    return store.read(CURRENT_MEASUREMENT)
+    return CURRENT_MEASUREMENT.read(store)
 
 
 def release_differences(

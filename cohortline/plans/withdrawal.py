@@ -14,6 +14,7 @@ from cohortline.plans.study import Source, Study
 from cohortline.session import side_by_side
 from cohortline.sources.scratch import snapshot
 from cohortline.sources.store import TableStore
+from cohortline.sources.upserts import KeyedTable, replacing_keys
 
 
 def withdraw_sites(store: TableStore, person: DataFrame, sites: Sequence[int]) -> DataFrame:
@@ -26,15 +27,12 @@ def withdraw_sites(store: TableStore, person: DataFrame, sites: Sequence[int]) -
     at_sites = person.where(F.col("data_partner_id").isin(list(sites)))
     leaving = snapshot(at_sites.select("person_id").distinct(), "leaving")
 
-    def remaining(rows: DataFrame) -> DataFrame:
-        return rows.join(leaving, "person_id", "left_anti")
-
     def purge(stage: Stage) -> tuple[str, int, int, int]:
         store.resume(stage.name)
-        stored = store.read(stage.name)
+        stored = KeyedTable(stage.name, replacing_keys("person_id")).read(store)
         before = after = stored.count()
         if not stored.join(leaving, "person_id", "left_semi").isEmpty():
-            after = store.edit(stage.name, remaining).count()
+            after = store.rewrite(stage.name, stored.join(leaving, "person_id", "anti")).count()
         return stage.name, before, before - after, after
 
     schema = "stage string, rows_before bigint, rows_removed bigint, rows_after bigint"

@@ -16,6 +16,7 @@ from cohortline.operators.rows import as_rows, stack
 from cohortline.plans.study import Source, Study
 from cohortline.session import side_by_side
 from cohortline.sources.schemas import DELIVERED_TABLES, PREPARED_DAYS, SCHEMAS
+from cohortline.sources.scratch import snapshot
 from cohortline.sources.store import TableStore
 
 INPUT_PROFILE = "input_profile"
@@ -107,14 +108,15 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     return stack(_orphans(study, *link) for link in LINKS)
 
 
-def judge_measurements(measurement: DataFrame, person: DataFrame) -> DataFrame:
+def with_verdict(measurement: DataFrame, person: DataFrame) -> DataFrame:
     """Add a ``verdict``: why the study would drop the row, or "accepted".
 
     The rows are checked against the few unknown ids and not against all persons, which spares
     the wide rows a shuffle for as long as those ids can be broadcast.
     """
     ids = measurement.select("person_id").distinct()
-    strangers = Lookup.of(ids.join(person.select("person_id").distinct(), "person_id", "left_anti"))
+    unknown = ids.join(person.select("person_id").distinct(), "person_id", "left_anti")
+    strangers = Lookup.of(snapshot(unknown, "unknown-persons"))
     numbers = F.coalesce(number(RAW_VALUE), number(HARMONIZED_VALUE))
     faults = {
         "undated": F.isnull("measurement_date"),
@@ -134,11 +136,11 @@ def measurement_quarantine(
     Returns the rows and persons per verdict and site, counted from the two stored tables.
     """
     study, store = Study.of(spark, source), TableStore(spark, output)
-    judged = judge_measurements(study.table("measurement"), study.table("person"))
+    checked = with_verdict(study.table("measurement"), study.table("person"))
     accepted = F.col("verdict") == ACCEPTED
     parts = {
-        CLEAN_MEASUREMENT: judged.where(accepted).drop("verdict"),
-        QUARANTINED_MEASUREMENT: judged.where(~accepted),
+        CLEAN_MEASUREMENT: checked.where(accepted).drop("verdict"),
+        QUARANTINED_MEASUREMENT: checked.where(~accepted),
     }
     clean, quarantined = side_by_side(spark, lambda part: store.write(*part), parts.items())
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.values import is_finite, label_counts, tidy_text
 from cohortline.operators.concepts import SET_NAME, expand_concepts, sets_without_units
 from cohortline.operators.events import coded_events
-from cohortline.operators.joins import Lookup, broadcast_if_small
+from cohortline.operators.joins import Lookup, broadcast_if_small, hot_keys, spread_join
 from cohortline.operators.measurements import HARMONIZED_VALUE, PREFIX, RAW_VALUE, numeric_results
 from cohortline.operators.ordering import quantile, running_totals
 from cohortline.operators.rows import beside
@@ -103,12 +103,14 @@ def unmapped_test_results(spark: SparkSession, source: Source) -> DataFrame:
     events = coded_events(
         study.table("measurement"), MEASUREMENTS, "value_as_concept_id", "value_source_value"
     )
+    marked = coded.mark(tests.tag(events, "concept_id"), "value_as_concept_id", "coded")
+    unmapped = marked.where(F.col("coded") == 0)
+    wording = tidy_text("value_source_value").alias("result_text")
+    per_person = unmapped.groupBy(SET_NAME, wording, "person_id").count()
+    members = study.index_dates.select("person_id", F.lit(True).alias("member"))
+    # One person can have any number of wordings, so the aggregation does not bound their rows.
     return (
-        coded.mark(tests.tag(events, "concept_id"), "value_as_concept_id", "coded")
-        .where(F.col("coded") == 0)
-        .groupBy(SET_NAME, tidy_text("value_source_value").alias("result_text"), "person_id")
-        .count()
-        .join(study.index_dates.select("person_id", F.lit(1).alias("member")), "person_id", "left")
+        spread_join(per_person, members, "person_id", "left", hot_keys(unmapped, "person_id"))
         .groupBy(SET_NAME, "result_text")
         .agg(
             F.sum("count").alias("result_rows"),

@@ -94,10 +94,13 @@ def concept_version_drift(spark: SparkSession, source: Source) -> DataFrame:
         for is_current, rows in sides.items()
     )
     events = stack(coded_events(study.table(table.name), table) for table in CODED_TABLES)
-    matches = Lookup.of(contents).tag(events, "concept_id")
+    concepts = Lookup.of(contents)
+    # Each person's concepts are spread over the versions only after the last large shuffle.
+    held = concepts.keep(events, "concept_id").drop("date").distinct().repartition("person_id")
+    matches = concepts.tag(held, "concept_id")
     return beside(
         _VERSION,
         versions,
-        _gains_and_losses(contents, "concept_id", "concepts_added", "concepts_removed"),
+        _gains_and_losses(concepts.frame, "concept_id", "concepts_added", "concepts_removed"),
         _gains_and_losses(matches, "person_id", "persons_gained", "persons_lost"),
     ).fillna(0)

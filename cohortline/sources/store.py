@@ -1,83 +1,59 @@
-"""A folder of result tables that can be replaced, merged into and resumed after a stop.
+"""A folder of result tables that can be replaced, and resumed after a stop at any point.
 
-Each table is a plain Parquet folder that any tool can read. A small JSON record under
-``_ledger`` says whether it is whole and what it was built from. One job writes a table at a time.
+Each table is a Parquet folder. A small JSON record under ``_ledger`` says whether it is whole and
+what it was built from, and is written only after the rows are. One job writes a table at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortline.sources.files import OwnFolder, SharedPath
 from cohortline.sources.scratch import scratch_path
 
-BUCKET = "key_bucket"
-
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+CHANGE = "change_number"
 
 
 class StoreError(RuntimeError):
-    """A stored table is absent, incomplete or not this library's to replace."""
+    """A stored table is absent, incomplete or unfit for what was asked of it."""
 
 
 @dataclass(frozen=True)
 class TableRecord:
     """What the ledger knows about one table.
 
-    ``size`` is set only while the table is whole. ``staged`` names the finished copy of an edit
-    that is being published. ``stamp`` identifies the inputs and parameters behind the rows, and
-    ``batch`` is the number of the last delivery that was merged in.
+    ``size`` is set only while the table is whole, and ``stamp`` identifies the inputs and
+    parameters behind its rows. ``staged`` names the finished copy that is about to replace it.
+    ``changes`` counts the upserts that lie beside it, and ``batch`` is the last delivery in it.
     """
 
     schema: dict[str, Any]
     size: int | None = None
-    staged: str | None = None
     stamp: str | None = None
+    staged: str | None = None
+    changes: int = 0
+    changes_size: int = 0
     batch: int | None = None
-    bucket_by: str | None = None
-    buckets: int = 1
-    staged_buckets_only: bool = False
-
-    def bucket(self) -> Column:
-        """The partition folder in which a row belongs."""
-        return F.pmod(F.xxhash64(F.expr(self.bucket_by)), F.lit(self.buckets)).cast("int")
-
-
-def replacing_keys(*keys: str) -> Merge:
-    """The merge in which new rows take the place of all stored rows with the same keys."""
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        changed = changes.select(*(F.col(key).alias(f"changed_{key}") for key in keys)).distinct()
-        same = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in keys]
-        return stored.join(changed, same, "left_anti").unionByName(changes)
-
-    return merge
 
-
-def reducing_with(reduce: Callable[[DataFrame], DataFrame]) -> Merge:
-    """The merge that reduces stored and new rows together to one row per key."""
-    return lambda stored, changes: reduce(stored.unionByName(changes))
+    @property
+    def fields(self) -> StructType:
+        """The table's schema."""
+        return StructType.fromJson(self.schema)
 
 
 class TableStore:
-    """The tables in one output folder; without ``root``, in a new scratch folder.
-
-    ``buckets`` is the number of partition folders of a table that receives upserts. It is fixed
-    when that table is created, and defaults to the cluster's cores.
-    """
+    """The tables in one output folder; without ``root``, in a new scratch folder."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch_path(spark, "tables")
-        self._buckets = buckets or spark.sparkContext.defaultParallelism
 
     def path(self, name: str) -> str:
         """The folder of a table."""
@@ -85,22 +61,35 @@ class TableStore:
 
     def note(self, name: str) -> Any:
         """The value kept in the ledger under ``name``, or None."""
-        entry = self._ledger(name)
+        entry = self._at(f"_ledger/{name}.json")
         return json.loads(entry.read_text()) if entry.exists() else None
 
     def set_note(self, name: str, value: Any) -> None:
         """Keep a JSON value in the ledger."""
-        self._ledger(name).write_text(json.dumps(value))
+        self._at(f"_ledger/{name}.json").write_text(json.dumps(value))
 
     def read(self, name: str) -> DataFrame:
-        """A stored table, provided that it is whole."""
+        """A stored table, provided that it is whole and has no changes beside it."""
+        rows, changes = self.read_with_changes(name)
+        if changes is not None:
+            raise StoreError(f"{self.path(name)} has upserts: compact it, or read it by its keys")
+        return rows
+
+    def read_with_changes(self, name: str) -> tuple[DataFrame, DataFrame | None]:
+        """A whole table and, if there are any, its appended rows with their ``change_number``."""
         record = self._record(name)
         if not self._is_whole(name, record):
             raise StoreError(f"{self.path(name)} is absent or incomplete; rerun the job behind it")
-        return self._scan(self.path(name), record).drop(BUCKET)
+        rows, changes = self._scan(name, record), None
+        if record.changes:
+            folder = self.path(f"{name}/_changes")
+            reader = self.spark.read.schema(record.fields.add(CHANGE, "integer"))
+            appended = reader.option("basePath", folder).parquet(f"{folder}/{CHANGE}=*")
+            changes = appended.where(F.col(CHANGE) <= record.changes)
+        return rows, changes
 
     def resume(self, name: str) -> TableRecord | None:
-        """Finish an edit that was interrupted, and return the record if the table is whole."""
+        """Finish a rewrite that was interrupted, and return the record if the table is whole."""
         record = self._record(name)
         if record and record.staged:
             return self._publish(name, record)
@@ -108,120 +97,82 @@ class TableStore:
 
     def begin(self, name: str, schema: StructType) -> TableRecord:
         """Record that a table is being written. A folder the ledger does not know is refused."""
-        if self._record(name) is None and SharedPath(self.spark, self.path(name)).size():
+        if self._record(name) is None and self._at(name).size():
             raise StoreError(f"{self.path(name)} holds files that this library did not write")
-        record = TableRecord(schema.jsonValue())
-        self.set_note(name, asdict(record))
-        return record
+        return self._keep(name, TableRecord(schema.jsonValue()))
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Store ``rows`` as the table, in place of an earlier one, and return the stored table."""
-        record = self.begin(name, rows.schema)
-        self._save(rows, self.path(name), record)
-        return self._scan(self.path(name), self._finish(name, record))
+        record = replace(self.begin(name, rows.schema), batch=batch)
+        self._save(name, rows)
+        return self._scan(name, self._finish(name, record))
 
     def certify(self, name: str, stamp: str) -> None:
         """Record what a table was built from, once it has been written and checked."""
-        self.set_note(name, asdict(replace(self._record(name), stamp=stamp)))
-
-    def edit(self, name: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace a table by a function of its rows, and return the stored table."""
-        record = self.resume(name)
-        self._stage_and_publish(name, change(self.read(name)), record)
-        return self.read(name)
+        self._keep(name, replace(self._record(name), stamp=stamp))
 
-    def upsert(
-        self, name: str, changes: DataFrame, merge: Merge, bucket_by: str, batch: int | None = None
-    ) -> None:
-        """Merge ``changes`` into a table, creating it if need be.
+    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table and its changes by rows that were derived from them.
 
-        Rows are spread over partition folders by the SQL expression ``bucket_by``, which may
-        depend on key columns only. Just the folders in which changes fall are read and rewritten.
-        The number ``batch`` is recorded in the same step that completes the merge.
+        The rows are written aside first, so that a stop while they are published loses nothing.
         """
-        layout = {"bucket_by": bucket_by, "buckets": self._buckets}
-        record = self.resume(name)
-        if record is None:
-            self._refuse_damaged(name)
-            record = replace(self.begin(name, changes.schema), batch=batch, **layout)
-            self._save(self._bucketed(changes, record), self.path(name), record)
-            self._finish(name, record)
-            return
-
-        stored = self._scan(self.path(name), record)
-        edited = replace(record, stamp=None, batch=batch)
-        changes = changes.persist()
-        try:
-            if record.bucket_by is None:
-                edited = replace(edited, schema=changes.schema.jsonValue(), **layout)
-                self._stage_and_publish(name, merge(stored, changes), edited)
-            elif touched := changes.select(record.bucket()).distinct().collect():
-                stored = stored.where(F.col(BUCKET).isin([row[0] for row in touched]))
-                edited = replace(edited, staged_buckets_only=True)
-                self._stage_and_publish(name, merge(stored.drop(BUCKET), changes), edited)
-            else:
-                self._finish(name, edited)
-        finally:
-            changes.unpersist()
-
-    def _stage_and_publish(self, name: str, rows: DataFrame, record: TableRecord) -> None:
-        """Write the edited rows aside first, so that a stop while publishing loses nothing."""
         staged = f"_staging/{name}-{uuid4().hex}"
         folder = OwnFolder(self.spark, self.path(staged))
         try:
-            self._save(self._bucketed(rows, record), folder.location, record)
+            self._save(staged, rows)
         except Exception:
             folder.remove()
             raise
-        record = replace(record, size=None, staged=staged)
-        self.set_note(name, asdict(record))
-        self._publish(name, record)
+        old = self._record(name)
+        new = TableRecord(rows.schema.jsonValue(), stamp=old.stamp, staged=staged, batch=old.batch)
+        published = self._publish(name, self._keep(name, new))
         folder.remove()
+        return self._scan(name, published)
+
+    def append(self, name: str, rows: DataFrame, batch: int | None = None) -> TableRecord:
+        """Store ``rows`` as the table's next change, or as the table if there is none yet."""
+        record = self.resume(name)
+        if record is None:
+            if (lost := self._record(name)) and lost.size is not None:
+                raise StoreError(f"{self.path(name)} has lost or gained files since it was written")
+            self.write(name, rows, batch)
+            return self._record(name)
+        if rows.schema.simpleString() != record.fields.simpleString():
+            raise StoreError(f"the new rows do not have the columns of {self.path(name)}")
+
+        number = record.changes + 1
+        change = f"{name}/_changes/{CHANGE}={number}"
+        self._save(change, rows)
+        size = record.changes_size + self._at(change).size()
+        changed = replace(record, stamp=None, changes=number, changes_size=size, batch=batch)
+        return self._keep(name, changed)
 
     def _publish(self, name: str, record: TableRecord) -> TableRecord:
-        rows = self._scan(self.path(record.staged), record)
-        self._save(rows, self.path(name), record, keep_other_buckets=record.staged_buckets_only)
+        self._save(name, self._scan(record.staged, record))
         return self._finish(name, record)
 
     def _finish(self, name: str, record: TableRecord) -> TableRecord:
-        size = SharedPath(self.spark, self.path(name)).size()
-        record = replace(record, size=size, staged=None, staged_buckets_only=False)
-        self.set_note(name, asdict(record))
-        return record
-
-    def _refuse_damaged(self, name: str) -> None:
-        record = self._record(name)
-        if record and record.size is not None:
-            raise StoreError(f"{self.path(name)} has lost or gained files since it was written")
+        return self._keep(name, replace(record, size=self._at(name).size(), staged=None))
 
     def _is_whole(self, name: str, record: TableRecord | None) -> bool:
-        folder = SharedPath(self.spark, self.path(name))
-        return record is not None and folder.exists() and record.size == folder.size()
+        if record is None or record.size is None:
+            return False
+        appended = self._at(f"{name}/_changes").size()
+        return self._at(name).size() - appended == record.size and appended >= record.changes_size
 
     def _record(self, name: str) -> TableRecord | None:
         fields = self.note(name)
         return TableRecord(**fields) if fields else None
 
-    def _ledger(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, self.path(f"_ledger/{name}.json"))
-
-    def _scan(self, path: str, record: TableRecord) -> DataFrame:
-        schema = StructType.fromJson(record.schema)
-        if record.bucket_by:
-            schema.add(BUCKET, "integer")
-        return self.spark.read.schema(schema).parquet(path)
-
-    @staticmethod
-    def _bucketed(rows: DataFrame, record: TableRecord) -> DataFrame:
-        """Gather each bucket's rows. Rebalancing splits a large bucket over several tasks."""
-        if record.bucket_by is None:
-            return rows
-        return rows.withColumn(BUCKET, record.bucket()).hint("rebalance", BUCKET)
-
-    @staticmethod
-    def _save(
-        rows: DataFrame, path: str, record: TableRecord, keep_other_buckets: bool = False
-    ) -> None:
-        scope = "dynamic" if keep_other_buckets else "static"
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-        writer.parquet(path, partitionBy=BUCKET if record.bucket_by else None)
+    def _keep(self, name: str, record: TableRecord) -> TableRecord:
+        self.set_note(name, asdict(record))
+        return record
+
+    def _at(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, self.path(name))
+
+    def _scan(self, name: str, record: TableRecord) -> DataFrame:
+        return self.spark.read.schema(record.fields).parquet(self.path(name))
+
+    def _save(self, name: str, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(self.path(name))

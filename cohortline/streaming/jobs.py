@@ -17,15 +17,15 @@ from cohortline.operators.measurements import daily_max_measurement
 from cohortline.operators.rows import stack
 from cohortline.operators.timeline import collapse_person_day
 from cohortline.plans.study import Study
-from cohortline.sources.store import reducing_with, replacing_keys
+from cohortline.sources.upserts import KeyedTable, reducing_with, replacing_keys
 from cohortline.streaming.runtime import StreamTarget
 
-INDEX_DATES = "live_index_dates"
-QUALITATIVE_DAYS = "live_qualitative_days"
-LAB_MAXIMA = "live_lab_maxima"
-FIRST_REINFECTIONS = "live_first_reinfections"
-WEEKLY_POSITIVITY = "live_weekly_positivity"
-ADMISSIONS = "live_admissions_after_positive"
+INDEX_DATES = KeyedTable("live_index_dates", reducing_with(events.earliest_evidence))
+QUALITATIVE_DAYS = KeyedTable("live_qualitative_days", reducing_with(collapse_person_day))
+LAB_MAXIMA = KeyedTable("live_lab_maxima", reducing_with(daily_max_measurement))
+FIRST_REINFECTIONS = KeyedTable("live_first_reinfections", replacing_keys("person_id"))
+WEEKLY_POSITIVITY = KeyedTable("live_positivity", replacing_keys("data_partner_id", "week_start"))
+ADMISSIONS = KeyedTable("live_admissions", replacing_keys("person_id", "admission_date"))
 
 
 def track_index_dates(
@@ -33,12 +33,10 @@ def track_index_dates(
 ) -> StreamingQuery:
     """Keep a register of members and their first dates. A late record moves a date back."""
 
-    def apply(found: DataFrame) -> None:
-        members = events.index_dates(found, study.table("person"), study.sites)
-        merge = reducing_with(events.earliest_evidence)
-        target.store.upsert(INDEX_DATES, members, merge, "person_id")
+    def changes(found: DataFrame) -> DataFrame:
+        return events.index_dates(found, study.table("person"), study.sites)
 
-    return target.start(INDEX_DATES, study.evidence(measurement, conditions), apply)
+    return target.start(INDEX_DATES, study.evidence(measurement, conditions), changes)
 
 
 def track_qualitative_days(
@@ -46,21 +44,19 @@ def track_qualitative_days(
 ) -> StreamingQuery:
     """Keep the members' daily test flags current. A flag that became 1 stays 1."""
 
-    def apply(flagged: DataFrame) -> None:
-        days = study.of_members(collapse_person_day(flagged))
-        target.store.upsert(QUALITATIVE_DAYS, days, reducing_with(collapse_person_day), "date")
+    def changes(flagged: DataFrame) -> DataFrame:
+        return study.of_members(collapse_person_day(flagged))
 
-    return target.start(QUALITATIVE_DAYS, study.result_flags(measurement), apply)
+    return target.start(QUALITATIVE_DAYS, study.result_flags(measurement), changes)
 
 
 def track_lab_maxima(study: Study, target: StreamTarget, measurement: DataFrame) -> StreamingQuery:
     """Keep the members' highest daily lab values current, each with its own unit."""
 
-    def apply(values: DataFrame) -> None:
-        maxima = study.of_members(daily_max_measurement(values))
-        target.store.upsert(LAB_MAXIMA, maxima, reducing_with(daily_max_measurement), "date")
+    def changes(values: DataFrame) -> DataFrame:
+        return study.of_members(daily_max_measurement(values))
 
-    return target.start(LAB_MAXIMA, study.lab_values(measurement), apply)
+    return target.start(LAB_MAXIMA, study.lab_values(measurement), changes)
 
 
 def track_first_reinfections(
@@ -69,21 +65,19 @@ def track_first_reinfections(
     """Keep each member's first reinfection current.
 
     An index that moves back can turn a test seen long ago into the reinfection, so the persons
-    of each batch are judged again on all their evidence.
+    of each batch are assessed again on all their evidence.
     """
 
-    def apply(found: DataFrame) -> None:
+    def changes(found: DataFrame) -> DataFrame:
         known = target.recall(FIRST_REINFECTIONS, found.distinct(), "person_id")
         members = events.index_dates(known, study.table("person"), study.sites)
-        reinfections = infections.first_reinfections(
+        return infections.first_reinfections(
             with_index_date(members, study.config),
             known.select("person_id", F.col(FIRST_POSITIVE).alias("date")),
             study.config.reinfection_wait_days,
         )
-        merge = replacing_keys("person_id")
-        target.store.upsert(FIRST_REINFECTIONS, reinfections, merge, "person_id")
 
-    return target.start(FIRST_REINFECTIONS, study.evidence(measurement, conditions), apply)
+    return target.start(FIRST_REINFECTIONS, study.evidence(measurement, conditions), changes)
 
 
 def track_weekly_positivity(
@@ -96,14 +90,12 @@ def track_weekly_positivity(
     """
     site_week = F.struct("data_partner_id", week_start("date").alias("week_start"))
 
-    def apply(tests: DataFrame) -> None:
+    def changes(tests: DataFrame) -> DataFrame:
         days = collapse_person_day(tests).join(study.person_sites, "person_id", "left")
         known = target.recall(WEEKLY_POSITIVITY, days.withColumn("cell", site_week), "cell")
-        weeks = infections.positivity_by_week(collapse_person_day(known.drop("cell")))
-        merge = replacing_keys("data_partner_id", "week_start")
-        target.store.upsert(WEEKLY_POSITIVITY, weeks, merge, "year(week_start)")
+        return infections.positivity_by_week(collapse_person_day(known.drop("cell")))
 
-    return target.start(WEEKLY_POSITIVITY, study.outcomes_of_tests(measurement), apply)
+    return target.start(WEEKLY_POSITIVITY, study.outcomes_of_tests(measurement), changes)
 
 
 def track_admissions_after_positive(
@@ -116,13 +108,11 @@ def track_admissions_after_positive(
     """Link admissions to a recent positive test, whichever of the two records arrives first."""
     admitted = F.col("admitted")
 
-    def apply(days: DataFrame) -> None:
+    def changes(days: DataFrame) -> DataFrame:
         known = target.recall(ADMISSIONS, days.distinct(), "person_id")
         stays, tests = (known.where(kind).select(*PERSON_DAY) for kind in (admitted, ~admitted))
-        links = infections.link_admissions(stays, tests, window_days)
-        merge = replacing_keys("person_id", "admission_date")
-        target.store.upsert(ADMISSIONS, links, merge, "person_id")
+        return infections.link_admissions(stays, tests, window_days)
 
     kinds = {True: infections.admission_days(visits), False: study.positive_tests(measurement)}
     days = stack(rows.withColumn("admitted", F.lit(kind)) for kind, rows in kinds.items())
-    return target.start(ADMISSIONS, events.dated(days), apply)
+    return target.start(ADMISSIONS, events.dated(days), changes)

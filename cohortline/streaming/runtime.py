@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortline.operators.joins import broadcast_if_small
 from cohortline.sources.schemas import SCHEMAS
 from cohortline.sources.store import TableStore
+from cohortline.sources.upserts import KeyedTable, reducing_with
 
 
 def read_stream(
@@ -35,24 +36,26 @@ class StreamTarget:
     every: str | None = None
 
     def start(
-        self, table: str, rows: DataFrame, apply: Callable[[DataFrame], None]
+        self, table: KeyedTable, rows: DataFrame, changes: Callable[[DataFrame], DataFrame]
     ) -> StreamingQuery:
-        """Call ``apply`` with each micro-batch of ``rows``, at least once."""
+        """Upsert into ``table`` the ``changes`` that each micro-batch of ``rows`` brings."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(lambda batch, _number: apply(batch))
-            .option("checkpointLocation", self.store.path(f"_checkpoints/{table}"))
+            rows.writeStream.foreachBatch(lambda batch, _: table.upsert(self.store, changes(batch)))
+            .option("checkpointLocation", self.store.path(f"_checkpoints/{table.name}"))
             .trigger(**trigger)
             .start()
         )
 
-    def recall(self, table: str, rows: DataFrame, key: str) -> DataFrame:
-        """Append ``rows`` to a table's journal, and return all it holds for their keys.
+    def recall(self, table: KeyedTable, rows: DataFrame, key: str) -> DataFrame:
+        """Add distinct ``rows`` to a table's journal, and return all it holds for their keys.
 
-        A journal keeps the narrow facts that a later record may make relevant. It is never
-        rewritten, and a replayed batch repeats its rows, so readers must ignore repeats.
+        A journal keeps the narrow facts that a later record may make relevant.
         """
-        journal = self.store.path(f"_journals/{table}")
-        rows.write.mode("append").parquet(journal)
-        remembered = self.store.spark.read.schema(rows.schema).parquet(journal).distinct()
-        return remembered.join(broadcast_if_small(rows.select(key).distinct()), key, "left_semi")
+        journal = KeyedTable(f"{table.name}_journal", reducing_with(DataFrame.distinct))
+        try:
+            journal.upsert(self.store, rows.persist())
+            keys = broadcast_if_small(rows.select(key).distinct())
+        finally:
+            rows.unpersist()
+        return journal.read(self.store).join(keys, key, "left_semi")

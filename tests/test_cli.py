@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -54,6 +56,12 @@ def test_refresh_and_stream_write_their_tables(folders):
     assert persons_in(folders, "current_measurement") == [2]
     assert persons_in(folders, "live_index_dates") == [1, 2]
 
+    later = Records()
+    later.member(3)
+    later.write(Path(folders[0]), "later")
+    main(["stream", *folders, "index_dates"])
+    assert persons_in(folders, "live_index_dates") == [1, 2, 3]
+
 
 def test_missing_input_ends_with_a_message(tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):

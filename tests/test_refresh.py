@@ -8,6 +8,7 @@ import pytest
 
 from cohortline import Study, TableStore
 from cohortline.plans import refresh, tables
+from cohortline.plans.refresh import CURRENT_COHORT, CURRENT_DAY_FACTS
 from cohortline.sources.deliveries import DELIVERY_CUTOFFS, split_at
 from cohortline.sources.store import StoreError
 from tests.helpers import assert_same_rows, by_key, data_files, defined, failing
@@ -34,7 +35,7 @@ def test_measurements_end_the_same_in_any_order_and_with_repeats(spark, damaged,
     for delivery in (THIRD, FIRST, SECOND, FIRST):
         refresh.refresh_measurements(store, damaged_study, delivery)
     expected = defined(damaged, "measurement_latest_delivery")
-    assert_same_rows(store.read(refresh.CURRENT_MEASUREMENT), expected)
+    assert_same_rows(refresh.CURRENT_MEASUREMENT.read(store), expected)
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,7 @@ def two_deliveries(tmp_path_factory) -> str:
     records.person(2, site=2)
     records.visit(2, -30)
     records.member(3)
-    for person in range(10, 40):
+    for person in range(10, 1000):
         records.member(person)
     records.load_date = date(2022, 6, 1)
     records.diagnosis(2, 0)
@@ -60,16 +61,16 @@ def two_deliveries(tmp_path_factory) -> str:
 def test_cohort_refresh_survives_a_stop_and_ignores_a_repeat(spark, two_deliveries, tmp_path):
     study, store = Study.of(spark, two_deliveries), TableStore(spark, str(tmp_path))
     refresh.refresh_cohort(store, study, FIRST)
-    assert by_key(store.read("confirmed_cohort"), "person_id")[1].date_of_birth is None
+    assert by_key(CURRENT_COHORT.read(store), "person_id")[1].date_of_birth is None
     with pytest.raises(StoreError, match="needs delivery 2"):
         refresh.refresh_cohort(store, study, THIRD)
 
-    with failing(TableStore, "_publish"):
+    with failing(TableStore, "_keep"):
         refresh.refresh_cohort(store, study, SECOND)
     refresh.refresh_cohort(store, study, SECOND)
     expected = defined(two_deliveries, "cohort_incremental_refresh")
-    assert_same_rows(store.read("confirmed_cohort"), expected)
-    assert by_key(store.read("confirmed_cohort"), "person_id")[1].date_of_birth == date(2025, 2, 1)
+    assert_same_rows(CURRENT_COHORT.read(store), expected)
+    assert by_key(CURRENT_COHORT.read(store), "person_id")[1].date_of_birth == date(2025, 2, 1)
 
     files = data_files(store.root)
     for delivery in (SECOND, FIRST):
@@ -81,17 +82,19 @@ def test_delivery_merges_into_a_cohort_from_a_full_build(spark, two_deliveries):
     study, store = Study.of(spark, two_deliveries), TableStore(spark)
     tables.confirmed_cohort(spark, refresh.as_delivered(study, FIRST), store.root)
     refresh.refresh_cohort(store, study, SECOND)
-    cohort = store.read("confirmed_cohort")
+    cohort = CURRENT_COHORT.read(store)
     batches = by_key(cohort.select("person_id", "first_batch", "index_batch"), "person_id")
     assert [batches[person] for person in (1, 2, 3)] == [(1, 0, 0), (2, 2, 2), (3, 0, 2)]
     expected = defined(two_deliveries, "confirmed_cohort")
     assert_same_rows(cohort.drop("first_batch", "index_batch"), expected)
 
 
-def test_day_facts_refresh_leaves_other_buckets_untouched(spark, two_deliveries, tmp_path):
-    study, store = Study.of(spark, two_deliveries), TableStore(spark, str(tmp_path), buckets=8)
+def test_day_facts_refresh_writes_only_the_delivered_persons(spark, two_deliveries, tmp_path):
+    study, store = Study.of(spark, two_deliveries), TableStore(spark, str(tmp_path))
     refresh.refresh_day_facts(store, study, FIRST)
     files = data_files(store.root)
     refresh.refresh_day_facts(store, study, SECOND)
-    assert_same_rows(store.read("day_facts"), defined(two_deliveries, "day_facts"))
-    assert len(files) > 4 and len(files - data_files(store.root)) <= 2
+    assert_same_rows(CURRENT_DAY_FACTS.read(store), defined(two_deliveries, "day_facts"))
+    assert files < data_files(store.root)
+    _, changes = store.read_with_changes("day_facts")
+    assert {row.person_id for row in changes.collect()} == {2, 3}

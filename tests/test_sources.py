@@ -17,10 +17,13 @@ from cohortline.operators.timeline import prepared_days, stack_day_tables
 from cohortline.sources.inputs import load_table
 from cohortline.sources.schemas import SCHEMAS, InputError, conform
 from cohortline.sources.scratch import CHECKPOINT_SETTING, shared_folder, snapshot
-from cohortline.sources.store import StoreError, replacing_keys
+from cohortline.sources.store import StoreError
+from cohortline.sources.upserts import KeyedTable, replacing_keys
 from tests.helpers import assert_same_rows, data_files, failing
 from tests.records import INDEX
 
+TABLE = KeyedTable("table", replacing_keys("id"))
+
 
 def test_compatible_types_and_spellings_are_cast_to_the_declared_ones(spark):
     stored = literal_table(
@@ -79,16 +82,16 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
 
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
-    return TableStore(spark, str(tmp_path), buckets=4)
+    return TableStore(spark, str(tmp_path))
 
 
 def upsert(store: TableStore, ids: range, value: str) -> None:
     rows = store.spark.range(ids.start, ids.stop).withColumn("value", F.lit(value))
-    store.upsert("table", rows, replacing_keys("id"), "id")
+    TABLE.upsert(store, rows)
 
 
 def stored(store: TableStore) -> list[str]:
-    return [value for _, value in sorted(store.read("table").collect())]
+    return [value for _, value in sorted(TABLE.read(store).collect())]
 
 
 def test_write_replaces_the_table_with_plain_parquet(spark, store):
@@ -104,33 +107,62 @@ def test_folder_of_someone_else_is_not_overwritten(spark, store):
     assert pq.read_table(store.path("table")).num_rows == 1
 
 
-def test_upsert_rewrites_only_the_buckets_it_touches(store):
-    upsert(store, range(40), "old")
-    before = data_files(store.path("table"))
-    upsert(store, range(39, 40), "new")
+def test_small_upserts_leave_the_stored_files_alone_and_the_latest_wins(store):
+    upsert(store, range(2000), "old")
+    before = data_files(store.root)
+    upsert(store, range(1998, 2001), "newer")
+    upsert(store, range(1999, 2000), "newest")
     upsert(store, range(0), "none")
-    assert stored(store) == ["old"] * 39 + ["new"]
-    assert len(before) == 4 and len(before & data_files(store.path("table"))) == 3
-    assert not data_files(store.path("_staging"))
+    expected = ["old"] * 1998 + ["newer", "newest", "newer"]
+    assert stored(store) == expected
+    assert before < data_files(store.root)
+    with pytest.raises(StoreError, match="has upserts"):
+        store.read("table")
+
+    TABLE.compact(store)
+    assert pq.read_table(store.path("table")).sort_by("id")["value"].to_pylist() == expected
+
+
+def test_upserts_as_large_as_the_table_are_folded_into_it(store):
+    upsert(store, range(10), "old")
+    upsert(store, range(5, 5000), "new")
+    assert stored(store) == ["old"] * 5 + ["new"] * 4995
+    assert {str(Path(name).parent) for name in data_files(store.root)} == {store.path("table")}
+
+
+def test_upsert_does_not_count_until_it_is_recorded(store):
+    upsert(store, range(2000), "old")
+    upsert(store, range(1), "new")
+    with failing(TableStore, "_keep"):
+        upsert(store, range(2), "lost")
+    assert stored(store)[:3] == ["new", "old", "old"]
+    upsert(store, range(2, 3), "next")
+    assert stored(store)[:3] == ["new", "old", "next"]
+
+
+def test_rows_with_other_columns_are_refused(spark, store):
+    upsert(store, range(4), "old")
+    with pytest.raises(StoreError, match="columns"):
+        TABLE.upsert(store, spark.range(1))
 
 
 def test_stop_while_staging_leaves_the_table_as_it_was(store):
     upsert(store, range(4), "old")
     with failing(TableStore, "_save"):
-        upsert(store, range(2, 6), "new")
+        store.rewrite("table", store.read("table").where("id > 1"))
     assert stored(store) == ["old"] * 4
 
 
-def test_stop_while_publishing_loses_nothing_even_if_buckets_are_gone(store):
+def test_stop_while_publishing_loses_nothing_even_if_the_old_files_are_gone(store):
     upsert(store, range(40), "old")
     with failing(TableStore, "_publish"):
-        upsert(store, range(10, 50), "new")
+        upsert(store, range(10, 5000), "new")
     for path in data_files(store.path("table")):
         Path(path).write_bytes(b"")
     with pytest.raises(StoreError, match="incomplete"):
-        store.read("table")
-    upsert(store, range(10, 50), "new")
-    assert stored(store) == ["old"] * 10 + ["new"] * 40
+        TABLE.read(store)
+    upsert(store, range(10, 5000), "new")
+    assert stored(store) == ["old"] * 10 + ["new"] * 4990
 
 
 def test_table_with_a_truncated_file_is_neither_read_nor_merged_into(store):

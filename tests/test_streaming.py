@@ -37,7 +37,7 @@ EVIDENCE = ("measurement", "condition_occurrence")
 def test_stream_equals_its_batch_definition(
     spark, damaged, damaged_study, tmp_path, track, tables, result, name
 ):
-    target = StreamTarget(TableStore(spark, str(tmp_path / "live"), buckets=3))
+    target = StreamTarget(TableStore(spark, str(tmp_path / "live")))
 
     def land(part: str, start: float, end: float) -> None:
         for table in tables:
@@ -54,10 +54,10 @@ def test_stream_equals_its_batch_definition(
     land("late", 0.45, 1.0)
     run()
     land("early", 0.0, 0.55)
-    with failing(TableStore, "_finish", StreamingQueryException):
+    with failing(TableStore, "_keep", StreamingQueryException):
         run()
     run()
-    assert_same_rows(target.store.read(result), defined(damaged, name))
+    assert_same_rows(result.read(target.store), defined(damaged, name))
 
 
 def test_late_diagnosis_turns_an_old_test_into_the_first_reinfection(spark, tmp_path):
@@ -71,10 +71,10 @@ def test_late_diagnosis_turns_an_old_test_into_the_first_reinfection(spark, tmp_
     query = jobs.track_first_reinfections(Study.of(spark, source), target, *streams)
     try:
         query.processAllAvailable()
-        assert target.store.read(jobs.FIRST_REINFECTIONS).isEmpty()
+        assert jobs.FIRST_REINFECTIONS.read(target.store).isEmpty()
         records.diagnosis(1, -20)
         records.write(tmp_path / "input", "late")
         query.processAllAvailable()
     finally:
         query.stop()
-    assert target.store.read(jobs.FIRST_REINFECTIONS).collect() == [(1, day(-20), day(50), 70)]
+    assert jobs.FIRST_REINFECTIONS.read(target.store).collect() == [(1, day(-20), day(50), 70)]
