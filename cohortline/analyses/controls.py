@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.draws import uniform_draw
-from cohortline.operators import events
+from cohortline.operators.events import dated
 from cohortline.operators.ordering import number_rows
 from cohortline.operators.persons import distinct_persons
 from cohortline.operators.rows import stack
@@ -22,8 +22,8 @@ def matched_controls(spark: SparkSession, source: Source, seed: int = 0) -> Data
     numbers form a pair. No candidate pairs are enumerated.
     """
     study = Study.of(spark, source)
-    tests, negative = map(study.concept_set, (study.config.test_set, study.config.negative_set))
-    tested = events.dated(events.tests_with_result(study.table("measurement"), tests, negative))
+    measurement, negative = study.table("measurement"), study.config.negative_set
+    tested = dated(study.vocabulary.tests_with_result(measurement, negative))
     roles = stack(
         rows.select("person_id", F.lit(is_case).alias("is_case"))
         for is_case, rows in {True: study.index_dates, False: tested}.items()

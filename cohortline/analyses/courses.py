@@ -20,9 +20,10 @@ CREATININE = "CREATININE"
 def first_last_occurrences(spark: SparkSession, source: Source) -> DataFrame:
     """Per member and flag: its first and last day, its days, and the days next to the index."""
     study = Study.of(spark, source)
+    tests = study.vocabulary.features.tests
     flags = (
         *study.prepared_days.drop(*PERSON_DAY).columns,
-        *(f"{test}_{result}" for test in study.features.tests for result in ("pos", "neg")),
+        *(f"{test}_{result}" for test in tests for result in ("pos", "neg")),
         DEATH_FLAG,
         IN_ANY_STAY,
     )

@@ -38,7 +38,7 @@ def reinfection_rates(spark: SparkSession, source: Source) -> DataFrame:
     """
     study = Study.of(spark, source)
     wait = study.config.reinfection_wait_days
-    followed = study.with_follow_up(study.covariates).where(F.col("follow_up_days") > wait)
+    followed = study.with_follow_up(study.covariates()).where(F.col("follow_up_days") > wait)
     reinfections = F.count_if(F.col("days_since_index") <= F.col("follow_up_days"))
     days_at_risk = F.sum(F.least("days_since_index", "follow_up_days") - wait)
     return (
@@ -76,7 +76,7 @@ def time_to_negative_test(spark: SparkSession, source: Source) -> DataFrame:
 def weekly_positivity(spark: SparkSession, source: Source) -> DataFrame:
     """Per site and week, the share of person-days with a PCR or antigen test that are positive."""
     study = Study.of(spark, source)
-    days = collapse_person_day(study.outcomes_of_tests(study.table("measurement")))
+    days = collapse_person_day(study.vocabulary.outcomes_of_tests(study.table("measurement")))
     return infections.positivity_by_week(days.join(study.person_sites, "person_id", "left"))
 
 

@@ -9,7 +9,6 @@ from cohortline.columns import RISK_FLAGS
 from cohortline.functions.dates import each_date, is_plausible, week_start
 from cohortline.functions.severity import DEATH, MILD, MODERATE, SEVERE
 from cohortline.functions.values import first_label
-from cohortline.operators import outcomes
 from cohortline.operators.persons import attach_addresses
 from cohortline.operators.rows import melt, stack
 from cohortline.plans.study import Source, Study
@@ -19,15 +18,13 @@ CHARACTERISTICS = ("sex", "race_ethnicity", "age_group", "vaccinated", *RISK_FLA
 
 def baseline_covariates(spark: SparkSession, source: Source) -> DataFrame:
     """Each member's age, sex, risk factors and vaccination, as known on the index date."""
-    return Study.of(spark, source).covariates
+    return Study.of(spark, source).covariates()
 
 
 def baseline_characteristics(spark: SparkSession, source: Source) -> DataFrame:
     """A paper's first table: members per category of each trait, overall and by severity."""
     study = Study.of(spark, source)
-    traits = outcomes.baseline_covariates(
-        study.demographics, study.prepared_days, study.config, keep=("sex", "race_ethnicity")
-    )
+    traits = study.covariates("sex", "race_ethnicity")
     categories = {
         name: F.coalesce(F.col(name).cast("string"), F.lit("missing")) for name in CHARACTERISTICS
     }

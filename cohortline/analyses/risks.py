@@ -52,14 +52,14 @@ def kaplan_meier(followed: DataFrame, group: Sequence[str]) -> DataFrame:
 def survival_curves(spark: SparkSession, source: Source) -> DataFrame:
     """Kaplan-Meier survival after the index date for each age group."""
     study = Study.of(spark, source)
-    return kaplan_meier(study.with_follow_up(study.covariates), ["age_group"])
+    return kaplan_meier(study.with_follow_up(study.covariates()), ["age_group"])
 
 
 def site_standardized_mortality(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's deaths soon after COVID-19 against those expected from its age and sex mix."""
     study = Study.of(spark, source)
     cells = (
-        study.with_severity(study.covariates)
+        study.with_severity(study.covariates())
         .groupBy("data_partner_id", "age_group", "male")
         .agg(
             F.count("*").alias("members"),
@@ -94,7 +94,7 @@ def vaccination_severity_odds(spark: SparkSession, source: Source) -> DataFrame:
         "unvaccinated_others": ~vaccinated & ~case,
     }
     strata = (
-        study.with_severity(study.covariates)
+        study.with_severity(study.covariates())
         .groupBy(F.year("index_date").alias("index_year"), "data_partner_id", "age_group")
         .agg(*(F.count_if(member).alias(name) for name, member in cells.items()))
     )

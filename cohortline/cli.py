@@ -11,7 +11,7 @@ from pathlib import Path
 
 from cohortline.config import COVID_STUDY, StudyConfig
 from cohortline.plans import refresh
-from cohortline.plans.build import StudyBuild, without_withdrawn_sites
+from cohortline.plans.build import StudyBuild
 from cohortline.plans.study import Study
 from cohortline.plans.withdrawal import withdraw_sites
 from cohortline.reports import reports
@@ -63,8 +63,8 @@ def _withdraw(study: Study, store: TableStore, options: argparse.Namespace) -> N
 
 
 def _report(study: Study, store: TableStore, options: argparse.Namespace) -> None:
-    """Store reports under their names. They share the work of finding the cohort."""
-    study = without_withdrawn_sites(study, store)
+    """Store reports under their names. They read the stored stages that are up to date."""
+    study = StudyBuild(study, store.root).stored_study()
     for name in options.names:
         report = reports()[name]
         if "output" in inspect.signature(report).parameters:

@@ -81,7 +81,7 @@ def propensity_matched_pairs(
     spark: SparkSession, source: Source, caliper: float = 0.02, since: date = VACCINES_AVAILABLE
 ) -> DataFrame:
     """Vaccinated members paired with unvaccinated ones of the same site and a like propensity."""
-    scored = with_propensity(Study.of(spark, source).covariates, since)
+    scored = with_propensity(Study.of(spark, source).covariates(), since)
     pairs = match_within_caliper(scored, "data_partner_id", "vaccinated", "propensity", caliper)
     return pairs.select(
         F.col("treated.person_id").alias("vaccinated_person_id"),

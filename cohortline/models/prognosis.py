@@ -41,7 +41,7 @@ def severe_outcome_model(
     The model is a ridge logistic regression. The risk is null if training had only one label.
     """
     study = Study.of(spark, source)
-    graded = study.with_severity(study.covariates)
+    graded = study.with_severity(study.covariates())
     labelled = graded.withColumn("label", flag(F.col("severity_level") != MILD))
     trains, terms = F.col("index_date") < cutoff, (*PATIENT_TERMS, "vaccinated")
     members = _with_mean_age(snapshot(labelled, "labelled"), trains)
@@ -54,7 +54,7 @@ def death_hazard_ratios(spark: SparkSession, source: Source) -> DataFrame:
     """Hazard ratios of death for ten years of age, male sex, vaccination and each risk factor."""
     study = Study.of(spark, source)
     terms = {"age": AGE_IN_DECADES} | {name: name for name in ("male", "vaccinated", *RISK_FLAGS)}
-    followed = study.with_follow_up(study.covariates).where(F.isnotnull("age"))
+    followed = study.with_follow_up(study.covariates()).where(F.isnotnull("age"))
     [coefficients], _ = fitting.fit_cox(followed, list(terms.values()), ridge=1.0)
     ratios = zip(terms, np.exp(coefficients))
     return literal_table(spark, ratios, "covariate string, hazard_ratio double")
@@ -76,7 +76,7 @@ def bmi_imputation(
         .agg(F.max("bmi_rounded").alias("observed_bmi"))
     )
     known, held_out = F.isnotnull("observed_bmi"), F.col("index_date") >= cutoff
-    members = snapshot(study.covariates.join(observed, "person_id", "left"), "baseline-bmi")
+    members = snapshot(study.covariates().join(observed, "person_id", "left"), "baseline-bmi")
     members = _with_mean_age(members, known & ~held_out).withColumn("held_out", flag(held_out))
 
     terms = ["1", *PATIENT_TERMS, "observed_bmi"]

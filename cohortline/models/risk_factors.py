@@ -16,7 +16,6 @@ from cohortline.functions.values import flag, is_finite
 from cohortline.models.fitting import fit_logistic
 from cohortline.models.imputation import COMPLETION, Category, Numeric, impute_chained, pool
 from cohortline.operators.measurements import PREFIX
-from cohortline.operators.outcomes import baseline_covariates
 from cohortline.operators.rows import literal_table
 from cohortline.plans.study import Source, Study
 from cohortline.sources.scratch import snapshot
@@ -67,14 +66,13 @@ def _baseline_labs(study: Study, labs: Sequence[str]) -> DataFrame:
 
 def risk_factor_table(study: Study, labs: Sequence[str] = BASELINE_LABS) -> DataFrame:
     """One row per member: ``severe``, and each risk factor as known on the index date or null."""
-    traits = baseline_covariates(study.demographics, study.prepared_days, study.config, ["race"])
     weighed = _by_index(study, study.bmi_days)
     bmi = weighed.groupBy("person_id").agg(F.max_by("bmi", "date").alias("bmi"))
     race = F.nullif("race", F.lit(UNKNOWN_RACE))
     races = {term: race == group for term, group in RACE_TERMS.items()}
     races["race_other"] = ~race.isin(COMPARISON_RACE, *RACE_TERMS.values())
     return (
-        study.with_severity(traits)
+        study.with_severity(study.covariates("race"))
         .join(bmi, "person_id", "left")
         .join(_baseline_labs(study, labs), "person_id", "left")
         .select(

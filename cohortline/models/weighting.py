@@ -28,7 +28,7 @@ def vaccination_propensity_weights(
     Takes the members of known age whose index falls after vaccines became available. There are no
     rows unless some of them were vaccinated and some were not.
     """
-    covariates = Study.of(spark, source).covariates
+    covariates = Study.of(spark, source).covariates()
     chance = F.col("propensity")
     weight = 1 / F.when(F.col("vaccinated") == 1, chance).otherwise(1 - chance)
     scored = with_propensity(covariates, since)

@@ -40,10 +40,14 @@ def select_concept_sets(catalog: DataFrame, domain: str, is_qual: int | None = N
 
 
 def merge_concept_sheets(sheets: DataFrame) -> DataFrame:
-    """The distinct rows of both sheets, marked if their set is a custom measure on any row."""
+    """The distinct rows of both sheets, with their latest pinned version.
+
+    ``custom_measure`` tells whether their set is a measurement on any row of the custom sheet.
+    """
     custom = F.bool_or((F.col("sheet") == "custom") & in_domain("measurement"))
     marked = F.col(SET_NAME).isNotNull() & custom.over(Window.partitionBy(SET_NAME))
-    return sheets.select(*SHEET_COLUMNS, marked.alias("custom_measure")).distinct()
+    rows = sheets.withColumn("custom_measure", marked).groupBy(*SHEET_COLUMNS, "custom_measure")
+    return rows.agg(F.max("codeset_id").alias("pinned_id"))
 
 
 def set_profiles(members: DataFrame, canonical: DataFrame, single_member: bool) -> DataFrame:
@@ -79,12 +83,13 @@ def concept_catalog(
     """
     profiles = set_profiles(members, canonical, config.single_member_harmonization)
     unharmonized = F.col("custom_measure") & ~F.col("harmonized").eqNullSafe(True)
+    version = F.coalesce("pinned_id", "codeset_id") if config.pin_codesets else F.col("codeset_id")
     return (
         merge_concept_sheets(sheets)
         .join(profiles, SET_NAME, "left")
         .select(
             *SHEET_COLUMNS,
-            "codeset_id",
+            version.alias("codeset_id"),
             (1 - flag(unharmonized)).alias("harmonized_flag"),
             "lower_bound",
             "upper_bound",

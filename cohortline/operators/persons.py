@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ def person_sites(person: DataFrame) -> DataFrame:
     return person.groupBy("person_id").agg(F.min("data_partner_id").alias("data_partner_id"))
 
 
+def persons_at(person: DataFrame, sites: Sequence[int]) -> DataFrame:
+    """The ids of the persons whose row names one of the sites."""
+    return person.where(F.col("data_partner_id").isin(list(sites))).select("person_id").distinct()
+
+
 def distinct_persons(person: DataFrame, *columns: str) -> DataFrame:
     """One row per person with the columns. Of rows that disagree, the smallest is taken whole."""
     return smallest_row(person, "person_id", columns)

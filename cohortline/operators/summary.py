@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortline.columns import EPISODE_DATES, STRONG
 from cohortline.functions.dates import length_of_stay
+from cohortline.operators.cohort import COHORT_COLUMNS
 from cohortline.operators.features import PHASES, Features, Phase
 from cohortline.operators.rows import melt
 from cohortline.operators.timeline import DEATH_FLAG, DEATH_IN_WINDOW, fill_indicators
@@ -48,9 +49,11 @@ def unit_inventory(facts: DataFrame) -> DataFrame:
 
 
 def patient_summary(
-    facts: DataFrame, cohort: DataFrame, episodes: DataFrame, deaths: DataFrame, features: Features
+    facts: DataFrame, patients: DataFrame, deaths: DataFrame, features: Features
 ) -> DataFrame:
-    """The cohort with phase features, episodes, death outcomes and unit lists.
+    """Add phase features, death outcomes and unit lists to the cohort with its course.
+
+    ``patients`` has the cohort columns, the episode dates and ``severity_type``.
 
     The general death indicator counts undated and implausible records too. The unit lists
     describe the whole study and are the same on every row. They take a second, narrow read of
@@ -63,18 +66,18 @@ def patient_summary(
     )
     died = deaths.groupBy("person_id").agg(F.max(DEATH_FLAG).alias(f"{DEATH_FLAG}_indicator"))
     summary = (
-        cohort.join(courses, "person_id", "left")
-        .join(episodes, "person_id", "left")
-        .join(died, "person_id", "left")
+        patients.join(died, "person_id", "left")
+        .join(courses, "person_id", "left")
         .withColumn("units", unit_inventory(facts).select(F.struct("*")).scalar())
         .select(
-            *cohort.columns,
+            *COHORT_COLUMNS,
             *phases,
             *EPISODE_DATES,
             length_of_stay(STRONG).alias("strong_covid_hospitalization_length_of_stay"),
             f"{DEATH_FLAG}_indicator",
             DEATH_IN_WINDOW,
             "units.*",
+            "severity_type",
         )
     )
     return fill_indicators(summary)

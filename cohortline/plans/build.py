@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.operators.rows import literal_table, stack
-from cohortline.plans.stages import COHORT, STEPS, SUMMARY, Stage
+from cohortline.plans.output import note_parameters, without_withdrawn_sites
+from cohortline.plans.stages import COHORT, STAGES, STEPS, SUMMARY, Stage
 from cohortline.plans.study import Source, Study
 from cohortline.session import side_by_side
 from cohortline.sources.store import StoreError, TableStore
 
 log = logging.getLogger(__name__)
 
-WITHDRAWN_SITES = "withdrawn_sites"
-
 
 class StageResult(NamedTuple):
     """What a build did with a stage ("built" or "reused"), and its size as read back."""
@@ -31,19 +30,6 @@ class StageResult(NamedTuple):
     person_count: int | None
 
 
-def without_withdrawn_sites(study: Study, store: TableStore) -> Study:
-    """The study without the persons of the sites that have withdrawn from an output folder."""
-    sites = store.note(WITHDRAWN_SITES)
-    if not sites:
-        return study
-    withdrawn = F.col("data_partner_id").isin(sites)
-    gone = study.inputs["person"].where(withdrawn)
-    return study.replacing(
-        site_manifest=study.inputs["site_manifest"].where(~withdrawn),
-        covid_episodes=study.inputs["covid_episodes"].join(gone, "person_id", "left_anti"),
-    )
-
-
 class StudyBuild:
     """One run of a study into an output folder. Faulty inputs are refused before any write."""
 
@@ -51,7 +37,7 @@ class StudyBuild:
         inputs = study.inputs.reopened()
         inputs.check()
         self.store = TableStore(study.spark, output)
-        self.study = without_withdrawn_sites(Study(inputs, study.config), self.store)
+        self.study = without_withdrawn_sites(self.store, Study(inputs, study.config))
         self._stamps = inputs.fingerprints()
         self._cohort_digest: int | None = None
 
@@ -63,20 +49,40 @@ class StudyBuild:
         """
         spark, settle = self.study.spark, partial(self._settle, reuse=reuse)
         results = [result for step in steps for result in side_by_side(spark, settle, step)]
-        self.study.warn_of_unharmonized_sets()
+        note_parameters(self.store, self.study)
+        self.study.vocabulary.warn_of_unharmonized_sets()
         schema = "stage string, action string, row_count bigint, person_count bigint"
         return literal_table(spark, results, schema)
 
+    def stored_study(self) -> Study:
+        """The study for reports: it reads the stages that are up to date, and plans the others."""
+        for stage in STAGES:
+            if self._is_stored(stage, self._stamp(stage)):
+                self._adopt(stage, self.store.read(stage.name))
+        return self.study
+
+    def _stamp(self, stage: Stage) -> str:
+        """Stamp a stage whose predecessors have been stamped."""
+        self._stamps[stage.name] = stage.stamp(self.study, self._stamps)
+        return self._stamps[stage.name]
+
+    def _is_stored(self, stage: Stage, stamp: str) -> bool:
+        record = self.store.resume(stage.name)
+        return record is not None and record.stamp == stamp
+
+    def _adopt(self, stage: Stage, stored: DataFrame) -> None:
+        self.study.adopt(stage.name, stored, self.store.path(stage.name))
+
     def _settle(self, stage: Stage, reuse: bool) -> StageResult:
-        stamp = self._stamps[stage.name] = stage.stamp(self.study, self._stamps)
-        record = self.store.resume(stage.name) if reuse else None
-        if record and record.stamp == stamp:
+        stamp = self._stamp(stage)
+        if reuse and self._is_stored(stage, stamp):
             action, stored = "reused", self.store.read(stage.name)
         else:
             action, stored = "built", self.store.write(stage.name, getattr(self.study, stage.name))
         result = StageResult(stage.name, action, *self._read_back(stage, stored))
-        self.store.certify(stage.name, stamp)
-        self.study.adopt(stage.name, stored)
+        if action == "built":
+            self.store.certify(stage.name, stamp)
+        self._adopt(stage, stored)
         log.info("%s %s: %d rows", action, stage.name, result.row_count)
         return result
 

@@ -6,7 +6,7 @@ with the same result. The functions that take a source apply a whole series of d
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from cohortline.columns import COHORT_DATES, FIRST_DIAGNOSIS, FIRST_POSITIVE
 from cohortline.operators.events import index_dates
 from cohortline.operators.persons import largest_shift, restrict_to_persons
 from cohortline.operators.rows import stack
-from cohortline.plans.build import without_withdrawn_sites
+from cohortline.plans.output import require_same_parameters, without_withdrawn_sites
 from cohortline.plans.stages import COHORT, DAY_FACTS
 from cohortline.plans.study import Source, Study
 from cohortline.sources.deliveries import DELIVERY_CUTOFFS, Delivery, split_at
@@ -68,7 +68,8 @@ def _advance_members(study: Study, delivery: Delivery, earlier: DataFrame) -> Da
 
     First dates can only move back, so the earlier ones stand in for all earlier records.
     """
-    arrived = study.evidence(*(delivery.rows(study.table(table.name)) for table in CODED_TABLES))
+    records = (delivery.rows(study.table(table.name)) for table in CODED_TABLES)
+    arrived = study.vocabulary.evidence(*records)
     found = stack([arrived, earlier.select("person_id", FIRST_POSITIVE, FIRST_DIAGNOSIS)])
     before = earlier.select("person_id", F.struct("*").alias("before"))
     members = index_dates(found, study.table("person"), study.sites)
@@ -114,7 +115,8 @@ def refresh_cohort(store: TableStore, study: Study, delivery: Delivery) -> None:
     last = _last_delivery(store, COHORT.name, delivery)
     if last is not None and delivery.number <= last:
         return
-    study = as_delivered(without_withdrawn_sites(study, store), delivery)
+    require_same_parameters(store, study)
+    study = as_delivered(without_withdrawn_sites(store, study), delivery)
     if last is None:
         changed = study.members.withColumns(dict.fromkeys(_BATCH_COLUMNS, F.lit(delivery.number)))
         shift = study.shift_days
@@ -137,7 +139,8 @@ def refresh_day_facts(store: TableStore, study: Study, delivery: Delivery) -> No
     last = _last_delivery(store, DAY_FACTS.name, delivery)
     if last is not None and delivery.number <= last:
         return
-    study = as_delivered(without_withdrawn_sites(study, store), delivery)
+    require_same_parameters(store, study)
+    study = as_delivered(without_withdrawn_sites(store, study), delivery)
     if last is not None:
         arrived = stack(delivery.rows(study.table(table.name)) for table in DELIVERED_TABLES)
         touched = snapshot(arrived.select("person_id").distinct(), "touched")
@@ -155,6 +158,22 @@ def refresh_measurements(store: TableStore, study: Study, delivery: Delivery) ->
     CURRENT_MEASUREMENT.upsert(store, changes)
 
 
+def _apply_in_turn(
+    refresh: Callable[[TableStore, Study, Delivery], None],
+    table: KeyedTable,
+    study: Study,
+    output: str | None,
+    cutoffs: Sequence[date],
+) -> DataFrame:
+    """Apply a series of deliveries. A named folder is left compacted, for other tools to read."""
+    store = TableStore(study.spark, output)
+    for delivery in split_at(cutoffs):
+        refresh(store, study, delivery)
+    if output:
+        table.compact(store)
+    return table.read(store)
+
+
 def cohort_incremental_refresh(
     spark: SparkSession,
     source: Source,
@@ -162,10 +181,8 @@ def cohort_incremental_refresh(
     cutoffs: Sequence[date] = DELIVERY_CUTOFFS,
 ) -> DataFrame:
     """The stored cohort after each delivery between the cutoffs has been merged in turn."""
-    study, store = Study.of(spark, source), TableStore(spark, output)
-    for delivery in split_at(cutoffs):
-        refresh_cohort(store, study, delivery)
-    return CURRENT_COHORT.read(store)
+    study = Study.of(spark, source)
+    return _apply_in_turn(refresh_cohort, CURRENT_COHORT, study, output, cutoffs)
 
 
 def day_facts_incremental_refresh(
@@ -175,10 +192,8 @@ def day_facts_incremental_refresh(
     cutoffs: Sequence[date] = DELIVERY_CUTOFFS[-1:],
 ) -> DataFrame:
     """The stored day facts after each delivery between the cutoffs has been merged in turn."""
-    study, store = Study.of(spark, source), TableStore(spark, output)
-    for delivery in split_at(cutoffs):
-        refresh_day_facts(store, study, delivery)
-    return CURRENT_DAY_FACTS.read(store)
+    study = Study.of(spark, source)
+    return _apply_in_turn(refresh_day_facts, CURRENT_DAY_FACTS, study, output, cutoffs)
 
 
 def measurement_latest_delivery(
@@ -188,10 +203,8 @@ def measurement_latest_delivery(
     cutoffs: Sequence[date] = DELIVERY_CUTOFFS,
 ) -> DataFrame:
     """The stored table of current results, where a re-sent or corrected row replaces the old."""
-    study, store = Study.of(spark, source), TableStore(spark, output)
-    for delivery in split_at(cutoffs):
-        refresh_measurements(store, study, delivery)
-    return CURRENT_MEASUREMENT.read(store)
+    study = Study.of(spark, source)
+    return _apply_in_turn(refresh_measurements, CURRENT_MEASUREMENT, study, output, cutoffs)
 
 
 def release_differences(

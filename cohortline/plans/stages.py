@@ -34,7 +34,8 @@ class Stage:
             {name: getattr(study.config, name) for name in self.parameters},
         ]
         if self.is_qual is not None:
-            parts.append(sorted(map(json.dumps, study.features.measurement_sets(self.is_qual))))
+            sets = study.vocabulary.features.measurement_sets(self.is_qual)
+            parts.append(sorted(map(json.dumps, sets)))
             parts.append(stamps["concept_sheets"] if study.config.pin_codesets else None)
         return hashlib.sha256(json.dumps(parts, default=str).encode()).hexdigest()
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import warnings
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +11,11 @@ from pyspark.sql import functions as F
 from cohortline.columns import COHORT_DATES, EPISODE_DATES, PERSON_DAY, column_name
 from cohortline.config import COVID_STUDY, StudyConfig
 from cohortline.functions.severity import severity_level
-from cohortline.operators import (
-    concepts,
-    events,
-    infections,
-    measurements,
-    outcomes,
-    persons,
-    summary,
-    timeline,
-    visits,
-)
+from cohortline.operators import events, measurements, outcomes, persons, summary, timeline, visits
 from cohortline.operators.cohort import enrich_cohort, with_index_date
-from cohortline.operators.features import BMI, HEIGHT, WEIGHT, Features
-from cohortline.operators.joins import Lookup, broadcast_if_small
+from cohortline.operators.features import BMI, HEIGHT, WEIGHT
+from cohortline.operators.joins import Lookup
+from cohortline.plans.vocabulary import VOCABULARY_TABLES, Vocabulary
 from cohortline.session import side_by_side
 from cohortline.sources.inputs import Inputs
 from cohortline.sources.scratch import snapshot
@@ -39,10 +29,6 @@ _MEMBER_INPUTS = (
 )
 
 
-class UnharmonizedWarning(UserWarning):
-    """Some measures have no canonical units, so their values may be in mixed units."""
-
-
 class Study:
     """The tables of one study as DataFrames, each planned when it is first asked for.
 
@@ -55,7 +41,8 @@ class Study:
         self.inputs = inputs
         self.config = config
         self.spark = inputs.spark
-        self._stored: dict[str, DataFrame] = {}
+        self.vocabulary = Vocabulary(inputs, config)
+        self.stored_at: dict[str, str] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Study:
@@ -64,27 +51,32 @@ class Study:
 
     def replacing(self, **tables: DataFrame) -> Study:
         """The same study with some input tables exchanged."""
-        return Study(self.inputs.replacing(**tables), self.config)
+        changed = Study(self.inputs.replacing(**tables), self.config)
+        if tables.keys().isdisjoint(VOCABULARY_TABLES):
+            changed.vocabulary = self.vocabulary
+        return changed
 
-    def adopt(self, stage: str, stored: DataFrame) -> None:
+    def adopt(self, stage: str, stored: DataFrame, path: str) -> None:
         """From now on, take a stage from its stored table and do not compute it again."""
-        self._stored[stage] = stored
-        setattr(self, stage, stored)
+        self.stored_at[stage] = path
+        if stage == "concept_catalog":
+            self.vocabulary.catalog = stored
+        else:
+            setattr(self, stage, stored)
 
-    def _prepare(self, *names: str) -> None:
-        """Compute independent attributes side by side, so that small jobs do not queue up."""
-        pending = [name for name in names if name not in vars(self)]
-        side_by_side(self.spark, lambda name: getattr(self, name), pending)
+    def _prepare(self, own: str, *lookups: str) -> None:
+        """Compute an attribute and some of the vocabulary's side by side, not one after another."""
+        wanted = [(self, own), *((self.vocabulary, name) for name in lookups)]
+        pending = [(owner, name) for owner, name in wanted if name not in vars(owner)]
+        side_by_side(self.spark, lambda attribute: getattr(*attribute), pending)
 
-    # Inputs and vocabulary
+    # Inputs
 
     def table(self, name: str) -> DataFrame:
         """An input table, cut to the sampled persons in a trial run."""
         frame = self.inputs[name]
-        return self.sampled(frame) if "person_id" in frame.columns else frame
-
-    def sampled(self, frame: DataFrame) -> DataFrame:
-        """The rows of the persons who take part in this run."""
+        if "person_id" not in frame.columns:
+            return frame
         return persons.sample_persons(frame, self.config.sample_share, self.config.sample_seed)
 
     @cached_property
@@ -103,104 +95,35 @@ class Study:
         return timeline.prepared_days(self.table("domain_days"))
 
     @cached_property
-    def defining_sets(self) -> Lookup:
-        """The current concepts of the sets that the configuration names."""
-        names = (*self.config.qualitative_sets, self.config.diagnosis_set)
-        return Lookup.of(concepts.current_concepts(self.table("concept_set_members"), names))
-
-    def concept_set(self, *names: str) -> Lookup:
-        """The current concepts of some of the :attr:`defining_sets`."""
-        return self.defining_sets.having(concepts.SET_NAME, *names)
-
-    @cached_property
-    def concept_catalog(self) -> DataFrame:
-        """The resolved concept sheets."""
-        tables = map(self.table, ("concept_sheets", "concept_set_members", "canonical_units"))
-        return broadcast_if_small(concepts.concept_catalog(*tables, self.config))
-
-    @cached_property
-    def features(self) -> Features:
-        """The columns that the catalog asks for."""
-        return Features.of(self.concept_catalog, self.config)
-
-    def warn_of_unharmonized_sets(self) -> None:
-        """Warn if any custom measure will show raw values in whatever units the sites used."""
-        if names := self.features.unharmonized:
-            message = f"no canonical units for {names}: check their units before comparing values"
-            warnings.warn(message, UnharmonizedWarning, stacklevel=2)
-
-    @cached_property
-    def measurement_concepts(self) -> Lookup:
-        """Each concept of the catalog's measurement sets, with its catalog row."""
-        catalog = concepts.select_concept_sets(self.concept_catalog, "measurement")
-        members = self.table("concept_set_members")
-        if self.config.pin_codesets:
-            sheets = self.table("concept_sheets")
-            return Lookup.of(concepts.expand_concepts_pinned(catalog, members, sheets))
-        return Lookup.of(concepts.expand_concepts(catalog, members))
+    def positive_days(self) -> DataFrame:
+        """(person_id, date) of everyone's dated positive tests, repeats included."""
+        return events.dated(self.vocabulary.positive_tests(self.table("measurement")))
 
     @cached_property
-    def unit_names(self) -> Lookup:
-        """The name of each canonical unit id."""
-        return Lookup.of(concepts.unit_names(self.table("canonical_units")))
-
-    # The study's rules for any batch of records, whether a whole table or one delivery
-
-    def positive_tests(self, measurement: DataFrame) -> DataFrame:
-        """(person_id, date) of the positive PCR and antigen tests, undated ones included."""
-        tests, positive = map(self.concept_set, (self.config.test_set, self.config.positive_set))
-        return events.tests_with_result(measurement, tests, positive)
-
-    def diagnoses(self, conditions: DataFrame) -> DataFrame:
-        """(person_id, date) of the diagnoses, undated ones included."""
-        return events.diagnoses(conditions, self.concept_set(self.config.diagnosis_set))
-
-    def evidence(self, measurement: DataFrame, conditions: DataFrame) -> DataFrame:
-        """The dated positive tests and diagnoses."""
-        found = self.positive_tests(measurement), self.diagnoses(conditions)
-        return events.evidence(*map(events.dated, found))
-
-    def outcomes_of_tests(self, measurement: DataFrame) -> DataFrame:
-        """(person_id, date, positive) of the dated PCR and antigen tests."""
-        tests, positive = map(self.concept_set, (self.config.test_set, self.config.positive_set))
-        return infections.outcomes_of_tests(measurement, tests, positive)
-
-    def result_flags(self, measurement: DataFrame) -> DataFrame:
-        """Everyone's qualitative tests, with a positive and a negative flag per kind of test."""
-        return measurements.flag_results(
-            measurement,
-            self.measurement_concepts.having("is_qual", 1),
-            self.features.tests,
-            self.config.shared_result_flags,
-        )
+    def death_days(self) -> DataFrame:
+        """(person_id, date) of everyone's affirmed, plausibly dated deaths."""
+        return outcomes.death_days(self.table("covid_deaths"), self.config)
 
-    def lab_values(self, measurement: DataFrame, *prefixes: str) -> DataFrame:
-        """Everyone's range-checked results of the given measures, or of all measures."""
-        sets = self.measurement_concepts.having("is_qual", 0)
-        if prefixes:
-            sets = sets.having(measurements.PREFIX, *prefixes)
-        rejected = self.config.rejected_value
-        return measurements.lab_values(measurement, sets, self.unit_names, rejected)
+    @property
+    def concept_catalog(self) -> DataFrame:
+        """The catalog table."""
+        return self.vocabulary.catalog
 
     # The cohort
 
-    @cached_property
-    def positive_days(self) -> DataFrame:
-        """(person_id, date) of everyone's dated positive tests, repeats included."""
-        return events.dated(self.positive_tests(self.table("measurement")))
-
     @cached_property
     def index_dates(self) -> DataFrame:
         """The plan that finds the members, their three dates and their site."""
         self.inputs.check(_MEMBER_INPUTS)
-        self._prepare("defining_sets", "sites")
-        found = self.evidence(self.table("measurement"), self.table("condition_occurrence"))
+        self._prepare("sites", "defining_sets")
+        records = self.table("measurement"), self.table("condition_occurrence")
+        found = self.vocabulary.evidence(*records)
         return events.index_dates(found, self.table("person"), self.sites)
 
     @cached_property
     def members(self) -> DataFrame:
         """:attr:`index_dates` as a written table, which is cheap to read many times."""
-        if "confirmed_cohort" in self._stored:
+        if "confirmed_cohort" in self.stored_at:
             return self.confirmed_cohort.select("person_id", *COHORT_DATES, "data_partner_id")
         return snapshot(self.index_dates, "members")
 
@@ -218,16 +141,11 @@ class Study:
         """The largest date shift among the members' sites."""
         return persons.largest_shift(self.members, self.sites)
 
-    @cached_property
-    def demographics(self) -> DataFrame:
-        """The members with birth date, age and reporting groups."""
-        traits = (*persons.BIRTH_PARTS, *persons.SOURCE_LABELS)
-        return (
-            self.sites.tag(self.members, "data_partner_id")
-            .join(persons.distinct_persons(self.table("person"), *traits), "person_id")
-            .withColumns(persons.birth_and_age(self.shift_days, self.config))
-            .withColumns(persons.reporting_groups(self.config))
-        )
+    def demographics(self, *traits: str) -> DataFrame:
+        """The members with birth date and age, and with further columns of their person row."""
+        known = persons.distinct_persons(self.table("person"), *persons.BIRTH_PARTS, *traits)
+        members = self.sites.tag(self.members, "data_partner_id").join(known, "person_id")
+        return members.withColumns(persons.birth_and_age(self.shift_days, self.config))
 
     @cached_property
     def countable_visits(self) -> DataFrame:
@@ -237,7 +155,8 @@ class Study:
 
     def cohort_rows(self, members: DataFrame, shift_days: float) -> DataFrame:
         """The rows of the cohort table for all or some of the members."""
-        offsets = visits.visit_offsets(self.countable_visits, with_index_date(members, self.config))
+        their_visits = persons.restrict_to_persons(self.countable_visits, members)
+        offsets = visits.visit_offsets(their_visits, with_index_date(members, self.config))
         return enrich_cohort(
             members,
             history=visits.visit_history(offsets),
@@ -259,34 +178,37 @@ class Study:
     def qualitative_days(self) -> DataFrame:
         """The table of daily test flags."""
         self._prepare("members", "measurement_concepts")
-        flagged = self.result_flags(self.table("measurement"))
+        flagged = self.vocabulary.result_flags(self.table("measurement"))
         return self.of_members(timeline.collapse_person_day(flagged))
 
+    def _lab_values(self, *prefixes: str) -> DataFrame:
+        self._prepare("members", "measurement_concepts", "unit_names")
+        return self.vocabulary.lab_values(self.table("measurement"), *prefixes)
+
     def lab_maxima(self, *prefixes: str) -> DataFrame:
         """The members' greatest daily value of the given measures, or of all measures."""
-        self._prepare("members", "measurement_concepts", "unit_names")
-        values = self.lab_values(self.table("measurement"), *prefixes)
-        return self.of_members(measurements.daily_max_measurement(values))
+        return self.of_members(measurements.daily_max_measurement(self._lab_values(*prefixes)))
+
+    def _measured_days(self, values: DataFrame, measures: measurements.Columns) -> DataFrame:
+        wide = self.of_members(measurements.pivot_measurements(values, measures))
+        bounds = self.vocabulary.features.bmi_bounds
+        return measurements.bmi_obesity(wide, bounds, self.config.obesity_bmi)
 
     @cached_property
     def quantitative_days(self) -> DataFrame:
         """The table of daily lab values, units, BMI and obesity."""
-        return self._measured_days(self.features.measures).drop("bmi", "bmi_source")
+        days = self._measured_days(self._lab_values(), self.vocabulary.features.measures)
+        return days.drop("bmi", "bmi_source")
 
     @cached_property
     def bmi_days(self) -> DataFrame:
         """The members' days with an acceptable BMI."""
-        days = self._measured_days({column_name(name): [name] for name in (BMI, WEIGHT, HEIGHT)})
+        prefixes = (BMI, WEIGHT, HEIGHT)
+        measures = {column_name(prefix): [prefix] for prefix in prefixes}
+        days = self._measured_days(self._lab_values(*prefixes), measures)
         acceptable = days.where(F.isnotnull("bmi_rounded"))
         return acceptable.select(*PERSON_DAY, "bmi", "bmi_source", "bmi_rounded", "obesity")
 
-    def _measured_days(self, measures: measurements.Columns) -> DataFrame:
-        self._prepare("members", "measurement_concepts", "unit_names")
-        prefixes = (prefix for feeding in measures.values() for prefix in feeding)
-        values = self.lab_values(self.table("measurement"), *prefixes)
-        wide = self.of_members(measurements.pivot_measurements(values, measures))
-        return measurements.bmi_obesity(wide, self.features.bmi_bounds, self.config.obesity_bmi)
-
     def day_tables(self, members_only: bool) -> list[DataFrame]:
         """The five sources of the timeline, each with one row per person and day.
 
@@ -297,60 +219,52 @@ class Study:
             days = timeline.collapse_person_day(rows)
             return self.of_members(days) if members_only else days
 
+        labs = self.quantitative_days
         return [
             daily(timeline.visit_days(self.table("microvisits"))),
             daily(self.prepared_days),
             self.qualitative_days,
-            self.quantitative_days,
+            labs,
             daily(timeline.plausible_deaths(self.table("covid_deaths"), self.config)),
         ]
 
     @cached_property
     def day_facts(self) -> DataFrame:
         """The patient-day fact table."""
-        return timeline.day_facts(
-            self.members,
-            self.table("covid_episodes"),
-            self.table("microvisits"),
-            self.day_tables(members_only=True),
-            self.config,
-        )
+        days = self.day_tables(members_only=True)
+        episodes, stays = self.table("covid_episodes"), self.table("microvisits")
+        return timeline.day_facts(self.members, episodes, stays, days, self.config)
 
     # One row per patient
 
+    def _with_course(self, patients: DataFrame, index: str) -> DataFrame:
+        """Add the episode dates and ``severity_type``."""
+        cared_for = patients.join(self.table("covid_episodes"), "person_id", "left")
+        days, deaths = self.prepared_days, self.death_days
+        return outcomes.with_severity_type(cared_for, index, days, deaths, self.config)
+
     @cached_property
     def patient_summary(self) -> DataFrame:
         """The patient summary table."""
         facts = self.day_facts
-        patients = summary.patient_summary(
-            facts if "day_facts" in self._stored else snapshot(facts, "day-facts"),
-            self.confirmed_cohort,
-            self.table("covid_episodes"),
+        return summary.patient_summary(
+            facts if "day_facts" in self.stored_at else snapshot(facts, "day-facts"),
+            self._with_course(self.confirmed_cohort, self.config.index_column),
             self.table("covid_deaths"),
-            self.features,
+            self.vocabulary.features,
         )
-        return self._graded(patients, self.config.index_column)
 
-    @cached_property
-    def death_days(self) -> DataFrame:
-        """(person_id, date) of everyone's affirmed, plausibly dated deaths."""
-        return outcomes.death_days(self.table("covid_deaths"), self.config)
-
-    @cached_property
-    def covariates(self) -> DataFrame:
-        """What was known about each member on the index date."""
-        return outcomes.baseline_covariates(self.demographics, self.prepared_days, self.config)
+    def covariates(self, *groups: str) -> DataFrame:
+        """What was known about each member on the index date, with any reporting groups named."""
+        labelled = self.demographics(*persons.SOURCE_LABELS)
+        grouped = labelled.withColumns(persons.reporting_groups(self.config))
+        return outcomes.baseline_covariates(grouped, self.prepared_days, self.config, groups)
 
     def with_severity(self, indexed: DataFrame) -> DataFrame:
         """Add the severity of the first infection to members with an ``index_date``."""
-        cared_for = indexed.join(self.table("covid_episodes"), "person_id", "left")
-        graded = self._graded(cared_for, "index_date").drop(*EPISODE_DATES)
+        graded = self._with_course(indexed, "index_date").drop(*EPISODE_DATES)
         return graded.withColumn("severity_level", severity_level("severity_type"))
 
-    def _graded(self, patients: DataFrame, index: str) -> DataFrame:
-        days, deaths = self.prepared_days, self.death_days
-        return outcomes.with_severity_type(patients, index, days, deaths, self.config)
-
     def with_follow_up(self, indexed: DataFrame) -> DataFrame:
         """Add the time to death or censoring to members with an ``index_date`` and a site."""
         return outcomes.follow_up(indexed, self.sites, self.death_days, self.config)

@@ -11,12 +11,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.operators import events, persons, summary, timeline, visits
+from cohortline.plans.output import without_withdrawn_sites
 from cohortline.plans.study import Source, Study
 from cohortline.sources.store import TableStore
 
 
 def _store(study: Study, stage: str, output: str | None) -> DataFrame:
-    return TableStore(study.spark, output).write(stage, getattr(study, stage))
+    store = TableStore(study.spark, output)
+    if study.stored_at.get(stage) == store.path(stage):
+        return store.read(stage)
+    return store.write(stage, getattr(without_withdrawn_sites(store, study), stage))
 
 
 def _switched_on(spark: SparkSession, source: Source, switch: str) -> Study:
@@ -30,7 +34,7 @@ def concept_catalog(spark: SparkSession, source: Source, output: str | None = No
     Warns if a custom measure has no canonical units.
     """
     study = Study.of(spark, source)
-    study.warn_of_unharmonized_sets()
+    study.vocabulary.warn_of_unharmonized_sets()
     return _store(study, "concept_catalog", output)
 
 
@@ -75,12 +79,13 @@ def positive_lab_days(spark: SparkSession, source: Source) -> DataFrame:
 def diagnosis_days(spark: SparkSession, source: Source) -> DataFrame:
     """Every person and day with a charted COVID-19 diagnosis."""
     study = Study.of(spark, source)
-    return events.dated(study.diagnoses(study.table("condition_occurrence"))).distinct()
+    charted = study.vocabulary.diagnoses(study.table("condition_occurrence"))
+    return events.dated(charted).distinct()
 
 
 def cohort_birth_and_age(spark: SparkSession, source: Source) -> DataFrame:
     """Each member's plausible birth date, from incomplete fields, and age on the index date."""
-    aged = Study.of(spark, source).demographics
+    aged = Study.of(spark, source).demographics()
     return aged.select("person_id", "max_num_shift_days", "date_of_birth", "age_at_covid")
 
 
@@ -146,7 +151,7 @@ def severity_classes(spark: SparkSession, source: Source) -> DataFrame:
 def phase_feature_values(spark: SparkSession, source: Source) -> DataFrame:
     """The non-zero features of each member and phase as rows, for studies too wide for one row."""
     study = Study.of(spark, source)
-    return summary.phase_feature_values(study.day_facts, study.features)
+    return summary.phase_feature_values(study.day_facts, study.vocabulary.features)
 
 
 def pinned_lab_maxima(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.operators.persons import persons_at
 from cohortline.operators.rows import literal_table
-from cohortline.plans.build import WITHDRAWN_SITES, StudyBuild
+from cohortline.plans.build import StudyBuild
+from cohortline.plans.output import note_withdrawal
 from cohortline.plans.stages import COHORT, PERSON_STAGES, Stage
 from cohortline.plans.study import Source, Study
 from cohortline.session import side_by_side
@@ -23,9 +25,8 @@ def withdraw_sites(store: TableStore, person: DataFrame, sites: Sequence[int]) -
     All other rows stay as they are, and a table without such persons is not rewritten. The sites
     are noted in the output folder, so that later builds and refreshes keep their persons out.
     """
-    store.set_note(WITHDRAWN_SITES, sorted({*(store.note(WITHDRAWN_SITES) or ()), *sites}))
-    at_sites = person.where(F.col("data_partner_id").isin(list(sites)))
-    leaving = snapshot(at_sites.select("person_id").distinct(), "leaving")
+    note_withdrawal(store, sites)
+    leaving = snapshot(persons_at(person, sites), "leaving")
 
     def purge(stage: Stage) -> tuple[str, int, int, int]:
         store.resume(stage.name)

@@ -14,7 +14,8 @@ from cohortline.operators.joins import Lookup, broadcast_if_small, hot_keys, spr
 from cohortline.operators.measurements import HARMONIZED_VALUE, PREFIX, RAW_VALUE, numeric_results
 from cohortline.operators.ordering import quantile, running_totals
 from cohortline.operators.rows import beside
-from cohortline.plans.study import Source, Study, UnharmonizedWarning
+from cohortline.plans.study import Source, Study
+from cohortline.plans.vocabulary import UnharmonizedWarning
 from cohortline.sources.schemas import MEASUREMENTS
 
 
@@ -47,7 +48,7 @@ def unharmonized_sets(spark: SparkSession, source: Source) -> DataFrame:
 def lab_range_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Per harmonized set and site, how many results the range check rejects, and why."""
     study = Study.of(spark, source)
-    sets = study.measurement_concepts.having("is_qual", 0).having("harmonized_flag", 1)
+    sets = study.vocabulary.lab_concepts.having("harmonized_flag", 1)
     bounds = sets.carrying(SET_NAME, "lower_bound", "upper_bound")
     results = bounds.tag(numeric_results(study.table("measurement")), "concept_id")
 
@@ -71,7 +72,7 @@ def lab_range_violations(spark: SparkSession, source: Source) -> DataFrame:
 def raw_unit_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each measure's raw units, exactly as written, with the range and median of their values."""
     study = Study.of(spark, source)
-    measures = study.measurement_concepts.having("is_qual", 0).carrying(PREFIX)
+    measures = study.vocabulary.lab_concepts.carrying(PREFIX)
     events = coded_events(study.table("measurement"), MEASUREMENTS, RAW_VALUE, "unit_concept_name")
     results = (
         measures.tag(events.where(is_finite(RAW_VALUE)), "concept_id")
@@ -98,8 +99,8 @@ def unmapped_test_results(spark: SparkSession, source: Source) -> DataFrame:
     """
     study = Study.of(spark, source)
     config = study.config
-    tests = study.concept_set(config.test_set, config.antibody_set)
-    coded = study.concept_set(config.positive_set, config.negative_set)
+    tests = study.vocabulary.concept_set(config.test_set, config.antibody_set)
+    coded = study.vocabulary.concept_set(config.positive_set, config.negative_set)
     events = coded_events(
         study.table("measurement"), MEASUREMENTS, "value_as_concept_id", "value_source_value"
     )

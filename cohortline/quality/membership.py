@@ -22,7 +22,8 @@ def cohort_attrition(spark: SparkSession, source: Source) -> DataFrame:
     """The persons who are left, and lost, after each cohort rule: a study's flow diagram."""
     study = Study.of(spark, source)
     measurement, conditions = study.table("measurement"), study.table("condition_occurrence")
-    found = stack([study.positive_tests(measurement), study.diagnoses(conditions)])
+    vocabulary = study.vocabulary
+    found = stack([vocabulary.positive_tests(measurement), vocabulary.diagnoses(conditions)])
     known = study.sites.mark(study.table("person"), "data_partner_id", "listed")
     facts = [
         measurement.select("person_id"),

@@ -36,7 +36,7 @@ def track_index_dates(
     def changes(found: DataFrame) -> DataFrame:
         return events.index_dates(found, study.table("person"), study.sites)
 
-    return target.start(INDEX_DATES, study.evidence(measurement, conditions), changes)
+    return target.start(INDEX_DATES, study.vocabulary.evidence(measurement, conditions), changes)
 
 
 def track_qualitative_days(
@@ -47,7 +47,7 @@ def track_qualitative_days(
     def changes(flagged: DataFrame) -> DataFrame:
         return study.of_members(collapse_person_day(flagged))
 
-    return target.start(QUALITATIVE_DAYS, study.result_flags(measurement), changes)
+    return target.start(QUALITATIVE_DAYS, study.vocabulary.result_flags(measurement), changes)
 
 
 def track_lab_maxima(study: Study, target: StreamTarget, measurement: DataFrame) -> StreamingQuery:
@@ -56,7 +56,7 @@ def track_lab_maxima(study: Study, target: StreamTarget, measurement: DataFrame)
     def changes(values: DataFrame) -> DataFrame:
         return study.of_members(daily_max_measurement(values))
 
-    return target.start(LAB_MAXIMA, study.lab_values(measurement), changes)
+    return target.start(LAB_MAXIMA, study.vocabulary.lab_values(measurement), changes)
 
 
 def track_first_reinfections(
@@ -77,7 +77,8 @@ def track_first_reinfections(
             study.config.reinfection_wait_days,
         )
 
-    return target.start(FIRST_REINFECTIONS, study.evidence(measurement, conditions), changes)
+    evidence = study.vocabulary.evidence(measurement, conditions)
+    return target.start(FIRST_REINFECTIONS, evidence, changes)
 
 
 def track_weekly_positivity(
@@ -95,7 +96,7 @@ def track_weekly_positivity(
         known = target.recall(WEEKLY_POSITIVITY, days.withColumn("cell", site_week), "cell")
         return infections.positivity_by_week(collapse_person_day(known.drop("cell")))
 
-    return target.start(WEEKLY_POSITIVITY, study.outcomes_of_tests(measurement), changes)
+    return target.start(WEEKLY_POSITIVITY, study.vocabulary.outcomes_of_tests(measurement), changes)
 
 
 def track_admissions_after_positive(
@@ -113,6 +114,7 @@ def track_admissions_after_positive(
         stays, tests = (known.where(kind).select(*PERSON_DAY) for kind in (admitted, ~admitted))
         return infections.link_admissions(stays, tests, window_days)
 
-    kinds = {True: infections.admission_days(visits), False: study.positive_tests(measurement)}
+    positives = study.vocabulary.positive_tests(measurement)
+    kinds = {True: infections.admission_days(visits), False: positives}
     days = stack(rows.withColumn("admitted", F.lit(kind)) for kind, rows in kinds.items())
     return target.start(ADMISSIONS, events.dated(days), changes)

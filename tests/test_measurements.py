@@ -8,7 +8,7 @@ import pytest
 
 from cohortline import Study
 from cohortline.plans import tables
-from cohortline.plans.study import UnharmonizedWarning
+from cohortline.plans.vocabulary import UnharmonizedWarning
 from cohortline.quality.labs import unharmonized_sets
 from tests import records as r
 from tests.helpers import by_key
