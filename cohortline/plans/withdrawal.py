@@ -15,16 +15,19 @@ from cohortline.plans.stages import COHORT, PERSON_STAGES, Stage
 from cohortline.plans.study import Source, Study
 from cohortline.session import side_by_side
 from cohortline.sources.scratch import snapshot
-from cohortline.sources.store import TableStore
+from cohortline.sources.store import StoreError, TableStore
 from cohortline.sources.upserts import KeyedTable, replacing_keys
 
 
 def withdraw_sites(store: TableStore, person: DataFrame, sites: Sequence[int]) -> DataFrame:
-    """Delete the rows of the sites' persons from every stage table, and count them per table.
+    """Delete the rows of the sites' persons from every stored stage, and count them per table.
 
     All other rows stay as they are, and a table without such persons is not rewritten. The sites
     are noted in the output folder, so that later builds and refreshes keep their persons out.
     """
+    stages = [stage for stage in PERSON_STAGES if store.note(stage.name)]
+    if not stages:
+        raise StoreError(f"{store.root} holds no stage of a study")
     note_withdrawal(store, sites)
     leaving = snapshot(persons_at(person, sites), "leaving")
 
@@ -37,7 +40,7 @@ def withdraw_sites(store: TableStore, person: DataFrame, sites: Sequence[int]) -
         return stage.name, before, before - after, after
 
     schema = "stage string, rows_before bigint, rows_removed bigint, rows_after bigint"
-    return literal_table(store.spark, side_by_side(store.spark, purge, PERSON_STAGES), schema)
+    return literal_table(store.spark, side_by_side(store.spark, purge, stages), schema)
 
 
 def site_withdrawal(spark: SparkSession, source: Source, site: int | None = None) -> DataFrame:

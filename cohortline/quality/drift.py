@@ -1,7 +1,7 @@
 """Finding the weeks in which a site's feed or unit conversion broke.
 
-Each site is compared with its own past by medians, which the broken weeks themselves cannot move
-as long as they are the minority. A week is flagged when a signal is off both by many standard
+A site's usual volumes and lab levels are medians over its own weeks, which the broken weeks cannot
+move as long as they are the minority. A week is flagged when a signal is off both by many standard
 errors and by a large factor, so that neither a small site's noise nor a large site's precision
 raises an alarm.
 """
@@ -33,7 +33,7 @@ _LEAST_LAB_NOISE = 0.01
 
 @dataclass(frozen=True)
 class DriftLimits:
-    """When a week counts as broken, and how much data a judgement needs."""
+    """When a week counts as broken, and how much data a score needs."""
 
     score: float = 5.0
     factor: float = 1.8
@@ -42,8 +42,7 @@ class DriftLimits:
 
 
 def _weekly_records(study: Study, table: EventTable) -> DataFrame:
-    """A table's records with their week. Those dated before the study or ahead of their own
-    delivery say nothing about any week."""
+    """A table's records with their week, unless dated before the study or after their delivery."""
     timely = ~too_early(table.date, study.config) & (F.col(table.date) <= F.col("load_date"))
     return study.table(table.name).where(timely).withColumn(WEEK, week_start(table.date))
 
@@ -190,7 +189,7 @@ def conversion_scores(labs: DataFrame, limits: DriftLimits) -> DataFrame:
 def site_drift_scores(
     spark: SparkSession, source: Source, limits: DriftLimits = DriftLimits()
 ) -> DataFrame:
-    """Every signal that can be judged, per site and week: observed, expected, score and flag.
+    """Every signal that can be scored, per site and week: observed, expected, score and flag.
 
     The ``subject`` is the table for a volume and the concept id for the two lab signals.
     """

@@ -53,9 +53,6 @@ class StreamTarget:
         A journal keeps the narrow facts that a later record may make relevant.
         """
         journal = KeyedTable(f"{table.name}_journal", reducing_with(DataFrame.distinct))
-        try:
-            journal.upsert(self.store, rows.persist())
-            keys = broadcast_if_small(rows.select(key).distinct())
-        finally:
-            rows.unpersist()
+        journal.upsert(self.store, rows)
+        keys = broadcast_if_small(rows.select(key).distinct())
         return journal.read(self.store).join(keys, key, "left_semi")

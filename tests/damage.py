@@ -1,7 +1,8 @@
 """A copy of the sample tables that is deliberately corrupted for the tests.
 
 It has nulls wherever they are allowed, NaN and infinite numbers, ancient and distant dates,
-repeated rows, and one person, site and address that each hold a third of their table.
+repeated rows, careless sheet rows, and one person, site and address that each hold a third of
+their table.
 """
 
 from __future__ import annotations
@@ -40,6 +41,33 @@ ODD_VALUES = {
 }
 
 
+def _version(name: str) -> str:
+    return f"(SELECT min(codeset_id) FROM concept_set_members WHERE concept_set_name = '{name}')"
+
+
+# Rows that are added to the vocabulary. None of them asks for a new output column.
+ODD_ROWS = {
+    "concept_sheets": (
+        f"NULL, 'CREATININE', 'measurement', 'pre', {_version('Ferritin')}, 'custom'",
+        "'Ferritin', NULL, 'measurement', 'post', NULL, 'custom'",
+        "'CovidAntibody', NULL, 'measurement', NULL, NULL, 'custom'",
+        "'BodyWeight', 'WEIGHT', 'measurement', 'pre, post', NULL, 'required'",
+        "'BaseExcess', 'CRP', 'measurement', 'PRE', 404, 'required'",
+        "'CovidPcrAg', 'Antibody', 'Measurement', 'pre', NULL, 'custom'",
+    ),
+    "canonical_units": (
+        f"{_version('BodyMassIndex')}, NULL, 'none', 'NaN', 'NaN'",
+        "NULL, (SELECT min(omop_unit_concept_id) FROM canonical_units), 'M', 0, 1",
+        "NULL, (SELECT max(omop_unit_concept_id) FROM canonical_units), NULL, 0, 1",
+    ),
+    "concept_set_members": (
+        f"{_version('ResultPos')}, 'ResultPos', true, NULL",
+        "1, 'CovidDiagnosis', NULL, 0",
+        "2, 'Creatinine', true, 0",
+    ),
+}
+
+
 def _damaged_column(table: str, name: str, kind: str) -> str:
     if table not in IDENTITY or name in IDENTITY[table]:
         return name
@@ -58,6 +86,9 @@ def write_damaged_copy(source: str | Path, target: Path) -> str:
         rows = f"FROM {table}"
         if table not in UNIQUE_TABLES:
             rows += f" UNION ALL FROM {table} copy WHERE hash(copy) % 10 = 0"
+        for values in ODD_ROWS.get(table, ()):
+            typed = (f"#{n}::{one.dataType.simpleString()}" for n, one in enumerate(schema, 1))
+            rows += f" UNION ALL SELECT {', '.join(typed)} FROM (SELECT {values})"
         damaged = run_sql(source, f"SELECT {', '.join(columns)} FROM ({rows})")
         pq.write_table(damaged, target / f"{table}.parquet")
     return str(target)
