@@ -31,12 +31,16 @@ def rows_if_small(frame: DataFrame) -> pa.Table | None:
     return rows if rows.num_rows <= limit else None
 
 
+def inline_if_small(frame: DataFrame) -> DataFrame:
+    """``frame``, computed once and held in the plan if it is within the limit, else as it was."""
+    rows = rows_if_small(frame)
+    return frame if rows is None else frame.sparkSession.createDataFrame(rows, frame.schema)
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """``frame``, computed and marked for broadcast if it is within the limit, else as it was."""
-    rows = rows_if_small(frame)
-    if rows is None:
-        return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
+    inlined = inline_if_small(frame)
+    return frame if inlined is frame else F.broadcast(inlined)
 
 
 def hot_keys(frame: DataFrame, key: str) -> dict[Any, int]:
@@ -101,11 +105,12 @@ class Lookup:
         return F.broadcast(self.source.sparkSession.createDataFrame(distinct, self.source.schema))
 
     def having(self, column: str, *values: Any) -> Lookup:
-        """The rows in which ``column`` has one of the values."""
-        rows = self.rows
-        if rows is not None:
-            rows = rows.filter(pc.is_in(rows[column], pa.array(values, rows[column].type)))
-        return Lookup(self.source.where(F.col(column).isin(list(values))), rows)
+        """The rows in which ``column`` has one of the values. They may fit where all did not."""
+        chosen = self.source.where(F.col(column).isin(list(values)))
+        if self.rows is None:
+            return Lookup.of(chosen)
+        wanted = pc.is_in(self.rows[column], pa.array(values, self.rows[column].type))
+        return Lookup(chosen, self.rows.filter(wanted))
 
     def carrying(self, *columns: str) -> Lookup:
         """The key with just these further columns."""

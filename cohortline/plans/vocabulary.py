@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from cohortline.config import StudyConfig
 from cohortline.operators import concepts, events, infections, measurements
 from cohortline.operators.features import Features
-from cohortline.operators.joins import Lookup, broadcast_if_small
+from cohortline.operators.joins import Lookup, inline_if_small
 from cohortline.sources.inputs import Inputs
 
 VOCABULARY_TABLES = ("concept_sheets", "concept_set_members", "canonical_units")
@@ -44,7 +44,7 @@ class Vocabulary:
     def catalog(self) -> DataFrame:
         """The resolved concept sheets."""
         tables = (self._inputs[name] for name in VOCABULARY_TABLES)
-        return broadcast_if_small(concepts.concept_catalog(*tables, self._config))
+        return inline_if_small(concepts.concept_catalog(*tables, self._config))
 
     @cached_property
     def features(self) -> Features:

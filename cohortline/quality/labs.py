@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.values import is_finite, label_counts, tidy_text
 from cohortline.operators.concepts import SET_NAME, expand_concepts, sets_without_units
 from cohortline.operators.events import coded_events
-from cohortline.operators.joins import Lookup, broadcast_if_small, hot_keys, spread_join
+from cohortline.operators.joins import Lookup, hot_keys, inline_if_small, spread_join
 from cohortline.operators.measurements import HARMONIZED_VALUE, PREFIX, RAW_VALUE, numeric_results
 from cohortline.operators.ordering import quantile, running_totals
 from cohortline.operators.rows import beside
@@ -26,7 +26,7 @@ def unharmonized_sets(spark: SparkSession, source: Source) -> DataFrame:
     """
     study = Study.of(spark, source)
     sheets, members = study.table("concept_sheets"), study.table("concept_set_members")
-    lacking = broadcast_if_small(
+    lacking = inline_if_small(
         sets_without_units(sheets, members, study.table("canonical_units"), study.config)
     )
     if not lacking.isEmpty():

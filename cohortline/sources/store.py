@@ -12,7 +12,6 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortline.sources.files import OwnFolder, SharedPath
@@ -84,8 +83,8 @@ class TableStore:
         if record.changes:
             folder = self.path(f"{name}/_changes")
             reader = self.spark.read.schema(record.fields.add(CHANGE, "integer"))
-            appended = reader.option("basePath", folder).parquet(f"{folder}/{CHANGE}=*")
-            changes = appended.where(F.col(CHANGE) <= record.changes)
+            recorded = (f"{folder}/{CHANGE}={number}" for number in range(1, record.changes + 1))
+            changes = reader.option("basePath", folder).parquet(*recorded)
         return rows, changes
 
     def resume(self, name: str) -> TableRecord | None:

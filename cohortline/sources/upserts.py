@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from cohortline.sources.store import CHANGE, TableStore
 
+# However small they are, this many upserts are folded in, to keep the number of files in check.
+MOST_CHANGES = 1000
+
 # From a table and its numbered changes to the current rows.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -51,7 +54,7 @@ class KeyedTable:
         The number ``batch`` is recorded in the same step that makes the rows count.
         """
         record = store.append(self.name, rows, batch)
-        if record.changes_size >= record.size:
+        if record.changes_size >= record.size or record.changes >= MOST_CHANGES:
             self.compact(store)
 
     def read(self, store: TableStore) -> DataFrame:

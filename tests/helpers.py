@@ -32,12 +32,11 @@ def defined(folder: str | Path, name: str) -> pa.Table:
     return run_sql(folder, definition(name))
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    def key(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
-
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=key)
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, so that floating-point noise cannot reorder the rows."""
+    sortable = (field for field in table.schema if not pa.types.is_nested(field.type))
+    fields = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
 
 
 def _same(left, right) -> bool:
@@ -56,10 +55,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for got, wanted in zip(actual.schema, expected.schema):
         assert got.type.id == wanted.type.id, f"{got.name} is {got.type}, not {wanted.type}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        pairs = zip(actual.column_names, got, wanted)
-        wrong = {name: (left, right) for name, left, right in pairs if not _same(left, right)}
-        assert not wrong, f"{wrong} in the row that starts with {got[:3]}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+            for row, (got, wanted) in enumerate(pairs):
+                assert _same(got, wanted), f"{name} is not {wanted}: {actual[row:][:1].to_pylist()}"
 
 
 def by_key(frame: DataFrame, *keys: str) -> dict:

@@ -11,12 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortline import Study, StudyConfig, TableStore
+from cohortline.analyses.risks import member_follow_up
 from cohortline.definitions import definition
 from cohortline.operators.rows import literal_table, stack
 from cohortline.plans import build
 from cohortline.plans.stages import PERSON_STAGES, STAGES
-from cohortline.plans.withdrawal import withdraw_sites
+from cohortline.plans.withdrawal import site_withdrawal, withdraw_sites
 from cohortline.sources.schemas import InputError
+from cohortline.sources.store import StoreError
 from tests.helpers import assert_same_rows, data_files, defined, failing, run_sql
 from tests.records import Records
 
@@ -72,6 +74,16 @@ def test_changed_parameter_rebuilds_its_stage_and_those_after_it(spark, source,
     assert rebuilt(report) == {"day_facts", "patient_summary"}
 
 
+def test_reports_read_only_the_stages_that_are_up_to_date(spark, source, store):
+    study = Study.of(spark, source)
+    changed = Study(study.inputs, replace(study.config, reinfection_wait_days=90))
+    stored = build.StudyBuild(changed, store.root).stored_study()
+    assert stored.stored_at.keys() == {stage.name for stage in STAGES[:4]}
+    follow_up = member_follow_up(spark, stored)
+    assert not any("measurement" in name for name in follow_up.inputFiles())
+    assert_same_rows(follow_up, defined(source, "member_follow_up"))
+
+
 def test_every_parameter_belongs_to_some_stage():
     used = {name for stage in STAGES for name in stage.parameters}
     assert used == {field.name for field in fields(StudyConfig)}
@@ -141,3 +153,12 @@ def test_withdrawal_removes_a_site_once_and_for_all(spark, source, first_build,
 
     build.study_build(spark, source, store.root)
     assert_only_the_site_is_gone("day_facts")
+
+
+def test_rehearsed_withdrawal_takes_the_largest_site(spark, damaged):
+    assert_same_rows(site_withdrawal(spark, damaged), defined(damaged, "site_withdrawal"))
+
+
+def test_withdrawal_from_a_folder_without_a_study_is_refused(spark, sample_study, tmp_path):
+    with pytest.raises(StoreError, match="no stage"):
+        withdraw_sites(TableStore(spark, str(tmp_path)), sample_study.table("person"), [1])

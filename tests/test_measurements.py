@@ -117,6 +117,8 @@ def test_single_member_switch_leaves_sets_of_several_concepts_raw(spark, study,
 def test_pinned_version_replaces_the_current_concepts(spark, study):
     weights = tables.pinned_lab_maxima(spark, study).where("indicator_prefix = 'WEIGHT'")
     assert [(row.date, row.value) for row in weights.collect()] == [(day(9), 70)]
+    pinned = Study(study.inputs, replace(study.config, pin_codesets=True))
+    assert by_key(pinned.concept_catalog, "concept_set_name")["Weight"].codeset_id == 9
 
 
 def test_prefixes_that_differ_in_case_or_signs_feed_one_column(spark, tmp_path):

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from cohortline import Study, TableStore
+from cohortline import Study, StudyConfig, TableStore
 from cohortline.plans import refresh, tables
 from cohortline.plans.refresh import CURRENT_COHORT, CURRENT_DAY_FACTS
 from cohortline.sources.deliveries import DELIVERY_CUTOFFS, split_at
@@ -64,6 +64,8 @@ def test_cohort_refresh_survives_a_stop_and_ignores_a_repeat(spark, two_deliveri
     assert by_key(CURRENT_COHORT.read(store), "person_id")[1].date_of_birth is None
     with pytest.raises(StoreError, match="needs delivery 2"):
         refresh.refresh_cohort(store, study, THIRD)
+    with pytest.raises(StoreError, match="as_of"):
+        refresh.refresh_cohort(store, Study(study.inputs, StudyConfig(as_of=date.max)), SECOND)
 
     with failing(TableStore, "_keep"):
         refresh.refresh_cohort(store, study, SECOND)
