@@ -29,6 +29,7 @@ def classify_severity(index: str, deaths: str, support: str, death_window_days:
         start, end = F.col(grade.stay_start), F.col(grade.stay_end)
         return F.exists(support, lambda day: day.between(start, end))
 
+    # The labels of the severity scale, in the order in which they are tried.
     rules = {
         "No_COVID_index": F.isnull(index),
         "Death_within_n_days_after_COVID_index": F.exists(deaths, soon_after_index),

@@ -17,30 +17,36 @@ from cohortline.functions.values import flag
 
 # Session settings with their defaults: the most rows that a side table may have to be
 # broadcast, and the most rows of one key that a join sends to a single task.
-BROADCAST_ROWS = ("spark.cohortline.broadcastRows", "100000")
+BROADCAST_ROWS = ("spark.cohortline.broadcastRows", "1000000")
 HOT_KEY_ROWS = ("spark.cohortline.hotKeyRows", "200000")
 
+# Longer lists of literals cost more planning time than they save.
+_MOST_INLINE_ROWS = 10_000
 _MOST_SALTED_KEYS = 1000
 _SALT = "_salt"
 
 
-def rows_if_small(frame: DataFrame) -> pa.Table | None:
-    """All rows of ``frame`` if it is within the broadcast limit, else None."""
-    limit = int(frame.sparkSession.conf.get(*BROADCAST_ROWS))
+def _broadcast_limit(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(*BROADCAST_ROWS))
+
+
+def _rows_if_few(frame: DataFrame) -> pa.Table | None:
+    limit = min(_broadcast_limit(frame), _MOST_INLINE_ROWS)
     rows = frame.limit(limit + 1).toArrow()
     return rows if rows.num_rows <= limit else None
 
 
 def inline_if_small(frame: DataFrame) -> DataFrame:
-    """``frame``, computed once and held in the plan if it is within the limit, else as it was."""
-    rows = rows_if_small(frame)
+    """``frame``, computed once and held in the plan if it has few rows, else as it was."""
+    rows = _rows_if_few(frame)
     return frame if rows is None else frame.sparkSession.createDataFrame(rows, frame.schema)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """``frame``, computed and marked for broadcast if it is within the limit, else as it was."""
+    """``frame``, marked for broadcast only if a count shows it to be within the limit."""
     inlined = inline_if_small(frame)
-    return frame if inlined is frame else F.broadcast(inlined)
+    fits = inlined is not frame or frame.count() <= _broadcast_limit(frame)
+    return F.broadcast(inlined) if fits else frame
 
 
 def hot_keys(frame: DataFrame, key: str) -> dict[Any, int]:
@@ -78,18 +84,21 @@ def spread_join(
 class Lookup:
     """The distinct rows of a vocabulary table whose first column is an integer key.
 
-    Its size is checked once. Within the broadcast limit, membership is an ``IN`` list, which
-    Parquet scans can use, and joins are broadcast. Beyond it, both are salted shuffle joins.
+    Its size is checked once. The keys of a short table, whose ``rows`` are then kept here, become
+    an ``IN`` list that Parquet scans can use. Joins are broadcast if the table ``fits`` the
+    broadcast limit, and are salted shuffle joins beyond it.
     """
 
     source: DataFrame
     rows: pa.Table | None
+    fits: bool
 
     @classmethod
     def of(cls, frame: DataFrame) -> Lookup:
         """Check the size of ``frame``. Rows with a null key match nothing and are left out."""
         keyed = frame.dropna(subset=frame.columns[:1])
-        return cls(keyed, rows_if_small(keyed))
+        rows = _rows_if_few(keyed)
+        return cls(keyed, rows, rows is not None or keyed.count() <= _broadcast_limit(keyed))
 
     @property
     def key(self) -> str:
@@ -98,11 +107,11 @@ class Lookup:
 
     @cached_property
     def frame(self) -> DataFrame:
-        """The distinct rows, marked for broadcast if they are few."""
+        """The distinct rows."""
         if self.rows is None:
             return self.source.distinct()
         distinct = self.rows.group_by(self.rows.column_names, use_threads=False).aggregate([])
-        return F.broadcast(self.source.sparkSession.createDataFrame(distinct, self.source.schema))
+        return self.source.sparkSession.createDataFrame(distinct, self.source.schema)
 
     def having(self, column: str, *values: Any) -> Lookup:
         """The rows in which ``column`` has one of the values. They may fit where all did not."""
@@ -110,45 +119,41 @@ class Lookup:
         if self.rows is None:
             return Lookup.of(chosen)
         wanted = pc.is_in(self.rows[column], pa.array(values, self.rows[column].type))
-        return Lookup(chosen, self.rows.filter(wanted))
+        return Lookup(chosen, self.rows.filter(wanted), self.fits)
 
     def carrying(self, *columns: str) -> Lookup:
         """The key with just these further columns."""
         kept = [self.key, *columns]
         rows = None if self.rows is None else self.rows.select(kept)
-        return Lookup(self.source.select(kept), rows)
+        return Lookup(self.source.select(kept), rows, self.fits)
 
     def keep(self, facts: DataFrame, column: str) -> DataFrame:
         """The rows of ``facts`` whose ``column`` is one of the keys."""
         if self.rows is not None:
             return facts.where(self._lists(column))
-        return spread_join(facts, self._keys_as(column), column, "left_semi").select(facts.columns)
+        return self._join(facts, self.carrying().frame, column, "left_semi").select(facts.columns)
 
     def mark(self, facts: DataFrame, column: str, name: str) -> DataFrame:
         """``facts`` with a 0/1 column ``name`` that tells whether ``column`` is one of the keys."""
         if self.rows is not None:
             return facts.withColumn(name, flag(self._lists(column)))
-        found = self._keys_as(column).withColumn(name, F.lit(1))
-        joined = spread_join(facts, found, column, "left")
+        joined = self._join(facts, self.carrying().frame.withColumn(name, F.lit(1)), column, "left")
         return joined.select(*facts.columns, F.coalesce(name, F.lit(0)).alias(name))
 
     def tag(self, facts: DataFrame, column: str) -> DataFrame:
         """One row for each pair of a row of ``facts`` and a lookup row with its key."""
         listed = facts if self.rows is None else self.keep(facts, column)
-        return self._join(listed, column, "inner")
+        return self._join(listed, self.frame, column, "inner")
 
     def describe(self, facts: DataFrame, column: str) -> DataFrame:
         """Like :meth:`tag`, but rows without a lookup row stay, with nulls."""
-        return self._join(facts, column, "left")
-
-    def _join(self, facts: DataFrame, column: str, how: str) -> DataFrame:
-        side = self.frame.withColumnRenamed(self.key, column)
-        if self.rows is None:
-            return spread_join(facts, side, column, how)
-        return facts.join(side, column, how)
+        return self._join(facts, self.frame, column, "left")
 
-    def _keys_as(self, column: str) -> DataFrame:
-        return self.source.select(F.col(self.key).alias(column)).distinct()
+    def _join(self, facts: DataFrame, side: DataFrame, column: str, how: str) -> DataFrame:
+        side = side.withColumnRenamed(self.key, column)
+        if self.fits:
+            return facts.join(F.broadcast(side), column, how)
+        return spread_join(facts, side, column, how)
 
     def _lists(self, column: str) -> Column:
         """Written as SQL text, because ``isin`` makes one call to the JVM for every value."""

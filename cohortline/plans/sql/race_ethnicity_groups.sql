@@ -1,3 +1,4 @@
+-- The lists are the source race labels of each reporting group.
 -- uses: persons
 SELECT person_id,
        gender_concept_name AS sex,

@@ -50,17 +50,21 @@ def test_spread_join_gives_no_task_a_whole_hot_key(spark, skewed):
     assert max(tasks.values()) < 3000
 
 
-@pytest.mark.parametrize("limit", [4, 3])
-def test_lookup_broadcasts_only_within_its_limit_and_answers_alike(spark, limit):
+@pytest.mark.parametrize(
+    ("copies", "limit", "broadcast"),
+    [(1, 4, True), (1, 3, False), (5000, 20_000, True), (5000, 19_999, False)],
+)
+def test_lookup_broadcasts_only_within_its_limit_and_answers_alike(spark, copies, limit, broadcast):
     facts = literal_table(spark, [(1,), (2,), (3,), (None,)], "code long")
-    listed = [(1, "a"), (1, "a"), (1, "b"), (2, None), (None, "a")]
+    listed = [(1, "a"), (1, "a"), (1, "b"), (2, None), (None, "a")] * copies
     with settings(spark, MANY_TASKS | {joins.BROADCAST_ROWS[0]: str(limit)}):
         lookup = joins.Lookup.of(literal_table(spark, listed, "id long, name string"))
         tagged = lookup.tag(facts, "code")
-        assert ("Broadcast" in plan_of(tagged)) == (limit == 4)
+        assert ("Broadcast" in plan_of(tagged)) == broadcast
         assert Counter(map(tuple, tagged.collect())) == Counter([(1, "a"), (1, "b"), (2, None)])
         marked = lookup.having("name", "a").mark(facts, "code", "listed")
         assert dict(marked.collect()) == {1: 1, 2: 0, 3: 0, None: 0}
+        assert sorted(lookup.keep(facts, "code").collect()) == [(1,), (2,)]
         assert lookup.having("name", "unknown").keep(facts, "code").isEmpty()
 
 
