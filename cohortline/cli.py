@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from cohortline.config import COVID_STUDY, StudyConfig
+from cohortline.config import StudyConfig
 from cohortline.plans import refresh
 from cohortline.plans.build import StudyBuild
 from cohortline.plans.study import Study
@@ -135,7 +135,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("cohortline").setLevel(logging.INFO)
-    config = StudyConfig.from_toml(options.config.read_text()) if options.config else COVID_STUDY
+    try:
+        config = StudyConfig.from_toml(options.config.read_text() if options.config else "")
+    except (OSError, ValueError) as error:
+        parser.error(str(error))
     spark = build_session()
     study = Study(Inputs(spark, options.input, options.storage), config)
     try:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import date
 
 from cohortline.columns import INDEX_DEFINITIONS
@@ -126,8 +126,11 @@ class StudyConfig:
 
     @classmethod
     def from_toml(cls, text: str) -> StudyConfig:
-        """The defaults, overridden by the top-level keys of a TOML document."""
-        return cls(**tomllib.loads(text))
+        """The defaults, overridden by the keys of a TOML document. "null" stands for None."""
+        given = tomllib.loads(text)
+        if unknown := sorted(given.keys() - {parameter.name for parameter in fields(cls)}):
+            raise ValueError(f"unknown study parameters {unknown}")
+        return cls(**{name: None if value == "null" else value for name, value in given.items()})
 
     @property
     def index_column(self) -> str:

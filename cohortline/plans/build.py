@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.operators.rows import literal_table, stack
-from cohortline.plans.output import note_parameters, without_withdrawn_sites
+from cohortline.plans.output import Withdrawals, note_parameters, without_withdrawn_sites
 from cohortline.plans.stages import COHORT, STAGES, STEPS, SUMMARY, Stage
 from cohortline.plans.study import Source, Study
 from cohortline.session import side_by_side
@@ -49,7 +49,6 @@ class StudyBuild:
         """
         spark, settle = self.study.spark, partial(self._settle, reuse=reuse)
         results = [result for step in steps for result in side_by_side(spark, settle, step)]
-        note_parameters(self.store, self.study)
         self.study.vocabulary.warn_of_unharmonized_sets()
         schema = "stage string, action string, row_count bigint, person_count bigint"
         return literal_table(spark, results, schema)
@@ -68,7 +67,7 @@ class StudyBuild:
 
     def _is_stored(self, stage: Stage, stamp: str) -> bool:
         record = self.store.resume(stage.name)
-        return record is not None and record.stamp == stamp
+        return record is not None and record.stamp == stamp and Withdrawals.of(self.store).purged
 
     def _adopt(self, stage: Stage, stored: DataFrame) -> None:
         self.study.adopt(stage.name, stored, self.store.path(stage.name))
@@ -80,6 +79,7 @@ class StudyBuild:
         else:
             action, stored = "built", self.store.write(stage.name, getattr(self.study, stage.name))
         result = StageResult(stage.name, action, *self._read_back(stage, stored))
+        note_parameters(self.store, stage.name, self.study)
         if action == "built":
             self.store.certify(stage.name, stamp)
         self._adopt(stage, stored)

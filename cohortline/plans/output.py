@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import functions as F
 
@@ -13,36 +13,42 @@ from cohortline.operators.persons import persons_at
 from cohortline.plans.study import Study
 from cohortline.sources.store import StoreError, TableStore
 
-_PARAMETERS = "study_parameters"
-_WITHDRAWN_SITES = "withdrawn_sites"
-
 
 def _parameters(study: Study) -> dict[str, Any]:
     return json.loads(json.dumps(asdict(study.config), default=str))
 
 
-def note_parameters(store: TableStore, study: Study) -> None:
-    """Record the parameters under which the folder's tables are built."""
-    store.set_note(_PARAMETERS, _parameters(study))
+def note_parameters(store: TableStore, table: str, study: Study) -> None:
+    """Record the parameters under which a table is built."""
+    store.set_note(f"{table}_parameters", _parameters(study))
+
+
+def require_same_parameters(store: TableStore, table: str, study: Study) -> None:
+    """Refuse to add to a table under other parameters than it was built with."""
+    noted = store.note(f"{table}_parameters") or {}
+    if changed := [name for name, now in _parameters(study).items() if noted.get(name, now) != now]:
+        raise StoreError(f"{store.path(table)} was built with other values of {changed}")
+
 
+class Withdrawals(NamedTuple):
+    """The sites that have left a folder's study, and whether all their rows are gone yet."""
 
-def require_same_parameters(store: TableStore, study: Study) -> None:
-    """Refuse to add to a folder's tables under other parameters than they were built with."""
-    noted = store.note(_PARAMETERS)
-    if noted is None:
-        note_parameters(store, study)
-    elif changed := [name for name, now in _parameters(study).items() if noted.get(name) != now]:
-        raise StoreError(f"{store.root} was built with other values of {changed}; rebuild it first")
+    sites: Sequence[int] = ()
+    purged: bool = True
 
+    @classmethod
+    def of(cls, store: TableStore) -> Withdrawals:
+        """What the folder has on record."""
+        return cls(**store.note("withdrawals") or {})
 
-def note_withdrawal(store: TableStore, sites: Sequence[int]) -> None:
-    """Record that sites have withdrawn from the folder's study."""
-    store.set_note(_WITHDRAWN_SITES, sorted({*(store.note(_WITHDRAWN_SITES) or ()), *sites}))
+    def keep(self, store: TableStore) -> None:
+        """Put this on the folder's record."""
+        store.set_note("withdrawals", self._asdict())
 
 
 def without_withdrawn_sites(store: TableStore, study: Study) -> Study:
     """The study without the members and episodes of the sites that have withdrawn."""
-    sites = store.note(_WITHDRAWN_SITES)
+    sites = Withdrawals.of(store).sites
     if not sites:
         return study
     gone = persons_at(study.inputs["person"], sites)

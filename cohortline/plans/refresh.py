@@ -16,7 +16,12 @@ from cohortline.columns import COHORT_DATES, FIRST_DIAGNOSIS, FIRST_POSITIVE
 from cohortline.operators.events import index_dates
 from cohortline.operators.persons import largest_shift, restrict_to_persons
 from cohortline.operators.rows import stack
-from cohortline.plans.output import require_same_parameters, without_withdrawn_sites
+from cohortline.plans.output import (
+    Withdrawals,
+    note_parameters,
+    require_same_parameters,
+    without_withdrawn_sites,
+)
 from cohortline.plans.stages import COHORT, DAY_FACTS
 from cohortline.plans.study import Source, Study
 from cohortline.sources.deliveries import DELIVERY_CUTOFFS, Delivery, split_at
@@ -49,14 +54,18 @@ def as_delivered(study: Study, delivery: Delivery) -> Study:
     return study.replacing(**{name: delivery.rows_so_far(study.inputs[name]) for name in names})
 
 
-def _last_delivery(store: TableStore, name: str, delivery: Delivery) -> int | None:
-    """The last delivery in a table; None if there is no table. Skipping one is an error.
+def _last_delivery(store: TableStore, name: str, study: Study, delivery: Delivery) -> int | None:
+    """The last delivery in a table, or None without a table. Raises if this one may not follow.
 
     A table from a full build is taken to hold everything before ``delivery``.
     """
     record = store.resume(name)
     if record is None:
+        note_parameters(store, name, study)
         return None
+    require_same_parameters(store, name, study)
+    if not Withdrawals.of(store).purged:
+        raise StoreError(f"a withdrawal from {store.root} was stopped midway; repeat it first")
     last = delivery.number - 1 if record.batch is None else record.batch
     if delivery.number > last + 1:
         raise StoreError(f"{name} needs delivery {last + 1} before delivery {delivery.number}")
@@ -112,10 +121,9 @@ def refresh_cohort(store: TableStore, study: Study, delivery: Delivery) -> None:
     Tests and diagnoses of earlier deliveries are not read again. ``first_batch`` is the delivery
     that made a person a member, and ``index_batch`` the one that last moved their index.
     """
-    last = _last_delivery(store, COHORT.name, delivery)
+    last = _last_delivery(store, COHORT.name, study, delivery)
     if last is not None and delivery.number <= last:
         return
-    require_same_parameters(store, study)
     study = as_delivered(without_withdrawn_sites(store, study), delivery)
     if last is None:
         changed = study.members.withColumns(dict.fromkeys(_BATCH_COLUMNS, F.lit(delivery.number)))
@@ -136,10 +144,9 @@ def refresh_day_facts(store: TableStore, study: Study, delivery: Delivery) -> No
     Their whole timelines are rebuilt, because a late record can move the index and with it the
     flags of every day. Everyone else keeps their stored rows.
     """
-    last = _last_delivery(store, DAY_FACTS.name, delivery)
+    last = _last_delivery(store, DAY_FACTS.name, study, delivery)
     if last is not None and delivery.number <= last:
         return
-    require_same_parameters(store, study)
     study = as_delivered(without_withdrawn_sites(store, study), delivery)
     if last is not None:
         arrived = stack(delivery.rows(study.table(table.name)) for table in DELIVERED_TABLES)

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.operators import events, persons, summary, timeline, visits
-from cohortline.plans.output import without_withdrawn_sites
+from cohortline.plans.output import note_parameters, without_withdrawn_sites
 from cohortline.plans.study import Source, Study
 from cohortline.sources.store import TableStore
 
@@ -20,7 +20,9 @@ def _store(study: Study, stage: str, output: str | None) -> DataFrame:
     store = TableStore(study.spark, output)
     if study.stored_at.get(stage) == store.path(stage):
         return store.read(stage)
-    return store.write(stage, getattr(without_withdrawn_sites(store, study), stage))
+    stored = store.write(stage, getattr(without_withdrawn_sites(store, study), stage))
+    note_parameters(store, stage, study)
+    return stored
 
 
 def _switched_on(spark: SparkSession, source: Source, switch: str) -> Study:

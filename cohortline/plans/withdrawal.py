@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortline.operators.persons import persons_at
 from cohortline.operators.rows import literal_table
 from cohortline.plans.build import StudyBuild
-from cohortline.plans.output import note_withdrawal
+from cohortline.plans.output import Withdrawals
 from cohortline.plans.stages import COHORT, PERSON_STAGES, Stage
 from cohortline.plans.study import Source, Study
 from cohortline.session import side_by_side
@@ -24,12 +24,14 @@ def withdraw_sites(store: TableStore, person: DataFrame, sites: Sequence[int]) -
 
     All other rows stay as they are, and a table without such persons is not rewritten. The sites
     are noted in the output folder, so that later builds and refreshes keep their persons out.
+    If this job stops midway, no stored stage is reused or refreshed until it has been repeated.
     """
     stages = [stage for stage in PERSON_STAGES if store.note(stage.name)]
     if not stages:
         raise StoreError(f"{store.root} holds no stage of a study")
-    note_withdrawal(store, sites)
-    leaving = snapshot(persons_at(person, sites), "leaving")
+    withdrawn = sorted({*Withdrawals.of(store).sites, *sites})
+    Withdrawals(withdrawn, purged=False).keep(store)
+    leaving = snapshot(persons_at(person, withdrawn), "leaving")
 
     def purge(stage: Stage) -> tuple[str, int, int, int]:
         store.resume(stage.name)
@@ -39,8 +41,10 @@ def withdraw_sites(store: TableStore, person: DataFrame, sites: Sequence[int]) -
             after = store.rewrite(stage.name, stored.join(leaving, "person_id", "anti")).count()
         return stage.name, before, before - after, after
 
+    counts = side_by_side(store.spark, purge, stages)
+    Withdrawals(withdrawn).keep(store)
     schema = "stage string, rows_before bigint, rows_removed bigint, rows_after bigint"
-    return literal_table(store.spark, side_by_side(store.spark, purge, stages), schema)
+    return literal_table(store.spark, counts, schema)
 
 
 def site_withdrawal(spark: SparkSession, source: Source, site: int | None = None) -> DataFrame:

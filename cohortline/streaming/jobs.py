@@ -13,7 +13,9 @@ from cohortline.columns import FIRST_POSITIVE, PERSON_DAY
 from cohortline.functions.dates import week_start
 from cohortline.operators import events, infections
 from cohortline.operators.cohort import with_index_date
+from cohortline.operators.joins import broadcast_if_small
 from cohortline.operators.measurements import daily_max_measurement
+from cohortline.operators.persons import restrict_to_persons
 from cohortline.operators.rows import stack
 from cohortline.operators.timeline import collapse_person_day
 from cohortline.plans.study import Study
@@ -28,13 +30,19 @@ WEEKLY_POSITIVITY = KeyedTable("live_positivity", replacing_keys("data_partner_i
 ADMISSIONS = KeyedTable("live_admissions", replacing_keys("person_id", "admission_date"))
 
 
+def _their_sites(study: Study, batch: DataFrame) -> DataFrame:
+    """The sites of a batch's persons. Unless the batch is huge, other persons are not shuffled."""
+    persons = broadcast_if_small(batch.select("person_id").distinct())
+    return restrict_to_persons(study.person_sites, persons)
+
+
 def track_index_dates(
     study: Study, target: StreamTarget, measurement: DataFrame, conditions: DataFrame
 ) -> StreamingQuery:
     """Keep a register of members and their first dates. A late record moves a date back."""
 
     def changes(found: DataFrame) -> DataFrame:
-        return events.index_dates(found, study.table("person"), study.sites)
+        return events.index_dates(found, _their_sites(study, found), study.sites)
 
     return target.start(INDEX_DATES, study.vocabulary.evidence(measurement, conditions), changes)
 
@@ -70,7 +78,7 @@ def track_first_reinfections(
 
     def changes(found: DataFrame) -> DataFrame:
         known = target.recall(FIRST_REINFECTIONS, found.distinct(), "person_id")
-        members = events.index_dates(known, study.table("person"), study.sites)
+        members = events.index_dates(known, _their_sites(study, found), study.sites)
         return infections.first_reinfections(
             with_index_date(members, study.config),
             known.select("person_id", F.col(FIRST_POSITIVE).alias("date")),
@@ -92,7 +100,7 @@ def track_weekly_positivity(
     site_week = F.struct("data_partner_id", week_start("date").alias("week_start"))
 
     def changes(tests: DataFrame) -> DataFrame:
-        days = collapse_person_day(tests).join(study.person_sites, "person_id", "left")
+        days = collapse_person_day(tests).join(_their_sites(study, tests), "person_id", "left")
         known = target.recall(WEEKLY_POSITIVITY, days.withColumn("cell", site_week), "cell")
         return infections.positivity_by_week(collapse_person_day(known.drop("cell")))
 

@@ -39,9 +39,16 @@ class StreamTarget:
         self, table: KeyedTable, rows: DataFrame, changes: Callable[[DataFrame], DataFrame]
     ) -> StreamingQuery:
         """Upsert into ``table`` the ``changes`` that each micro-batch of ``rows`` brings."""
+
+        def apply(batch: DataFrame, _number: int) -> None:
+            try:
+                table.upsert(self.store, changes(batch.persist()))
+            finally:
+                batch.unpersist()
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(lambda batch, _: table.upsert(self.store, changes(batch)))
+            rows.writeStream.foreachBatch(apply)
             .option("checkpointLocation", self.store.path(f"_checkpoints/{table.name}"))
             .trigger(**trigger)
             .start()

@@ -15,8 +15,10 @@ from cohortline.analyses.risks import member_follow_up
 from cohortline.definitions import definition
 from cohortline.operators.rows import literal_table, stack
 from cohortline.plans import build
+from cohortline.plans.refresh import refresh_cohort
 from cohortline.plans.stages import PERSON_STAGES, STAGES
 from cohortline.plans.withdrawal import site_withdrawal, withdraw_sites
+from cohortline.sources.deliveries import Delivery
 from cohortline.sources.schemas import InputError
 from cohortline.sources.store import StoreError
 from tests.helpers import assert_same_rows, data_files, defined, failing, run_sql
@@ -155,6 +157,19 @@ def test_withdrawal_removes_a_site_once_and_for_all(spark, source, first_build,
     assert_only_the_site_is_gone("day_facts")
 
 
+def test_nothing_is_reused_or_refreshed_after_a_stopped_withdrawal(spark, source, store):
+    study = Study.of(spark, source)
+    site = store.read("confirmed_cohort").first().data_partner_id
+    with failing(TableStore, "_publish"):
+        withdraw_sites(store, study.table("person"), [site])
+    assert not build.StudyBuild(study, store.root).stored_study().stored_at
+    with pytest.raises(StoreError, match="stopped midway"):
+        refresh_cohort(store, study, Delivery(1))
+
+    withdraw_sites(store, study.table("person"), [site])
+    assert len(build.StudyBuild(study, store.root).stored_study().stored_at) == len(STAGES)
+
+
 def test_rehearsed_withdrawal_takes_the_largest_site(spark, damaged):
     assert_same_rows(site_withdrawal(spark, damaged), defined(damaged, "site_withdrawal"))
 

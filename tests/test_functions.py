@@ -102,6 +102,8 @@ def test_configuration_is_read_from_toml_and_checked():
         date(2024, 6, 1),
         "covid_first_pcr_or_ag_lab_positive",
     )
-    for text in ('index_definition = "latest"', "sample_share = 2", "death_window_days = -1"):
+    assert StudyConfig.from_toml('rejected_value = "null"').rejected_value is None
+    faults = ('index_definition = "latest"', "sample_share = 2", "death_window_days = -1", "x = 1")
+    for text in faults:
         with pytest.raises(ValueError, match=text.split()[0]):
             StudyConfig.from_toml(text)
