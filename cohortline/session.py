@@ -18,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build generates some 260 classes, and the default cache of 100 would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM interprets larger methods, which the widest tables would otherwise produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

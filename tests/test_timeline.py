@@ -93,10 +93,8 @@ def test_members_without_days_and_others_with_episodes_get_one_empty_row(facts):
     assert (facts[7, None].imv, facts[7, None].pre_covid, facts[7, None].crp) == (0, 0, None)
 
 
-def test_index_definition_windows_and_further_flags_reach_the_day_facts(study):
-    config = replace(
-        study.config, index_definition="lab_only", reinfection_wait_days=50, death_window_days=61
-    )
+def test_index_definition_wait_and_further_flags_reach_the_day_facts(study):
+    config = replace(study.config, index_definition="lab_only", reinfection_wait_days=50)
     wider = study.table("domain_days").withColumn("Asthma", F.col("person_id") == 4)
     variant = Study(study.inputs.replacing(domain_days=wider), config)
     facts = by_key(variant.day_facts, "person_id", "date")
@@ -104,6 +102,14 @@ def test_index_definition_windows_and_further_flags_reach_the_day_facts(study):
     assert flagged(facts, "is_first_reinfection") == [(1, 61)]
     assert flagged(facts, DEATH_IN_WINDOW) == []
     assert flagged(facts, "asthma") == [(4, -30), (4, 0)]
+    assert by_key(variant.patient_summary, "person_id")[11].severity_type == "No_COVID_index"
+
+
+def test_death_window_is_a_parameter_of_its_own(study):
+    variant = Study(study.inputs, replace(study.config, death_window_days=61))
+    facts = by_key(variant.day_facts, "person_id", "date")
+    assert flagged(facts, DEATH_IN_WINDOW) == [(11, 1), (12, 59), (13, 60)]
+    assert flagged(facts, "is_first_reinfection") == [(1, 61)]
 
 
 def test_summary_holds_exactly_the_members(summary):
