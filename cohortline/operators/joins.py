@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.values import flag
+from cohortline.sources.scratch import snapshot
 
 # Session settings with their defaults: the most rows that a side table may have to be
 # broadcast, and the most rows of one key that a join sends to a single task.
@@ -80,6 +81,57 @@ def spread_join(
     return salted.join(copies, [key, _SALT], how).drop(_SALT)
 
 
+@dataclass(frozen=True)
+class KeySet:
+    """Ids, as many as there may be, to which large tables are cut down before any shuffle.
+
+    Ids within the broadcast limit are broadcast. More ids are hashed into a ``bitmap`` with as
+    many 64-bit ``words`` as the limit allows rows. It stops most foreign rows where they are
+    read, and a shuffled join removes the rest.
+    """
+
+    ids: DataFrame
+    bitmap: DataFrame | None
+    words: int
+
+    @classmethod
+    def of(cls, ids: DataFrame) -> KeySet:
+        """Check the size of ``ids``, a table of one column that is cheap to read again."""
+        limit = _broadcast_limit(ids)
+        keys = cls(ids, None, max(limit, 1))
+        if ids.count() <= limit:
+            return keys
+        word, bit = keys._place()
+        bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        return cls(ids, snapshot(bitmap, "key_bitmap"), keys.words)
+
+    @property
+    def key(self) -> str:
+        """The name of the id column, here and in the tables to cut down."""
+        return self.ids.columns[0]
+
+    def narrow(self, frame: DataFrame) -> DataFrame:
+        """The rows with one of the ids and perhaps a few others, found without a shuffle."""
+        if self.bitmap is None:
+            return frame.join(F.broadcast(self.ids), self.key, "left_semi")
+        word, bit = self._place()
+        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        return frame.join(F.broadcast(self.bitmap), is_set, "left_semi")
+
+    def confirm(self, narrowed: DataFrame) -> DataFrame:
+        """Remove what :meth:`narrow` let pass. The rows may have been aggregated in between."""
+        return narrowed if self.bitmap is None else narrowed.join(self.ids, self.key, "left_semi")
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Exactly the rows with one of the ids."""
+        return self.confirm(self.narrow(frame))
+
+    def _place(self) -> tuple[Column, Column]:
+        hashed = F.xxhash64(F.col(self.key).cast(self.ids.schema[0].dataType))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+        return F.pmod(F.shiftright(hashed, 6), self.words), bit
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The distinct rows of a vocabulary table whose first column is an integer key.

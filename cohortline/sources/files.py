@@ -14,6 +14,10 @@ class SharedPath:
         self._path = self._hadoop.Path(location)
         self._system = self._path.getFileSystem(self._context._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path in full, with the scheme and authority of its file system."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether a file or folder lies at the path."""
         return self._system.exists(self._path)
