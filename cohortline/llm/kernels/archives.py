@@ -112,7 +112,8 @@ def _write_records(folder: str, date: str, file_bytes: int, pages: Iterator[Row]
 def _record(fields: Mapping[str, Any], block: bytes) -> bytes:
     given = {**fields, "Content-Length": len(block)}.items()
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in given if value is not None)]
-    return gzip.compress("\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE, 3, mtime=0)
+    record = "\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE
+    return gzip.compress(record, compresslevel=3, mtime=0)
 
 
 def _file_record(name: str, date: str) -> bytes:

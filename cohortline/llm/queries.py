@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.llm.corpus import read_table
+from cohortline.llm.class_model import ClassModel
+from cohortline.llm.corpus import in_fold, read_table, whole_text
+from cohortline.llm.decontamination import as_questions, find_leaks, flag_contamination
+from cohortline.llm.mixing import Mixture, Tempered, describe_documents
+from cohortline.llm.near_duplicates import near_duplicate_groups
 from cohortline.llm.personal_data import find_personal_data
+from cohortline.llm.repeated_lines import drop_repeated_lines
+from cohortline.llm.toxicity import ToxicityModel
 from cohortline.llm.url_rules import ALLOW, BLOCK, UrlRule, judge_urls, rule_table
 from cohortline.llm.warc import Archive
 from cohortline.sources.scratch import scratch_path
@@ -21,6 +27,39 @@ SITE_RULES = (
 BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
 # The kinds of personal data that are counted one by one.
 COUNTED_KINDS = ("email", "ip", "card", "phone")
+# The numbers of folds, and the fold that a model does not learn from.
+LANGUAGE_HOLDOUT, TOXICITY_HOLDOUT = (5, 1), (4, 2)
+TOXICITY_THRESHOLD = 0.3
+MIXING_TARGETS = {"topic": Tempered(0.9), "lang": Tempered(0.7), "source": Tempered(0.5)}
+MIXING_BUDGET = 0.5
+
+
+def fit_toxicity(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The toxicity model of a folder's labelled documents outside the held-out fold."""
+    labels = read_table(spark, folder, "labels").where(~in_fold(*TOXICITY_HOLDOUT))
+    return ToxicityModel.fit(read_table(spark, folder, "documents"), labels)
+
+
+def draw_mixture(docs: DataFrame) -> DataFrame:
+    """``docs`` with their topic, tokens, probability and selection under the standard targets."""
+    described = describe_documents(docs)
+    return Mixture.calibrate(described, MIXING_TARGETS, MIXING_BUDGET).draw(described)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's score under a class trigram model of four fifths of the documents."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(*LANGUAGE_HOLDOUT)
+    model = ClassModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +72,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", site_rule.alias("rule"), "verdict", "pattern")
 
 
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it is the one that is kept."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's spans of personal data, with counts and a digest of the common kinds."""
 
@@ -62,3 +106,34 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's calibrated probability, and whether the sample of half the tokens has it."""
+    drawn = draw_mixture(read_table(spark, folder, "documents"))
+    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it holds items of ``benchmark``, and its fullest leak."""
+    docs = read_table(spark, folder, "documents")
+    items = as_questions(read_table(spark, folder, "benchmark"))
+    return flag_contamination(docs, find_leaks(docs, items))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses and keeps when the lines of ten or more documents are dropped."""
+    return drop_repeated_lines(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped").cast("long").alias("n_dropped"),
+        F.sha2(whole_text(), 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether that rejects it."""
+    docs = read_table(spark, folder, "documents")
+    scored = fit_toxicity(spark, folder).score(docs, TOXICITY_THRESHOLD)
+    held_out = in_fold(*TOXICITY_HOLDOUT).alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted")
