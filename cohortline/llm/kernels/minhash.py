@@ -1,4 +1,4 @@
-"""Shingle sets of texts, and their MinHash half keys."""
+"""Shingle sets of texts, their MinHash half keys, and their exact comparison."""
 
 from __future__ import annotations
 
@@ -48,5 +48,25 @@ def sketches(shingle_words: int, half_keys: int, half_key_hashes: int, batches:
         )
 
 
+def joining_links(percent: int, met: pa.Table) -> pa.Table:
+    """Compare each set outside the component ``group`` with all, and link the components."""
+    sets = Lists.from_arrow(met["shingles"].combine_chunks())
+    distinct, numbers = np.unique(sets.values, return_inverse=True)
+    components, sizes = met["component"].to_numpy().copy(), sets.sizes
+    links = []
+    for row in np.flatnonzero(components != met["group"].to_numpy()):
+        foreign = components != components[row]
+        if not foreign.any():
+            break
+        held = np.zeros(len(distinct), np.int32)
+        held[numbers[sets.bounds[row] : sets.bounds[row + 1]]] = 1
+        shared = np.add.reduceat(held[numbers], sets.bounds[:-1], dtype=np.int64)
+        similar = 100 * shared >= percent * (sizes + sizes[row] - shared)
+        joined = np.unique(components[similar & foreign])
+        links += [(components[row], other) for other in joined]
+        components[np.isin(components, joined)] = components[row]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+
 def _sets(texts: pa.Array, shingle_words: int) -> Lists:
     return ngrams(spaced_words(texts), shingle_words).tally()[0]

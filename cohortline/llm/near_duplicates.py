@@ -6,9 +6,10 @@ Two documents at similarity 0.75 fail to share a table once in 29,000 times, and
 850,000. Every link is confirmed on the full sets of 64-bit shingle hashes.
 
 No bucket is expanded into its pairs. Equal sets are reduced to one, and the members of a bucket
-are compared with its smallest set, the pivot. That settles families of copies at linear cost.
-Documents that still share a bucket with another component then go through an exact prefix filter,
-which sets aside those that merely have boilerplate in common.
+are compared with its pivot, the one whose half keys are the most common. That settles families of
+copies at linear cost. Documents that still share a bucket with another component go through an
+exact prefix filter, which sets aside those that merely have boilerplate in common. What remains is
+compared in blocks of bounded size, which return only the links that join two components.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from cohortline.sources.scratch import snapshot
 
 # A document is first compared with this many pivots. Any others are left to the exact filter.
 _FIRST_PIVOTS = 2
+_BLOCK_SHINGLES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ def near_duplicate_groups(docs: DataFrame, banding: Banding = Banding()) -> Data
     linkable = sketches.where("size > 0 AND doc_id IS NOT NULL")
     originals = per_key(linkable, "digest", F.min("doc_id").alias("pivot"))
     copies = linkable.join(originals, "digest").where("doc_id != pivot").select("doc_id", "pivot")
-    distinct = linkable.groupBy("digest", "size").agg(
+    distinct = linkable.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("half_keys").alias("half_keys")
     )
     stars = snapshot(_stars(_buckets(distinct, banding.collection_size)), "stars")
@@ -87,18 +89,18 @@ def drop_near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataF
 
 def _buckets(sketches: DataFrame, collection_size: int) -> DataFrame:
     """The table keys of each document, formed only from half keys that another one has too."""
-    halves = sketches.select("doc_id", "size", F.posexplode("half_keys").alias("number", "key"))
+    halves = sketches.select("doc_id", F.posexplode("half_keys").alias("number", "key"))
     halves = halves.select(
         "doc_id",
-        "size",
         (F.col("number") < collection_size).alias("is_left"),
         F.xxhash64("number", "key").alias("key"),
     )
     is_left, key = F.col("is_left"), F.col("key")
     collections = (
-        halves.join(per_key(halves, "key").where("rows > 1"), "key", "left_semi")
-        .groupBy("doc_id", "size")
+        halves.join(per_key(halves, "key").where("rows > 1"), "key")
+        .groupBy("doc_id")
         .agg(
+            F.sum("rows").alias("centrality"),
             F.collect_list(F.when(is_left, key)).alias("left"),
             F.collect_list(F.when(~is_left, key)).alias("right"),
         )
@@ -107,14 +109,14 @@ def _buckets(sketches: DataFrame, collection_size: int) -> DataFrame:
         snapshot(collections.where("size(left) > 0 AND size(right) > 0"), "half_keys")
         .withColumn("left", F.explode("left"))
         .withColumn("right", F.explode("right"))
-        .select("doc_id", "size", F.xxhash64("left", "right").alias("bucket"))
+        .select("doc_id", "centrality", F.xxhash64("left", "right").alias("bucket"))
     )
 
 
 def _stars(buckets: DataFrame) -> DataFrame:
     """Each member with each of its pivots, their shared ``tables`` and their ``largest`` bucket."""
-    size_then_id = F.col("size").cast("decimal(12, 0)") * F.expr("1e20BD") + F.col("doc_id")
-    pivots = per_key(buckets, "bucket", F.min_by("doc_id", size_then_id).alias("pivot"))
+    rank = F.col("centrality").cast("decimal(15, 0)") * F.expr("1e20BD") - F.col("doc_id")
+    pivots = per_key(buckets, "bucket", F.max_by("doc_id", rank).alias("pivot"))
     return (
         buckets.join(pivots.where("rows > 1"), "bucket")
         .where("doc_id != pivot")
@@ -144,8 +146,8 @@ def _similar(texts: DataFrame, stars: DataFrame, banding: Banding) -> DataFrame:
     across = labelled(labelled(doubtful, "doc_id", "own"), "pivot", "other").where("own != other")
     unsettled = stars.join(per_key(across, "pivot"), "pivot", "left_semi")
     open_ids = snapshot(labelled(_both_ends(unsettled), "doc_id", "component"), "unsettled")
-    rest = _prefix_candidates(sets.join(broadcast_if_small(open_ids), "doc_id"), banding.percent)
-    return components.union(_confirm(rest, sets, banding.percent))
+    groups = _prefix_groups(sets.join(broadcast_if_small(open_ids), "doc_id"), banding.percent)
+    return components.union(_links_in_blocks(snapshot(groups, "groups"), sets, banding.percent))
 
 
 def _both_ends(stars: DataFrame) -> DataFrame:
@@ -171,18 +173,17 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _prefix_candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs from different components that may be similar, none missed (Xiao et al., 2008).
+def _prefix_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """Groups in which any two similar sets of different components meet (Xiao et al., 2008).
 
     With shingles ordered from rare to common, two sets share at most what follows the first
     shingle that they have in common, its ``reach``. A shingle is dropped from a set if that could
-    not suffice even for the smallest partner. Members of a shingle's largest component are never
-    paired with each other.
+    not suffice even for the smallest partner. The sets that keep a shingle join the ``group`` of
+    the largest component among them.
     """
     size, reach = F.col("size"), F.col("reach")
     occurrences = sets.select(
         "set_id",
-        "doc_id",
         "component",
         F.size("shingles").cast("long").alias("size"),
         F.explode("shingles").alias("shingle"),
@@ -193,25 +194,39 @@ def _prefix_candidates(sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("reach", F.row_number().over(common_first).cast("long"))
         .where(100 * reach >= percent * size)
     )
-    prefixes = snapshot(prefixes.drop("set_id", "rows"), "prefixes")
+    prefixes = snapshot(prefixes.drop("rows"), "prefixes")
 
     as_smaller = prefixes.where(_enough(reach, size, size, percent))
     partners = per_key(as_smaller, "shingle", F.min("size").alias("smallest")).drop("rows")
     viable = prefixes.join(partners, "shingle")
     viable = viable.where(_enough(reach, size, F.col("smallest"), percent))
     shares = viable.groupBy("shingle", "component").count()
-    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    largest = F.min(F.struct(-F.col("count"), "component"))["component"].alias("group")
     mixed = viable.join(per_key(shares, "shingle", largest).where("rows > 1"), "shingle")
-    mixed = snapshot(mixed, "mixed_prefixes")
+    return mixed.select("group", "set_id", "component", "size").distinct()
 
-    shared = F.least("one.reach", "other.reach")
-    ids = "one.doc_id", "other.doc_id"
-    return (
-        mixed.where("component != largest")
-        .alias("one")
-        .join(mixed.alias("other"), "shingle")
-        .where("one.component != other.component")
-        .where(_enough(shared, F.col("one.size"), F.col("other.size"), percent))
-        .select(F.greatest(*ids), F.least(*ids))
-        .distinct()
+
+def _links_in_blocks(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components. Two blocks of a group's own component never meet.
+
+    The outsiders of a group fill its first blocks, and each of those meets every block.
+    """
+    is_outsider = F.col("component") != F.col("group")
+    outer, inner, block = F.col("outer"), F.col("inner"), F.col("block")
+
+    def blocks(chosen: Column) -> Column:
+        return F.ceil(F.sum(F.when(chosen, F.col("size")).otherwise(0)) / _BLOCK_SHINGLES)
+
+    counts = blocks(is_outsider).alias("outer"), blocks(~is_outsider).alias("inner")
+    lot = F.xxhash64("set_id")
+    partners = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
+    meetings = (
+        groups.join(per_key(groups, "group", *counts), "group")
+        .withColumn("block", F.when(is_outsider, F.pmod(lot, outer)))
+        .withColumn("block", F.coalesce(block, outer + F.pmod(lot, F.nullifzero(inner))))
+        .withColumn("partner", F.explode(partners))
+        .withColumn("pair", F.sort_array(F.array(block, "partner")))
+        .select("set_id", "component", "group", "pair")
     )
+    members = meetings.join(sets.select("set_id", "shingles"), "set_id").groupBy("group", "pair")
+    return members.applyInArrow(lambda met: minhash.joining_links(percent, met), "a long, b long")

@@ -53,6 +53,7 @@ def test_groups_equal_those_of_all_pairs(spark, first_pivots, broadcast_rows):
     docs = with_clashes(documents(spark, texts.items()), "size", "pivot", "component", "kept")
     with (
         mock.patch.object(near_duplicates, "_FIRST_PIVOTS", first_pivots),
+        mock.patch.object(near_duplicates, "_BLOCK_SHINGLES", 1000),
         settings(spark, {"spark.cohortline.broadcastRows": broadcast_rows}),
     ):
         assert by_key(near_duplicate_groups(docs), "doc_id") == groups_by_all_pairs(texts)
@@ -64,9 +65,14 @@ def test_large_groups_are_not_expanded_into_pairs(spark):
     copies = [[*base, *random_words(chance, 3)] for _ in range(600)]
     strangers = [[*boilerplate, *random_words(chance, 20)] for _ in range(600)]
     docs = documents(spark, enumerate(map(" ".join, copies + strangers)))
-    with mock.patch.object(near_duplicates, "_confirm", wraps=near_duplicates._confirm) as confirm:
+
+    def watched(step: str):
+        return mock.patch.object(near_duplicates, step, wraps=getattr(near_duplicates, step))
+
+    with watched("_confirm") as pairs, watched("_links_in_blocks") as blocks:
         assert near_duplicate_groups(docs).where("kept").count() == 1 + 600
-    assert sum(call.args[0].count() for call in confirm.call_args_list) <= 2 * 1200
+    assert pairs.call_args.args[0].count() <= 2 * 1200
+    assert blocks.call_args.args[0].count() == 0
 
 
 def test_one_row_of_each_group_stays(spark):
