@@ -16,13 +16,15 @@ from cohortline.functions.draws import normal_draw, uniform_draw
 from cohortline.functions.values import flag
 from cohortline.models.fitting import Fit, cross_products
 from cohortline.models.kernels import Redraw, redraw_gaps
-from cohortline.sources.scratch import snapshot
+from cohortline.sources.scratch import supersede
 
 COMPLETION = "completion"
 
 _ROW_KEY = ("person_id", COMPLETION)
 # Keeps the regressions solvable when a predictor never varies.
 _RIDGE = 1e-3
+# A prior worth one observation per slope, which keeps the draws of a rarely known number sane.
+_SLOPE_PRIOR = 1.0
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,8 @@ class Numeric:
 
         ``sums`` are the cross products of 1, the other predictors and, last, this number.
         """
-        inverse = np.linalg.inv(sums[:-1, :-1] + _RIDGE * np.eye(len(sums) - 1))
+        prior = np.diag([_RIDGE] + [_SLOPE_PRIOR] * (len(sums) - 2))
+        inverse = np.linalg.inv(sums[:-1, :-1] + prior)
         estimate = inverse @ sums[:-1, -1]
         residual = max(sums[-1, -1] - estimate @ sums[:-1, -1], 0.0)
         deviation = np.sqrt(residual / generator.chisquare(max(sums[0, 0] - len(estimate), 1)))
@@ -147,7 +150,8 @@ def impute_chained(
     generator = np.random.default_rng(seed)
     for sweep in range(sweeps if incomplete else 0):
         usable = ["one", *complete, *(partly if sweep else ())]
-        filled = snapshot(_sweep(filled, usable, incomplete, completions, generator), "completions")
+        redrawn = _sweep(filled, usable, incomplete, completions, generator)
+        filled = supersede(filled, redrawn, "completions")
     return filled.drop("gaps", "one")
 
 

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-import logging
+import re
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.columns import RISK_FLAGS, column_name
+from cohortline.columns import RISK_FLAGS
 from cohortline.functions.demographics import UNKNOWN_RACE
 from cohortline.functions.severity import DEATH, SEVERE
 from cohortline.functions.values import flag, is_finite
 from cohortline.models.fitting import fit_logistic
 from cohortline.models.imputation import COMPLETION, Category, Numeric, impute_chained, pool
+from cohortline.operators.joins import broadcast_if_small
 from cohortline.operators.measurements import PREFIX
 from cohortline.operators.rows import literal_table
 from cohortline.plans.study import Source, Study
 from cohortline.sources.scratch import snapshot
 
-log = logging.getLogger(__name__)
-
 BASELINE_LABS = ("CREATININE", "CRP")
 COMPLETE_TERMS = ("male", "vaccinated", *RISK_FLAGS)
 
@@ -29,8 +28,18 @@ COMPLETE_TERMS = ("male", "vaccinated", *RISK_FLAGS)
 RACE_TERMS = {"race_black": "Black or African American", "race_asian": "Asian"}
 COMPARISON_RACE = "White"
 
-# A variable that is known for fewer members than this cannot be modelled and is left out.
-LEAST_OBSERVED = 30
+# Units of mass concentration, in lower case and without spaces, in milligrams per litre.
+MG_PER_LITRE = {
+    "ng/ml": 0.001,
+    "ug/l": 0.001,
+    "ug/dl": 0.01,
+    "ug/ml": 1.0,
+    "mg/l": 1.0,
+    "mg/dl": 10.0,
+    "mg/ml": 1000.0,
+    "g/l": 1000.0,
+    "g/dl": 10_000.0,
+}
 
 _EFFECTS_SCHEMA = (
     "term string, odds_ratio double, lower_95 double, upper_95 double, log_odds double, "
@@ -39,7 +48,7 @@ _EFFECTS_SCHEMA = (
 
 
 def _lab_term(prefix: str) -> str:
-    return f"{column_name(prefix)}_per_doubling"
+    return re.sub(r"\W", lambda sign: f"_{ord(sign[0]):x}_", prefix.lower()) + "_per_doubling"
 
 
 def _by_index(study: Study, days: DataFrame) -> DataFrame:
@@ -49,19 +58,31 @@ def _by_index(study: Study, days: DataFrame) -> DataFrame:
 def _baseline_labs(study: Study, labs: Sequence[str]) -> DataFrame:
     """Each member's last positive value of each lab by the index, as a logarithm to base 2.
 
-    Only a lab's commonest unit counts, since unharmonized values cannot be compared across units.
+    Case and spaces in units are ignored, and mass concentrations are converted. Each scale that
+    then remains is centred on its own mean, which takes out its unknown factor.
     """
-    usable = study.lab_maxima(*labs).where(is_finite("value") & (F.col("value") > 0))
-    values = snapshot(_by_index(study, usable).select(usable.columns), "baseline-labs")
-    ranked = F.struct("count", "unit")
-    commonest = values.groupBy(PREFIX, "unit").count().groupBy(PREFIX).agg(F.max(ranked)["unit"])
-    units = dict(commonest.collect())
+    unit = F.regexp_replace(F.lower(F.coalesce("unit", F.lit(""))), r"\s", "")
+    factor = F.create_map(*(F.lit(part) for pair in MG_PER_LITRE.items() for part in pair))[unit]
+    logarithm = F.log2(F.when(is_finite("value"), F.col("value"))) + F.zeroifnull(F.log2(factor))
+    scale = F.when(factor.isNotNull(), "mg/l").otherwise(unit)
+    values = _by_index(study, study.lab_maxima(*labs)).select(
+        "person_id", "date", PREFIX, scale.alias("scale"), logarithm.alias("level")
+    )
+    values = snapshot(values, "baseline-labs")
+    centres = values.groupBy(PREFIX, "scale").agg(F.round(F.avg("level"), 9).alias("centre"))
 
-    def latest(lab: str) -> Column:
-        comparable = (F.col(PREFIX) == lab) & F.col("unit").eqNullSafe(units.get(lab))
-        return F.max_by(F.log2("value"), F.when(comparable, F.col("date"))).alias(_lab_term(lab))
+    def latest(lab: str) -> list[Column]:
+        own = F.col(PREFIX) == lab
+        day = F.when(own & F.isnotnull("level"), F.col("date"))
+        level = F.max_by(F.col("level") - F.col("centre"), day)
+        unusable = F.bool_or(own) & level.isNull()
+        return [level.alias(_lab_term(lab)), unusable.alias(f"{_lab_term(lab)}_unusable")]
 
-    return values.groupBy("person_id").agg(F.count("*").alias("lab_days"), *map(latest, labs))
+    return (
+        values.join(broadcast_if_small(centres), [PREFIX, "scale"])
+        .groupBy("person_id")
+        .agg(F.count("*").alias("lab_days"), *(column for lab in labs for column in latest(lab)))
+    )
 
 
 def risk_factor_table(study: Study, labs: Sequence[str] = BASELINE_LABS) -> DataFrame:
@@ -82,6 +103,7 @@ def risk_factor_table(study: Study, labs: Sequence[str] = BASELINE_LABS) -> Data
             (F.col("age") / 10).alias("age_per_10_years"),
             (F.col("bmi") / 5).alias("bmi_per_5_points"),
             *map(_lab_term, labs),
+            *(f"{_lab_term(lab)}_unusable" for lab in labs),
             *(member.cast("double").alias(term) for term, member in races.items()),
         )
     )
@@ -98,27 +120,34 @@ def pooled_odds_ratios(
 ) -> DataFrame:
     """Logistic regression of ``outcome`` on all variables, pooled over imputed completions.
 
-    The outcome helps to fill the gaps, as it must if the effects are not to shrink. There are no
-    rows unless both outcomes occur.
+    The outcome helps to fill the gaps, as it must if the effects are not to shrink. Every term
+    has a row unless the table is empty. Its estimates are null if it is never observed or never
+    varies, or if only one outcome occurs.
     """
     if completions < 2:
         raise ValueError("pooling needs at least two completions")
-    [known] = table.agg(*(F.count(name).alias(name) for name in table.columns)).collect()
-    modelled = [variable for variable in incomplete if known[variable.columns[0]] >= LEAST_OBSERVED]
-    for variable in incomplete:
-        if variable not in modelled:
-            log.warning("%s left out: too few observed values", ", ".join(variable.columns))
-    terms = [*complete, *(name for variable in modelled for name in variable.columns)]
-
-    completed = impute_chained(table, [outcome, *complete], modelled, completions, sweeps, seed)
+    requested = [*complete, *(name for variable in incomplete for name in variable.columns)]
+
+    def profile(name: str) -> Column:
+        varies = F.min(name) < F.max(name)
+        return F.struct(F.count(name).alias("known"), varies.alias("varies")).alias(name)
+
+    [seen] = table.agg(*map(profile, [outcome, *requested])).collect()
+    observed = [variable for variable in incomplete if seen[variable.columns[0]].known]
+    completed = impute_chained(table, [outcome, *complete], observed, completions, sweeps, seed)
+    terms = [name for name in requested if seen[name].varies]
     fit = fit_logistic(completed, outcome, terms, ridge=0.1, model=COMPLETION)
-    effects = []
-    if fit is not None:
-        _, *pooled = zip(*pool(fit))
-        for term, (estimate, error, margin, information) in zip(terms, pooled):
-            ratios = np.exp([estimate, estimate - margin, estimate + margin])
-            missing_share = 1 - known[term] / known[outcome]
-            effects.append((term, *ratios, estimate, error, missing_share, information))
+    pooled = dict(zip(["intercept", *terms], zip(*pool(fit)))) if fit else {}
+
+    def effect(term: str) -> tuple:
+        missing_share = 1 - seen[term].known / seen[outcome].known
+        if term not in pooled:
+            return term, *[None] * 5, missing_share, None
+        estimate, error, margin, information = pooled[term]
+        ratios = np.exp([estimate, estimate - margin, estimate + margin])
+        return term, *ratios, estimate, error, missing_share, information
+
+    effects = map(effect, requested if seen[outcome].known else ())
     return literal_table(table.sparkSession, effects, _EFFECTS_SCHEMA)
 
 
@@ -134,10 +163,16 @@ def multiple_imputation_effects(
 
     Missing age, BMI, race and baseline labs are filled in several times at random. The 95%
     intervals include the uncertainty that this adds, and ``missing_information`` is its share.
+    ``unusable_members`` had the lab by their index, but no positive value within its range.
     """
     table = snapshot(risk_factor_table(Study.of(spark, source), labs), "risk-factors")
     numeric = ("age_per_10_years", "bmi_per_5_points", *map(_lab_term, labs))
     incomplete = [*map(Numeric, numeric), Category((*RACE_TERMS, "race_other"))]
-    return pooled_odds_ratios(
+    effects = pooled_odds_ratios(
         table, "severe", COMPLETE_TERMS, incomplete, completions, sweeps, seed
     )
+    unusable = F.lit(0).cast("bigint")
+    for term in map(_lab_term, labs):
+        members = table.where(f"{term}_unusable").count()
+        unusable = F.when(F.col("term") == term, members).otherwise(unusable)
+    return effects.withColumn("unusable_members", unusable)

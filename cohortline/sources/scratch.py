@@ -6,6 +6,7 @@ import tempfile
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from cohortline.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SNAPSHOT_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -43,6 +46,20 @@ def snapshot(frame: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the table survives lost executors and holds no executor memory. Its file
     size also tells Spark, before any shuffle starts, whether a join may broadcast it.
     """
-    path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    folder = OwnFolder(spark, scratch_path(spark, label))
+    frame.write.parquet(f"{folder.location}/rows")
+    stored = spark.read.schema(frame.schema).parquet(f"{folder.location}/rows")
+    _SNAPSHOT_FOLDERS[stored] = folder
+    return stored
+
+
+def supersede(earlier: DataFrame, frame: DataFrame, label: str) -> DataFrame:
+    """Take a :func:`snapshot` of ``frame``, and then free ``earlier`` if that is one too.
+
+    A loop thus holds two tables at a time. Nothing may read ``earlier`` afterwards.
+    """
+    stored = snapshot(frame, label)
+    if folder := _SNAPSHOT_FOLDERS.pop(earlier, None):
+        folder.remove()
+    return stored

@@ -7,10 +7,16 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from cohortline import Study
 from cohortline.models.fitting import Fit
 from cohortline.models.imputation import Category, Numeric, impute_chained, pool
-from cohortline.models.risk_factors import multiple_imputation_effects, pooled_odds_ratios
+from cohortline.models.risk_factors import (
+    multiple_imputation_effects,
+    pooled_odds_ratios,
+    risk_factor_table,
+)
 from tests.helpers import by_key
+from tests.records import CRP, Records
 
 TRUE_EFFECTS = {"male": 0.4, "age": 0.8, "bmi": -0.5, "group_b": 0.7, "group_c": 0.0}
 VARIABLES = [Numeric("age"), Numeric("bmi"), Category(("group_b", "group_c"))]
@@ -64,11 +70,12 @@ def test_draws_keep_observed_values_and_resemble_the_hidden_ones(truth, with_gap
     assert (first.group_b + first.group_c).isin([0, 1]).all()
 
 
-def test_pooled_effects_recover_the_truth(with_gaps, table, caplog):
+def test_pooled_effects_recover_the_truth(with_gaps, table):
     variables = [*VARIABLES, Numeric("never_known")]
     effects = by_key(pooled_odds_ratios(table, "severe", ["male"], variables, 5, 5, 0), "term")
+    unknown = effects.pop("never_known")
+    assert (unknown.odds_ratio, unknown.missing_share) == (None, 1)
     assert effects.keys() == TRUE_EFFECTS.keys()
-    assert "never_known left out" in caplog.text
     for term, row in effects.items():
         assert row.standard_error < 0.12
         assert row.log_odds == pytest.approx(TRUE_EFFECTS[term], abs=3 * row.standard_error)
@@ -86,3 +93,21 @@ def test_effects_in_the_sample_cohort_point_the_expected_way(spark, sample_study
     assert effects["age_per_10_years"].lower_95 > 1 > effects["vaccinated"].upper_95
     imputed = {term.split("_")[0] for term, row in effects.items() if row.missing_share}
     assert imputed == {"age", "bmi", "race", "creatinine", "crp"}
+
+
+def test_a_rarely_known_variable_keeps_its_term(table):
+    rare = table.where("person_id < 400").selectExpr("*", "if(person_id < 9, bmi, NULL) AS rare")
+    _, effect = pooled_odds_ratios(rare, "severe", ["male"], [Numeric("rare")], 3, 2, 0).collect()
+    assert effect.term == "rare" and effect.lower_95 < effect.odds_ratio < effect.upper_95 < 100
+
+
+def test_every_unit_of_a_lab_counts_on_one_scale(spark, tmp_path):
+    records = Records()
+    labs = [(10, "mg/L"), (20, "MG/L "), (4, "mg/dL"), (100, "nmol/L"), (400, "NMOL/L"), (0, None)]
+    for person, (value, unit) in enumerate(labs):
+        records.member(person)
+        records.lab(person, -1, CRP, None, float(value), unit)
+    rows = sorted(risk_factor_table(Study.of(spark, records.write(tmp_path))).collect())
+    doublings = [row.crp_per_doubling for row in rows]
+    assert doublings == pytest.approx([-1, 0, 1, -1, 1, None], abs=1e-6)
+    assert [row.crp_per_doubling_unusable for row in rows] == [False] * 5 + [True]
