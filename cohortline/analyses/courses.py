@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortline.columns import PERSON_DAY
+from cohortline.columns import DEATH_FLAG, IN_ANY_STAY, PERSON_DAY, quoted
 from cohortline.functions.values import is_finite
 from cohortline.operators.measurements import PREFIX
 from cohortline.operators.ordering import quantile, running_totals
 from cohortline.operators.rows import beside, melt
-from cohortline.operators.timeline import DEATH_FLAG, IN_ANY_STAY, closest_to_index
+from cohortline.operators.timeline import closest_to_index
 from cohortline.plans.study import Source, Study
 from cohortline.sources.scratch import snapshot
 
@@ -28,7 +28,7 @@ def first_last_occurrences(spark: SparkSession, source: Source) -> DataFrame:
         IN_ANY_STAY,
     )
     day = F.col("date")
-    raised = {name: F.when(F.col(name) == 1, day) for name in flags}
+    raised = {name: F.when(F.col(quoted(name)) == 1, day) for name in flags}
     return (
         melt(study.day_facts, ["person_id", "pre_covid", "post_covid"], raised, "flag", "date")
         .groupBy("person_id", "flag")

@@ -9,15 +9,20 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from cohortline.config import StudyConfig
+from cohortline.operators.rows import stack
 from cohortline.plans import refresh
 from cohortline.plans.build import StudyBuild
+from cohortline.plans.output import as_amended
+from cohortline.plans.release import release_study
 from cohortline.plans.study import Study
-from cohortline.plans.withdrawal import withdraw_sites
+from cohortline.plans.withdrawal import KEYED_TABLES, withdraw_sites
 from cohortline.reports import reports
 from cohortline.session import build_session
 from cohortline.sources.deliveries import Delivery
-from cohortline.sources.inputs import FORMATS, Inputs, table_path
+from cohortline.sources.inputs import FORMATS, Inputs
 from cohortline.sources.schemas import InputError
 from cohortline.sources.store import StoreError, TableStore
 from cohortline.streaming import jobs
@@ -25,22 +30,22 @@ from cohortline.streaming.runtime import StreamTarget, read_stream
 
 Command = Callable[[Study, TableStore, argparse.Namespace], None]
 
-# Each refresh job with the table that it keeps current.
 REFRESHES = {
-    "cohort": (refresh.refresh_cohort, refresh.CURRENT_COHORT),
-    "day_facts": (refresh.refresh_day_facts, refresh.CURRENT_DAY_FACTS),
-    "measurements": (refresh.refresh_measurements, refresh.CURRENT_MEASUREMENT),
+    "study": refresh.refresh_study,
+    "cohort": refresh.refresh_cohort,
+    "day_facts": refresh.refresh_day_facts,
+    "measurements": refresh.refresh_measurements,
 }
 
-# Each streaming job with the table that it keeps current and the input tables that it follows.
+# Each streaming job with the input tables that it follows.
 _LABS, _EVIDENCE = ["measurement"], ["measurement", "condition_occurrence"]
 STREAMS = {
-    "index_dates": (jobs.track_index_dates, jobs.INDEX_DATES, _EVIDENCE),
-    "qualitative_days": (jobs.track_qualitative_days, jobs.QUALITATIVE_DAYS, _LABS),
-    "lab_maxima": (jobs.track_lab_maxima, jobs.LAB_MAXIMA, _LABS),
-    "first_reinfections": (jobs.track_first_reinfections, jobs.FIRST_REINFECTIONS, _EVIDENCE),
-    "positivity": (jobs.track_weekly_positivity, jobs.WEEKLY_POSITIVITY, _LABS),
-    "admissions": (jobs.track_admissions_after_positive, jobs.ADMISSIONS, [*_LABS, "microvisits"]),
+    "index_dates": (jobs.track_index_dates, _EVIDENCE),
+    "qualitative_days": (jobs.track_qualitative_days, _LABS),
+    "lab_maxima": (jobs.track_lab_maxima, _LABS),
+    "first_reinfections": (jobs.track_first_reinfections, _EVIDENCE),
+    "positivity": (jobs.track_weekly_positivity, _LABS),
+    "admissions": (jobs.track_admissions_after_positive, [*_LABS, "microvisits"]),
 }
 
 
@@ -50,11 +55,21 @@ def _build(study: Study, store: TableStore, options: argparse.Namespace) -> None
 
 
 def _refresh(study: Study, store: TableStore, options: argparse.Namespace) -> None:
-    """Merge one delivery into a stored table."""
-    apply, table = REFRESHES[options.table]
-    apply(store, study, Delivery(options.number, options.since, options.until))
-    if not options.defer_compaction:
-        table.compact(store)
+    """Merge one delivery into the stored study or one of its tables."""
+    REFRESHES[options.table](store, study, Delivery(options.number, options.since, options.until))
+
+
+def _publish(_study: Study, store: TableStore, options: argparse.Namespace) -> None:
+    """Rewrite refreshed and live tables as plain Parquet, for other tools to read."""
+    for name in options.only or KEYED_TABLES:
+        KEYED_TABLES[name].publish(store)
+
+
+def _release(study: Study, store: TableStore, options: argparse.Namespace) -> None:
+    """Write de-identified copies of the day facts and the summary, and their key table."""
+    secret = options.secret_file.read_text().strip()
+    folders = (TableStore(study.spark, folder) for folder in (options.release, options.keys))
+    release_study(StudyBuild(study, store.root).stored_study(), secret, *folders)
 
 
 def _withdraw(study: Study, store: TableStore, options: argparse.Namespace) -> None:
@@ -64,26 +79,27 @@ def _withdraw(study: Study, store: TableStore, options: argparse.Namespace) -> N
 
 def _report(study: Study, store: TableStore, options: argparse.Namespace) -> None:
     """Store reports under their names. They read the stored stages that are up to date."""
-    study = StudyBuild(study, store.root).stored_study()
+    stored = None
     for name in options.names:
-        report = reports()[name]
+        report, stored = reports()[name], stored or StudyBuild(study, store.root).stored_study()
         if "output" in inspect.signature(report).parameters:
-            report(study.spark, study, output=store.root)
+            report(study.spark, stored, output=store.root)
+            # It may have replaced files that the stored study reads.
+            stored = None
         else:
-            store.write(name, report(study.spark, study))
+            store.write(name, report(study.spark, stored))
 
 
 def _stream(study: Study, store: TableStore, options: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that land in the input tables' folders."""
-    track, result, tables = STREAMS[options.name]
-    folders = {table: table_path(options.input, table, "parquet") for table in tables}
-    streams = (
-        read_stream(study.spark, folder, table, options.files_per_batch)
-        for table, folder in folders.items()
-    )
-    track(study, StreamTarget(store, options.every), *streams).awaitTermination()
-    if not options.defer_compaction:
-        result.compact(store)
+    track, tables = STREAMS[options.name]
+
+    def follow(table: str) -> DataFrame:
+        folders, files = study.inputs.places(table), options.files_per_batch
+        return stack(read_stream(study.spark, folder, table, files) for folder in folders)
+
+    target = StreamTarget(store, options.every)
+    track(as_amended(store, study), target, *map(follow, tables)).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -97,6 +113,14 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("output", help="folder of the stored tables")
         command.add_argument("--storage", choices=FORMATS, default="parquet")
         command.add_argument("--config", type=Path, help="TOML file of study parameters")
+        command.add_argument(
+            "--at",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("TABLE", "LOCATION"),
+            help="an input that lies elsewhere; repeat it for each prepared day table",
+        )
         command.set_defaults(run=run)
         return command
 
@@ -115,12 +139,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
     stream.add_argument("--files-per-batch", type=int)
 
-    for command in (delivery, stream):
-        command.add_argument(
-            "--defer-compaction",
-            action="store_true",
-            help="write only the new rows; plain Parquet readers see them after a later compaction",
-        )
+    add("publish", _publish).add_argument("--only", nargs="+", choices=KEYED_TABLES, metavar="name")
+
+    release = add("release", _release)
+    release.add_argument("release", help="folder of the tables to share")
+    release.add_argument("keys", help="folder of the key table, which is not to be shared")
+    release.add_argument("--secret-file", type=Path, required=True)
     return parser
 
 
@@ -140,8 +164,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except (OSError, ValueError) as error:
         parser.error(str(error))
     spark = build_session()
-    study = Study(Inputs(spark, options.input, options.storage), config)
+    locations = {name: [at for table, at in options.at if table == name] for name, _ in options.at}
     try:
+        study = Study(Inputs(spark, options.input, options.storage, locations=locations), config)
         options.run(study, TableStore(spark, options.output), options)
     except (InputError, StoreError) as error:
         parser.exit(1, f"cohortline: {error}\n")

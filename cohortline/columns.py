@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 PERSON_DAY = ("person_id", "date")
@@ -19,6 +18,13 @@ INDEX_DEFINITIONS = {
     "diagnosis_only": FIRST_DIAGNOSIS,
 }
 
+DEATH_FLAG = "covid_patient_death"
+DEATH_IN_WINDOW = "death_within_specified_window_post_covid"
+IN_ANY_STAY = "during_macrovisit_hospitalization"
+
+# The usual day flags for extracorporeal oxygenation and invasive ventilation.
+LIFE_SUPPORT_FLAGS = ("ecmo", "imv")
+
 RISK_FLAGS = (
     "diabetes",
     "hypertension",
@@ -65,9 +71,9 @@ EPISODE_DATES = tuple(
 )
 
 
-def column_name(label: str) -> str:
-    """The column that a hand-written label feeds: lower case, other signs as underscores."""
-    return re.sub(r"\W", "_", label.lower())
+def quoted(name: str) -> str:
+    """A reference to the column of exactly this name, whatever signs a sheet put into it."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def unit_column(measure: str) -> str:

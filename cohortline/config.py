@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
 from datetime import date
 
-from cohortline.columns import INDEX_DEFINITIONS
+from cohortline.columns import INDEX_DEFINITIONS, LIFE_SUPPORT_FLAGS
 
 # Reporting groups for race, with the source labels of each. Any other label is "Unknown".
 RACE_GROUPS = {
@@ -86,6 +86,9 @@ class StudyConfig:
     reinfection_wait_days: int = 60
     death_window_days: int = 60
 
+    # The prepared day flags that make a hospital stay severe.
+    life_support_flags: Sequence[str] = LIFE_SUPPORT_FLAGS
+
     # A share below 1 runs the study on a repeatable sample of whole persons.
     sample_share: float = 1.0
     sample_seed: int = 111
@@ -118,6 +121,8 @@ class StudyConfig:
     def __post_init__(self) -> None:
         if self.index_definition not in INDEX_DEFINITIONS:
             raise ValueError(f"index_definition must be one of {sorted(INDEX_DEFINITIONS)}")
+        if not self.life_support_flags or isinstance(self.life_support_flags, str):
+            raise ValueError("life_support_flags must be a list of one or more column names")
         if not 0 <= self.sample_share <= 1:
             raise ValueError("sample_share must lie between 0 and 1")
         for name in ("extraction_slack_days", "reinfection_wait_days", "death_window_days"):

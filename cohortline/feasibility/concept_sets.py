@@ -11,7 +11,6 @@ from cohortline.operators.concepts import SET_NAME, current_concepts
 from cohortline.operators.events import coded_events, dated
 from cohortline.operators.joins import Lookup
 from cohortline.operators.ordering import number_rows
-from cohortline.operators.persons import restrict_to_persons
 from cohortline.operators.rows import stack
 from cohortline.plans.study import Source, Study
 from cohortline.sources.schemas import CODED_TABLES, CONDITIONS, EventTable
@@ -41,7 +40,7 @@ def cohorts_for_all_sets(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     known = study.sites.keep(study.person_sites, "data_partner_id")
-    return restrict_to_persons(cohorts, known).select(cohorts.columns)
+    return cohorts.join(known, "person_id", "left_semi").select(cohorts.columns)
 
 
 def _person_sketches(study: Study, events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -66,26 +65,31 @@ def approx_set_patient_counts(spark: SparkSession, source: Source) -> DataFrame:
     return levels.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("persons"))
 
 
-def approx_set_overlaps(spark: SparkSession, source: Source) -> DataFrame:
+def approx_set_overlaps(spark: SparkSession, source: Source, block_sets: int = 256) -> DataFrame:
     """Estimated persons in either and in both of every two diagnosis sets.
 
     The table has a row per pair of sets, whatever the number of patients. No person's sets are
-    ever paired: each set becomes one sketch, and each row is the union of two sketches.
+    ever paired: each set becomes one sketch, and each row is the union of two sketches. Sketches
+    are shuffled in blocks of ``block_sets``, and the pairs are formed only afterwards.
     """
     study = Study.of(spark, source)
     sketches = _person_sketches(study, _dated_events(study, CONDITIONS))
     sets = number_rows(sketches.withColumn("everyone", F.lit(True)), ["everyone"], [SET_NAME])
-    earlier = sets.select("position", F.col(SET_NAME).alias("set_a"), F.col("sketch").alias("a"))
-    spread = sets.repartition(spark.sparkContext.defaultParallelism, "position")
-    later = spread.where(F.col("position") > 1).select(
-        F.explode(F.sequence(F.lit(1), F.col("position") - 1)).alias("position"),
-        F.col(SET_NAME).alias("set_b"),
-        F.col("sketch").alias("b"),
+    entry = F.struct(SET_NAME, "sketch", F.hll_sketch_estimate("sketch"))
+    blocks = sets.groupBy(F.ceil(F.col("position") / block_sets).alias("block")).agg(
+        F.collect_list(entry).alias("earlier")
     )
-    in_a, in_b, either = F.hll_sketch_estimate("a"), F.hll_sketch_estimate("b"), F.col("either")
+    partners = F.explode(F.sequence(F.lit(1), "block")).alias("block")
+    later = blocks.select(partners, F.col("block").alias("own"), F.col("earlier").alias("later"))
+
+    in_a, in_b, either = F.col("in_a"), F.col("in_b"), F.col("either")
     both = F.greatest(F.lit(0), F.least(in_a + in_b - either, in_a, in_b, either))
     return (
-        later.join(earlier, "position")
+        later.join(blocks, "block")
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "block", "own")
+        .select(F.inline("earlier").alias("set_a", "a", "in_a"), "later")
+        .select("set_a", "a", "in_a", F.inline("later").alias("set_b", "b", "in_b"))
+        .where("set_a < set_b")
         .withColumn("either", F.hll_sketch_estimate(F.hll_union("a", "b")))
         .select("set_a", "set_b", either.alias("persons_either"), both.alias("persons_both"))
     )

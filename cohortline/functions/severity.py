@@ -9,9 +9,6 @@ from cohortline.columns import GRADES, Grade
 from cohortline.functions.dates import in_death_window
 from cohortline.functions.values import first_label
 
-# Day flags for extracorporeal oxygenation and invasive ventilation.
-LIFE_SUPPORT_FLAGS = ("ecmo", "imv")
-
 MILD, MODERATE, SEVERE, DEATH = "Mild", "Moderate", "Severe", "Death"
 
 

@@ -47,11 +47,11 @@ def frequent_condition_combinations(
     total = study.indexed.count()
     needed = max(least_members, math.ceil(Fraction(str(least_support)) * total), 1)
     onsets = (
-        coded_events(study.table(CONDITIONS.name), CONDITIONS)
+        study.member_keys.narrow(coded_events(study.table(CONDITIONS.name), CONDITIONS))
         .groupBy("person_id", "concept_id")
         .agg(F.min("date").alias("onset"))
     )
-    held = study.of_members(onsets).join(study.indexed, "person_id").where("onset <= index_date")
+    held = onsets.join(study.indexed, "person_id").where("onset <= index_date")
     held = snapshot(held.select("person_id", "concept_id"), "diagnoses")
     common = held.groupBy("concept_id").count().where(F.col("count") >= needed)
     baskets = snapshot(
@@ -113,7 +113,8 @@ def post_covid_symptom_clusters(
     charted = sets.tag(coded_events(study.table(CONDITIONS.name), CONDITIONS), "concept_id")
     digits = (F.max(flag(F.col(SET_NAME) == name)).cast("string") for name in symptom_sets)
     patients = snapshot(
-        study.of_members(charted.drop("concept_id").distinct())
+        study.member_keys.narrow(charted.drop("concept_id"))
+        .distinct()
         .join(study.indexed, "person_id")
         .where(F.datediff("date", "index_date").between(*SYMPTOM_DAYS))
         .groupBy("person_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,17 @@ def diagnoses(conditions: DataFrame, codes: Lookup) -> DataFrame:
     return codes.keep(coded_events(conditions, CONDITIONS), "concept_id").select(*PERSON_DAY)
 
 
+def flag_conditions(
+    conditions: DataFrame, concepts: Lookup, flags: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Each dated condition with one of the concepts, and per flag whether its prefixes have it."""
+    found = concepts.keep(dated(coded_events(conditions, CONDITIONS)), "concept_id")
+    for number, prefixes in enumerate(flags.values()):
+        own = concepts.having("indicator_prefix", *prefixes)
+        found = own.mark(found, "concept_id", f"flag_{number}")
+    return found.drop("concept_id").toDF(*PERSON_DAY, *flags)
+
+
 def evidence(positive_days: DataFrame, diagnosis_days: DataFrame) -> DataFrame:
     """Both kinds of evidence in one table, each date in the cohort column of its kind."""
     kinds = {FIRST_POSITIVE: positive_days, FIRST_DIAGNOSIS: diagnosis_days}

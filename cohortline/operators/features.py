@@ -6,20 +6,51 @@ has the same columns as the full study.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 
-from cohortline.columns import PERSON_DAY, STRONG, WEAK, column_name
+from cohortline import columns
+from cohortline.columns import GRADES, unit_column
 from cohortline.config import StudyConfig
+from cohortline.sources.schemas import DAY_FLAGS
 
 # Prefixes with a fixed meaning: the two kinds of test result, and the inputs of the BMI.
 POSITIVE_RESULT, NEGATIVE_RESULT = "Pos_Value", "Neg_Value"
 BMI, WEIGHT, HEIGHT = "BMI", "WEIGHT", "HEIGHT"
 
+# The flags that a day table of conditions always has; the sheets add any others.
+STANDARD_CONDITIONS = (
+    "cardiac",
+    "covid_dx",
+    "diabetes",
+    "fatigue",
+    "heart_failure",
+    "hypertension",
+    "kidney_disease",
+    "long_covid",
+    "lung_disease",
+    "obesity",
+)
+
 MOST_CATALOG_ROWS = 50_000
-_RESERVED_COLUMNS = {*PERSON_DAY, "bmi_rounded", "bmi_source", "obesity"}
+_KEY_COLUMNS = {*columns.PERSON_DAY, "fact_date", "source_table"}
+_FIXED_COLUMNS = {
+    *_KEY_COLUMNS,
+    *DAY_FLAGS,
+    *columns.COHORT_DATES,
+    *columns.EPISODE_DATES,
+    *(name for grade in GRADES for name in (grade.in_stay, grade.in_ed)),
+    *(columns.DEATH_FLAG, columns.DEATH_IN_WINDOW, columns.IN_ANY_STAY),
+    *("is_first_reinfection", "pre_covid", "post_covid", "bmi_rounded", "bmi_source"),
+}
+
+
+def result_columns(test: str) -> tuple[str, str]:
+    """The flags for a positive and a negative result of a test."""
+    return f"{test}_pos", f"{test}_neg"
 
 
 @dataclass(frozen=True)
@@ -49,7 +80,7 @@ PHASES = (
             f"during_{grade.name}_covid_hospitalization",
             ("covid_patient_death",),
         )
-        for grade in (STRONG, WEAK)
+        for grade in GRADES
     ),
     Phase(
         "post",
@@ -64,7 +95,11 @@ PHASES = (
 
 @dataclass(frozen=True)
 class Features:
-    """The rows of the catalog, which come from hand-kept sheets, and the columns they imply."""
+    """The rows of the catalog, which come from hand-kept sheets, and the columns they imply.
+
+    A prefix names its columns in lower case, with all its signs. Where that would take a key, a
+    flag or the columns of another prefix, ``_test``, ``_measure`` or ``_condition`` is added.
+    """
 
     rows: Sequence[Row]
     config: StudyConfig
@@ -85,19 +120,31 @@ class Features:
             if row.is_qual == is_qual and "measurement" in (row.domain or "")
         ]
 
-    @property
-    def tests(self) -> dict[str, list[str]]:
-        """The stem of each pair of test flags, with the prefixes that feed it."""
-        return self._columns(self.config.standard_tests, self.measurement_sets(is_qual=1))
+    @cached_property
+    def tests(self) -> dict[str, str]:
+        """The stem of each pair of test flags, with the prefix that feeds it."""
+        prefixes = _prefixes(self.config.standard_tests, self.measurement_sets(is_qual=1))
+        return _distinct_names(prefixes, "_test", result_columns, _FIXED_COLUMNS)
 
-    @property
-    def measures(self) -> dict[str, list[str]]:
-        """Each value column, with the prefixes that feed it."""
+    @cached_property
+    def measures(self) -> dict[str, str]:
+        """Each value column, with the prefix that feeds it."""
         standard = (*self.config.standard_measures, HEIGHT, WEIGHT, BMI)
-        columns = self._columns(standard, self.measurement_sets(is_qual=0))
-        if taken := sorted(_RESERVED_COLUMNS & columns.keys()):
-            raise ValueError(f"a measure's prefix may not be one of the columns {taken}")
-        return columns
+        prefixes = _prefixes(standard, self.measurement_sets(is_qual=0))
+        flags = map(str.lower, self.config.life_support_flags)
+        taken = _FIXED_COLUMNS.union(flags, *map(result_columns, self.tests))
+        return _distinct_names(prefixes, "_measure", lambda name: (name, unit_column(name)), taken)
+
+    @cached_property
+    def conditions(self) -> dict[str, list[str]]:
+        """Each condition flag, in alphabetical order, with the spellings of its prefix."""
+        flags: dict[str, list[str]] = {name: [] for name in STANDARD_CONDITIONS}
+        for row in self.rows:
+            if row.indicator_prefix and "condition" in (row.domain or ""):
+                name = row.indicator_prefix.lower()
+                name += "_condition" if name in _KEY_COLUMNS else ""
+                flags.setdefault(name, []).append(row.indicator_prefix)
+        return dict(sorted(flags.items()))
 
     @property
     def bmi_bounds(self) -> tuple[float | None, float | None]:
@@ -112,24 +159,40 @@ class Features:
         """The sets whose raw values and units are used unchecked."""
         return sorted({row.concept_set_name for row in self.rows if not row.harmonized_flag})
 
-    def of_phase(self, phase: Phase, days: DataFrame) -> list[str]:
-        """The numeric columns of ``days`` that a phase summarises, in alphabetical order."""
+    def of_phase(self, phase: Phase, days: DataFrame, with_renamed: bool = False) -> list[str]:
+        """The int and double columns of ``days`` that a phase summarises, in alphabetical order.
 
-        def stems(rows: Iterable[Row]) -> set[str]:
+        They are its lower-cased prefixes and, ``with_renamed``, the columns that those prefixes
+        were given in place of a name that was taken.
+        """
+
+        def names(rows: Iterable[Row], given: dict[str, str]) -> set[str]:
             chosen = (row for row in rows if phase.word in (row.pre_during_post or ""))
-            return {column_name(row.indicator_prefix) for row in chosen if row.indicator_prefix}
+            prefixes = {row.indicator_prefix for row in chosen if row.indicator_prefix}
+            renamed = (name for name, prefix in given.items() if prefix in prefixes)
+            return {prefix.lower() for prefix in prefixes}.union(renamed if with_renamed else ())
 
-        wanted = stems(self.rows).union(phase.always)
+        wanted = names(self.rows, self.measures).union(phase.always)
         if phase.with_tests and not self.config.omit_qualitative_features:
-            for test in stems(self.measurement_sets(is_qual=1)):
-                wanted |= {f"{test}_pos", f"{test}_neg"}
+            wanted.update(*map(result_columns, names(self.measurement_sets(is_qual=1), self.tests)))
         return sorted(wanted & {name for name, kind in days.dtypes if kind in ("int", "double")})
 
-    @staticmethod
-    def _columns(standard: Sequence[str], rows: Iterable[Row]) -> dict[str, list[str]]:
-        listed = {row.indicator_prefix for row in rows if row.concept_set_name is not None}
-        added = listed - {*standard, POSITIVE_RESULT, NEGATIVE_RESULT, None, ""}
-        columns: dict[str, list[str]] = {}
-        for prefix in dict.fromkeys((*standard, *sorted(added))):
-            columns.setdefault(column_name(prefix), []).append(prefix)
-        return columns
+
+def _prefixes(standard: Sequence[str], rows: Iterable[Row]) -> list[str]:
+    listed = {row.indicator_prefix for row in rows if row.concept_set_name is not None}
+    added = listed - {POSITIVE_RESULT, NEGATIVE_RESULT, None, ""}
+    return list(dict.fromkeys((*standard, *sorted(added))))
+
+
+def _distinct_names(
+    prefixes: Iterable[str], suffix: str, claims: Callable[[str], Iterable[str]], taken: set[str]
+) -> dict[str, str]:
+    """A name for each prefix such that none of the columns that it ``claims`` is taken."""
+    named, taken = {}, set(taken)
+    for prefix in prefixes:
+        name = prefix.lower()
+        while taken.intersection(claims(name)):
+            name += suffix
+        taken.update(claims(name))
+        named[name] = prefix
+    return named

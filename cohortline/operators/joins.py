@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -23,8 +21,9 @@ HOT_KEY_ROWS = ("spark.cohortline.hotKeyRows", "200000")
 
 # Longer lists of literals cost more planning time than they save.
 _MOST_INLINE_ROWS = 10_000
-_MOST_SALTED_KEYS = 1000
-_SALT = "_salt"
+# A stream cannot count its keys, so it spreads each over this many tasks.
+_STREAM_SALTS = 16
+_SALT, _TASKS = "_salt", "_tasks"
 
 
 def _broadcast_limit(frame: DataFrame) -> int:
@@ -50,35 +49,42 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(inlined) if fits else frame
 
 
-def hot_keys(frame: DataFrame, key: str) -> dict[Any, int]:
-    """The most frequent values of ``key`` that overload a task, with the tasks that each needs."""
-    if frame.isStreaming:
-        return {}
+def hot_keys(frame: DataFrame, key: str) -> pa.Table:
+    """The values of ``key`` that overload a task, with the tasks that each needs.
+
+    They are broadcast, so if they exceed that limit, the heaviest are taken. With the default
+    settings, that needs a table of more than 200 billion rows.
+    """
     per_task = int(frame.sparkSession.conf.get(*HOT_KEY_ROWS))
-    heavy = frame.groupBy(key).count().where(F.col("count") > per_task)
-    heaviest = heavy.orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
-    return {value: math.ceil(count / per_task) for value, count in heaviest}
+    loads = frame.groupBy(key).agg(F.ceil(F.count("*") / per_task).alias(_TASKS))
+    most = max(_broadcast_limit(frame), _MOST_INLINE_ROWS)
+    return loads.where(F.col(_TASKS) > 1).orderBy(F.desc(_TASKS)).limit(most).toArrow()
 
 
 def spread_join(
-    facts: DataFrame, side: DataFrame, key: str, how: str, hot: Mapping[Any, int] | None = None
+    facts: DataFrame, side: DataFrame, key: str, how: str, hot: pa.Table | None = None
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of ``facts`` are salted.
 
-    A hot key's rows go to several tasks, and its side rows are copied to each of them. ``hot``
-    may come from a table that is cheaper to count than ``facts``; it never affects the result.
+    A hot key's rows go to several tasks by a hash of their content, and its side rows are copied
+    to each of them. ``hot`` may be the :func:`hot_keys` of a table that is cheaper to count than
+    ``facts``; it never affects the result.
     """
-    hot = hot_keys(facts, key) if hot is None else hot
-    if not hot:
+    if hot is None and not facts.isStreaming:
+        hot = hot_keys(facts, key)
+    if hot is not None and not hot.num_rows:
         return facts.join(side, key, how)
-    tasks = F.when(F.col(key).isNull(), hot.get(None, 1))
-    if named := {value: count for value, count in hot.items() if value is not None}:
-        by_value = F.create_map(*(F.lit(part) for pair in named.items() for part in pair))
-        tasks = tasks.when(F.col(key).isin(*named), by_value[F.col(key)])
-    tasks = tasks.otherwise(1)
-    salted = facts.withColumn(_SALT, F.spark_partition_id() % tasks)
-    copies = side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return salted.join(copies, [key, _SALT], how).drop(_SALT)
+
+    def with_tasks(frame: DataFrame) -> DataFrame:
+        if hot is None:
+            return frame.withColumn(_TASKS, F.lit(_STREAM_SALTS))
+        loads = F.broadcast(facts.sparkSession.createDataFrame(hot).toDF("_hot", _TASKS))
+        joined = frame.join(loads, F.col(key).eqNullSafe(F.col("_hot")), "left")
+        return joined.withColumn(_TASKS, F.coalesce(_TASKS, F.lit(1))).drop("_hot")
+
+    salted = with_tasks(facts).withColumn(_SALT, F.pmod(F.xxhash64("*"), _TASKS))
+    copies = with_tasks(side).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_TASKS) - 1)))
+    return salted.drop(_TASKS).join(copies.drop(_TASKS), [key, _SALT], how).drop(_SALT)
 
 
 @dataclass(frozen=True)
@@ -112,20 +118,33 @@ class KeySet:
 
     def narrow(self, frame: DataFrame) -> DataFrame:
         """The rows with one of the ids and perhaps a few others, found without a shuffle."""
-        if self.bitmap is None:
-            return frame.join(F.broadcast(self.ids), self.key, "left_semi")
-        word, bit = self._place()
-        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-        return frame.join(F.broadcast(self.bitmap), is_set, "left_semi")
+        return self._screen(frame, "left_semi")
 
     def confirm(self, narrowed: DataFrame) -> DataFrame:
         """Remove what :meth:`narrow` let pass. The rows may have been aggregated in between."""
-        return narrowed if self.bitmap is None else narrowed.join(self.ids, self.key, "left_semi")
+        return narrowed if self.bitmap is None else self._match(narrowed, self.ids, "left_semi")
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Exactly the rows with one of the ids."""
         return self.confirm(self.narrow(frame))
 
+    def drop(self, frame: DataFrame) -> DataFrame:
+        """Exactly the rows with none of the ids. Only those that may have one are shuffled."""
+        others = self._screen(frame, "left_anti")
+        if self.bitmap is None:
+            return others
+        return others.union(self._match(self.narrow(frame), self.ids, "left_anti"))
+
+    def _screen(self, frame: DataFrame, how: str) -> DataFrame:
+        if self.bitmap is None:
+            return self._match(frame, F.broadcast(self.ids), how)
+        word, bit = self._place()
+        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        return frame.join(F.broadcast(self.bitmap), is_set, how)
+
+    def _match(self, frame: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+        return frame.join(ids.toDF("_listed_id"), F.col(self.key) == F.col("_listed_id"), how)
+
     def _place(self) -> tuple[Column, Column]:
         hashed = F.xxhash64(F.col(self.key).cast(self.ids.schema[0].dataType))
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))

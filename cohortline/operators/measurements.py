@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortline.columns import PERSON_DAY, unit_column
 from cohortline.functions.values import best_bmi, flag, number
 from cohortline.operators.events import coded_events, dated
-from cohortline.operators.features import NEGATIVE_RESULT, POSITIVE_RESULT
+from cohortline.operators.features import NEGATIVE_RESULT, POSITIVE_RESULT, result_columns
 from cohortline.operators.joins import Lookup
 from cohortline.sources.schemas import MEASUREMENTS
 
@@ -18,7 +18,8 @@ PREFIX = "indicator_prefix"
 RAW_VALUE = "value_as_number"
 HARMONIZED_VALUE = "harmonized_value_as_number"
 
-Columns = Mapping[str, Sequence[str]]
+# Column names with the prefixes that feed them.
+Columns = Mapping[str, str]
 
 
 def flag_results(
@@ -33,13 +34,13 @@ def flag_results(
     results = {"pos": POSITIVE_RESULT, "neg": NEGATIVE_RESULT}
     for result, prefix in results.items():
         events = concepts.having(PREFIX, prefix).mark(events, "value_as_concept_id", result)
-    for test, prefixes in tests.items():
-        sets = concepts if shared_flags else concepts.having(PREFIX, *prefixes)
-        events = sets.mark(events, "concept_id", f"is_{test}")
+    for number, prefix in enumerate(tests.values()):
+        sets = concepts if shared_flags else concepts.having(PREFIX, prefix)
+        events = sets.mark(events, "concept_id", f"test_{number}")
     flags = (
-        F.least(f"is_{test}", result).alias(f"{test}_{result}")
-        for test in tests
-        for result in results
+        F.least(f"test_{number}", result).alias(name)
+        for number, test in enumerate(tests)
+        for result, name in zip(results, result_columns(test))
     )
     return events.select(*PERSON_DAY, *flags)
 
@@ -107,8 +108,8 @@ def pivot_measurements(values: DataFrame, measures: Columns) -> DataFrame:
     The maximum is taken in the same aggregation, so ``values`` need not be daily maxima yet.
     """
     columns = []
-    for name, prefixes in measures.items():
-        best = F.min(F.when(F.col(PREFIX).isin(*prefixes), F.col("rank")))
+    for name, prefix in measures.items():
+        best = F.min(F.when(F.col(PREFIX) == prefix, F.col("rank")))
         columns += [(-best["negated"]).alias(name), best["unit"].alias(unit_column(name))]
     return values.withColumn("rank", _rank()).groupBy(*PERSON_DAY).agg(*columns)
 

@@ -10,15 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.columns import PERSON_DAY, RISK_FLAGS
+from cohortline.columns import DEATH_FLAG, PERSON_DAY, RISK_FLAGS, quoted
 from cohortline.config import StudyConfig
 from cohortline.functions.dates import too_early
 from cohortline.functions.demographics import age_group, is_male
-from cohortline.functions.severity import LIFE_SUPPORT_FLAGS, classify_severity
+from cohortline.functions.severity import classify_severity
 from cohortline.functions.values import any_of, flag
 from cohortline.operators.joins import Lookup
 from cohortline.operators.rows import day_sets
-from cohortline.operators.timeline import DEATH_FLAG, plausible_deaths
+from cohortline.operators.timeline import plausible_deaths
 
 
 def death_days(deaths: DataFrame, config: StudyConfig) -> DataFrame:
@@ -45,11 +45,11 @@ def with_severity_type(
 
     ``days`` are the prepared day rows and ``deaths`` the result of :func:`death_days`.
     """
-    supported = days.where(any_of(F.col(name) == 1 for name in LIFE_SUPPORT_FLAGS))
-    signals = day_sets(death_days=deaths, support_days=supported)
-    label = classify_severity(index, "death_days", "support_days", config.death_window_days)
+    supported = days.where(any_of(F.col(quoted(name)) == 1 for name in config.life_support_flags))
+    signals = day_sets(_death_days=deaths, _support_days=supported)
+    label = classify_severity(index, "_death_days", "_support_days", config.death_window_days)
     graded = patients.join(signals, "person_id", "left")
-    return graded.select(*patients.columns, label.alias("severity_type"))
+    return graded.select(*map(quoted, patients.columns), label.alias("severity_type"))
 
 
 def baseline_covariates(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortline.config import StudyConfig
 from cohortline.functions import demographics
 from cohortline.functions.draws import uniform_draw
-from cohortline.operators.joins import Lookup, hot_keys, spread_join
+from cohortline.operators.joins import KeySet, Lookup, hot_keys, spread_join
 from cohortline.operators.rows import smallest_row
 
 BIRTH_PARTS = ("year_of_birth", "month_of_birth", "day_of_birth")
@@ -26,13 +26,9 @@ def sample_persons(frame: DataFrame, share: float, seed: int) -> DataFrame:
     return frame if share >= 1 else frame.where(uniform_draw(seed, "person_id") < share)
 
 
-def restrict_to_persons(days: DataFrame, persons: DataFrame) -> DataFrame:
-    """The rows of the given persons.
-
-    Apply this after an aggregation. Spark moves the join ahead of it if ``persons`` is small
-    enough to broadcast; otherwise the aggregation has thinned out the largest records first.
-    """
-    return days.join(persons.select("person_id"), "person_id", "left_semi")
+def person_keys(persons: DataFrame) -> KeySet:
+    """The ids in a table that is cheap to read again, to cut others down before their shuffles."""
+    return KeySet.of(persons.select("person_id"))
 
 
 def person_sites(person: DataFrame) -> DataFrame:
@@ -60,11 +56,22 @@ def reporting_groups(config: StudyConfig) -> dict[str, Column]:
 
 def largest_shift(members: DataFrame, sites: Lookup) -> float:
     """The most days by which a site with members shifts its dates; 0 if none states a number."""
-    days = demographics.whole_number(demographics.clean_shift_days(F.col("max_num_shift_days")))
-    [(largest,)] = sites.tag(members, "data_partner_id").agg(F.max(days)).collect()
+    [(largest,)] = sites.tag(members, "data_partner_id").agg(F.max(_shift_days())).collect()
     return largest or 0.0
 
 
+def born_within_shifts(person: DataFrame, sites: Lookup, config: StudyConfig) -> DataFrame:
+    """The persons whose birth date is plausible under some site's date shift but not all."""
+    [shifts] = sites.frame.agg(F.min(_shift_days()), F.max(_shift_days())).fillna(0).collect()
+    birth = demographics.impute_birth_date(*map(F.col, BIRTH_PARTS))
+    ahead = F.datediff(birth, F.lit(config.as_of))
+    return person.where((ahead > min(0, *shifts)) & (ahead <= max(0, *shifts)))
+
+
+def _shift_days() -> Column:
+    return demographics.whole_number(demographics.clean_shift_days(F.col("max_num_shift_days")))
+
+
 def birth_and_age(shift_days: float, config: StudyConfig) -> dict[str, Column]:
     """The cleaned shift, birth date and age of a member row with its person and site columns."""
     imputed = demographics.impute_birth_date(*map(F.col, BIRTH_PARTS))

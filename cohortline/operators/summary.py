@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.columns import EPISODE_DATES, STRONG
+from cohortline.columns import DEATH_FLAG, DEATH_IN_WINDOW, STRONG, quoted, unit_column
 from cohortline.functions.dates import length_of_stay
 from cohortline.operators.cohort import COHORT_COLUMNS
 from cohortline.operators.features import PHASES, Features, Phase
 from cohortline.operators.rows import melt
-from cohortline.operators.timeline import DEATH_FLAG, DEATH_IN_WINDOW, fill_indicators
+from cohortline.operators.timeline import fill_indicators
 
 # Summary columns that are not named "<feature>_<phase>_indicator"; {} stands for the phase.
 _SUMMARY_NAMES = {
@@ -23,7 +23,9 @@ _SUMMED = {"had_vaccine_administered"}
 
 def summary_column(feature: str, phase: Phase) -> str:
     """The name under which the summary holds a day column for a phase."""
-    return _SUMMARY_NAMES.get(feature, feature + "_{}_indicator").format(phase.suffix)
+    if feature in _SUMMARY_NAMES:
+        return _SUMMARY_NAMES[feature].format(phase.suffix)
+    return f"{feature}_{phase.suffix}_indicator"
 
 
 def phase_aggregates(facts: DataFrame, features: Features) -> dict[str, Column]:
@@ -31,21 +33,34 @@ def phase_aggregates(facts: DataFrame, features: Features) -> dict[str, Column]:
     aggregates = {}
     for phase in PHASES:
         in_phase = F.col(phase.day_flag) == 1
-        for feature in features.of_phase(phase, facts):
+        for feature in features.of_phase(phase, facts, with_renamed=True):
             combine = F.sum if feature in _SUMMED else F.max
-            aggregates[summary_column(feature, phase)] = combine(F.when(in_phase, F.col(feature)))
+            value = F.when(in_phase, F.col(quoted(feature)))
+            aggregates[summary_column(feature, phase)] = combine(value)
     return aggregates
 
 
-def unit_inventory(facts: DataFrame) -> DataFrame:
-    """One row with the distinct values of every unit column, ascending and with null last."""
+def unit_inventory(facts: DataFrame, features: Features) -> DataFrame:
+    """One row with the distinct values of every unit column, ascending and with null last.
 
-    def listed(name: str) -> Column:
-        units = F.sort_array(F.collect_set(name))
-        return F.when(F.bool_or(F.isnull(name)), F.array_append(units, None)).otherwise(units)
+    Repeats are removed across all tasks first, so the last step sees only what it returns.
+    """
+    names = [name for name in facts.columns if name in map(unit_column, features.measures)]
+    units = F.posexplode(F.array(*map(quoted, names))).alias("column", "unit")
+    pairs = facts.select(units).distinct()
+
+    def listed(number: int) -> Column:
+        own = F.when(F.col("column") == number, F.struct(F.isnull("unit"), "unit"))
+        return F.sort_array(F.collect_list(own))["unit"]
+
+    return pairs.agg(*(listed(number).alias(name) for number, name in enumerate(names)))
 
-    names = [name for name, kind in facts.dtypes if kind == "string" and name.endswith("_unit")]
-    return facts.agg(*(listed(name).alias(name) for name in names))
+
+def with_unit_lists(summary: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The summary with the lists of a :func:`unit_inventory` on every row."""
+    listed = summary.withColumn("_units", inventory.select(F.struct("*")).scalar())
+    lists = {name: F.col("_units")[name] for name in inventory.columns}
+    return listed.withColumns(lists).drop("_units")
 
 
 def patient_summary(
@@ -53,7 +68,7 @@ def patient_summary(
 ) -> DataFrame:
     """Add phase features, death outcomes and unit lists to the cohort with its course.
 
-    ``patients`` has the cohort columns, the episode dates and ``severity_type``.
+    ``patients`` has the cohort columns, the episode columns and ``severity_type``.
 
     The general death indicator counts undated and implausible records too. The unit lists
     describe the whole study and are the same on every row. They take a second, narrow read of
@@ -65,20 +80,16 @@ def patient_summary(
         F.max(DEATH_IN_WINDOW).alias(DEATH_IN_WINDOW),
     )
     died = deaths.groupBy("person_id").agg(F.max(DEATH_FLAG).alias(f"{DEATH_FLAG}_indicator"))
-    summary = (
-        patients.join(died, "person_id", "left")
-        .join(courses, "person_id", "left")
-        .withColumn("units", unit_inventory(facts).select(F.struct("*")).scalar())
-        .select(
-            *COHORT_COLUMNS,
-            *phases,
-            *EPISODE_DATES,
-            length_of_stay(STRONG).alias("strong_covid_hospitalization_length_of_stay"),
-            f"{DEATH_FLAG}_indicator",
-            DEATH_IN_WINDOW,
-            "units.*",
-            "severity_type",
-        )
+    joined = patients.join(died, "person_id", "left").join(courses, "person_id", "left")
+    units = unit_inventory(facts, features)
+    summary = with_unit_lists(joined, units).select(
+        *COHORT_COLUMNS,
+        *map(quoted, [*phases, *patients.drop(*COHORT_COLUMNS, "severity_type").columns]),
+        length_of_stay(STRONG).alias("strong_covid_hospitalization_length_of_stay"),
+        f"{DEATH_FLAG}_indicator",
+        DEATH_IN_WINDOW,
+        *map(quoted, units.columns),
+        "severity_type",
     )
     return fill_indicators(summary)
 
@@ -86,9 +97,8 @@ def patient_summary(
 def phase_feature_values(facts: DataFrame, features: Features) -> DataFrame:
     """Per person, phase and feature with a non-zero day: the greatest value and those days."""
     chosen = {phase: features.of_phase(phase, facts) for phase in PHASES}
-    values = {
-        name: F.nullifzero(name).cast("double") for name in sorted(set().union(*chosen.values()))
-    }
+    every_feature = sorted(set().union(*chosen.values()))
+    values = {name: F.nullifzero(quoted(name)).cast("double") for name in every_feature}
     day_flags = [phase.day_flag for phase in PHASES]
     nonzero = melt(facts, ["person_id", *day_flags], values, "feature", "value")
     in_phase = {

@@ -2,42 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortline.columns import COHORT_DATES, EPISODE_DATES, GRADES, PERSON_DAY, column_name
+from cohortline.columns import (
+    COHORT_DATES,
+    DEATH_FLAG,
+    DEATH_IN_WINDOW,
+    GRADES,
+    IN_ANY_STAY,
+    PERSON_DAY,
+    quoted,
+)
 from cohortline.config import StudyConfig
 from cohortline.functions.dates import in_death_window, in_first_stay, is_plausible
 from cohortline.functions.values import flag
-from cohortline.operators.persons import restrict_to_persons
-from cohortline.operators.rows import stack
-from cohortline.operators.visits import STAY_END, STAY_START, VISIT_DATE, valid_stays
-from cohortline.sources.schemas import DAY_FLAGS
-
-DEATH_FLAG = "covid_patient_death"
-DEATH_IN_WINDOW = "death_within_specified_window_post_covid"
-IN_ANY_STAY = "during_macrovisit_hospitalization"
-POSITIVE_TEST = "pcr_ag_pos"
-
-
-def stack_day_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``domain_days`` input from separate tables of (person_id, date, flags), by source.
+from cohortline.operators.rows import as_rows, stack
+from cohortline.operators.visits import STAY_END, STAY_START, VISIT_DATE
+from cohortline.sources.schemas import further_columns
 
-    A standard flag that none of the tables has is null throughout.
-    """
-    days = stack(
-        table.withColumnRenamed("date", "fact_date").withColumn("source_table", F.lit(source))
-        for source, table in tables.items()
-    )
-    absent = (name for name in DAY_FLAGS if name not in map(column_name, days.columns))
-    return days.withColumns(dict.fromkeys(absent, F.lit(None).cast("int")))
+POSITIVE_TEST = "pcr_ag_pos"
+_RECORDED, _STAY_REACH = "_recorded", "_stay_reach"
 
 
 def prepared_days(domain_days: DataFrame) -> DataFrame:
-    """The prepared day rows as (person_id, date) and every flag they have."""
-    return domain_days.drop("source_table").withColumnRenamed("fact_date", "date")
+    """The prepared day rows as (person_id, date) and every other column they have."""
+    return domain_days.drop("source_table", "date").withColumnRenamed("fact_date", "date")
 
 
 def visit_days(visits: DataFrame) -> DataFrame:
@@ -46,14 +38,14 @@ def visit_days(visits: DataFrame) -> DataFrame:
 
 
 def plausible_deaths(deaths: DataFrame, config: StudyConfig) -> DataFrame:
-    """(person_id, date, covid_patient_death) of the death records with a plausible date."""
+    """(person_id, date, covid_patient_death) and further columns of plausibly dated deaths."""
     plausible = deaths.where(is_plausible("death_date", "data_extraction_date", config))
-    return plausible.select("person_id", F.col("death_date").alias("date"), DEATH_FLAG)
+    return plausible.drop("data_extraction_date", "date").withColumnRenamed("death_date", "date")
 
 
 def collapse_person_day(facts: DataFrame) -> DataFrame:
     """One row per person and day, with the greatest value of every other column."""
-    greatest = [F.max(name).alias(name) for name in facts.columns if name not in PERSON_DAY]
+    greatest = [F.max(quoted(name)).alias(name) for name in facts.columns if name not in PERSON_DAY]
     return facts.groupBy(*PERSON_DAY).agg(*greatest) if greatest else facts.distinct()
 
 
@@ -66,34 +58,46 @@ def merge_domain_facts(day_tables: Iterable[DataFrame]) -> DataFrame:
     return collapse_person_day(stack(day_tables).repartition("person_id"))
 
 
-def stay_openings(visits: DataFrame) -> DataFrame:
-    """Per person and day on which a stay starts, the ``stay_reach`` of the longest such stay."""
-    stays = valid_stays(visits).withColumnsRenamed({STAY_START: "date", STAY_END: "stay_reach"})
-    return collapse_person_day(stays)
+def visits_and_openings(visits: DataFrame) -> DataFrame:
+    """From one scan, each person's visit days and the days on which a stay opens.
+
+    An opening has the end of its longest stay, and is no recorded day unless it has a visit too.
+    """
+    stay_end = F.when(F.col(STAY_START) <= F.col(STAY_END), F.col(STAY_END))
+    visit = {"date": F.col(VISIT_DATE), _RECORDED: F.lit(True), _STAY_REACH: F.lit(None)}
+    opening = {"date": F.col(STAY_START), _RECORDED: F.lit(False), _STAY_REACH: stay_end}
+    days = visits.select("person_id", as_rows([visit, opening]))
+    return collapse_person_day(days.where(F.col(_RECORDED) | F.isnotnull(_STAY_REACH)))
 
 
-def merge_with_stays(day_tables: Iterable[DataFrame], openings: DataFrame) -> DataFrame:
-    """Merge the day tables and flag the days that lie in any hospital stay.
+def merge_with_stays(day_tables: Iterable[DataFrame], visits: DataFrame) -> DataFrame:
+    """Merge the day tables and :func:`visits_and_openings`, and flag the days in any stay.
 
     The openings ride along on the timeline, and a day is in a stay if an opening on or before it
     reaches it. That is one pass per person, where a range join would cost days times stays.
     """
-    recorded = [table.withColumn("recorded", F.lit(True)) for table in day_tables]
+    recorded = [table.withColumn(_RECORDED, F.lit(True)) for table in day_tables]
     so_far = Window.partitionBy("person_id").orderBy("date")
-    reach = F.max("stay_reach").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    reach = F.max(_STAY_REACH).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        merge_domain_facts([*recorded, openings])
+        merge_domain_facts([*recorded, visits])
         .withColumn(IN_ANY_STAY, flag(F.col("date") <= reach))
-        .where("recorded")
-        .drop("recorded", "stay_reach")
+        .where(_RECORDED)
+        .drop(_RECORDED, _STAY_REACH)
     )
 
 
+def episodes_beside(episodes: DataFrame, taken: Iterable[str]) -> DataFrame:
+    """The episodes, with ``episode_`` before each further column whose name is taken."""
+    clashes = set(taken).intersection(further_columns(episodes, "covid_episodes"))
+    return episodes.withColumnsRenamed({name: f"episode_{name}" for name in clashes})
+
+
 def attach_person_anchors(days: DataFrame, members: DataFrame, episodes: DataFrame) -> DataFrame:
-    """Add the cohort and episode dates. A person of either without days gets one undated row."""
-    dates = (F.max(name).alias(name) for name in (*COHORT_DATES, *EPISODE_DATES))
-    anchors = stack([members, episodes]).groupBy("person_id").agg(*dates)
-    return anchors.join(days, "person_id", "left")
+    """Add the cohort dates and episodes. A person of either without days gets one undated row."""
+    rows = stack([members.select("person_id", *COHORT_DATES), episodes])
+    values = (F.max(quoted(name)).alias(name) for name in rows.columns[1:])
+    return rows.groupBy("person_id").agg(*values).join(days, "person_id", "left")
 
 
 def first_reinfection(positive: Column, offset: Column, wait_days: int) -> Column:
@@ -135,7 +139,11 @@ def closest_to_index(days: DataFrame, indexed: DataFrame, *columns: str) -> Data
 
 def fill_indicators(frame: DataFrame) -> DataFrame:
     """Turn nulls into 0 in the int columns. Counts, ages and lab values keep their nulls."""
-    return frame.fillna(0, [name for name, kind in frame.dtypes if kind == "int"])
+    filled = (
+        f"coalesce({quoted(name)}, 0) AS {quoted(name)}" if kind == "int" else quoted(name)
+        for name, kind in frame.dtypes
+    )
+    return frame.selectExpr(*filled)
 
 
 def day_facts(
@@ -145,14 +153,20 @@ def day_facts(
     day_tables: Iterable[DataFrame],
     config: StudyConfig,
 ) -> DataFrame:
-    """The members' merged days with their three cohort dates and all timing flags.
+    """The members' merged days with cohort dates, further episode columns and timing flags.
 
-    ``day_tables`` hold the members' days only, and one of them holds their deaths.
+    ``visits``, from :func:`visits_and_openings`, and the ``day_tables`` hold the members' days
+    only. One of the day tables holds their deaths.
     """
-    days = merge_with_stays(day_tables, restrict_to_persons(stay_openings(visits), members))
+    days = merge_with_stays(day_tables, visits)
     facts = [name for name in days.columns if name not in (*PERSON_DAY, IN_ANY_STAY)]
-    positive = F.col(POSITIVE_TEST) if POSITIVE_TEST in facts else F.lit(0)
-    timing = (column.alias(name) for name, column in timing_flags(positive, config).items())
-    anchored = attach_person_anchors(days, members, episodes)
-    placed = anchored.select(*PERSON_DAY, *COHORT_DATES, *facts, *timing, IN_ANY_STAY)
+    timing = timing_flags(F.col(POSITIVE_TEST) if POSITIVE_TEST in facts else F.lit(0), config)
+    episodes = episodes_beside(episodes, [*days.columns, *COHORT_DATES, *timing])
+    placed = attach_person_anchors(days, members, episodes).select(
+        *PERSON_DAY,
+        *COHORT_DATES,
+        *map(quoted, facts + further_columns(episodes, "covid_episodes")),
+        *(column.alias(name) for name, column in timing.items()),
+        IN_ANY_STAY,
+    )
     return fill_indicators(placed)

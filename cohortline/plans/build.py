@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.operators.rows import literal_table, stack
-from cohortline.plans.output import Withdrawals, note_parameters, without_withdrawn_sites
-from cohortline.plans.stages import COHORT, STAGES, STEPS, SUMMARY, Stage
+from cohortline.operators.rows import literal_table
+from cohortline.plans.output import Withdrawals, as_amended, note_parameters, note_sheet_rows
+from cohortline.plans.stages import COHORT, STAGES, STEPS, SUMMARY, Origins, Stage
 from cohortline.plans.study import Source, Study
 from cohortline.session import side_by_side
 from cohortline.sources.store import StoreError, TableStore
@@ -34,11 +34,12 @@ class StudyBuild:
     """One run of a study into an output folder. Faulty inputs are refused before any write."""
 
     def __init__(self, study: Study, output: str | None = None):
-        inputs = study.inputs.reopened()
-        inputs.check()
+        study = study.reopened()
+        study.inputs.check()
+        study.require_life_support_flags()
         self.store = TableStore(study.spark, output)
-        self.study = without_withdrawn_sites(self.store, Study(inputs, study.config))
-        self._stamps = inputs.fingerprints()
+        self.study = as_amended(self.store, study)
+        self._origins = Origins(self.study)
         self._cohort_digest: int | None = None
 
     def run(self, reuse: bool = False, steps: Sequence[Sequence[Stage]] = STEPS) -> DataFrame:
@@ -55,33 +56,27 @@ class StudyBuild:
 
     def stored_study(self) -> Study:
         """The study for reports: it reads the stages that are up to date, and plans the others."""
-        for stage in STAGES:
-            if self._is_stored(stage, self._stamp(stage)):
-                self._adopt(stage, self.store.read(stage.name))
+        for stage in filter(self._is_stored, STAGES):
+            self._adopt(stage, stage.table.read(self.store))
         return self.study
 
-    def _stamp(self, stage: Stage) -> str:
-        """Stamp a stage whose predecessors have been stamped."""
-        self._stamps[stage.name] = stage.stamp(self.study, self._stamps)
-        return self._stamps[stage.name]
-
-    def _is_stored(self, stage: Stage, stamp: str) -> bool:
-        record = self.store.resume(stage.name)
-        return record is not None and record.stamp == stamp and Withdrawals.of(self.store).purged
+    def _is_stored(self, stage: Stage) -> bool:
+        record = self.store.whole_record(stage.name)
+        is_current = record is not None and record.origin.stamp == self._origins[stage].stamp
+        return is_current and Withdrawals.of(self.store).purged
 
     def _adopt(self, stage: Stage, stored: DataFrame) -> None:
         self.study.adopt(stage.name, stored, self.store.path(stage.name))
 
     def _settle(self, stage: Stage, reuse: bool) -> StageResult:
-        stamp = self._stamp(stage)
-        if reuse and self._is_stored(stage, stamp):
-            action, stored = "reused", self.store.read(stage.name)
+        if reuse and self._is_stored(stage):
+            action, stored = "reused", stage.table.read(self.store)
         else:
             action, stored = "built", self.store.write(stage.name, getattr(self.study, stage.name))
         result = StageResult(stage.name, action, *self._read_back(stage, stored))
         note_parameters(self.store, stage.name, self.study)
         if action == "built":
-            self.store.certify(stage.name, stamp)
+            self.store.certify(stage.name, self._origins[stage])
         self._adopt(stage, stored)
         log.info("%s %s: %d rows", action, stage.name, result.row_count)
         return result
@@ -117,13 +112,13 @@ def resume_study(spark: SparkSession, source: Source, output: str) -> DataFrame:
 def add_sheet_rows(spark: SparkSession, source: Source, output: str, rows: DataFrame) -> DataFrame:
     """Extend a stored study by rows of the custom sheet. Returns the summary's new columns.
 
-    The input sheet is not changed. Add the rows there too, or the next build will drop them.
+    The input sheet is not changed. The folder keeps the rows for all later jobs on it.
     """
     study, store = Study.of(spark, source), TableStore(spark, output)
-    before = store.read(SUMMARY.name).drop("person_id").columns
-    sheets = stack([study.inputs["concept_sheets"], rows.withColumn("sheet", F.lit("custom"))])
-    resume_study(spark, study.replacing(concept_sheets=sheets), output)
-    return store.read(SUMMARY.name).drop(*before)
+    before = SUMMARY.table.read(store).drop("person_id").columns
+    note_sheet_rows(store, rows)
+    resume_study(spark, study, output)
+    return SUMMARY.table.read(store).drop(*before)
 
 
 def study_trial_sample(

@@ -1,4 +1,4 @@
-"""What an output folder remembers about the study in it: its parameters and withdrawn sites."""
+"""What an output folder remembers of its study: parameters, added sheet rows, withdrawn sites."""
 
 from __future__ import annotations
 
@@ -7,12 +7,20 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from typing import Any, NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.operators.features import MOST_CATALOG_ROWS
+from cohortline.operators.joins import KeySet
 from cohortline.operators.persons import persons_at
+from cohortline.operators.rows import literal_table, stack
 from cohortline.plans.study import Study
+from cohortline.sources.schemas import SCHEMAS, conform
+from cohortline.sources.scratch import snapshot
 from cohortline.sources.store import StoreError, TableStore
 
+_SHEETS, _ADDED_ROWS = "concept_sheets", "added_sheet_rows"
+
 
 def _parameters(study: Study) -> dict[str, Any]:
     return json.loads(json.dumps(asdict(study.config), default=str))
@@ -45,14 +53,31 @@ class Withdrawals(NamedTuple):
         """Put this on the folder's record."""
         store.set_note("withdrawals", self._asdict())
 
+    def persons(self, person: DataFrame) -> KeySet:
+        """The ids of the sites' persons, members or not."""
+        return KeySet.of(snapshot(persons_at(person, self.sites), "withdrawn"))
+
+
+def note_sheet_rows(store: TableStore, rows: DataFrame) -> None:
+    """Record rows of the custom sheet that a folder's study has beyond those of its input."""
+    custom = stack([_added_sheet_rows(store), rows.withColumn("sheet", F.lit("custom"))])
+    added = conform(custom, _SHEETS).distinct().take(MOST_CATALOG_ROWS + 1)
+    if len(added) > MOST_CATALOG_ROWS:
+        raise ValueError(f"the concept sheets would have more than {MOST_CATALOG_ROWS} rows")
+    store.set_note(_ADDED_ROWS, added)
+
+
+def _added_sheet_rows(store: TableStore) -> DataFrame:
+    return literal_table(store.spark, store.note(_ADDED_ROWS) or (), SCHEMAS[_SHEETS].toDDL())
+
 
-def without_withdrawn_sites(store: TableStore, study: Study) -> Study:
-    """The study without the members and episodes of the sites that have withdrawn."""
-    sites = Withdrawals.of(store).sites
-    if not sites:
-        return study
-    gone = persons_at(study.inputs["person"], sites)
-    return study.replacing(
-        site_manifest=study.inputs["site_manifest"].where(~F.col("data_partner_id").isin(sites)),
-        covid_episodes=study.inputs["covid_episodes"].join(gone, "person_id", "left_anti"),
-    )
+def as_amended(store: TableStore, study: Study) -> Study:
+    """The study with a folder's added sheet rows, and without its withdrawn persons anywhere."""
+    if store.note(_ADDED_ROWS):
+        sheets = stack([study.inputs[_SHEETS], _added_sheet_rows(store)])
+        study = study.replacing(concept_sheets=sheets.distinct())
+    withdrawals = Withdrawals.of(store)
+    if withdrawals.sites:
+        gone = withdrawals.persons(study.inputs.unfiltered("person"))
+        study = study.over(study.inputs.filtered("withdrawn", gone.drop))
+    return study

@@ -6,29 +6,36 @@ with the same result. The functions that take a source apply a whole series of d
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.columns import COHORT_DATES, FIRST_DIAGNOSIS, FIRST_POSITIVE
+from cohortline.columns import COHORT_DATES, FIRST_DIAGNOSIS, FIRST_POSITIVE, quoted
 from cohortline.operators.events import index_dates
-from cohortline.operators.persons import largest_shift, restrict_to_persons
+from cohortline.operators.persons import born_within_shifts, largest_shift, person_keys
 from cohortline.operators.rows import stack
+from cohortline.operators.summary import unit_inventory, with_unit_lists
 from cohortline.plans.output import (
     Withdrawals,
+    as_amended,
     note_parameters,
     require_same_parameters,
-    without_withdrawn_sites,
 )
-from cohortline.plans.stages import COHORT, DAY_FACTS
+from cohortline.plans.stages import COHORT, DAY_FACTS, PERSON_STAGES, STEPS, SUMMARY, Origins, Stage
 from cohortline.plans.study import Source, Study
+from cohortline.session import side_by_side
 from cohortline.sources.deliveries import DELIVERY_CUTOFFS, Delivery, split_at
-from cohortline.sources.schemas import CODED_TABLES, DELIVERED_TABLES
+from cohortline.sources.inputs import DELIVERED
+from cohortline.sources.schemas import CODED_TABLES
 from cohortline.sources.scratch import snapshot
 from cohortline.sources.store import StoreError, TableStore
-from cohortline.sources.upserts import KeyedTable, reducing_with, replacing_keys
+from cohortline.sources.upserts import KeyedTable, reducing_with
+
+log = logging.getLogger(__name__)
 
 _BATCH_COLUMNS = ("first_batch", "index_batch")
 _REGISTER_COLUMNS = ("person_id", *COHORT_DATES, "data_partner_id", *_BATCH_COLUMNS)
@@ -43,33 +50,76 @@ def _latest_measurements(rows: DataFrame) -> DataFrame:
     return latest.select("measurement_id", "latest.*", "first_load_date")
 
 
-CURRENT_COHORT = KeyedTable(COHORT.name, replacing_keys("person_id"))
-CURRENT_DAY_FACTS = KeyedTable(DAY_FACTS.name, replacing_keys("person_id"))
+CURRENT_COHORT = COHORT.table
+CURRENT_DAY_FACTS = DAY_FACTS.table
 CURRENT_MEASUREMENT = KeyedTable("current_measurement", reducing_with(_latest_measurements))
 
 
 def as_delivered(study: Study, delivery: Delivery) -> Study:
     """The study over the records that had arrived by the end of a delivery."""
-    names = (table.name for table in DELIVERED_TABLES)
-    return study.replacing(**{name: delivery.rows_so_far(study.inputs[name]) for name in names})
-
-
-def _last_delivery(store: TableStore, name: str, study: Study, delivery: Delivery) -> int | None:
-    """The last delivery in a table, or None without a table. Raises if this one may not follow.
-
-    A table from a full build is taken to hold everything before ``delivery``.
-    """
-    record = store.resume(name)
-    if record is None:
-        note_parameters(store, name, study)
-        return None
-    require_same_parameters(store, name, study)
-    if not Withdrawals.of(store).purged:
-        raise StoreError(f"a withdrawal from {store.root} was stopped midway; repeat it first")
-    last = delivery.number - 1 if record.batch is None else record.batch
-    if delivery.number > last + 1:
-        raise StoreError(f"{name} needs delivery {last + 1} before delivery {delivery.number}")
-    return last
+    return study.over(study.inputs.loaded_before(delivery.until))
+
+
+class _Merge:
+    """One delivery on its way into the stored stage ``last`` or those before it."""
+
+    def __init__(self, store: TableStore, study: Study, delivery: Delivery, last: Stage):
+        if not Withdrawals.of(store).purged:
+            raise StoreError(f"a withdrawal from {store.root} was stopped midway; repeat it first")
+        self.store, self.delivery = store, delivery
+        self.study = as_delivered(as_amended(store, study.reopened()), delivery)
+        self._origins = Origins(self.study, last)
+
+    def has(self, stage: Stage) -> bool:
+        """Whether the stage is stored."""
+        return self.store.whole_record(stage.name) is not None
+
+    def is_due(self, stage: Stage) -> bool:
+        """Whether a stage still lacks the delivery. Raises if the delivery may not come next."""
+        record, delivery = self.store.whole_record(stage.name), self.delivery
+        if record is None:
+            return True
+        require_same_parameters(self.store, stage.name, self.study)
+        last, covered = record.origin.batch, _as_date(record.origin.until)
+        if last is not None and delivery.number <= last:
+            return False
+        if last is not None and delivery.number > last + 1:
+            raise StoreError(f"{stage.name} needs delivery {last + 1} before {delivery.number}")
+        if covered and delivery.since and delivery.since > covered:
+            gap = f"from {covered} to {delivery.since}"
+            raise StoreError(f"{stage.name} would lack the loads {gap}")
+        if covered and delivery.until and delivery.until <= covered:
+            if last is None:
+                return False
+            raise StoreError(f"{stage.name} already has the loads before {covered}")
+        return True
+
+    def rows(self, table: str) -> DataFrame:
+        """The delivered rows of an input table."""
+        return self.delivery.rows(self.study.table(table))
+
+    def persons_in(self, *tables: DataFrame) -> DataFrame:
+        """The persons of some tables, and the few whose birth date any new site can affect."""
+        study = self.study
+        borderline = born_within_shifts(study.table("person"), study.sites, study.config)
+        persons = stack(table.select("person_id") for table in (*tables, borderline))
+        return snapshot(persons.distinct(), "touched")
+
+    def upsert(self, stage: Stage, rows: DataFrame) -> None:
+        """Merge rows. The stage counts as up to date if only the delivery changed the inputs."""
+        origin = replace(self._origins[stage], batch=self.delivery.number)
+        if record := self.store.whole_record(stage.name):
+            earlier = record.origin
+            unchanged = origin.basis, self._origins.records_before(_as_date(earlier.until))
+            if (earlier.basis, earlier.records) != unchanged:
+                log.warning("%s: other inputs have changed too, so it needs a build", stage.name)
+                origin = replace(origin, stamp=None, basis=None)
+        note_parameters(self.store, stage.name, self.study)
+        stage.table.upsert(self.store, rows, origin)
+
+
+def _as_date(text: str | None) -> date | None:
+    return date.fromisoformat(text) if text else None
 
 
 def _advance_members(study: Study, delivery: Delivery, earlier: DataFrame) -> DataFrame:
@@ -88,54 +138,46 @@ def _advance_members(study: Study, delivery: Delivery, earlier: DataFrame) -> Da
     )
 
 
-def _stored_members(store: TableStore) -> DataFrame:
-    """The members in the stored cohort. One from a full build is first marked as delivery 0."""
-    cohort = CURRENT_COHORT.read(store)
-    if "first_batch" not in cohort.columns:
-        numbered = cohort.withColumns(dict.fromkeys(_BATCH_COLUMNS, F.lit(0)))
-        cohort = store.rewrite(COHORT.name, numbered)
-    return cohort.select(*_REGISTER_COLUMNS)
+def _numbered(members: DataFrame, number: int) -> DataFrame:
+    if _BATCH_COLUMNS[0] in members.columns:
+        return members
+    return members.withColumns(dict.fromkeys(_BATCH_COLUMNS, F.lit(number)))
+
 
+def _changed_cohort_rows(merge: _Merge) -> DataFrame:
+    """The new rows of the members with evidence or visits in a delivery."""
+    evidence = merge.study.vocabulary.evidence(*(merge.rows(table.name) for table in CODED_TABLES))
+    touched = merge.persons_in(evidence, merge.rows("microvisits"))
+    study, cohort = merge.study.only(touched), CURRENT_COHORT.read(merge.store)
+    stored = _numbered(cohort, 0).select(*_REGISTER_COLUMNS)
 
-def _changed_members(study: Study, delivery: Delivery, stored: DataFrame) -> DataFrame:
-    """The members who are new, have an earlier date or have visits in the delivery."""
-    visitors = delivery.rows(study.table("microvisits")).select("person_id").distinct()
-    index, number = study.config.index_column, F.lit(delivery.number)
+    index, number = study.config.index_column, F.lit(merge.delivery.number)
     index_kept = F.col(index).eqNullSafe(F.col("before")[index])
     batches = {
         "first_batch": F.coalesce("before.first_batch", number),
         "index_batch": F.coalesce(F.when(index_kept, F.col("before.index_batch")), number),
     }
-    return (
-        _advance_members(study, delivery, stored)
-        .join(visitors.withColumn("visited", F.lit(True)), "person_id", "left")
-        .where(F.col("dates_changed") | F.col("visited"))
-        .withColumns(batches)
-        .select(*_REGISTER_COLUMNS)
-    )
+    advanced = _advance_members(study, merge.delivery, person_keys(touched).keep(stored))
+    changed = snapshot(advanced.withColumns(batches).select(*_REGISTER_COLUMNS), "changed-members")
+    shift = largest_shift(stack([stored, changed]), study.sites)
+    return study.cohort_rows(changed, shift).select(cohort.columns)
 
 
 def refresh_cohort(store: TableStore, study: Study, delivery: Delivery) -> None:
     """Upsert the members whom a delivery adds or changes.
 
     Tests and diagnoses of earlier deliveries are not read again. ``first_batch`` is the delivery
-    that made a person a member, and ``index_batch`` the one that last moved their index.
+    that made a person a member, and ``index_batch`` the one that last moved their index; a full
+    build counts as delivery 0.
     """
-    last = _last_delivery(store, COHORT.name, study, delivery)
-    if last is not None and delivery.number <= last:
-        return
-    study = as_delivered(without_withdrawn_sites(store, study), delivery)
-    if last is None:
-        changed = study.members.withColumns(dict.fromkeys(_BATCH_COLUMNS, F.lit(delivery.number)))
-        shift = study.shift_days
-    else:
-        stored = _stored_members(store)
-        changed = snapshot(_changed_members(study, delivery, stored), "changed-members")
-        shift = largest_shift(stack([stored, changed]), study.sites)
-        if shift != largest_shift(stored, study.sites):
-            # A site with a larger date shift has joined, which moves everyone's birth date limit.
-            changed = stack([changed, stored.join(changed, "person_id", "left_anti")])
-    CURRENT_COHORT.upsert(store, study.cohort_rows(changed, shift), delivery.number)
+    merge = _Merge(store, study, delivery, COHORT)
+    if not merge.has(COHORT):
+        members = _numbered(merge.study.members, delivery.number)
+        merge.upsert(COHORT, merge.study.cohort_rows(members, merge.study.shift_days))
+    elif merge.is_due(COHORT):
+        if _BATCH_COLUMNS[0] not in store.whole_record(COHORT.name).fields.names:
+            store.rewrite(COHORT.name, _numbered(CURRENT_COHORT.read(store), 0))
+        merge.upsert(COHORT, _changed_cohort_rows(merge))
 
 
 def refresh_day_facts(store: TableStore, study: Study, delivery: Delivery) -> None:
@@ -144,23 +186,52 @@ def refresh_day_facts(store: TableStore, study: Study, delivery: Delivery) -> No
     Their whole timelines are rebuilt, because a late record can move the index and with it the
     flags of every day. Everyone else keeps their stored rows.
     """
-    last = _last_delivery(store, DAY_FACTS.name, study, delivery)
-    if last is not None and delivery.number <= last:
+    merge = _Merge(store, study, delivery, DAY_FACTS)
+    if not merge.has(DAY_FACTS):
+        merge.upsert(DAY_FACTS, merge.study.day_facts)
+    elif merge.is_due(DAY_FACTS):
+        arrived = stack(map(merge.rows, DELIVERED)).select("person_id").distinct()
+        merge.upsert(DAY_FACTS, merge.study.only(snapshot(arrived, "touched")).day_facts)
+
+
+def refresh_study(store: TableStore, study: Study, delivery: Delivery) -> None:
+    """Merge a delivery into all five person tables of a built study.
+
+    Only the delivered persons are computed again, and afterwards the tables equal a fresh build.
+    The rest of the summary is rewritten only if the study's unit lists have changed.
+    """
+    merge = _Merge(store, study, delivery, SUMMARY)
+    if absent := [stage.name for stage in PERSON_STAGES if not merge.has(stage)]:
+        raise StoreError(f"{store.root} lacks {absent}; build the study first")
+    due = [stage for stage in PERSON_STAGES if merge.is_due(stage)]
+    if not due:
         return
-    study = as_delivered(without_withdrawn_sites(store, study), delivery)
-    if last is not None:
-        arrived = stack(delivery.rows(study.table(table.name)) for table in DELIVERED_TABLES)
-        touched = snapshot(arrived.select("person_id").distinct(), "touched")
-        study = study.replacing(
-            person=restrict_to_persons(study.inputs["person"].distinct(), touched),
-            covid_episodes=restrict_to_persons(study.inputs["covid_episodes"], touched),
-        )
-    CURRENT_DAY_FACTS.upsert(store, study.day_facts, delivery.number)
+    if COHORT in due:
+        merge.upsert(COHORT, _changed_cohort_rows(merge))
+
+    touched = merge.persons_in(*map(merge.rows, DELIVERED))
+    part = merge.study.only(touched)
+    part.adopt(COHORT.name, snapshot(person_keys(touched).keep(COHORT.table.read(store)), "cohort"))
+
+    def renew(stage: Stage) -> None:
+        rows = snapshot(getattr(part, stage.name), stage.name)
+        part.adopt(stage.name, rows)
+        if stage in due:
+            merge.upsert(stage, rows)
+
+    for day_stages in STEPS[1:-1]:
+        side_by_side(store.spark, renew, day_stages)
+    if SUMMARY in due:
+        inventory = unit_inventory(DAY_FACTS.table.read(store), part.vocabulary.features)
+        units, stored = snapshot(inventory, "units"), SUMMARY.table.read(store)
+        if stored.select(*map(quoted, units.columns)).first() not in (None, units.first()):
+            store.rewrite(SUMMARY.name, with_unit_lists(stored, units))
+        merge.upsert(SUMMARY, with_unit_lists(part.patient_summary, units))
 
 
 def refresh_measurements(store: TableStore, study: Study, delivery: Delivery) -> None:
     """Upsert delivered measurement rows by id, the latest load winning. Any order will do."""
-    delivered = delivery.rows(study.table("measurement"))
+    delivered = delivery.rows(as_amended(store, study).table("measurement"))
     changes = _latest_measurements(delivered.withColumn("first_load_date", F.col("load_date")))
     CURRENT_MEASUREMENT.upsert(store, changes)
 
@@ -172,12 +243,12 @@ def _apply_in_turn(
     output: str | None,
     cutoffs: Sequence[date],
 ) -> DataFrame:
-    """Apply a series of deliveries. A named folder is left compacted, for other tools to read."""
+    """Apply a series of deliveries. A named folder is left published, for other tools to read."""
     store = TableStore(study.spark, output)
     for delivery in split_at(cutoffs):
         refresh(store, study, delivery)
     if output:
-        table.compact(store)
+        table.publish(store)
     return table.read(store)
 
 

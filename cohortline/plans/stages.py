@@ -6,11 +6,16 @@ import hashlib
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from cohortline.plans.study import Study
+from cohortline.sources.inputs import DELIVERED
+from cohortline.sources.schemas import SCHEMAS
+from cohortline.sources.store import Origin
+from cohortline.sources.upserts import KeyedTable, replacing_keys
 
 # Raise this with any change to the code that alters a stage's rows, so stored stages are rebuilt.
-RULES_VERSION = 1
+RULES_VERSION = 2
 
 
 @dataclass(frozen=True)
@@ -26,6 +31,11 @@ class Stage:
     parameters: tuple[str, ...]
     is_qual: int | None = None
 
+    @property
+    def table(self) -> KeyedTable:
+        """The stored table, in which a refresh replaces all rows of a person."""
+        return KeyedTable(self.name, replacing_keys("person_id"))
+
     def stamp(self, study: Study, stamps: Mapping[str, str]) -> str:
         """A digest of all that decides the stage's rows, given those of the tables it reads."""
         parts = [
@@ -111,10 +121,39 @@ SUMMARY = Stage(
         "covid_deaths",
         "covid_episodes",
     ),
-    parameters=("omit_qualitative_features",),
+    parameters=("omit_qualitative_features", "life_support_flags"),
 )
 
 # The order of a build. The stages of one step do not read each other.
 STEPS = ((CATALOG, COHORT), (QUALITATIVE, QUANTITATIVE), (DAY_FACTS,), (SUMMARY,))
 STAGES = tuple(stage for step in STEPS for stage in step)
 PERSON_STAGES = tuple(stage for stage in STAGES if stage is not CATALOG)
+
+
+class Origins:
+    """The origin that ``last`` and the stages before it have if made from a study's inputs now."""
+
+    def __init__(self, study: Study, last: Stage = SUMMARY):
+        needed = {last.name}
+        for stage in reversed(STAGES):
+            needed.update(stage.reads if stage.name in needed else ())
+        tables = study.inputs.fingerprints(needed & SCHEMAS.keys())
+        self._loads = study.inputs.records_by_load_date()
+        after_all = max((day + timedelta(1) for day in self._loads if day < date.max), default=None)
+        self.until = study.inputs.until or after_all
+
+        covered = self.records_before(self.until)
+        self._stamps = tables | {name: f"{tables[name]}/{covered}" for name in DELIVERED}
+        self._bases = tables | dict.fromkeys(DELIVERED, "")
+        for stage in (stage for stage in STAGES if stage.name in needed):
+            for digests in (self._stamps, self._bases):
+                digests[stage.name] = stage.stamp(study, digests)
+
+    def __getitem__(self, stage: Stage) -> Origin:
+        until = self.until and self.until.isoformat()
+        stamp, basis = self._stamps[stage.name], self._bases[stage.name]
+        return Origin(stamp, basis, until, self.records_before(self.until))
+
+    def records_before(self, until: date | None) -> int:
+        """The number of records in the inputs that were loaded before a date."""
+        return sum(count for day, count in self._loads.items() if until and day < until)

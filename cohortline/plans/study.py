@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import os
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.columns import COHORT_DATES, EPISODE_DATES, PERSON_DAY, column_name
+from cohortline.columns import COHORT_DATES, EPISODE_DATES, PERSON_DAY
 from cohortline.config import COVID_STUDY, StudyConfig
 from cohortline.functions.severity import severity_level
 from cohortline.operators import events, measurements, outcomes, persons, summary, timeline, visits
-from cohortline.operators.cohort import enrich_cohort, with_index_date
+from cohortline.operators.cohort import COHORT_COLUMNS, enrich_cohort, with_index_date
 from cohortline.operators.features import BMI, HEIGHT, WEIGHT
-from cohortline.operators.joins import Lookup
+from cohortline.operators.joins import KeySet, Lookup
 from cohortline.plans.vocabulary import VOCABULARY_TABLES, Vocabulary
 from cohortline.session import side_by_side
 from cohortline.sources.inputs import Inputs
+from cohortline.sources.schemas import PREPARED_DAYS, InputError, further_columns
 from cohortline.sources.scratch import snapshot
 
 _MEMBER_INPUTS = (
@@ -42,7 +44,7 @@ class Study:
         self.config = config
         self.spark = inputs.spark
         self.vocabulary = Vocabulary(inputs, config)
-        self.stored_at: dict[str, str] = {}
+        self.stored_at: dict[str, str | None] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Study:
@@ -51,16 +53,39 @@ class Study:
 
     def replacing(self, **tables: DataFrame) -> Study:
         """The same study with some input tables exchanged."""
-        changed = Study(self.inputs.replacing(**tables), self.config)
+        inputs = self.inputs.replacing(**tables)
         if tables.keys().isdisjoint(VOCABULARY_TABLES):
-            changed.vocabulary = self.vocabulary
+            return self.over(inputs)
+        return Study(inputs, self.config)
+
+    def over(self, inputs: Inputs) -> Study:
+        """The same study, with the same vocabulary, over other records."""
+        changed = Study(inputs, self.config)
+        changed.vocabulary = self.vocabulary
         return changed
 
-    def adopt(self, stage: str, stored: DataFrame, path: str) -> None:
+    def reopened(self) -> Study:
+        """The same study over the files that its inputs have now."""
+        return Study(self.inputs.reopened(), self.config)
+
+    def only(self, chosen: DataFrame) -> Study:
+        """The study of the persons in a stored table. Hardly any other row reaches a shuffle."""
+        keys = persons.person_keys(chosen)
+        person = snapshot(keys.keep(self.inputs["person"]), "persons")
+        homes = KeySet.of(person.select("location_id"))
+        return self.over(self.inputs.filtered("chosen", keys.narrow)).replacing(
+            person=person,
+            person_location=homes.narrow(self.inputs["person_location"]),
+            covid_episodes=keys.keep(self.inputs["covid_episodes"]),
+        )
+
+    def adopt(self, stage: str, stored: DataFrame, path: str | None = None) -> None:
         """From now on, take a stage from its stored table and do not compute it again."""
         self.stored_at[stage] = path
         if stage == "concept_catalog":
             self.vocabulary.catalog = stored
+        elif stage == "confirmed_cohort":
+            self.confirmed_cohort = stored.select(*COHORT_COLUMNS)
         else:
             setattr(self, stage, stored)
 
@@ -72,13 +97,28 @@ class Study:
 
     # Inputs
 
-    def table(self, name: str) -> DataFrame:
-        """An input table, cut to the sampled persons in a trial run."""
+    def open_table(self, name: str) -> DataFrame:
+        """An input table with all its further columns, cut to the sampled persons in a trial."""
         frame = self.inputs[name]
         if "person_id" not in frame.columns:
             return frame
         return persons.sample_persons(frame, self.config.sample_share, self.config.sample_seed)
 
+    def table(self, name: str) -> DataFrame:
+        """As :meth:`open_table`, but of the further columns only the prepared flags remain."""
+        frame = self.open_table(name)
+        further = further_columns(frame, name)
+        if name == PREPARED_DAYS.name:
+            further = [own for own, kind in frame.dtypes if own in further and kind != "int"]
+        return frame.drop(*further) if further else frame
+
+    def require_life_support_flags(self) -> None:
+        """Refuse flags that no day table has, with which nobody would be graded as severe."""
+        days = self.inputs[PREPARED_DAYS.name]
+        found = {name for name, kind in days.dtypes if kind in ("int", "bigint", "float", "double")}
+        if absent := [name for name in self.config.life_support_flags if name.lower() not in found]:
+            raise InputError(f"no prepared day table has the life-support flags {absent}")
+
     @cached_property
     def sites(self) -> Lookup:
         """The site manifest."""
@@ -132,9 +172,18 @@ class Study:
         """The members' ``index_date`` and site."""
         return with_index_date(self.members, self.config)
 
-    def of_members(self, days: DataFrame) -> DataFrame:
-        """The members' rows of an aggregated table."""
-        return persons.restrict_to_persons(days, self.members)
+    @cached_property
+    def member_keys(self) -> KeySet:
+        """The members' ids."""
+        return persons.person_keys(self.members)
+
+    def of_members(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The members' rows, reduced by an aggregation that keeps persons apart.
+
+        Nearly all other rows are dropped where they are read. The last few go after the
+        aggregation, which has by then thinned out the largest records.
+        """
+        return self.member_keys.confirm(reduce(self.member_keys.narrow(rows)))
 
     @cached_property
     def shift_days(self) -> float:
@@ -143,7 +192,8 @@ class Study:
 
     def demographics(self, *traits: str) -> DataFrame:
         """The members with birth date and age, and with further columns of their person row."""
-        known = persons.distinct_persons(self.table("person"), *persons.BIRTH_PARTS, *traits)
+        person = self.member_keys.narrow(self.table("person"))
+        known = persons.distinct_persons(person, *persons.BIRTH_PARTS, *traits)
         members = self.sites.tag(self.members, "data_partner_id").join(known, "person_id")
         return members.withColumns(persons.birth_and_age(self.shift_days, self.config))
 
@@ -154,13 +204,17 @@ class Study:
         return visits.dedupe_visits(plausible)
 
     def cohort_rows(self, members: DataFrame, shift_days: float) -> DataFrame:
-        """The rows of the cohort table for all or some of the members."""
-        their_visits = persons.restrict_to_persons(self.countable_visits, members)
+        """The rows of the cohort table for the members, who may have further columns."""
+        keys = persons.person_keys(members)
+        visit_rows = keys.narrow(self.table("microvisits"))
+        their_visits = visits.dedupe_visits(
+            visits.plausible_visits(visit_rows, self.sites, self.config)
+        )
         offsets = visits.visit_offsets(their_visits, with_index_date(members, self.config))
         return enrich_cohort(
             members,
             history=visits.visit_history(offsets),
-            person=self.table("person"),
+            person=keys.narrow(self.table("person")),
             location=self.table("person_location"),
             sites=self.sites,
             shift_days=shift_days,
@@ -177,20 +231,27 @@ class Study:
     @cached_property
     def qualitative_days(self) -> DataFrame:
         """The table of daily test flags."""
-        self._prepare("members", "measurement_concepts")
+        self._prepare("member_keys", "measurement_concepts")
         flagged = self.vocabulary.result_flags(self.table("measurement"))
-        return self.of_members(timeline.collapse_person_day(flagged))
+        return self.of_members(flagged, timeline.collapse_person_day)
+
+    @cached_property
+    def condition_days(self) -> DataFrame:
+        """The table of daily condition flags."""
+        self._prepare("member_keys", "condition_concepts")
+        flagged = self.vocabulary.condition_flags(self.table("condition_occurrence"))
+        return self.of_members(flagged, timeline.collapse_person_day)
 
     def _lab_values(self, *prefixes: str) -> DataFrame:
-        self._prepare("members", "measurement_concepts", "unit_names")
+        self._prepare("member_keys", "measurement_concepts", "unit_names")
         return self.vocabulary.lab_values(self.table("measurement"), *prefixes)
 
     def lab_maxima(self, *prefixes: str) -> DataFrame:
         """The members' greatest daily value of the given measures, or of all measures."""
-        return self.of_members(measurements.daily_max_measurement(self._lab_values(*prefixes)))
+        return self.of_members(self._lab_values(*prefixes), measurements.daily_max_measurement)
 
     def _measured_days(self, values: DataFrame, measures: measurements.Columns) -> DataFrame:
-        wide = self.of_members(measurements.pivot_measurements(values, measures))
+        wide = self.of_members(values, partial(measurements.pivot_measurements, measures=measures))
         bounds = self.vocabulary.features.bmi_bounds
         return measurements.bmi_obesity(wide, bounds, self.config.obesity_bmi)
 
@@ -204,52 +265,55 @@ class Study:
     def bmi_days(self) -> DataFrame:
         """The members' days with an acceptable BMI."""
         prefixes = (BMI, WEIGHT, HEIGHT)
-        measures = {column_name(prefix): [prefix] for prefix in prefixes}
+        measures = {prefix.lower(): prefix for prefix in prefixes}
         days = self._measured_days(self._lab_values(*prefixes), measures)
         acceptable = days.where(F.isnotnull("bmi_rounded"))
         return acceptable.select(*PERSON_DAY, "bmi", "bmi_source", "bmi_rounded", "obesity")
 
     def day_tables(self, members_only: bool) -> list[DataFrame]:
-        """The five sources of the timeline, each with one row per person and day.
+        """The sources of the timeline besides visits, each with one row per person and day.
 
         Tests and labs always cover just the members.
         """
 
         def daily(rows: DataFrame) -> DataFrame:
-            days = timeline.collapse_person_day(rows)
-            return self.of_members(days) if members_only else days
+            if members_only:
+                return self.of_members(rows, timeline.collapse_person_day)
+            return timeline.collapse_person_day(rows)
 
         labs = self.quantitative_days
         return [
-            daily(timeline.visit_days(self.table("microvisits"))),
-            daily(self.prepared_days),
+            daily(timeline.prepared_days(self.open_table("domain_days"))),
             self.qualitative_days,
             labs,
-            daily(timeline.plausible_deaths(self.table("covid_deaths"), self.config)),
+            daily(timeline.plausible_deaths(self.open_table("covid_deaths"), self.config)),
         ]
 
     @cached_property
     def day_facts(self) -> DataFrame:
         """The patient-day fact table."""
         days = self.day_tables(members_only=True)
-        episodes, stays = self.table("covid_episodes"), self.table("microvisits")
-        return timeline.day_facts(self.members, episodes, stays, days, self.config)
+        visit_days = self.of_members(self.table("microvisits"), timeline.visits_and_openings)
+        episodes = self.open_table("covid_episodes")
+        return timeline.day_facts(self.members, episodes, visit_days, days, self.config)
 
     # One row per patient
 
-    def _with_course(self, patients: DataFrame, index: str) -> DataFrame:
-        """Add the episode dates and ``severity_type``."""
-        cared_for = patients.join(self.table("covid_episodes"), "person_id", "left")
-        days, deaths = self.prepared_days, self.death_days
-        return outcomes.with_severity_type(cared_for, index, days, deaths, self.config)
+    def _with_course(self, patients: DataFrame, episodes: DataFrame, index: str) -> DataFrame:
+        """Add the episodes and ``severity_type``."""
+        self.require_life_support_flags()
+        cared_for = patients.join(episodes, "person_id", "left")
+        days = timeline.prepared_days(self.open_table("domain_days"))
+        return outcomes.with_severity_type(cared_for, index, days, self.death_days, self.config)
 
     @cached_property
     def patient_summary(self) -> DataFrame:
         """The patient summary table."""
-        facts = self.day_facts
+        facts, taken = self.day_facts, [*COHORT_COLUMNS, "severity_type"]
+        episodes = timeline.episodes_beside(self.open_table("covid_episodes"), taken)
         return summary.patient_summary(
             facts if "day_facts" in self.stored_at else snapshot(facts, "day-facts"),
-            self._with_course(self.confirmed_cohort, self.config.index_column),
+            self._with_course(self.confirmed_cohort, episodes, self.config.index_column),
             self.table("covid_deaths"),
             self.vocabulary.features,
         )
@@ -262,7 +326,8 @@ class Study:
 
     def with_severity(self, indexed: DataFrame) -> DataFrame:
         """Add the severity of the first infection to members with an ``index_date``."""
-        graded = self._with_course(indexed, "index_date").drop(*EPISODE_DATES)
+        episodes = self.table("covid_episodes")
+        graded = self._with_course(indexed, episodes, "index_date").drop(*EPISODE_DATES)
         return graded.withColumn("severity_level", severity_level("severity_type"))
 
     def with_follow_up(self, indexed: DataFrame) -> DataFrame:

@@ -11,17 +11,26 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.operators import events, persons, summary, timeline, visits
-from cohortline.plans.output import note_parameters, without_withdrawn_sites
+from cohortline.plans.output import as_amended, note_parameters
+from cohortline.plans.stages import PERSON_STAGES, Origins
 from cohortline.plans.study import Source, Study
-from cohortline.sources.store import TableStore
+from cohortline.sources.store import Origin, TableStore
 
 
-def _store(study: Study, stage: str, output: str | None) -> DataFrame:
+def _store(study: Study, name: str, output: str | None) -> DataFrame:
     store = TableStore(study.spark, output)
-    if study.stored_at.get(stage) == store.path(stage):
-        return store.read(stage)
-    stored = store.write(stage, getattr(without_withdrawn_sites(store, study), stage))
-    note_parameters(store, stage, study)
+    if output is None:
+        return store.write(name, getattr(study, name))
+    stage = next((stage for stage in PERSON_STAGES if stage.name == name), None)
+    if study.stored_at.get(name) == store.path(name):
+        if stage:
+            stage.table.publish(store)
+            study.adopt(name, store.read(name), store.path(name))
+        return store.read(name)
+    study = as_amended(store, study.reopened())
+    origin = Origins(study, stage)[stage] if stage else Origin()
+    stored = store.write(name, getattr(study, name), origin)
+    note_parameters(store, name, study)
     return stored
 
 
@@ -65,6 +74,14 @@ def patient_summary(spark: SparkSession, source: Source, output: str | None = No
     return _store(Study.of(spark, source), "patient_summary", output)
 
 
+def condition_days(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Store a flag per condition prefix of the sheets for each member and day with any of them.
+
+    The table can serve as one of the study's prepared day tables.
+    """
+    return _store(Study.of(spark, source), "condition_days", output)
+
+
 def cohort_index_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Who had a positive test or a diagnosis, with the first date of each and the earlier one.
 
@@ -141,7 +158,9 @@ def plausible_death_days(spark: SparkSession, source: Source) -> DataFrame:
 
 def merged_person_days(spark: SparkSession, source: Source) -> DataFrame:
     """Visits, prepared flags, tests, labs and deaths as one row per person and day."""
-    return timeline.merge_domain_facts(Study.of(spark, source).day_tables(members_only=False))
+    study = Study.of(spark, source)
+    visit_days = timeline.visit_days(study.table("microvisits")).distinct()
+    return timeline.merge_domain_facts([visit_days, *study.day_tables(members_only=False)])
 
 
 def severity_classes(spark: SparkSession, source: Source) -> DataFrame:

@@ -54,7 +54,15 @@ class Vocabulary:
     @cached_property
     def measurement_concepts(self) -> Lookup:
         """Each concept of the catalog's measurement sets, with its catalog row."""
-        catalog = concepts.select_concept_sets(self.catalog, "measurement")
+        return self._concepts_of(concepts.select_concept_sets(self.catalog, "measurement"))
+
+    @cached_property
+    def condition_concepts(self) -> Lookup:
+        """Each concept of the catalog's condition sets that have a prefix, with its catalog row."""
+        sets = concepts.select_concept_sets(self.catalog, "condition")
+        return self._concepts_of(sets.dropna(subset=measurements.PREFIX))
+
+    def _concepts_of(self, catalog: DataFrame) -> Lookup:
         members = self._inputs["concept_set_members"]
         if self._config.pin_codesets:
             sheets = self._inputs["concept_sheets"]
@@ -106,6 +114,10 @@ class Vocabulary:
         shared = self._config.shared_result_flags
         return measurements.flag_results(measurement, sets, self.features.tests, shared)
 
+    def condition_flags(self, conditions: DataFrame) -> DataFrame:
+        """The dated conditions of the catalog's sets, with a flag per prefix."""
+        return events.flag_conditions(conditions, self.condition_concepts, self.features.conditions)
+
     def lab_values(self, measurement: DataFrame, *prefixes: str) -> DataFrame:
         """The range-checked results of the given measures, or of all measures."""
         sets = self.lab_concepts

@@ -7,46 +7,61 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.operators.persons import persons_at
 from cohortline.operators.rows import literal_table
 from cohortline.plans.build import StudyBuild
 from cohortline.plans.output import Withdrawals
-from cohortline.plans.stages import COHORT, PERSON_STAGES, Stage
+from cohortline.plans.refresh import CURRENT_MEASUREMENT
+from cohortline.plans.stages import COHORT, PERSON_STAGES
 from cohortline.plans.study import Source, Study
 from cohortline.session import side_by_side
-from cohortline.sources.scratch import snapshot
 from cohortline.sources.store import StoreError, TableStore
 from cohortline.sources.upserts import KeyedTable, replacing_keys
+from cohortline.streaming.jobs import LIVE_TABLES
+
+# Every table that can receive upserts.
+KEYED_TABLES = {
+    table.name: table
+    for table in (*(stage.table for stage in PERSON_STAGES), CURRENT_MEASUREMENT, *LIVE_TABLES)
+}
 
 
 def withdraw_sites(store: TableStore, person: DataFrame, sites: Sequence[int]) -> DataFrame:
-    """Delete the rows of the sites' persons from every stored stage, and count them per table.
+    """Delete the sites' persons from every stored table with a person id, and count the rows.
 
-    All other rows stay as they are, and a table without such persons is not rewritten. The sites
-    are noted in the output folder, so that later builds and refreshes keep their persons out.
-    If this job stops midway, no stored stage is reused or refreshed until it has been repeated.
+    That covers stages, reports, live tables and their journals. All other rows stay as they are.
+    The sites are noted in the output folder, so that later builds, reports, refreshes and streams
+    keep their persons out. If this job stops midway, no stored stage is reused or refreshed until
+    it has been repeated.
     """
-    stages = [stage for stage in PERSON_STAGES if store.note(stage.name)]
-    if not stages:
+    names = store.tables_with("person_id")
+    if not names:
         raise StoreError(f"{store.root} holds no stage of a study")
-    withdrawn = sorted({*Withdrawals.of(store).sites, *sites})
-    Withdrawals(withdrawn, purged=False).keep(store)
-    leaving = snapshot(persons_at(person, withdrawn), "leaving")
-
-    def purge(stage: Stage) -> tuple[str, int, int, int]:
-        store.resume(stage.name)
-        stored = KeyedTable(stage.name, replacing_keys("person_id")).read(store)
-        before = after = stored.count()
-        if not stored.join(leaving, "person_id", "left_semi").isEmpty():
-            after = store.rewrite(stage.name, stored.join(leaving, "person_id", "anti")).count()
-        return stage.name, before, before - after, after
-
-    counts = side_by_side(store.spark, purge, stages)
-    Withdrawals(withdrawn).keep(store)
+    earlier = Withdrawals.of(store)
+    withdrawals = Withdrawals(sorted({*earlier.sites, *sites}))
+    withdrawals._replace(purged=False).keep(store)
+    leaving = withdrawals.persons(person)
+
+    def purge(name: str) -> tuple[str, int, int, int]:
+        table = KEYED_TABLES.get(name, KeyedTable(name, replacing_keys("person_id")))
+        stored = table.read(store)
+        before, removed = stored.count(), leaving.keep(stored).count()
+        if removed or withdrawals != earlier and store.has_spare(name):
+            # Twice, so that neither folder of the table keeps any of their rows.
+            store.rewrite(name, table.rewrite(store, leaving.drop(stored)))
+        return name, before, removed, table.read(store).count()
+
+    counts = side_by_side(store.spark, purge, names)
+    withdrawals.keep(store)
     schema = "stage string, rows_before bigint, rows_removed bigint, rows_after bigint"
     return literal_table(store.spark, counts, schema)
 
 
+def largest_sites(store: TableStore, count: int) -> list[int]:
+    """The sites with the most members in the stored cohort, the smaller id first on ties."""
+    sizes = COHORT.table.read(store).groupBy("data_partner_id").count()
+    return [row[0] for row in sizes.orderBy(F.desc("count"), "data_partner_id").take(count)]
+
+
 def site_withdrawal(spark: SparkSession, source: Source, site: int | None = None) -> DataFrame:
     """Show what a study loses if a site withdraws, by doing so on a fresh build in scratch space.
 
@@ -56,8 +71,5 @@ def site_withdrawal(spark: SparkSession, source: Source, site: int | None = None
     study = Study.of(spark, source)
     build = StudyBuild(study)
     build.run()
-    sites = [site]
-    if site is None:
-        sizes = build.store.read(COHORT.name).groupBy("data_partner_id").count()
-        sites = [row[0] for row in sizes.orderBy(F.desc("count"), "data_partner_id").take(1)]
+    sites = largest_sites(build.store, 1) if site is None else [site]
     return withdraw_sites(build.store, study.inputs["person"], sites)

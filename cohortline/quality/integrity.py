@@ -11,11 +11,11 @@ from cohortline.functions.values import first_label, number
 from cohortline.operators.joins import Lookup
 from cohortline.operators.measurements import HARMONIZED_VALUE, RAW_VALUE
 from cohortline.operators.outcomes import first_event_date
-from cohortline.operators.persons import restrict_to_persons
+from cohortline.operators.persons import person_keys
 from cohortline.operators.rows import as_rows, stack
 from cohortline.plans.study import Source, Study
 from cohortline.session import side_by_side
-from cohortline.sources.schemas import DELIVERED_TABLES, PREPARED_DAYS, SCHEMAS
+from cohortline.sources.schemas import DELIVERED_TABLES, PREPARED_DAYS, SCHEMAS, further_columns
 from cohortline.sources.scratch import snapshot
 from cohortline.sources.store import TableStore
 
@@ -49,6 +49,7 @@ def _rows_where(condition: Column, weight: str) -> Column:
 
 def _profile(name: str, table: DataFrame) -> DataFrame:
     """Counts come from the distinct rows and their copies, so the table is read once."""
+    table = table.drop(*further_columns(table, name))
     distinct = table.groupBy(table.columns).agg(F.count("*").alias("_copies"))
     nulls = (_rows_where(F.isnull(column), "_copies") for column in table.columns)
     totals = distinct.agg(
@@ -159,7 +160,7 @@ def events_after_death(spark: SparkSession, source: Source) -> DataFrame:
     They point to a wrong death date or to the records of two people under one id.
     """
     study = Study.of(spark, source)
-    deaths = first_event_date(study.death_days, "death_date")
+    deaths = snapshot(first_event_date(study.death_days, "death_date"), "deaths")
     days = stack(
         study.table(table.name).select(
             "person_id", F.lit(table.name).alias("table_name"), F.col(table.date).alias("date")
@@ -167,7 +168,9 @@ def events_after_death(spark: SparkSession, source: Source) -> DataFrame:
         for table in (*DELIVERED_TABLES, PREPARED_DAYS)
     )
     return (
-        restrict_to_persons(days.distinct(), deaths)
+        person_keys(deaths)
+        .narrow(days)
+        .distinct()
         .join(deaths, "person_id")
         .where(F.col("date") > F.col("death_date"))
         .groupBy("person_id", "table_name", "death_date")

@@ -26,6 +26,19 @@ class SharedPath:
         """The bytes at or below the path; 0 if it does not exist."""
         return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
 
+    def names(self) -> list[str]:
+        """What lies directly in a small folder; nothing if it does not exist."""
+        listed = self._system.listStatus(self._path) if self.exists() else ()
+        return [status.getPath().getName() for status in listed]
+
+    def create(self, text: str, suffix: str = "") -> None:
+        """Write a small file, perhaps under a longer name."""
+        stream = self._system.create(self._path.suffix(suffix), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)
@@ -36,12 +49,8 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Set the content of a small file at once: readers see the old text or the new."""
+        self.create(text, ".draft")
         draft = self._path.suffix(".draft")
-        stream = self._system.create(draft, True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
         rename = getattr(self._hadoop, "Options$Rename")
         options = self._context._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE

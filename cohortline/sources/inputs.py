@@ -2,52 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from copy import copy
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.columns import LIFE_SUPPORT_FLAGS
+from cohortline.operators.rows import stack
 from cohortline.session import side_by_side
-from cohortline.sources.schemas import SCHEMAS, InputError, conform
+from cohortline.sources.schemas import (
+    DAY_FLAGS,
+    DELIVERED_TABLES,
+    PREPARED_DAYS,
+    SCHEMAS,
+    InputError,
+    conform,
+)
 
 CATALOG = "table"
 FORMATS = ("parquet", "orc", CATALOG)
+DELIVERED = tuple(table.name for table in DELIVERED_TABLES)
 _NOT_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "TABLE_OR_VIEW_NOT_FOUND")
 
+PersonFilter = Callable[[DataFrame], DataFrame]
+
 
 def table_path(location: str, name: str, storage: str) -> str:
-    """The file or folder of one input table."""
+    """The file or folder of one input table, or its name in the catalog."""
+    if storage == CATALOG:
+        return f"{location}.{name}"
     return f"{location.rstrip('/')}/{name}.{storage}"
 
 
 def load_table(
     spark: SparkSession, location: str, name: str, storage: str = "parquet"
 ) -> DataFrame:
-    """One input table, checked against its declared schema and cast to it.
+    """One input table, checked against its declared schema and cast to it."""
+    return Inputs(spark, location, storage)[name]
+
+
+def stack_day_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``domain_days`` input from separate tables of a person, a day and flags, by source.
 
-    ``location`` is a folder that holds ``<name>.parquet`` or ``<name>.orc``, or the name of a
-    database if ``storage`` is "table".
+    The day may be called ``date`` or ``fact_date``. A standard flag that none of the tables has
+    is null throughout, except for those of life support, whose absence must not go unnoticed.
     """
-    if storage not in FORMATS:
-        raise ValueError(f"storage must be one of {FORMATS}")
-    try:
-        if storage == CATALOG:
-            stored = spark.table(f"{location}.{name}")
-        else:
-            stored = spark.read.load(table_path(location, name, storage), format=storage)
-    except AnalysisException as error:
-        if error.getCondition() in _NOT_THERE:
-            raise InputError(f"table {name} is missing from {location}") from error
-        raise
-    return conform(stored, name)
+
+    def labelled(source: str, table: DataFrame) -> DataFrame:
+        table = table.toDF(*map(str.lower, table.columns))
+        if PREPARED_DAYS.date not in table.columns:
+            table = table.withColumnRenamed("date", PREPARED_DAYS.date)
+        if lacking := {"person_id", PREPARED_DAYS.date}.difference(table.columns):
+            raise InputError(f"the day table {source} lacks {sorted(lacking)}")
+        has_label = "source_table" in table.columns
+        return table if has_label else table.withColumn("source_table", F.lit(source))
+
+    days = stack(labelled(source, table) for source, table in tables.items())
+    absent = (name for name in DAY_FLAGS if name not in (*days.columns, *LIFE_SUPPORT_FLAGS))
+    return days.withColumns(dict.fromkeys(absent, F.lit(None).cast("int")))
 
 
 class Inputs:
     """The input tables by name, each loaded and checked when it is first asked for.
 
-    ``frames`` stand in for the tables of the same name at ``location``.
+    ``location`` is a folder that holds ``<name>.parquet`` or ``<name>.orc``, or a database if
+    ``storage`` is "table". ``locations`` gives a table a place of its own, or several, whose rows
+    are stacked. ``frames`` stand in for the tables of the same name.
     """
 
     def __init__(
@@ -56,38 +79,80 @@ class Inputs:
         location: str | None = None,
         storage: str = "parquet",
         frames: Mapping[str, DataFrame] | None = None,
+        locations: Mapping[str, str | Sequence[str]] | None = None,
     ):
+        if storage not in FORMATS:
+            raise ValueError(f"storage must be one of {FORMATS}")
+        if unknown := sorted((locations or {}).keys() - SCHEMAS.keys()):
+            raise InputError(f"{unknown} are not among the input tables")
         self.spark = spark
+        self.until: date | None = None
         self._location = location
+        self._locations = dict(locations or {})
         self._storage = storage
         self._given = {name: conform(frame, name) for name, frame in (frames or {}).items()}
         self._loaded: dict[str, DataFrame] = {}
+        self._person_filters: dict[str, PersonFilter] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        frame = self.unfiltered(name)
+        if self.until and name in DELIVERED:
+            frame = frame.where(F.col("load_date") < self.until)
+        for keep in self._person_filters.values() if "person_id" in frame.columns else ():
+            frame = keep(frame)
+        return frame
+
+    def unfiltered(self, name: str) -> DataFrame:
+        """A table with the rows of all persons and load dates."""
         if name in self._given:
             return self._given[name]
-        if self._location is None:
-            raise InputError(f"table {name} is missing")
         if name not in self._loaded:
-            self._loaded[name] = load_table(self.spark, self._location, name, self._storage)
+            self._loaded[name] = conform(self.stored(name), name)
         return self._loaded[name]
 
+    def places(self, name: str) -> list[str]:
+        """Where the parts of a table lie."""
+        if own := self._locations.get(name):
+            return [own] if isinstance(own, str) else list(own)
+        if self._location is None:
+            raise InputError(f"table {name} is missing")
+        return [table_path(self._location, name, self._storage)]
+
+    def stored(self, name: str) -> DataFrame:
+        """A table as it is stored, unchecked. It need not be one of the twelve."""
+        parts = {place: self._read(name, place) for place in self.places(name)}
+        if name == PREPARED_DAYS.name and name in self._locations:
+            return stack_day_tables(parts)
+        return stack(parts.values())
+
     def replacing(self, **frames: DataFrame) -> Inputs:
         """These inputs with some tables exchanged."""
-        changed = Inputs(self.spark, self._location, self._storage, {**self._given, **frames})
-        changed._loaded = self._loaded
-        return changed
+        conformed = {name: conform(frame, name) for name, frame in frames.items()}
+        return self._with(_given=self._given | conformed)
 
     def reopened(self) -> Inputs:
         """These inputs with the files that their tables have now."""
-        return Inputs(self.spark, self._location, self._storage, self._given)
+        return self._with(_loaded={})
+
+    def loaded_before(self, until: date | None) -> Inputs:
+        """These inputs without the records that were delivered on or after a date."""
+        return self._with(until=min(filter(None, (self.until, until)), default=None))
+
+    def filtered(self, reason: str, keep: PersonFilter) -> Inputs:
+        """These inputs with a filter on every table of persons, one for each reason."""
+        return self._with(_person_filters=self._person_filters | {reason: keep})
+
+    def records_by_load_date(self) -> dict[date, int]:
+        """The number of records that the unfiltered tables got on each day."""
+        loads = stack(self.unfiltered(name).select("load_date") for name in DELIVERED)
+        return dict(loads.dropna().groupBy("load_date").count().collect())
 
     def check(self, names: Iterable[str] = tuple(SCHEMAS)) -> None:
         """Load the named tables and raise one :class:`InputError` with all their problems."""
 
         def problem(name: str) -> str | None:
             try:
-                self[name]
+                self.unfiltered(name)
             except InputError as error:
                 return str(error)
             return None
@@ -96,24 +161,38 @@ class Inputs:
         if problems:
             raise InputError("; ".join(problems))
 
-    def fingerprints(self) -> dict[str, str]:
-        """For each table, a text that changes when the table does.
+    def fingerprints(self, names: Collection[str] = tuple(SCHEMAS)) -> dict[str, str]:
+        """For each unfiltered table, a text that changes when the table does.
 
-        Tables in a folder are known by the names, sizes and times of their files, so none of
+        Tables in folders are known by the names, sizes and times of their files, so none of
         their data is read. Any other table is known by its rows.
         """
-        digests = [
+        digests = stack(
             self._identifying_rows(name).select(
                 F.lit(name).alias("name"), F.xxhash64(F.to_json(F.struct("*"))).alias("digest")
             )
-            for name in SCHEMAS
-        ]
+            for name in names
+        )
         total = F.sum(F.col("digest").cast("decimal(38, 0)")).cast("string")
-        found = reduce(DataFrame.union, digests).groupBy("name").agg(total).collect()
-        return dict.fromkeys(SCHEMAS, "empty") | dict(found)
+        return dict.fromkeys(names, "empty") | dict(digests.groupBy("name").agg(total).collect())
+
+    def _with(self, **attributes: object) -> Inputs:
+        changed = copy(self)
+        vars(changed).update(attributes)
+        return changed
+
+    def _read(self, name: str, place: str) -> DataFrame:
+        try:
+            if self._storage == CATALOG:
+                return self.spark.table(place)
+            return self.spark.read.load(place, format=self._storage)
+        except AnalysisException as error:
+            if error.getCondition() in _NOT_THERE:
+                raise InputError(f"table {name} is missing at {place}") from error
+            raise
 
     def _identifying_rows(self, name: str) -> DataFrame:
-        if name in self._given or self._location is None or self._storage == CATALOG:
-            return self[name]
+        if name in self._given or self._storage == CATALOG:
+            return self.unfiltered(name)
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return files.load(table_path(self._location, name, self._storage)).drop("content")
+        return files.load(self.places(name)).drop("content")

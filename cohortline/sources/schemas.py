@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortline.columns import EPISODE_DATES, column_name
+from cohortline.columns import EPISODE_DATES, LIFE_SUPPORT_FLAGS, quoted
 
 ID, INT, DOUBLE = T.LongType(), T.IntegerType(), T.DoubleType()
 TEXT, DATE, BOOLEAN = T.StringType(), T.DateType(), T.BooleanType()
@@ -146,6 +147,9 @@ PREPARED_DAYS = EventTable("domain_days", "fact_date")
 CODED_TABLES = (MEASUREMENTS, CONDITIONS)
 DELIVERED_TABLES = (MEASUREMENTS, CONDITIONS, VISITS)
 
+# The inputs whose further columns are carried into the study's final tables.
+OPEN_TABLES = (PREPARED_DAYS.name, "covid_deaths", "covid_episodes")
+
 
 class InputError(ValueError):
     """An input table is missing, lacks a column or holds one of an unusable type."""
@@ -154,26 +158,36 @@ class InputError(ValueError):
 def conform(frame: DataFrame, table: str) -> DataFrame:
     """The declared columns of ``table`` in their declared types, or an :class:`InputError`.
 
-    ``domain_days`` is open: its further integer or boolean columns are kept as flags.
+    The open tables keep their further columns, in lower case; booleans and short integers become
+    ``int`` flags. The life-support flags may be absent, since a study can name others.
     """
-    found = {column_name(field.name): field for field in frame.schema}
-    declared = {field.name: field.dataType for field in SCHEMAS[table]}
-    if table == PREPARED_DAYS.name:
-        for name, field in found.items():
-            if isinstance(field.dataType, _READABLE_AS[INT]):
-                declared.setdefault(name, INT)
-
+    found = {field.name.lower(): field.dataType for field in frame.schema}
+    declared = {
+        field.name: field.dataType
+        for field in SCHEMAS[table]
+        if field.name in found or field.name not in LIFE_SUPPORT_FLAGS
+    }
     problems = []
     for name, kind in declared.items():
         if name not in found:
             problems.append(f"{table}.{name} is missing")
-        elif not isinstance(found[name].dataType, (*_READABLE_AS[kind], T.NullType)):
-            stored = found[name].dataType.simpleString()
+        elif not isinstance(found[name], (*_READABLE_AS[kind], T.NullType)):
+            stored = found[name].simpleString()
             problems.append(f"{table}.{name} is {stored}, expected {kind.simpleString()}")
+    for name, kind in found.items() if table in OPEN_TABLES else ():
+        if isinstance(kind, T.MapType):
+            problems.append(f"{table}.{name} is a map, of which a day has no greatest value")
+        is_flag = isinstance(kind, (T.BooleanType, T.ByteType, T.ShortType, T.NullType))
+        declared.setdefault(name, INT if is_flag else kind)
     if problems:
         raise InputError("; ".join(problems))
 
     if {field.name: field.dataType for field in frame.schema} == declared:
-        return frame if frame.columns == list(declared) else frame.select(*declared)
-    renamed = frame.toDF(*map(column_name, frame.columns))
-    return renamed.select(*(renamed[name].cast(kind) for name, kind in declared.items()))
+        return frame if frame.columns == list(declared) else frame.select(*map(quoted, declared))
+    columns = [F.col(quoted(name)).cast(kind).alias(name) for name, kind in declared.items()]
+    return frame.select(columns)
+
+
+def further_columns(frame: DataFrame, table: str) -> list[str]:
+    """The columns of an input table beyond the declared ones."""
+    return [name for name in frame.columns if name not in SCHEMAS[table].names]

@@ -2,44 +2,62 @@
 
 Each table is a Parquet folder. A small JSON record under ``_ledger`` says whether it is whole and
 what it was built from, and is written only after the rows are. One job writes a table at a time.
+
+A table that is derived from itself is written once, to the other of its two folders, and the
+record then switches over. Whenever the folder with the table's name does not hold just the current
+rows, it also holds a note that makes other Parquet readers fail, and not return old rows.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, fields, replace
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cohortline.sources.files import OwnFolder, SharedPath
+from cohortline.sources.files import SharedPath
 from cohortline.sources.scratch import scratch_path
 
 CHANGE = "change_number"
+_OUTDATED = "outdated-until-published.parquet"
 
 
 class StoreError(RuntimeError):
     """A stored table is absent, incomplete or unfit for what was asked of it."""
 
 
+@dataclass(frozen=True)
+class Origin:
+    """What a table's rows were made from.
+
+    ``stamp`` identifies all inputs and parameters, and ``basis`` all but the delivered records.
+    Of those, the table covers the number ``records`` that were loaded before the date ``until``.
+    ``batch`` is the number of the last delivery that was merged in.
+    """
+
+    stamp: str | None = None
+    basis: str | None = None
+    until: str | None = None
+    records: int | None = None
+    batch: int | None = None
+
+
 @dataclass(frozen=True)
 class TableRecord:
     """What the ledger knows about one table.
 
-    ``size`` is set only while the table is whole, and ``stamp`` identifies the inputs and
-    parameters behind its rows. ``staged`` names the finished copy that is about to replace it.
-    ``changes`` counts the upserts that lie beside it, and ``batch`` is the last delivery in it.
+    ``size`` is set only while the table is whole. ``changes`` counts the upserts that lie beside
+    its rows, and ``in_spare`` tells whether these are in the table's second folder.
     """
 
     schema: dict[str, Any]
+    origin: Origin = Origin()
     size: int | None = None
-    stamp: str | None = None
-    staged: str | None = None
+    in_spare: bool = False
     changes: int = 0
     changes_size: int = 0
-    batch: int | None = None
 
     @property
     def fields(self) -> StructType:
@@ -76,23 +94,35 @@ class TableStore:
 
     def read_with_changes(self, name: str) -> tuple[DataFrame, DataFrame | None]:
         """A whole table and, if there are any, its appended rows with their ``change_number``."""
-        record = self._record(name)
-        if not self._is_whole(name, record):
+        record = self.whole_record(name)
+        if record is None:
             raise StoreError(f"{self.path(name)} is absent or incomplete; rerun the job behind it")
         rows, changes = self._scan(name, record), None
         if record.changes:
-            folder = self.path(f"{name}/_changes")
+            folder = self.path(f"{_folder(name, record.in_spare)}/_changes")
             reader = self.spark.read.schema(record.fields.add(CHANGE, "integer"))
             recorded = (f"{folder}/{CHANGE}={number}" for number in range(1, record.changes + 1))
             changes = reader.option("basePath", folder).parquet(*recorded)
         return rows, changes
 
-    def resume(self, name: str) -> TableRecord | None:
-        """Finish a rewrite that was interrupted, and return the record if the table is whole."""
+    def whole_record(self, name: str) -> TableRecord | None:
+        """The record of a table, if the table is whole."""
         record = self._record(name)
-        if record and record.staged:
-            return self._publish(name, record)
-        return record if self._is_whole(name, record) else None
+        if record is None or record.size is None:
+            return None
+        size, appended = self._sizes(name, record)
+        return record if size == record.size and appended >= record.changes_size else None
+
+    def tables_with(self, column: str) -> list[str]:
+        """The names of all tables, whole or not, that have a column."""
+        entries = (name for name in self._at("_ledger").names() if name.endswith(".json"))
+        names = sorted(entry.removesuffix(".json") for entry in entries)
+        records = zip(names, map(self._record, names))
+        return [name for name, record in records if record and column in record.fields.names]
+
+    def has_spare(self, name: str) -> bool:
+        """Whether the second folder of a table is in use, so that some old rows lie in either."""
+        return self._at(_folder(name, in_spare=True)).exists()
 
     def begin(self, name: str, schema: StructType) -> TableRecord:
         """Record that a table is being written. A folder the ledger does not know is refused."""
@@ -100,68 +130,62 @@ class TableStore:
             raise StoreError(f"{self.path(name)} holds files that this library did not write")
         return self._keep(name, TableRecord(schema.jsonValue()))
 
-    def write(self, name: str, rows: DataFrame, batch: int | None = None) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, origin: Origin = Origin()) -> DataFrame:
         """Store ``rows`` as the table, in place of an earlier one, and return the stored table."""
-        record = replace(self.begin(name, rows.schema), batch=batch)
+        record = replace(self.begin(name, rows.schema), origin=origin)
         self._save(name, rows)
         return self._scan(name, self._finish(name, record))
 
-    def certify(self, name: str, stamp: str) -> None:
+    def certify(self, name: str, origin: Origin) -> None:
         """Record what a table was built from, once it has been written and checked."""
-        self._keep(name, replace(self._record(name), stamp=stamp))
+        self._keep(name, replace(self._record(name), origin=origin))
 
     def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and its changes by rows that were derived from them.
-
-        The rows are written aside first, so that a stop while they are published loses nothing.
-        """
-        staged = f"_staging/{name}-{uuid4().hex}"
-        folder = OwnFolder(self.spark, self.path(staged))
-        try:
-            self._save(staged, rows)
-        except Exception:
-            folder.remove()
-            raise
+        """Replace a table and its changes, all at once, by rows that were derived from them."""
         old = self._record(name)
-        new = TableRecord(rows.schema.jsonValue(), stamp=old.stamp, staged=staged, batch=old.batch)
-        published = self._publish(name, self._keep(name, new))
-        folder.remove()
-        return self._scan(name, published)
+        new = TableRecord(rows.schema.jsonValue(), old.origin, in_spare=not old.in_spare)
+        self._save(_folder(name, new.in_spare), rows)
+        if new.in_spare:
+            self._mark_outdated(name)
+        return self._scan(name, self._finish(name, new))
 
-    def append(self, name: str, rows: DataFrame, batch: int | None = None) -> TableRecord:
+    def append(self, name: str, rows: DataFrame, origin: Origin = Origin()) -> TableRecord:
         """Store ``rows`` as the table's next change, or as the table if there is none yet."""
-        record = self.resume(name)
+        record = self.whole_record(name)
         if record is None:
             if (lost := self._record(name)) and lost.size is not None:
                 raise StoreError(f"{self.path(name)} has lost or gained files since it was written")
-            self.write(name, rows, batch)
+            self.write(name, rows, origin)
             return self._record(name)
         if rows.schema.simpleString() != record.fields.simpleString():
             raise StoreError(f"the new rows do not have the columns of {self.path(name)}")
 
         number = record.changes + 1
-        change = f"{name}/_changes/{CHANGE}={number}"
+        change = f"{_folder(name, record.in_spare)}/_changes/{CHANGE}={number}"
         self._save(change, rows)
+        self._mark_outdated(name)
         size = record.changes_size + self._at(change).size()
-        changed = replace(record, stamp=None, changes=number, changes_size=size, batch=batch)
-        return self._keep(name, changed)
+        return self._keep(name, replace(record, origin=origin, changes=number, changes_size=size))
 
-    def _publish(self, name: str, record: TableRecord) -> TableRecord:
-        self._save(name, self._scan(record.staged, record))
-        return self._finish(name, record)
+    def _mark_outdated(self, name: str) -> None:
+        self._at(f"{name}/{_OUTDATED}").create("These rows are not current. Publish the table.\n")
 
     def _finish(self, name: str, record: TableRecord) -> TableRecord:
-        return self._keep(name, replace(record, size=self._at(name).size(), staged=None))
+        size, _ = self._sizes(name, record)
+        return self._keep(name, replace(record, size=size))
 
-    def _is_whole(self, name: str, record: TableRecord | None) -> bool:
-        if record is None or record.size is None:
-            return False
-        appended = self._at(f"{name}/_changes").size()
-        return self._at(name).size() - appended == record.size and appended >= record.changes_size
+    def _sizes(self, name: str, record: TableRecord) -> tuple[int, int]:
+        """The bytes of a table's own files and of its changes."""
+        folder = _folder(name, record.in_spare)
+        appended, note = (self._at(f"{folder}/{part}").size() for part in ("_changes", _OUTDATED))
+        return self._at(folder).size() - appended - note, appended
 
     def _record(self, name: str) -> TableRecord | None:
-        fields = self.note(name)
-        return TableRecord(**fields) if fields else None
+        noted = self.note(name)
+        if not isinstance(noted, dict) or "schema" not in noted:
+            return None
+        noted["origin"] = Origin(**noted.get("origin", {}))
+        return TableRecord(*(noted.get(field.name, field.default) for field in fields(TableRecord)))
 
     def _keep(self, name: str, record: TableRecord) -> TableRecord:
         self.set_note(name, asdict(record))
@@ -171,7 +195,12 @@ class TableStore:
         return SharedPath(self.spark, self.path(name))
 
     def _scan(self, name: str, record: TableRecord) -> DataFrame:
-        return self.spark.read.schema(record.fields).parquet(self.path(name))
+        reader = self.spark.read.schema(record.fields).option("pathGlobFilter", "part-*")
+        return reader.parquet(self.path(_folder(name, record.in_spare)))
 
     def _save(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self.path(name))
+
+
+def _folder(name: str, in_spare: bool) -> str:
+    return f"_spare/{name}" if in_spare else name

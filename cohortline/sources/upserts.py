@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortline.sources.store import CHANGE, TableStore
+from cohortline.operators.joins import KeySet
+from cohortline.sources.store import CHANGE, Origin, TableStore
 
 # However small they are, this many upserts are folded in, to keep the number of files in check.
 MOST_CHANGES = 1000
@@ -28,10 +29,10 @@ def replacing_keys(*keys: str) -> Merge:
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
         dated = changes.withColumn("_latest", F.max(CHANGE).over(Window.partitionBy(*keys)))
-        latest = dated.where(F.col(CHANGE) == F.col("_latest")).select(stored.columns)
-        changed = changes.select(*(F.col(key).alias(f"changed_{key}") for key in keys)).distinct()
-        same = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in keys]
-        return stored.join(changed, same, "left_anti").unionByName(latest)
+        latest = dated.where(F.col(CHANGE) == F.col("_latest")).drop(CHANGE, "_latest")
+        key = F.struct(*keys)
+        changed = KeySet.of(changes.select(key.alias("_key")).distinct())
+        return changed.drop(stored.withColumn("_key", key)).drop("_key").unionByName(latest)
 
     return merge
 
@@ -43,17 +44,21 @@ def reducing_with(reduce: Callable[[DataFrame], DataFrame]) -> Merge:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The name of a stored table and the rule by which new rows are merged into it."""
+    """The name of a stored table and the rule by which new rows are merged into it.
+
+    With ``sorted_by``, its files are in that order, so that a read of a few values skips most.
+    """
 
     name: str
     merge: Merge
+    sorted_by: tuple[str, ...] = ()
 
-    def upsert(self, store: TableStore, rows: DataFrame, batch: int | None = None) -> None:
+    def upsert(self, store: TableStore, rows: DataFrame, origin: Origin = Origin()) -> None:
         """Merge rows into the table, all or none of them, creating it if need be.
 
-        The number ``batch`` is recorded in the same step that makes the rows count.
+        The table's new ``origin`` is recorded in the same step that makes the rows count.
         """
-        record = store.append(self.name, rows, batch)
+        record = store.append(self.name, self._in_order(rows), origin)
         if record.changes_size >= record.size or record.changes >= MOST_CHANGES:
             self.compact(store)
 
@@ -62,8 +67,22 @@ class KeyedTable:
         stored, changes = store.read_with_changes(self.name)
         return stored if changes is None else self.merge(stored, changes)
 
+    def rewrite(self, store: TableStore, rows: DataFrame) -> DataFrame:
+        """Replace the table by rows that were derived from it."""
+        return store.rewrite(self.name, self._in_order(rows))
+
     def compact(self, store: TableStore) -> None:
-        """Fold all upserts into the table's own files, so that any Parquet reader sees them."""
-        record = store.resume(self.name)
+        """Fold all upserts into the table, in one write."""
+        record = store.whole_record(self.name)
         if record and record.changes:
-            store.rewrite(self.name, self.read(store))
+            self.rewrite(store, self.read(store))
+
+    def publish(self, store: TableStore) -> None:
+        """Leave the current rows as plain Parquet under the table's name, for any other reader."""
+        self.compact(store)
+        record = store.whole_record(self.name)
+        if record and record.in_spare:
+            store.rewrite(self.name, store.read(self.name))
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self.sorted_by) if self.sorted_by else rows

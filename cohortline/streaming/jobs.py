@@ -13,14 +13,13 @@ from cohortline.columns import FIRST_POSITIVE, PERSON_DAY
 from cohortline.functions.dates import week_start
 from cohortline.operators import events, infections
 from cohortline.operators.cohort import with_index_date
-from cohortline.operators.joins import broadcast_if_small
 from cohortline.operators.measurements import daily_max_measurement
-from cohortline.operators.persons import restrict_to_persons
 from cohortline.operators.rows import stack
 from cohortline.operators.timeline import collapse_person_day
 from cohortline.plans.study import Study
+from cohortline.sources.scratch import snapshot
 from cohortline.sources.upserts import KeyedTable, reducing_with, replacing_keys
-from cohortline.streaming.runtime import StreamTarget
+from cohortline.streaming.runtime import StreamTarget, rows_for
 
 INDEX_DATES = KeyedTable("live_index_dates", reducing_with(events.earliest_evidence))
 QUALITATIVE_DAYS = KeyedTable("live_qualitative_days", reducing_with(collapse_person_day))
@@ -30,21 +29,35 @@ WEEKLY_POSITIVITY = KeyedTable("live_positivity", replacing_keys("data_partner_i
 ADMISSIONS = KeyedTable("live_admissions", replacing_keys("person_id", "admission_date"))
 
 
-def _their_sites(study: Study, batch: DataFrame) -> DataFrame:
-    """The sites of a batch's persons. Unless the batch is huge, other persons are not shuffled."""
-    persons = broadcast_if_small(batch.select("person_id").distinct())
-    return restrict_to_persons(study.person_sites, persons)
+def _journal(table: KeyedTable, *order: str) -> KeyedTable:
+    return KeyedTable(f"{table.name}_journal", reducing_with(lambda rows: rows.distinct()), order)
+
+
+_EVIDENCE_JOURNAL = _journal(FIRST_REINFECTIONS, "person_id")
+_TEST_DAY_JOURNAL = _journal(WEEKLY_POSITIVITY, "week", "person_id")
+_ADMISSION_JOURNAL = _journal(ADMISSIONS, "person_id")
+LIVE_TABLES = (
+    *(INDEX_DATES, QUALITATIVE_DAYS, LAB_MAXIMA, FIRST_REINFECTIONS, WEEKLY_POSITIVITY, ADMISSIONS),
+    *(_EVIDENCE_JOURNAL, _TEST_DAY_JOURNAL, _ADMISSION_JOURNAL),
+)
+
+
+def _sorted_sites(study: Study) -> DataFrame:
+    """Every person's site, written once in the order of the ids for all batches to look up."""
+    return snapshot(study.person_sites.orderBy("person_id"), "person-sites")
 
 
 def track_index_dates(
     study: Study, target: StreamTarget, measurement: DataFrame, conditions: DataFrame
 ) -> StreamingQuery:
     """Keep a register of members and their first dates. A late record moves a date back."""
+    sites = _sorted_sites(study)
 
     def changes(found: DataFrame) -> DataFrame:
-        return events.index_dates(found, _their_sites(study, found), study.sites)
+        return events.index_dates(found, rows_for(sites, found, "person_id"), study.sites)
 
-    return target.start(INDEX_DATES, study.vocabulary.evidence(measurement, conditions), changes)
+    evidence = study.vocabulary.evidence(measurement, conditions)
+    return target.start(study, INDEX_DATES, evidence, changes)
 
 
 def track_qualitative_days(
@@ -53,18 +66,19 @@ def track_qualitative_days(
     """Keep the members' daily test flags current. A flag that became 1 stays 1."""
 
     def changes(flagged: DataFrame) -> DataFrame:
-        return study.of_members(collapse_person_day(flagged))
+        return study.of_members(flagged, collapse_person_day)
 
-    return target.start(QUALITATIVE_DAYS, study.vocabulary.result_flags(measurement), changes)
+    results = study.vocabulary.result_flags(measurement)
+    return target.start(study, QUALITATIVE_DAYS, results, changes)
 
 
 def track_lab_maxima(study: Study, target: StreamTarget, measurement: DataFrame) -> StreamingQuery:
     """Keep the members' highest daily lab values current, each with its own unit."""
 
     def changes(values: DataFrame) -> DataFrame:
-        return study.of_members(daily_max_measurement(values))
+        return study.of_members(values, daily_max_measurement)
 
-    return target.start(LAB_MAXIMA, study.vocabulary.lab_values(measurement), changes)
+    return target.start(study, LAB_MAXIMA, study.vocabulary.lab_values(measurement), changes)
 
 
 def track_first_reinfections(
@@ -75,10 +89,11 @@ def track_first_reinfections(
     An index that moves back can turn a test seen long ago into the reinfection, so the persons
     of each batch are assessed again on all their evidence.
     """
+    sites = _sorted_sites(study)
 
     def changes(found: DataFrame) -> DataFrame:
-        known = target.recall(FIRST_REINFECTIONS, found.distinct(), "person_id")
-        members = events.index_dates(known, _their_sites(study, found), study.sites)
+        known = target.recall(_EVIDENCE_JOURNAL, found.distinct())
+        members = events.index_dates(known, rows_for(sites, found, "person_id"), study.sites)
         return infections.first_reinfections(
             with_index_date(members, study.config),
             known.select("person_id", F.col(FIRST_POSITIVE).alias("date")),
@@ -86,7 +101,7 @@ def track_first_reinfections(
         )
 
     evidence = study.vocabulary.evidence(measurement, conditions)
-    return target.start(FIRST_REINFECTIONS, evidence, changes)
+    return target.start(study, FIRST_REINFECTIONS, evidence, changes)
 
 
 def track_weekly_positivity(
@@ -97,14 +112,18 @@ def track_weekly_positivity(
     The site-weeks of each batch are counted again from their distinct test days, so a result
     that is sent twice counts once.
     """
-    site_week = F.struct("data_partner_id", week_start("date").alias("week_start"))
+    sites = _sorted_sites(study)
+    site_week = F.struct("data_partner_id", "week").alias("cell")
 
     def changes(tests: DataFrame) -> DataFrame:
-        days = collapse_person_day(tests).join(_their_sites(study, tests), "person_id", "left")
-        known = target.recall(WEEKLY_POSITIVITY, days.withColumn("cell", site_week), "cell")
-        return infections.positivity_by_week(collapse_person_day(known.drop("cell")))
+        days = collapse_person_day(tests).withColumn("week", F.unix_date(week_start("date")))
+        days = days.join(rows_for(sites, tests, "person_id"), "person_id", "left")
+        weeks = target.recall(_TEST_DAY_JOURNAL, days).select("*", site_week)
+        known = weeks.join(days.select(site_week).distinct(), "cell", "left_semi")
+        return infections.positivity_by_week(collapse_person_day(known.drop("cell", "week")))
 
-    return target.start(WEEKLY_POSITIVITY, study.vocabulary.outcomes_of_tests(measurement), changes)
+    outcomes = study.vocabulary.outcomes_of_tests(measurement)
+    return target.start(study, WEEKLY_POSITIVITY, outcomes, changes)
 
 
 def track_admissions_after_positive(
@@ -118,11 +137,11 @@ def track_admissions_after_positive(
     admitted = F.col("admitted")
 
     def changes(days: DataFrame) -> DataFrame:
-        known = target.recall(ADMISSIONS, days.distinct(), "person_id")
+        known = target.recall(_ADMISSION_JOURNAL, days.distinct())
         stays, tests = (known.where(kind).select(*PERSON_DAY) for kind in (admitted, ~admitted))
         return infections.link_admissions(stays, tests, window_days)
 
     positives = study.vocabulary.positive_tests(measurement)
     kinds = {True: infections.admission_days(visits), False: positives}
     days = stack(rows.withColumn("admitted", F.lit(kind)) for kind, rows in kinds.items())
-    return target.start(ADMISSIONS, events.dated(days), changes)
+    return target.start(study, ADMISSIONS, events.dated(days), changes)

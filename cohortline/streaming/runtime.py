@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortline.operators.joins import broadcast_if_small
+from cohortline.operators.joins import KeySet, Lookup
+from cohortline.plans.output import Withdrawals
+from cohortline.plans.study import Study
 from cohortline.sources.schemas import SCHEMAS
 from cohortline.sources.store import TableStore
-from cohortline.sources.upserts import KeyedTable, reducing_with
+from cohortline.sources.upserts import KeyedTable
 
 
 def read_stream(
@@ -24,6 +26,16 @@ def read_stream(
     return reader.parquet(folder)
 
 
+def rows_for(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a table that is sorted by an integer key, for the keys of a batch.
+
+    A few keys become a filter in the scan, which then skips most of the files' pages.
+    """
+    keys = batch.select(key).distinct()
+    listed = Lookup.of(keys)
+    return KeySet.of(keys).keep(table) if listed.rows is None else listed.keep(table, key)
+
+
 @dataclass(frozen=True)
 class StreamTarget:
     """The output folder of a stream, which also holds its checkpoint and its journal.
@@ -36,11 +48,22 @@ class StreamTarget:
     every: str | None = None
 
     def start(
-        self, table: KeyedTable, rows: DataFrame, changes: Callable[[DataFrame], DataFrame]
+        self,
+        study: Study,
+        table: KeyedTable,
+        rows: DataFrame,
+        changes: Callable[[DataFrame], DataFrame],
     ) -> StreamingQuery:
-        """Upsert into ``table`` the ``changes`` that each micro-batch of ``rows`` brings."""
+        """Upsert into ``table`` the ``changes`` that each micro-batch of ``rows`` brings.
+
+        The persons of withdrawn sites are left out, also if they withdrew after the start.
+        """
 
         def apply(batch: DataFrame, _number: int) -> None:
+            withdrawals = Withdrawals.of(self.store)
+            if withdrawals.sites:
+                person = study.inputs.reopened().unfiltered("person")
+                batch = withdrawals.persons(person).drop(batch)
             try:
                 table.upsert(self.store, changes(batch.persist()))
             finally:
@@ -54,12 +77,10 @@ class StreamTarget:
             .start()
         )
 
-    def recall(self, table: KeyedTable, rows: DataFrame, key: str) -> DataFrame:
-        """Add distinct ``rows`` to a table's journal, and return all it holds for their keys.
+    def recall(self, journal: KeyedTable, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a journal, and return all it holds for their first sort key.
 
         A journal keeps the narrow facts that a later record may make relevant.
         """
-        journal = KeyedTable(f"{table.name}_journal", reducing_with(DataFrame.distinct))
         journal.upsert(self.store, rows)
-        keys = broadcast_if_small(rows.select(key).distinct())
-        return journal.read(self.store).join(keys, key, "left_semi")
+        return rows_for(journal.read(self.store), rows, journal.sorted_by[0])

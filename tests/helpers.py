@@ -15,15 +15,14 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.definitions import definition
-from cohortline.sources.schemas import SCHEMAS
 
 
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).to_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
@@ -63,6 +62,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
                 assert _same(got, wanted), f"{name} is not {wanted}: {actual[row:][:1].to_pylist()}"
 
 
+def assert_rows(actual: DataFrame, rows: list[tuple]) -> None:
+    """The frame has these rows, in any order."""
+    found = actual.toArrow()
+    named = [dict(zip(found.column_names, row, strict=True)) for row in rows]
+    assert_same_rows(found, pa.Table.from_pylist(named, found.schema))
+
+
 def by_key(frame: DataFrame, *keys: str) -> dict:
     """The rows of a frame by their key, or tuple of keys, which must be unique."""
     rows = frame.collect()
@@ -78,6 +84,22 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run a frame and add up the rows that all its shuffles wrote."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        written, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def data_files(folder: str) -> set[str]:
     """The Parquet files below a folder. Spark never uses a file name twice."""
     return {str(path) for path in Path(folder).rglob("part-*.parquet")}

@@ -19,7 +19,7 @@ from cohortline.plans.refresh import refresh_cohort
 from cohortline.plans.stages import PERSON_STAGES, STAGES
 from cohortline.plans.withdrawal import site_withdrawal, withdraw_sites
 from cohortline.sources.deliveries import Delivery
-from cohortline.sources.schemas import InputError
+from cohortline.sources.schemas import SCHEMAS, InputError
 from cohortline.sources.store import StoreError
 from tests.helpers import assert_same_rows, data_files, defined, failing, run_sql
 from tests.records import Records
@@ -122,6 +122,15 @@ def test_added_measure_equals_a_fresh_study_and_keeps_unaffected_stages(spark, s
     assert_same_rows(store.read("patient_summary"), fresh.patient_summary)
 
 
+def test_measures_added_in_turn_both_outlast_the_next_build(spark, source, store):
+    schema = SCHEMAS["concept_sheets"][:4].toDDL()
+    for prefix in ("FIRST", "SECOND"):
+        row = literal_table(spark, [("Ferritin", prefix, "measurement", "post")], schema)
+        build.add_sheet_rows(spark, source, store.root, row)
+    assert not rebuilt(build.resume_study(spark, source, store.root))
+    assert {"first_unit", "second_unit"} <= set(store.read("patient_summary").columns)
+
+
 def test_trial_keeps_whole_histories_of_about_the_share(spark, sample):
     trial = build.study_trial_sample(spark, sample).collect()
     full = run_sql(
@@ -160,7 +169,7 @@ def test_withdrawal_removes_a_site_once_and_for_all(spark, source, first_build,
 def test_nothing_is_reused_or_refreshed_after_a_stopped_withdrawal(spark, source, store):
     study = Study.of(spark, source)
     site = store.read("confirmed_cohort").first().data_partner_id
-    with failing(TableStore, "_publish"):
+    with failing(TableStore, "_finish"):
         withdraw_sites(store, study.table("person"), [site])
     assert not build.StudyBuild(study, store.root).stored_study().stored_at
     with pytest.raises(StoreError, match="stopped midway"):

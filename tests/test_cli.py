@@ -33,13 +33,14 @@ def test_list_names_each_report_with_its_purpose(capsys):
     assert "survival_curves: Kaplan-Meier survival" in capsys.readouterr().out
 
 
-def test_withdrawn_site_stays_out_of_later_reports(folders):
-    main(["build", *folders])
-    assert persons_in(folders, "patient_summary") == [1, 2]
-    main(["withdraw", *folders, "2"])
-    main(["report", *folders, "cohort_index_dates"])
-    assert persons_in(folders, "patient_summary") == [1]
-    assert persons_in(folders, "cohort_index_dates") == [1]
+def test_release_has_pseudonyms_and_its_keys_lie_elsewhere(folders, tmp_path):
+    secret = tmp_path / "secret"
+    secret.write_text("made up for the test")
+    main(["release", *folders, f"{tmp_path}/shared", folders[1], "--secret-file", str(secret)])
+    assert persons_in(folders, "release_keys") == [1, 2]
+    for name in ("day_facts", "patient_summary"):
+        released = pq.read_table(tmp_path / "shared" / name)
+        assert released.num_rows == 2 and "person_id" not in released.column_names
 
 
 def test_reports_take_their_parameters_from_a_file(folders, tmp_path):
@@ -60,6 +61,7 @@ def test_refresh_and_stream_write_their_tables(folders):
     later.member(3)
     later.write(Path(folders[0]), "later")
     main(["stream", *folders, "index_dates"])
+    main(["publish", *folders])
     assert persons_in(folders, "live_index_dates") == [1, 2, 3]
 
 

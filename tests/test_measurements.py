@@ -119,21 +119,3 @@ def test_pinned_version_replaces_the_current_concepts(spark, study):
     assert [(row.date, row.value) for row in weights.collect()] == [(day(9), 70)]
     pinned = Study(study.inputs, replace(study.config, pin_codesets=True))
     assert by_key(pinned.concept_catalog, "concept_set_name")["Weight"].codeset_id == 9
-
-
-def test_prefixes_that_differ_in_case_or_signs_feed_one_column(spark, tmp_path):
-    records = Records()
-    records.member(1)
-    records.add("concept_sheets", "Ferritin", "Iron.Store", "measurement", "pre", None, "custom")
-    records.add("concept_sheets", "Creatinine", "IRON STORE", "measurement", "pre", None, "custom")
-    records.lab(1, 0, r.FERRITIN, 200.0)
-    records.lab(1, 0, r.CREATININE, 1.0)
-    [row] = Study.of(spark, records.write(tmp_path)).quantitative_days.collect()
-    assert (row.iron_store, row.iron_store_unit) == (200, "ng/mL")
-
-
-def test_prefix_may_not_take_a_reserved_column(spark, tmp_path):
-    records = Records()
-    records.add("concept_sheets", "Ferritin", "DATE", "measurement", "pre", None, "custom")
-    with pytest.raises(ValueError, match="date"):
-        tables.quantitative_days(spark, records.write(tmp_path))

@@ -17,7 +17,7 @@ from cohortline.operators.infections import split_into_episodes
 from cohortline.operators.persons import distinct_persons, sample_persons
 from cohortline.operators.rows import literal_table
 from cohortline.operators.visits import merge_stays
-from tests.helpers import assert_same_rows, plan_of, settings
+from tests.helpers import assert_same_rows, plan_of, settings, shuffled_rows
 from tests.records import INDEX, day
 
 MANY_TASKS = {
@@ -38,18 +38,37 @@ def skewed(spark):
 def test_spread_join_equals_a_plain_join(spark, skewed, how):
     side = literal_table(spark, [(7, "a"), (7, "b"), (4, "c"), (None, "d")], "key long, tag string")
     with settings(spark, MANY_TASKS | {joins.HOT_KEY_ROWS[0]: "500"}):
-        assert joins.hot_keys(skewed, "key") == {7: 17, None: 16}
+        assert dict(zip(*joins.hot_keys(skewed, "key").to_pydict().values())) == {7: 17, None: 16}
         assert_same_rows(joins.spread_join(skewed, side, "key", how), skewed.join(side, "key", how))
 
 
 def test_spread_join_gives_no_task_a_whole_hot_key(spark, skewed):
     tuned = {joins.HOT_KEY_ROWS[0]: "500", "spark.sql.shuffle.partitions": "32"}
     with settings(spark, MANY_TASKS | tuned):
-        joined = joins.spread_join(skewed, spark.range(100).toDF("key"), "key", "left")
+        joined = joins.spread_join(skewed.coalesce(1), spark.range(100).toDF("key"), "key", "left")
         tasks = Counter(joined.select(F.spark_partition_id()).toArrow()[0].to_pylist())
     assert max(tasks.values()) < 3000
 
 
+def test_every_hot_key_is_salted_and_so_is_a_stream(spark):
+    facts = spark.range(6000).withColumn("key", F.col("id") % 2000)
+    with settings(spark, {joins.HOT_KEY_ROWS[0]: "2"}):
+        assert joins.hot_keys(facts, "key").num_rows == 2000
+    stream = spark.readStream.format("rate").load().withColumnRenamed("value", "key")
+    assert "_salt" in plan_of(joins.spread_join(stream, facts, "key", "inner"))
+
+
+@pytest.mark.parametrize("limit", ["0", "50", "1000"])
+def test_key_set_equals_plain_joins_and_lets_few_others_through(spark, skewed, limit):
+    ids = spark.range(7, 900, 3).toDF("key")
+    with settings(spark, MANY_TASKS | {joins.BROADCAST_ROWS[0]: limit}):
+        keys = joins.KeySet.of(ids)
+        assert_same_rows(keys.keep(skewed), skewed.join(ids, "key", "left_semi"))
+        assert_same_rows(keys.drop(skewed), skewed.join(ids, "key", "left_anti"))
+        assert shuffled_rows(keys.narrow(skewed)) == 0
+        assert keys.narrow(skewed).where("key > 900").count() < (8000 if limit == "0" else 1000)
+
+
 @pytest.mark.parametrize(
     ("copies", "limit", "broadcast"),
     [(1, 4, True), (1, 3, False), (5000, 20_000, True), (5000, 19_999, False)],

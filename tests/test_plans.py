@@ -8,8 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortline import Study
+from cohortline.feasibility.concept_sets import approx_set_overlaps
+from cohortline.operators.joins import BROADCAST_ROWS
 from cohortline.operators.timeline import merge_domain_facts
-from tests.helpers import plan_of, settings
+from cohortline.quality.integrity import events_after_death
+from cohortline.sources.scratch import snapshot
+from cohortline.streaming.runtime import rows_for
+from tests.helpers import assert_same_rows, plan_of, settings, shuffled_rows
 
 
 @pytest.fixture(autouse=True)
@@ -37,8 +42,9 @@ def test_day_facts_need_no_outer_merge_and_no_range_join(sample_study):
 
 
 @pytest.mark.parametrize("table", ["confirmed_cohort", "day_facts"])
-def test_nothing_with_a_row_per_patient_is_broadcast(sample_study, table):
-    broadcasts = steps(plan_of(getattr(sample_study, table).select("*")), "BroadcastExchange")
+def test_no_row_per_patient_is_broadcast_beyond_the_limit(spark, sample, table):
+    with settings(spark, {BROADCAST_ROWS[0]: "1000"}):
+        broadcasts = steps(plan_of(getattr(Study.of(spark, sample), table)), "BroadcastExchange")
     assert broadcasts and not any("person_id" in step for step in broadcasts)
 
 
@@ -60,3 +66,25 @@ def test_huge_record_reaches_the_shuffle_by_person_as_one_row_per_day(spark, sam
     days = merge_domain_facts(theirs).count()
     assert study.table("measurement").where(F.col("person_id") == person).count() > 50 * days
     assert all(table.count() <= days for table in theirs)
+
+
+def test_day_facts_scan_the_visits_once(sample_study):
+    scans = steps(plan_of(sample_study.day_facts.select("*")), "Scan")
+    assert sum("microvisits" in scan for scan in scans) == 1
+
+
+def test_only_the_records_of_the_dead_are_shuffled(spark, sample_study):
+    records = sample_study.table("microvisits").count()
+    assert shuffled_rows(events_after_death(spark, sample_study)) < records / 2
+
+
+def test_pairs_of_sets_are_formed_after_the_last_shuffle(spark, sample_study):
+    in_blocks = approx_set_overlaps(spark, sample_study, block_sets=7)
+    above_shuffles = plan_of(in_blocks).partition("Exchange")[0]
+    assert above_shuffles.count("Generate") == 2
+    assert_same_rows(in_blocks, approx_set_overlaps(spark, sample_study))
+
+
+def test_a_small_batch_looks_its_keys_up_inside_the_scan(spark):
+    journal = snapshot(spark.range(1000), "journal").distinct()
+    assert "In(id, [3,4,5])" in plan_of(rows_for(journal, spark.range(3, 6), "id"))

@@ -3,16 +3,29 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cohortline import Study, StudyConfig, TableStore
+from cohortline.operators.joins import BROADCAST_ROWS
 from cohortline.plans import refresh, tables
+from cohortline.plans.build import StudyBuild, study_build
 from cohortline.plans.refresh import CURRENT_COHORT, CURRENT_DAY_FACTS
-from cohortline.sources.deliveries import DELIVERY_CUTOFFS, split_at
+from cohortline.plans.stages import PERSON_STAGES, STAGES
+from cohortline.sources.deliveries import DELIVERY_CUTOFFS, Delivery, split_at
 from cohortline.sources.store import StoreError
-from tests.helpers import assert_same_rows, by_key, data_files, defined, failing
-from tests.records import Records
+from tests.helpers import (
+    assert_same_rows,
+    by_key,
+    data_files,
+    defined,
+    failing,
+    settings,
+    shuffled_rows,
+)
+from tests.records import CRP, Records
 
 FIRST, SECOND, THIRD = split_at(DELIVERY_CUTOFFS)
 
@@ -55,6 +68,7 @@ def two_deliveries(tmp_path_factory) -> str:
     records.load_date = date(2022, 6, 1)
     records.diagnosis(2, 0)
     records.result(3, -400)
+    records.lab(3, 1, CRP, None, 5.0, "new unit")
     return records.write(tmp_path_factory.mktemp("deliveries"))
 
 
@@ -64,6 +78,10 @@ def test_cohort_refresh_survives_a_stop_and_ignores_a_repeat(spark, two_deliveri
     assert by_key(CURRENT_COHORT.read(store), "person_id")[1].date_of_birth is None
     with pytest.raises(StoreError, match="needs delivery 2"):
         refresh.refresh_cohort(store, study, THIRD)
+    with pytest.raises(StoreError, match="would lack the loads from 2022-01-01 to 2023-01-01"):
+        refresh.refresh_cohort(store, study, Delivery(2, THIRD.since))
+    with pytest.raises(StoreError, match="already has"):
+        refresh.refresh_cohort(store, study, Delivery(2, until=date(2021, 1, 1)))
     with pytest.raises(StoreError, match="as_of"):
         refresh.refresh_cohort(store, Study(study.inputs, StudyConfig(as_of=date.max)), SECOND)
 
@@ -100,3 +118,64 @@ def test_day_facts_refresh_writes_only_the_delivered_persons(spark, two_deliveri
     assert files < data_files(store.root)
     _, changes = store.read_with_changes("day_facts")
     assert {row.person_id for row in changes.collect()} == {2, 3}
+
+
+def test_refreshed_study_equals_a_fresh_build_and_reports_read_it(spark, two_deliveries):
+    study, store = Study.of(spark, two_deliveries), TableStore(spark)
+    study_build(spark, refresh.as_delivered(study, FIRST), store.root)
+    assert StudyBuild(study, store.root).stored_study().stored_at.keys() == {"concept_catalog"}
+    with pytest.raises(StoreError, match="would lack"):
+        refresh.refresh_study(store, study, THIRD)
+
+    with failing(refresh, "unit_inventory"):
+        refresh.refresh_study(store, study, SECOND)
+    refresh.refresh_study(store, study, SECOND)
+    files = data_files(store.root)
+    refresh.refresh_study(store, study, SECOND)
+    assert data_files(store.root) == files
+
+    stored = StudyBuild(study, store.root).stored_study()
+    assert len(stored.stored_at) == len(STAGES)
+    for stage in PERSON_STAGES:
+        assert_same_rows(getattr(stored, stage.name), getattr(study, stage.name))
+
+
+def test_refresh_does_not_vouch_for_changes_outside_its_delivery(spark, tmp_path):
+    records, store = Records(), TableStore(spark)
+    records.member(1)
+    study = Study.of(spark, records.write(tmp_path))
+    refresh.refresh_cohort(store, study, FIRST)
+    assert "confirmed_cohort" in StudyBuild(study, store.root).stored_study().stored_at
+    records.result(1, -5)
+    records.write(tmp_path, "backdated")
+    refresh.refresh_cohort(store, study, SECOND)
+    assert not StudyBuild(study, store.root).stored_study().stored_at
+
+
+@pytest.mark.parametrize("job", [refresh.refresh_cohort, refresh.refresh_day_facts])
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 35], ids=["ids", "bitmap"])
+def test_the_history_of_untouched_persons_is_hardly_shuffled(spark, tmp_path, job, broadcast_rows):
+    records, untouched, history = Records(), range(100, 1100), range(20)
+    for person in (*range(40), *untouched):
+        records.member(person, location_id=person)
+        records.add("person_location", person)
+        for when in history if person in untouched else ():
+            records.visit(person, when)
+            records.fact(person, when, smoker=1)
+            records.lab(person, when, CRP, None, 5.0)
+    records.load_date = date(2022, 6, 1)
+    for person in range(40):
+        records.visit(person, 1)
+    study, store, shuffled = Study.of(spark, records.write(tmp_path)), TableStore(spark), []
+
+    def measured(writer: DataFrameWriter, path: str) -> None:
+        shuffled[-1] += shuffled_rows(writer._df)
+        writer.save(path, format="parquet")
+
+    tuned = {BROADCAST_ROWS[0]: str(broadcast_rows), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, tuned), mock.patch.object(DataFrameWriter, "parquet", measured):
+        for delivery in (FIRST, SECOND):
+            shuffled.append(0)
+            job(store, study, delivery)
+    build, merge = shuffled
+    assert 0 < merge < 0.05 * build

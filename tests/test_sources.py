@@ -5,7 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
+from urllib.parse import urlparse
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +16,10 @@ from pyspark.sql import functions as F
 from cohortline import Inputs, TableStore
 from cohortline.operators.concepts import stack_concept_sheets
 from cohortline.operators.rows import literal_table
-from cohortline.operators.timeline import prepared_days, stack_day_tables
-from cohortline.sources.inputs import load_table
+from cohortline.operators.timeline import prepared_days
+from cohortline.sources.inputs import load_table, stack_day_tables
 from cohortline.sources.schemas import SCHEMAS, InputError, conform
-from cohortline.sources.scratch import CHECKPOINT_SETTING, shared_folder, snapshot
+from cohortline.sources.scratch import CHECKPOINT_SETTING, shared_folder, snapshot, supersede
 from cohortline.sources.store import StoreError
 from cohortline.sources.upserts import KeyedTable, replacing_keys
 from tests.helpers import assert_same_rows, data_files, failing
@@ -28,13 +31,13 @@ TABLE = KeyedTable("table", replacing_keys("id"))
 def test_compatible_types_and_spellings_are_cast_to_the_declared_ones(spark):
     stored = literal_table(
         spark,
-        [("unused", True, 5, datetime(2021, 3, 1, 23, 59), None)],
+        [("further", True, 5, datetime(2021, 3, 1, 23, 59), None)],
         "note string, COVID_patient_death boolean, person_id int, death_date timestamp_ntz, "
         "data_extraction_date date",
     )
     deaths = conform(stored, "covid_deaths")
-    assert deaths.schema == SCHEMAS["covid_deaths"]
-    assert deaths.collect() == [(5, INDEX, None, 1)]
+    assert deaths.drop("note").schema == SCHEMAS["covid_deaths"]
+    assert deaths.collect() == [(5, INDEX, None, 1, "further")]
 
 
 def test_every_fault_of_the_inputs_is_named(spark, empty, tmp_path):
@@ -66,7 +69,7 @@ def test_sheets_and_day_tables_that_are_kept_apart_can_be_stacked(sample_study):
         rows = prepared_days(days.where(F.col("source_table") == source))
         tables[source] = rows.select("person_id", "date", *names)
     stacked = conform(stack_day_tables(tables), "domain_days")
-    assert_same_rows(stacked, days.where(F.col("source_table").isin(*flags)))
+    assert_same_rows(stacked, days.where(F.col("source_table").isin(*flags)).drop("ecmo", "imv"))
 
 
 def test_snapshots_lie_in_the_checkpoint_folder(spark):
@@ -74,6 +77,15 @@ def test_snapshots_lie_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in name for name in files)
 
 
+def test_only_a_snapshot_is_freed_when_it_is_superseded(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/own")
+    tables, files = [spark.read.parquet(f"{tmp_path}/own")], []
+    for _ in range(2):
+        files.append(Path(urlparse(tables[-1].inputFiles()[0]).path))
+        tables.append(supersede(tables[-1], tables[-1].where("id > 0"), "numbers"))
+    assert [file.exists() for file in files] == [True, False] and tables[-1].count() == 2
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -119,7 +131,11 @@ def test_small_upserts_leave_the_stored_files_alone_and_the_latest_wins(store):
     with pytest.raises(StoreError, match="has upserts"):
         store.read("table")
 
-    TABLE.compact(store)
+    for step in (lambda _: None, TABLE.compact):
+        step(store)
+        with pytest.raises(pa.ArrowInvalid, match="outdated"):
+            pq.read_table(store.path("table"))
+    TABLE.publish(store)
     assert pq.read_table(store.path("table")).sort_by("id")["value"].to_pylist() == expected
 
 
@@ -127,7 +143,16 @@ def test_upserts_as_large_as_the_table_are_folded_into_it(store):
     upsert(store, range(10), "old")
     upsert(store, range(5, 5000), "new")
     assert stored(store) == ["old"] * 5 + ["new"] * 4995
-    assert {str(Path(name).parent) for name in data_files(store.root)} == {store.path("table")}
+    assert store.read_with_changes("table")[1] is None
+
+
+def test_each_compaction_writes_the_table_once(store):
+    upsert(store, range(2000), "old")
+    for value in ("new", "newer"):
+        upsert(store, range(1), value)
+        with mock.patch.object(store, "_save", wraps=store._save) as save:
+            TABLE.compact(store)
+        assert save.call_count == 1 and stored(store)[:2] == [value, "old"]
 
 
 def test_upsert_does_not_count_until_it_is_recorded(store):
@@ -153,16 +178,15 @@ def test_stop_while_staging_leaves_the_table_as_it_was(store):
     assert stored(store) == ["old"] * 4
 
 
-def test_stop_while_publishing_loses_nothing_even_if_the_old_files_are_gone(store):
+def test_stop_before_switching_over_loses_nothing_even_if_the_new_files_are_bad(store):
     upsert(store, range(40), "old")
-    with failing(TableStore, "_publish"):
+    with failing(TableStore, "_finish"):
         upsert(store, range(10, 5000), "new")
-    for path in data_files(store.path("table")):
+    for path in data_files(store.root) - data_files(store.path("table")):
         Path(path).write_bytes(b"")
-    with pytest.raises(StoreError, match="incomplete"):
-        TABLE.read(store)
-    upsert(store, range(10, 5000), "new")
     assert stored(store) == ["old"] * 10 + ["new"] * 4990
+    TABLE.publish(store)
+    assert pq.read_table(store.path("table")).num_rows == 5000
 
 
 def test_table_with_a_truncated_file_is_neither_read_nor_merged_into(store):

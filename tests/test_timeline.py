@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortline import Study
-from cohortline.operators.timeline import DEATH_IN_WINDOW, IN_ANY_STAY
+from cohortline.columns import DEATH_IN_WINDOW, IN_ANY_STAY
 from cohortline.plans import tables
 from tests import records as r
 from tests.helpers import by_key
