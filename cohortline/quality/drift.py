@@ -1,21 +1,26 @@
 """Finding the weeks in which a site's feed or unit conversion broke.
 
-A site's usual volumes and lab levels are medians over its own weeks, which the broken weeks cannot
-move as long as they are the minority. A week is flagged when a signal is off both by many standard
-errors and by a large factor, so that neither a small site's noise nor a large site's precision
-raises an alarm.
+A site's usual volumes and lab levels are medians, which the broken weeks cannot move as long as
+they are the minority. The network's lab levels count as some further weeks of every site, so a new
+or small site is held against the others, and evidence is also pooled over all labs of a week.
+
+A signal is flagged when it is off both by many standard errors and by a large factor, so that
+neither a small site's noise nor a large site's precision raises an alarm. No week is left out:
+where there is nothing to compare with, or too little to be sure of what looks wrong, the flag is
+null.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from cohortline.functions.dates import each_date, too_early, week_start
 from cohortline.functions.values import flag, is_finite
+from cohortline.operators.joins import broadcast_if_small
 from cohortline.operators.measurements import HARMONIZED_VALUE, RAW_VALUE
 from cohortline.operators.rows import stack
 from cohortline.plans.study import Source, Study
@@ -24,81 +29,72 @@ from cohortline.sources.scratch import snapshot
 
 SITE, WEEK = "data_partner_id", "week_start"
 VOLUME, LAB_LEVEL, UNCONVERTED = "volume", "lab_level", "unconverted"
+ALL_LABS = "all"
+TRIAL_RECORDS = "trial_site_records"
 
-# For normal data, the standard deviation is this many median absolute deviations.
-_DEVIATIONS_PER_MAD = 1.4826
+# For normal data, the standard deviation in median absolute deviations and in quartile ranges.
+_DEVIATIONS_PER_MAD, _DEVIATIONS_PER_IQR = 1.4826, 0.7413
 # Without a floor, any change in a lab that always has the same value would score infinitely.
 _LEAST_LAB_NOISE = 0.01
+_QUARTILES = [0.25, 0.5, 0.75]
 
 
 @dataclass(frozen=True)
 class DriftLimits:
-    """When a week counts as broken, and how much data a score needs."""
+    """A week is broken from ``score`` standard errors and a ``factor`` on.
+
+    The network's levels weigh as ``borrowed_weeks`` of a site's own. One patient, however sick or
+    mistyped, counts for at most ``patient_score`` standard errors.
+    """
 
     score: float = 5.0
     factor: float = 1.8
-    least_weeks: int = 8
-    least_patients: int = 5
-
-
-def _weekly_records(study: Study, table: EventTable) -> DataFrame:
-    """A table's records with their week, unless dated before the study or after their delivery."""
-    timely = ~too_early(table.date, study.config) & (F.col(table.date) <= F.col("load_date"))
-    return study.table(table.name).where(timely).withColumn(WEEK, week_start(table.date))
-
-
-def _robust_deviation(residual: Column, series: WindowSpec) -> Column:
-    return _DEVIATIONS_PER_MAD * F.percentile(F.abs(residual), 0.5).over(series)
+    borrowed_weeks: int = 8
+    patient_score: float = 4.0
 
 
-def _off_by(value: Column, factor: float) -> Column:
-    sizes = F.abs(value), F.abs("expected")
-    return F.greatest(*sizes) >= factor * F.least(*sizes)
+def _off_by(value: Column, usual: Column, factor: float) -> Column:
+    return F.greatest(value, usual) > factor * F.least(value, usual)
 
 
-def _with_flags(scored: DataFrame, signal: str, large: Column, limits: DriftLimits) -> DataFrame:
-    learnt = F.count("*").over(Window.partitionBy(SITE, "subject")) >= limits.least_weeks
-    score = F.when(learnt, F.col("score"))
+def _signal(scored: DataFrame, signal: str, large: Column, limits: DriftLimits) -> DataFrame:
+    """A large deviation is broken if it is sure, and undecided from half that score on."""
+    size = F.abs("score")
+    flagged = F.when(large & (size >= limits.score), 1).when(~large | (size < limits.score / 2), 0)
     return scored.select(
         SITE,
         WEEK,
         F.lit(signal).alias("signal"),
-        F.col("subject").cast("string"),
+        "subject",
         F.col("observed").cast("double"),
         "expected",
-        score.alias("score"),
-        flag((F.abs(score) >= limits.score) & large).alias("flagged"),
+        "score",
+        F.when(F.isnotnull("score"), flagged).alias("flagged"),
     )
 
 
-def weekly_volumes(study: Study) -> DataFrame:
-    """Records per site, table and whole week from the site's first record up to its extract.
+def weekly_volumes(counts: DataFrame) -> DataFrame:
+    """Records per site, ``subject`` and week, from the ``count`` of each person.
 
+    Empty weeks are filled in up to the site's ``run_date``, or without one to its last record.
     ``clustering`` is the number of records that a typical record's patient has that week.
     """
-    records = stack(
-        _weekly_records(study, table).select("person_id", WEEK, F.lit(table.name).alias("subject"))
-        for table in DELIVERED_TABLES
-    )
-    counted = (
-        records.groupBy(records.columns)
-        .count()
-        .join(study.person_sites, "person_id")
-        .transform(study.sites.tag, SITE)
-        .groupBy(SITE, "run_date", "subject", F.col(WEEK).alias("week"))
-        .agg(F.sum("count").alias("records"), F.sum(F.pow("count", 2)).alias("squares"))
+    counted = counts.groupBy(SITE, "run_date", "subject", F.col(WEEK).alias("week")).agg(
+        F.sum("count").alias("records"), F.sum(F.pow("count", 2)).alias("squares")
     )
     following = F.lead("week").over(Window.partitionBy(SITE, "subject").orderBy("week"))
-    gap_end = F.coalesce(F.date_sub(F.least(following, week_start("run_date")), 7), "week")
+    after_last = F.date_add(F.max("week").over(Window.partitionBy(SITE)), 7)
+    gap_end = F.greatest("week", F.date_sub(F.least(following, "open_week"), 7))
     recorded = F.col(WEEK) == F.col("week")
     return (
-        counted.withColumn("gap_end", gap_end)
-        .where(F.col("week") <= F.col("gap_end"))
+        counted.withColumn("open_week", F.coalesce(week_start("run_date"), after_last))
+        .withColumn("gap_end", gap_end)
         .withColumn(WEEK, each_date("week", "gap_end", step_days=7))
         .select(
             SITE,
             WEEK,
             "subject",
+            (F.col(WEEK) < F.col("open_week")).alias("is_over"),
             F.when(recorded, F.col("records")).otherwise(0).alias("observed"),
             F.when(recorded, F.col("squares") / F.col("records")).alias("clustering"),
         )
@@ -106,101 +102,180 @@ def weekly_volumes(study: Study) -> DataFrame:
 
 
 def volume_scores(volumes: DataFrame, limits: DriftLimits) -> DataFrame:
-    """Score each weekly volume against the site's usual share of the other sites' volume.
+    """Score each weekly volume against the site's usual level times the other sites' tide.
 
     An epidemic wave moves all sites and so is expected. Counts are compared as square roots,
     whose noise does not depend on their size, and a surge must exceed what one long stay causes.
+    A week that was not over at extraction, or is a site's only one, has no score.
     """
     series, network = Window.partitionBy(SITE, "subject"), Window.partitionBy("subject", WEEK)
-    observed, level, residual = F.col("observed"), F.col("level"), F.col("residual")
-    others_now, others_usually = (F.sum(part).over(network) - part for part in (observed, level))
-    tide = F.col("tide")
-    one_patient = F.when(residual > 0, F.sqrt("clustering"))
-    noise = F.greatest(_robust_deviation(residual, series), one_patient, F.lit(1.0))
+    whole, residual, tide = F.col("whole"), F.col("residual"), F.col("tide")
+
+    # The tide is a weighted median, so that one large site's fault does not show at the others.
+    level = F.when(whole.isNotNull(), F.avg(whole).over(series))
+    weight = F.ceil(F.sqrt(F.zeroifnull("level")))
+    relative = F.try_divide(F.nullifzero(whole), "level")
+    median = F.percentile(relative, 0.5, weight).over(network)
+    shared = F.when(F.count(relative).over(network) > 2, median)
+
+    usual_error = _DEVIATIONS_PER_MAD * F.percentile(F.abs(residual), 0.5).over(series)
+    noise = F.greatest(usual_error, F.when(residual > 0, F.sqrt("clustering")), F.lit(1.0))
     scored = (
-        volumes.withColumn("level", F.avg(observed).over(series))
-        .withColumn("tide", F.when(others_now > 0, others_now / others_usually).otherwise(1.0))
-        .withColumn("expected", F.percentile(observed / tide, 0.5).over(series) * tide)
-        .withColumn("residual", 2 * (F.sqrt(observed + 3 / 8) - F.sqrt(F.col("expected") + 3 / 8)))
-        .withColumn("score", residual / noise)
+        volumes.withColumn("whole", F.when(F.col("is_over"), F.col("observed")))
+        .withColumn("level", level)
+        .withColumn("tide", F.coalesce(shared, F.lit(1.0)))
+        .withColumn("expected", F.percentile(whole / tide, 0.5).over(series) * tide)
+        .withColumn("residual", 2 * (F.sqrt(whole + 3 / 8) - F.sqrt(F.col("expected") + 3 / 8)))
+        .withColumn("score", F.when(F.count(whole).over(series) > 1, residual / noise))
     )
-    return _with_flags(scored, VOLUME, _off_by(observed, limits.factor), limits)
+    return _signal(scored, VOLUME, _off_by(whole, F.col("expected"), limits.factor), limits)
 
 
-def weekly_labs(study: Study) -> DataFrame:
-    """Per site, concept and week: patients with a number, those with a converted one, quartiles.
+def patient_levels(results: DataFrame, *keys: str) -> DataFrame:
+    """Per person, concept (``subject``) and week: whether it is ``converted``, and its ``level``.
 
-    Each patient counts once, with their mean, so one patient's long stay cannot carry a week.
+    The level is the logarithm of the value's size, which a wrong factor shifts alike for any
+    value but 0. A patient counts once, so one long stay cannot carry a week.
     """
-    converted = F.when(is_finite(HARMONIZED_VALUE), F.col(HARMONIZED_VALUE))
+    value = F.when(is_finite(HARMONIZED_VALUE), F.col(HARMONIZED_VALUE))
     return (
-        _weekly_records(study, MEASUREMENTS)
-        .withColumnRenamed(MEASUREMENTS.concept, "subject")
-        .where((F.col("subject") != 0) & (is_finite(RAW_VALUE) | converted.isNotNull()))
-        .groupBy("person_id", "subject", WEEK)
-        .agg(F.avg(converted).alias("value"))
-        .join(study.person_sites, "person_id")
-        .transform(study.sites.keep, SITE)
-        .groupBy(SITE, "subject", WEEK)
+        results.where(F.col("concept_id") != 0)
+        .groupBy(*keys, "person_id", F.col("concept_id").cast("string").alias("subject"), WEEK)
         .agg(
-            F.count("*").alias("patients"),
-            F.count("value").alias("converted"),
-            F.percentile_approx("value", [0.25, 0.5, 0.75], 1000).alias("quartiles"),
+            F.max(flag(value.isNotNull())).alias("converted"),
+            F.avg(F.ln(F.abs(value))).alias("level"),
         )
     )
 
 
-def level_scores(labs: DataFrame, limits: DriftLimits) -> DataFrame:
-    """Score each weekly median against the site's usual one. A wrong factor shows up here.
+def _usual_levels(levels: DataFrame, limits: DriftLimits) -> DataFrame:
+    """Per site and concept: the ``usual`` level, its ``noise`` and the usual converted share."""
+    quartiles, cell = F.percentile_approx("level", _QUARTILES, 1000), F.xxhash64(SITE, WEEK)
+    spread = _DEVIATIONS_PER_IQR * (quartiles[2] - quartiles[0])
+    network = levels.groupBy("subject").agg(
+        F.when(F.min(cell) != F.max(cell), quartiles[1]).alias("network_level"),
+        F.when(F.min(cell) != F.max(cell), F.avg("converted")).alias("network_share"),
+        F.greatest(spread, F.lit(_LEAST_LAB_NOISE)).alias("noise"),
+    )
+    own = (
+        levels.groupBy(SITE, "subject", WEEK)
+        .agg(quartiles[1].alias("median"), F.avg("converted").alias("share"))
+        .groupBy(SITE, "subject")
+        .agg(
+            F.collect_list("median").alias("medians"),
+            F.sum("share").alias("shares"),
+            F.count("*").alias("weeks"),
+        )
+    )
+    borrowed = limits.borrowed_weeks
+    medians = F.sort_array(F.concat("medians", F.array_repeat("network_level", borrowed)))
+    share = (F.col("shares") + borrowed * F.col("network_share")) / (F.col("weeks") + borrowed)
+    middle = F.get(medians, (F.size(medians) / 2).cast("int"))
+    return own.join(network, "subject").select(
+        SITE,
+        "subject",
+        F.when(F.isnotnull("network_level"), middle).alias("usual"),
+        "noise",
+        share.alias("usual_share"),
+    )
 
-    A week of sicker patients moves some values, and a broken conversion moves them all. So a flag
-    needs even the quartile that is nearest to the usual level to be off by the factor.
+
+def lab_scores(levels: DataFrame, limits: DriftLimits) -> DataFrame:
+    """Score each week's lab levels and converted shares, per concept and for all labs together.
+
+    ``lab_level`` is the ratio to the usual level. A week of sicker patients moves some values, and
+    a wrong factor moves them all, so even the quartile nearest to the usual level must be off.
+    ``unconverted`` is the share of patients without a converted value, as after a new unit.
     """
-    series, usual = Window.partitionBy(SITE, "subject"), F.col("expected")
-    lower, median, upper = (F.col("quartiles")[place] for place in range(3))
+    levels = snapshot(levels, "lab-levels")
+    usual = broadcast_if_small(snapshot(_usual_levels(levels, limits), "usual-levels"))
 
-    def magnitude(value: Column) -> Column:
-        """Like a logarithm, so that halving weighs as doubling, but defined at and below 0."""
-        return F.asinh(F.try_divide(10 * value, F.abs(usual)))
+    def clipped(score: Column) -> Column:
+        size = F.when(F.abs(score) > limits.patient_score, limits.patient_score)
+        return F.coalesce(F.sign(score) * size, score).alias("deviation")
 
-    noise = F.greatest(_robust_deviation(F.col("residual"), series), F.lit(_LEAST_LAB_NOISE))
-    enough = F.col("converted") >= limits.least_patients
-    scored = (
-        labs.where(F.col("converted") > 0)
-        .withColumns({"observed": median, "expected": F.percentile(median, 0.5).over(series)})
-        .withColumn("residual", (magnitude(median) - magnitude(usual)) * F.sqrt("converted"))
-        .withColumn("score", F.when(enough, F.col("residual") / noise))
+    shift = F.col("level") - F.col("usual")
+    by_concept = levels.join(usual, [SITE, "subject"]).select(
+        "*", shift.alias("shift"), clipped(shift / F.col("noise"))
+    )
+    together = by_concept.groupBy(SITE, WEEK, "person_id", F.lit(ALL_LABS).alias("subject")).agg(
+        *(F.avg(name).alias(name) for name in ("converted", "usual_share", "shift")),
+        clipped(F.avg("deviation") * F.sqrt(F.count("deviation"))),
+    )
+    patients = stack([together, by_concept])
+    weeks = patients.groupBy(SITE, WEEK, "subject").agg(
+        F.count("*").alias("patients"),
+        *(F.avg(name).alias(name) for name in ("converted", "usual_share")),
+        F.percentile_approx("shift", _QUARTILES, 1000).alias("shifts"),
+        (F.avg("deviation") * F.sqrt(F.count("deviation"))).alias("score"),
     )
-    nearest = F.greatest(lower, F.least(usual, upper))
-    return _with_flags(scored, LAB_LEVEL, _off_by(nearest, limits.factor), limits)
+    weeks = snapshot(weeks, "weekly-labs")
 
+    lower, median, upper = (F.col("shifts")[place] for place in range(3))
+    all_moved = F.greatest(lower, -upper) >= math.log(limits.factor)
+    of_levels = weeks.withColumns({"observed": F.exp(median), "expected": F.lit(1.0)})
+
+    converted, usually = F.col("converted"), F.col("usual_share")
+    score = 2 * F.sqrt("patients") * (F.acos(F.sqrt(converted)) - F.acos(F.sqrt(usually)))
+    halved = usually > limits.factor * converted
+    of_shares = weeks.withColumns(
+        {"observed": 1 - converted, "expected": 1 - usually, "score": score}
+    )
+    return _signal(of_levels, LAB_LEVEL, all_moved, limits).union(
+        _signal(of_shares, UNCONVERTED, halved, limits)
+    )
 
-def conversion_scores(labs: DataFrame, limits: DriftLimits) -> DataFrame:
-    """Score the weekly share of unconverted patients. A unit that is not mapped shows up here."""
-    series, patients = Window.partitionBy(SITE, "subject"), F.col("patients")
-    usual = 1 - F.sum("converted").over(series) / F.sum(patients).over(series)
-    angle = F.asin(F.sqrt("observed")) - F.asin(F.sqrt("expected"))
-    scored = labs.withColumns({"observed": 1 - F.col("converted") / patients, "expected": usual})
-    score = F.when(patients >= limits.least_patients, 2 * F.sqrt(patients) * angle)
-    halved = 1 - F.col("expected") >= limits.factor * (1 - F.col("observed"))
-    return _with_flags(scored.withColumn("score", score), UNCONVERTED, halved, limits)
+
+def weekly_verdicts(scores: DataFrame) -> DataFrame:
+    """One row per site and week, from the scores of its signals.
+
+    A feed is healthy only if all its volumes were judged, and a conversion only if its labs
+    together were. ``findings`` names the signals behind a flag.
+    """
+    signal, flagged = F.col("signal"), F.col("flagged")
+    of_volume = signal == VOLUME
+    of_all_labs = ~of_volume & (F.col("subject") == ALL_LABS)
+
+    def verdict(alarming: Column, clearing: Column) -> Column:
+        cleared = F.bool_and(F.when(clearing, flagged.eqNullSafe(0)))
+        return F.when(F.bool_or(alarming & (flagged == 1)), 1).when(cleared, 0)
+
+    finding = F.when(flagged == 1, F.concat_ws(":", signal, "subject"))
+    return scores.groupBy(SITE, WEEK).agg(
+        F.sum(F.when(of_volume, F.col("observed"))).cast("bigint").alias("records"),
+        F.sum(F.when(of_volume, F.col("expected"))).alias("expected_records"),
+        F.max(F.when(of_volume, F.abs("score"))).alias("volume_score"),
+        F.max(F.when(~of_volume, F.abs("score"))).alias("lab_score"),
+        verdict(of_volume, of_volume).alias("feed_broken"),
+        verdict(~of_volume, of_all_labs).alias("conversion_broken"),
+        F.array_join(F.sort_array(F.collect_list(finding)), ", ").alias("findings"),
+    )
 
 
 def site_drift_scores(
     spark: SparkSession, source: Source, limits: DriftLimits = DriftLimits()
 ) -> DataFrame:
-    """Every signal that can be scored, per site and week: observed, expected, score and flag.
+    """Every signal of every site and week: observed, expected, score and flag.
 
-    The ``subject`` is the table for a volume and the concept id for the two lab signals.
+    The ``subject`` is the table for a volume, and a concept id or "all" for the two lab signals.
+    A record has no week if it is dated before the study or after its own delivery.
     """
     study = Study.of(spark, source)
-    labs = snapshot(weekly_labs(study), "weekly-labs")
-    signals = [
-        volume_scores(weekly_volumes(study), limits),
-        level_scores(labs, limits),
-        conversion_scores(labs, limits),
-    ]
-    return stack(signals).where(F.isnotnull("score"))
+
+    def weekly(table: EventTable) -> DataFrame:
+        timely = ~too_early(table.date, study.config) & (F.col(table.date) <= F.col("load_date"))
+        return study.table(table.name).where(timely).withColumn(WEEK, week_start(table.date))
+
+    sites = study.person_sites.dropna()
+    records = stack(
+        weekly(table).select("person_id", WEEK, F.lit(table.name).alias("subject"))
+        for table in DELIVERED_TABLES
+    )
+    counts = records.groupBy(records.columns).count().join(sites, "person_id")
+    results = weekly(MEASUREMENTS).withColumnRenamed(MEASUREMENTS.concept, "concept_id")
+    levels = patient_levels(results.where(is_finite(RAW_VALUE) | is_finite(HARMONIZED_VALUE)))
+    volumes = volume_scores(weekly_volumes(study.sites.describe(counts, SITE)), limits)
+    return volumes.union(lab_scores(levels.join(sites, "person_id"), limits))
 
 
 def site_drift_detection(
@@ -208,20 +283,22 @@ def site_drift_detection(
 ) -> DataFrame:
     """One row per site and week that says whether its feed or its unit conversion looks broken.
 
-    ``findings`` names the signals behind a flag, and :func:`site_drift_scores` has their numbers.
+    A verdict is null where the week cannot tell. :func:`site_drift_scores` has the numbers.
     """
-    of_volume, flagged = F.col("signal") == VOLUME, F.col("flagged") == 1
-    finding = F.when(flagged, F.concat_ws(":", "signal", "subject"))
-    return (
-        site_drift_scores(spark, source, limits)
-        .groupBy(SITE, WEEK)
-        .agg(
-            F.sum(F.when(of_volume, F.col("observed"))).cast("bigint").alias("records"),
-            F.sum(F.when(of_volume, F.col("expected"))).alias("expected_records"),
-            F.max(F.when(of_volume, F.abs("score"))).alias("volume_score"),
-            F.max(F.when(~of_volume, F.abs("score"))).alias("lab_score"),
-            F.max(flag(flagged & of_volume)).alias("feed_broken"),
-            F.max(flag(flagged & ~of_volume)).alias("conversion_broken"),
-            F.array_join(F.sort_array(F.collect_list(finding)), ", ").alias("findings"),
-        )
-    )
+    return weekly_verdicts(site_drift_scores(spark, source, limits))
+
+
+def trial_site_screening(
+    spark: SparkSession, source: Source, limits: DriftLimits = DriftLimits()
+) -> DataFrame:
+    """The same verdicts on each weekly delivery of the sites that apply to join the study.
+
+    Their records lie in one table, ``trial_site_records``, and they are held against each other.
+    """
+    records = Study.of(spark, source).inputs.stored(TRIAL_RECORDS)
+    records = records.withColumn(WEEK, week_start("load_date"))
+    origin = F.col("source_table")
+    counts = records.groupBy(SITE, "person_id", WEEK, origin.alias("subject")).count()
+    volumes = weekly_volumes(counts.withColumn("run_date", F.lit(None).cast("date")))
+    levels = patient_levels(records.where(origin == MEASUREMENTS.name), SITE)
+    return weekly_verdicts(volume_scores(volumes, limits).union(lab_scores(levels, limits)))

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from cohortline import Study
 from cohortline.functions.dates import week_start
-from cohortline.quality.drift import site_drift_detection
+from cohortline.quality.drift import site_drift_detection, trial_site_screening
+from tests import records as r
 from tests.helpers import by_key
 
 OUTAGE, FLOOD = date(2021, 3, 1), date(2021, 10, 4)
 WRONG_FACTOR, NOT_CONVERTED = date(2022, 1, 10), date(2022, 7, 4)
+WRONG_EVERYWHERE = date(2022, 10, 3)
 
 
 @pytest.fixture(scope="module")
 def weeks(spark, data_dir) -> tuple[int, dict]:
-    """The second largest site, and the report after four faults in its measurements."""
+    """The second largest site, and the report after four faults of its own and one of all sites."""
     study = Study.of(spark, data_dir / "sf0.1")
     sizes = study.person_sites.groupBy("data_partner_id").count()
     _, (site, _) = sizes.orderBy(F.desc("count")).take(2)
@@ -29,6 +31,8 @@ def weeks(spark, data_dir) -> tuple[int, dict]:
 
     value = F.col("harmonized_value_as_number")
     converted = F.when(during(WRONG_FACTOR), value * 10).when(~during(NOT_CONVERTED), value)
+    everywhere = week_start("measurement_date") == WRONG_EVERYWHERE
+    converted = F.when(everywhere, value * 1000).otherwise(converted)
     copies = F.when(during(OUTAGE), 0).when(during(FLOOD), 6).otherwise(1)
     faulty = (
         study.table("measurement")
@@ -57,9 +61,53 @@ def test_each_fault_is_found_in_its_week(weeks, week, broken, finding):
 
 def test_healthy_weeks_are_rarely_flagged_even_in_epidemic_waves(weeks):
     _, report = weeks
-    flagged = [row for row in report.values() if row.findings]
+    flagged = [row for row in report.values() if row.findings and row[1] != WRONG_EVERYWHERE]
     assert len(flagged) < 0.005 * len(report)
 
 
+def test_no_site_of_any_size_is_called_healthy_when_all_values_are_wrong(weeks):
+    verdicts = [row.conversion_broken for row in weeks[1].values() if row[1] == WRONG_EVERYWHERE]
+    assert 0 not in verdicts and verdicts.count(1) > 0.8 * len(verdicts)
+
+
+def test_a_small_new_site_is_held_against_the_others(spark, tmp_path):
+    records = r.Records()
+    records.site(2, run_date=r.day(35))
+    records.site(3, run_date=r.day(7))
+    for person in range(30):
+        records.person(person)
+        for week in range(10):
+            records.lab(person, 7 * week, r.WEIGHT, 60.0 + person)
+    for person, weeks_seen in ((100, 4), (101, 3), (102, 3)):
+        records.person(person, site=2)
+        for week, factor in enumerate([1, 1000, 1, 1000][:weeks_seen]):
+            records.lab(person, 7 * week, r.WEIGHT, 75.0 * factor)
+        for when in (0, 7, 21, 28) * 10:
+            records.visit(person, when)
+    records.person(200, site=3)
+    records.visit(200, 0)
+
+    report = site_drift_detection(spark, records.write(tmp_path)).where("data_partner_id > 1")
+    verdicts = report.orderBy(report.columns[:2]).select("feed_broken", "conversion_broken")
+    assert verdicts.collect() == [(0, 0), (0, 1), (1, 0), (0, None), (0, None), (None, None)]
+
+
+def test_trial_sites_are_screened_by_their_deliveries(spark, tmp_path):
+    week, site = F.col("id") % 20, F.floor(F.col("id") / 20) % 4
+    factor = F.when((site == 1) & week.isin(5, 6), 0.1).otherwise(1)
+    records = spark.range(8000).where((site != 2) | (week != 9)).select(
+        F.col("id").alias("person_id"),
+        site.alias("data_partner_id"),
+        F.lit("measurement").alias("source_table"),
+        F.lit(r.WEIGHT).alias("concept_id"),
+        ((60 + F.col("id") % 31) * factor).alias("harmonized_value_as_number"),
+        F.date_add(F.lit(r.INDEX), (7 * week).cast("int")).alias("load_date"),
+    )
+    records.write.parquet(f"{tmp_path}/trial_site_records.parquet")
+    report = by_key(trial_site_screening(spark, tmp_path), "data_partner_id", "week_start")
+    flagged = {key for key, row in report.items() if row.findings}
+    assert len(report) == 80 and flagged == {(1, r.day(35)), (1, r.day(42)), (2, r.day(63))}
+
+
 def test_no_records_give_no_weeks(spark, empty_study):
     assert site_drift_detection(spark, empty_study).isEmpty()
