@@ -72,7 +72,8 @@ class Features(NamedTuple):
         for batch in slices(batches, _SLICE_BYTES):
             features, values = self._of(batch["text"], numbers)
             described = batch.drop_columns("text").append_column("features", features.to_arrow())
-            yield described.append_column("values", Lists(values, features.bounds).to_arrow())
+            narrow = Lists(values.astype(np.float32), features.bounds)
+            yield described.append_column("values", narrow.to_arrow())
 
     def probabilities(self, weights: np.ndarray, columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """The logistic scores of columns of texts. The last weight is the intercept."""

@@ -11,6 +11,7 @@ from cohortline.llm.kernels.arrays import Lists
 # The intercept is drawn weakly to one in ten, which keeps it finite if a label never occurs.
 _PRIOR_INTERCEPT, _INTERCEPT_PENALTY = -np.log(9), 0.1
 _MOST_STEPS, _REMEMBERED_STEPS, _TOLERANCE = 200, 10, 1e-6
+_ROWS_AT_ONCE = 1024
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -22,16 +23,22 @@ def fit_logistic(
     features: Lists, values: np.ndarray, labels: np.ndarray, width: int, penalty: float
 ) -> np.ndarray:
     """The ``width`` weights, and then the intercept, that minimise the penalised log loss."""
-    rows, columns = features.owners, features.values.astype(np.intp)
     prior = np.append(np.zeros(width), _PRIOR_INTERCEPT)
     penalties = np.append(np.full(width, penalty), _INTERCEPT_PENALTY)
 
     def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        sums = np.bincount(rows, values * weights[columns], len(labels)) + weights[-1]
-        errors, pull = sigmoid(sums) - labels, penalties * (weights - prior)
-        loss = np.sum(np.logaddexp(0, sums) - labels * sums) + pull @ (weights - prior) / 2
-        slopes = np.bincount(columns, values * errors[rows], width)
-        return loss, np.append(slopes, errors.sum()) + pull
+        gradient = penalties * (weights - prior)
+        loss = gradient @ (weights - prior) / 2
+        for first in range(0, len(labels), _ROWS_AT_ONCE):
+            wanted = labels[first : first + _ROWS_AT_ONCE]
+            bounds = features.bounds[first : first + _ROWS_AT_ONCE + 1]
+            columns, own = (part[bounds[0] : bounds[-1]] for part in (features.values, values))
+            rows = Lists(columns, bounds).owners
+            sums = np.bincount(rows, own * weights[columns], len(wanted)) + weights[-1]
+            errors = sigmoid(sums) - wanted
+            loss += np.sum(np.logaddexp(0, sums) - wanted * sums)
+            gradient += np.append(np.bincount(columns, own * errors[rows], width), errors.sum())
+        return loss, gradient
 
     weights = prior
     loss, gradient = loss_and_gradient(weights)

@@ -64,12 +64,12 @@ class ToxicityModel:
         labelled = _labelled(docs, labels)
         features = _choose_features(labelled, training)
         drawn = labelled.select("label", uniform_draw("toxicity", "doc_id").alias("draw"), "text")
-        schema = "label int, draw double, features array<int>, values array<double>"
+        schema = "label int, draw double, features array<int>, values array<float>"
         rows = snapshot(drawn.mapInArrow(features.describe, schema), "toxicity_features")
 
         [(size,)] = rows.agg(F.sum(F.size("features") + 1)).collect()
-        sample = rows.where(F.col("draw") < training.max_fit_values / (size or 1)).toArrow()
-        label, _, numbers, values = (part.combine_chunks() for part in sample.sort_by("draw"))
+        sample = rows.where(F.col("draw") < training.max_fit_values / (size or 1)).orderBy("draw")
+        label, _, numbers, values = [part.combine_chunks() for part in sample.toArrow()]
         weights = fit_logistic(
             Lists.from_arrow(numbers),
             Lists.from_arrow(values).values,
