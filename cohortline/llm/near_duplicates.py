@@ -199,7 +199,7 @@ def _prefix_groups(sets: DataFrame, percent: int) -> DataFrame:
     as_smaller = prefixes.where(_enough(reach, size, size, percent))
     partners = per_key(as_smaller, "shingle", F.min("size").alias("smallest")).drop("rows")
     viable = prefixes.join(partners, "shingle")
-    viable = viable.where(_enough(reach, size, F.col("smallest"), percent))
+    viable = snapshot(viable.where(_enough(reach, size, F.col("smallest"), percent)), "prefixes")
     shares = viable.groupBy("shingle", "component").count()
     largest = F.min(F.struct(-F.col("count"), "component"))["component"].alias("group")
     mixed = viable.join(per_key(shares, "shingle", largest).where("rows > 1"), "shingle")
