@@ -129,9 +129,18 @@ class ClassModel:
 
 
 def _most_frequent(vocabulary: DataFrame, size: int) -> tuple[pa.Array, np.ndarray]:
-    """The end token, whether or not it occurs, then the commonest words; and their counts."""
-    order = F.col("word") != END, F.desc("count"), "word"
-    top = vocabulary.orderBy(*order).limit(size).toArrow()
+    """The end token, whether or not it occurs, then up to ``size`` words; and their counts.
+
+    The least count is read off the counts of counts. A sorted limit would send that many words
+    from every partition to one task.
+    """
+    histogram = vocabulary.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    counts, words = (part.to_numpy() for part in histogram.sort_by([("count", "descending")]))
+    too_rare = int(counts[np.cumsum(words) > size].max(initial=0))
+    is_word = F.col("word") != END
+    chosen = vocabulary.where(~is_word | (F.col("count") > too_rare)).withColumn("is_word", is_word)
+    order = [("is_word", "ascending"), ("count", "descending"), ("word", "ascending")]
+    top = chosen.toArrow().sort_by(order)
     if not top.num_rows:
         return pa.array([END]), np.zeros(1)
     return top["word"].combine_chunks().cast(pa.string()), top["count"].to_numpy()
