@@ -13,6 +13,7 @@ from cohortline.llm.kernels.logistic import sigmoid
 
 BUCKET_BITS = 22
 BUCKETS = 1 << BUCKET_BITS
+WEIGHT_STEPS = 64
 _ODD_FACTOR = np.uint32(0x9E3779B1)
 _TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
 _SLICE_BYTES = 1 << 17
@@ -46,12 +47,16 @@ def character_ngrams(texts: pa.Array, orders: Sequence[int]) -> Lists:
 
 
 def count_by_label(orders: Sequence[int], batches: Batches) -> Batches:
-    """Per bucket, the numbers of a task's clean and toxic texts that have an n-gram in it."""
-    counts = np.zeros((2, BUCKETS), np.int32)
+    """Per bucket, its weight in a task's clean and toxic texts, in units of 1 / ``WEIGHT_STEPS``.
+
+    A text that has an n-gram k times adds 1 + ln k. Whole numbers add up alike in any order.
+    """
+    counts = np.zeros((2, BUCKETS), np.int64)
     for batch in slices(batches, _SLICE_BYTES):
-        distinct, _ = character_ngrams(batch["text"], orders).tally()
+        distinct, repeats = character_ngrams(batch["text"], orders).tally()
         rows = np.repeat(batch["label"].to_numpy() * BUCKETS, distinct.sizes)
-        np.add.at(counts.ravel(), rows + distinct.values, np.int32(1))
+        weights = (WEIGHT_STEPS * (1 + np.log(repeats))).astype(np.int64)
+        np.add.at(counts.ravel(), rows + distinct.values, weights)
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.draws import uniform_draw
 from cohortline.llm.corpus import ids_and_texts, whole_text
 from cohortline.llm.kernels.arrays import Lists
-from cohortline.llm.kernels.characters import Features, count_by_label
+from cohortline.llm.kernels.characters import WEIGHT_STEPS, Features, count_by_label
 from cohortline.llm.kernels.logistic import fit_logistic
 from cohortline.operators.joins import KeySet, broadcast_if_small
 from cohortline.sources.scratch import snapshot
@@ -110,19 +110,22 @@ def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _choose_features(labelled: DataFrame, training: Training) -> Features:
     counter = partial(count_by_label, training.orders)
-    partial_counts = labelled.mapInArrow(counter, "bucket long, clean int, toxic int")
+    partial_counts = labelled.mapInArrow(counter, "bucket long, clean long, toxic long")
     sums = [F.zeroifnull(F.sum(label)).alias(label) for label in ("clean", "toxic")]
     counts = snapshot(partial_counts.groupBy("bucket").agg(*sums), "ngram_counts")
     [(clean, toxic)] = counts.agg(*sums).collect()
     toxic_share = (toxic + 1) / (clean + toxic + 2)
     shares = {"clean": 1 - toxic_share, "toxic": toxic_share}
 
+    def weight(label: str) -> Column:
+        return F.col(label) / WEIGHT_STEPS
+
     def rate(label: str) -> Column:
-        return F.col(label) / shares[label] + 2
+        return weight(label) / shares[label] + 2
 
     def surprise(label: str) -> Column:
-        expected = (F.col("clean") + F.col("toxic")) * shares[label]
-        return 2 * F.col(label) * F.ln(F.greatest(F.col(label), F.lit(1)) / expected)
+        expected = (weight("clean") + weight("toxic")) * shares[label]
+        return 2 * weight(label) * F.ln(F.greatest(weight(label), F.lit(1)) / expected)
 
     best = (
         counts.select(
