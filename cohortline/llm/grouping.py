@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.sources.scratch import snapshot
+from cohortline.sources.scratch import snapshot, supersede
 
 
 def spare_name() -> str:
@@ -43,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = snapshot(edges.where("high != low").distinct(), "edges")
     while not _only_stars(edges):
-        edges = snapshot(_small_star(_large_star(edges)).distinct(), "edges")
+        edges = supersede(edges, _small_star(_large_star(edges)).distinct(), "edges")
     return edges.toDF("node", "component")
 
 
