@@ -3,7 +3,7 @@
 A stage takes a session, the documents that the stage before kept, and the folder of the corpus,
 which also holds ``labels`` and ``benchmark``. It returns the five columns of ``documents`` and
 drops any others; the last stage adds ``topic``, ``n_tokens`` and ``probability``. A null text is
-treated as an empty one, rows with nulls pass like any other, repeated rows are reduced to one
+treated as an empty one, other nulls make no difference, repeated rows are reduced to one
 with the near duplicates, and an empty table stays empty.
 """
 
@@ -17,7 +17,7 @@ from cohortline.llm.decontamination import as_questions, drop_contaminated, find
 from cohortline.llm.near_duplicates import drop_near_duplicates
 from cohortline.llm.queries import TOXICITY_THRESHOLD, draw_mixture, fit_toxicity
 from cohortline.llm.repeated_lines import drop_repeated_lines
-from cohortline.sources.scratch import snapshot
+from cohortline.sources.scratch import supersede
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -47,8 +47,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half the tokens, with more even shares of sources, languages and topics."""
-    return draw_mixture(docs.select(COLUMNS)).where("selected").drop("selected")
+    """Sample half the tokens, with more even shares of sources, languages and topics.
+
+    Documents without any token add nothing to a mixture and are left out.
+    """
+    return draw_mixture(docs.select(COLUMNS)).where("selected AND n_tokens > 0").drop("selected")
 
 
 STAGES = [
@@ -64,5 +67,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages on the folder's ``documents``, each written to the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = snapshot(stage(spark, docs, sf_dir), name)
+        docs = supersede(docs, stage(spark, docs, sf_dir), name)
     return docs
