@@ -28,7 +28,8 @@ from cohortline.sources.scratch import snapshot
 
 # A document is first compared with this many pivots. Any others are left to the exact filter.
 _FIRST_PIVOTS = 2
-_BLOCK_SHINGLES = 1 << 17
+# A task's work is the sets of its two blocks times their shingles, so both are bounded.
+_BLOCK_SETS, _BLOCK_SHINGLES = 256, 1 << 17
 
 
 @dataclass(frozen=True)
@@ -215,7 +216,8 @@ def _links_in_blocks(groups: DataFrame, sets: DataFrame, percent: int) -> DataFr
     outer, inner, block = F.col("outer"), F.col("inner"), F.col("block")
 
     def blocks(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("size")).otherwise(0)) / _BLOCK_SHINGLES)
+        shingles = F.sum(F.when(chosen, F.col("size")))
+        return F.ceil(F.greatest(F.count_if(chosen) / _BLOCK_SETS, shingles / _BLOCK_SHINGLES))
 
     counts = blocks(is_outsider).alias("outer"), blocks(~is_outsider).alias("inner")
     lot = F.xxhash64("set_id")
