@@ -28,6 +28,7 @@ from cohortline.sources.scratch import snapshot
 
 # A document is first compared with this many pivots. Any others are left to the exact filter.
 _FIRST_PIVOTS = 2
+_COPY_SALTS = 8
 # A task's work is the sets of its two blocks times their shingles, so both are bounded.
 _BLOCK_SETS, _BLOCK_SHINGLES = 256, 1 << 17
 
@@ -57,14 +58,12 @@ def near_duplicate_groups(docs: DataFrame, banding: Banding = Banding()) -> Data
     sketches = snapshot(texts.mapInArrow(sketch, schema), "sketches")
 
     linkable = sketches.where("size > 0 AND doc_id IS NOT NULL")
-    originals = per_key(linkable, "digest", F.min("doc_id").alias("pivot"))
-    copies = linkable.join(originals, "digest").where("doc_id != pivot").select("doc_id", "pivot")
     distinct = linkable.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("half_keys").alias("half_keys")
     )
     stars = snapshot(_stars(_buckets(distinct, banding.collection_size)), "stars")
-    similar = _similar(texts, stars, banding)
-    components = connected_components(similar.union(copies)).withColumnRenamed("node", "doc_id")
+    links = _similar(texts, stars, banding).union(_copies(linkable))
+    components = connected_components(links).withColumnRenamed("node", "doc_id")
     return sketches.join(components, "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -88,6 +87,18 @@ def drop_near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataF
     return single.select(docs["*"]).unionByName(ranked.where(F.col(rank) == 1).drop(rank))
 
 
+def _copies(sketches: DataFrame) -> DataFrame:
+    """Each document with the first one that has the same set.
+
+    The rows of a group of copies compress so well that adaptive execution, which splits by bytes,
+    underrates them. They are therefore salted as well.
+    """
+    originals = per_key(sketches, "digest", F.min("doc_id").alias("pivot")).where("rows > 1")
+    spread = originals.withColumn("salt", F.explode(F.lit(list(range(_COPY_SALTS)))))
+    salted = sketches.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(_COPY_SALTS)))
+    return salted.join(spread, ["digest", "salt"]).select("doc_id", "pivot")
+
+
 def _buckets(sketches: DataFrame, collection_size: int) -> DataFrame:
     """The table keys of each document, formed only from half keys that another one has too."""
     halves = sketches.select("doc_id", F.posexplode("half_keys").alias("number", "key"))
