@@ -28,7 +28,7 @@ from cohortline.sources.schemas import DELIVERED_TABLES, MEASUREMENTS, EventTabl
 from cohortline.sources.scratch import snapshot
 
 SITE, WEEK = "data_partner_id", "week_start"
-VOLUME, LAB_LEVEL, UNCONVERTED = "volume", "lab_level", "unconverted"
+VOLUME, REPEATS, LAB_LEVEL, UNCONVERTED = "volume", "repeats", "lab_level", "unconverted"
 ALL_LABS = "all"
 TRIAL_RECORDS = "trial_site_records"
 
@@ -131,6 +131,25 @@ def volume_scores(volumes: DataFrame, limits: DriftLimits) -> DataFrame:
     return _signal(scored, VOLUME, _off_by(whole, F.col("expected"), limits.factor), limits)
 
 
+def repeat_scores(copies: DataFrame, limits: DriftLimits) -> DataFrame:
+    """Score the weekly share of records whose ``count`` is above 1 against the network's.
+
+    A file that was sent twice shows up here even where the volume alone is too noisy to tell.
+    """
+    repeated = F.avg(flag(F.col("count") > 1)).alias("observed")
+    shares = copies.groupBy(SITE, WEEK, "subject").agg(repeated, F.count("*").alias("records"))
+    usual = F.percentile("observed", 0.5).over(Window.partitionBy("subject"))
+    return _share_signal(shares.withColumn("expected", usual), REPEATS, "records", limits)
+
+
+def _share_signal(shares: DataFrame, signal: str, size: str, limits: DriftLimits) -> DataFrame:
+    """Score a share of faulty rows, which is large if the sound rest has shrunk by the factor."""
+    observed, expected = F.col("observed"), F.col("expected")
+    score = 2 * F.sqrt(size) * (F.asin(F.sqrt(observed)) - F.asin(F.sqrt(expected)))
+    large = 1 - expected > limits.factor * (1 - observed)
+    return _signal(shares.withColumn("score", score), signal, large, limits)
+
+
 def patient_levels(results: DataFrame, *keys: str) -> DataFrame:
     """Per person, concept (``subject``) and week: whether it is ``converted``, and its ``level``.
 
@@ -214,15 +233,9 @@ def lab_scores(levels: DataFrame, limits: DriftLimits) -> DataFrame:
     lower, median, upper = (F.col("shifts")[place] for place in range(3))
     all_moved = F.greatest(lower, -upper) >= math.log(limits.factor)
     of_levels = weeks.withColumns({"observed": F.exp(median), "expected": F.lit(1.0)})
-
-    converted, usually = F.col("converted"), F.col("usual_share")
-    score = 2 * F.sqrt("patients") * (F.acos(F.sqrt(converted)) - F.acos(F.sqrt(usually)))
-    halved = usually > limits.factor * converted
-    of_shares = weeks.withColumns(
-        {"observed": 1 - converted, "expected": 1 - usually, "score": score}
-    )
+    unconverted = {"observed": 1 - F.col("converted"), "expected": 1 - F.col("usual_share")}
     return _signal(of_levels, LAB_LEVEL, all_moved, limits).union(
-        _signal(of_shares, UNCONVERTED, halved, limits)
+        _share_signal(weeks.withColumns(unconverted), UNCONVERTED, "patients", limits)
     )
 
 
@@ -234,7 +247,8 @@ def weekly_verdicts(scores: DataFrame) -> DataFrame:
     """
     signal, flagged = F.col("signal"), F.col("flagged")
     of_volume = signal == VOLUME
-    of_all_labs = ~of_volume & (F.col("subject") == ALL_LABS)
+    of_feed = signal.isin(VOLUME, REPEATS)
+    of_all_labs = ~of_feed & (F.col("subject") == ALL_LABS)
 
     def verdict(alarming: Column, clearing: Column) -> Column:
         cleared = F.bool_and(F.when(clearing, flagged.eqNullSafe(0)))
@@ -245,9 +259,9 @@ def weekly_verdicts(scores: DataFrame) -> DataFrame:
         F.sum(F.when(of_volume, F.col("observed"))).cast("bigint").alias("records"),
         F.sum(F.when(of_volume, F.col("expected"))).alias("expected_records"),
         F.max(F.when(of_volume, F.abs("score"))).alias("volume_score"),
-        F.max(F.when(~of_volume, F.abs("score"))).alias("lab_score"),
-        verdict(of_volume, of_volume).alias("feed_broken"),
-        verdict(~of_volume, of_all_labs).alias("conversion_broken"),
+        F.max(F.when(~of_feed, F.abs("score"))).alias("lab_score"),
+        verdict(of_feed, of_feed).alias("feed_broken"),
+        verdict(~of_feed, of_all_labs).alias("conversion_broken"),
         F.array_join(F.sort_array(F.collect_list(finding)), ", ").alias("findings"),
     )
 
@@ -301,4 +315,6 @@ def trial_site_screening(
     counts = records.groupBy(SITE, "person_id", WEEK, origin.alias("subject")).count()
     volumes = weekly_volumes(counts.withColumn("run_date", F.lit(None).cast("date")))
     levels = patient_levels(records.where(origin == MEASUREMENTS.name), SITE)
-    return weekly_verdicts(volume_scores(volumes, limits).union(lab_scores(levels, limits)))
+    copies = records.groupBy(SITE, "record_id", WEEK, origin.alias("subject")).count()
+    signals = (volume_scores, volumes), (repeat_scores, copies), (lab_scores, levels)
+    return weekly_verdicts(stack(scores(rows, limits) for scores, rows in signals))

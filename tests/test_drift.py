@@ -96,6 +96,7 @@ def test_trial_sites_are_screened_by_their_deliveries(spark, tmp_path):
     week, site = F.col("id") % 20, F.floor(F.col("id") / 20) % 4
     factor = F.when((site == 1) & week.isin(5, 6), 0.1).otherwise(1)
     records = spark.range(8000).where((site != 2) | (week != 9)).select(
+        F.col("id").alias("record_id"),
         F.col("id").alias("person_id"),
         site.alias("data_partner_id"),
         F.lit("measurement").alias("source_table"),
@@ -103,10 +104,12 @@ def test_trial_sites_are_screened_by_their_deliveries(spark, tmp_path):
         ((60 + F.col("id") % 31) * factor).alias("harmonized_value_as_number"),
         F.date_add(F.lit(r.INDEX), (7 * week).cast("int")).alias("load_date"),
     )
-    records.write.parquet(f"{tmp_path}/trial_site_records.parquet")
+    resent = records.where((F.col("data_partner_id") == 3) & (F.col("load_date") == r.INDEX))
+    records.union(resent).write.parquet(f"{tmp_path}/trial_site_records.parquet")
     report = by_key(trial_site_screening(spark, tmp_path), "data_partner_id", "week_start")
     flagged = {key for key, row in report.items() if row.findings}
-    assert len(report) == 80 and flagged == {(1, r.day(35)), (1, r.day(42)), (2, r.day(63))}
+    assert flagged == {(1, r.day(35)), (1, r.day(42)), (2, r.day(63)), (3, r.INDEX)}
+    assert len(report) == 80 and "repeats:measurement" in report[3, r.INDEX].findings
 
 
 def test_no_records_give_no_weeks(spark, empty_study):
