@@ -18,7 +18,7 @@ from cohortline.operators.rows import as_rows
 from cohortline.operators.visits import merge_stays
 from cohortline.plans.study import Source, Study
 
-TREATMENTS = ("antiviral", "ecmo", "imv", "steroid")
+DRUGS = ("antiviral", "steroid")
 
 
 def merged_hospital_stays(spark: SparkSession, source: Source) -> DataFrame:
@@ -158,10 +158,14 @@ def _treatment_path(treatments: Sequence[str]) -> Column:
 
 
 def inpatient_treatment_paths(
-    spark: SparkSession, source: Source, treatments: Sequence[str] = TREATMENTS
+    spark: SparkSession, source: Source, treatments: Sequence[str] = ()
 ) -> DataFrame:
-    """Members and deaths per order in which treatments began in the first strong COVID-19 stay."""
+    """Members and deaths per order in which treatments began in the first strong COVID-19 stay.
+
+    Unless they are named, the treatments are antivirals, steroids and the study's life support.
+    """
     study = Study.of(spark, source)
+    treatments = treatments or (*DRUGS, *map(str.lower, study.config.life_support_flags))
     stays = study.table("covid_episodes").where(length_of_stay(STRONG) >= 0)
     treated = study.prepared_days.where(any_of(F.col(name) == 1 for name in treatments))
     days = treated.select(*PERSON_DAY, *treatments).distinct()

@@ -74,12 +74,12 @@ def _region(name: str) -> Column:
 def regional_severity_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Members by severity for every county, every state and the whole cohort."""
     study = Study.of(spark, source)
-    person = study.table("person")
+    person = study.member_keys.narrow(study.table("person"))
     homes = person.groupBy("person_id").agg(F.min("location_id").alias("location_id"))
     graded = study.with_severity(study.indexed).join(homes, "person_id")
     levels = {"mild": MILD, "moderate": MODERATE, "severe": SEVERE, "deaths": DEATH}
     counties = (
-        attach_addresses(graded, person, study.table("person_location"))
+        attach_addresses(graded, study.table("person_location"), study.crowded_locations)
         .groupBy(_region("state"), _region("county"))
         .agg(
             F.count("*").alias("members"),

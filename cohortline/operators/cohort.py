@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +50,14 @@ def enrich_cohort(
     history: DataFrame,
     person: DataFrame,
     location: DataFrame,
+    crowded: pa.Table,
     sites: Lookup,
     shift_days: float,
     config: StudyConfig,
 ) -> DataFrame:
     """The cohort rows of ``members``, followed by any further columns that they have.
 
-    ``shift_days`` is the largest date shift in the whole cohort.
+    ``crowded`` are the hot location ids, and ``shift_days`` is the whole cohort's largest shift.
     """
     further = (name for name in members.columns if name not in COHORT_COLUMNS)
     traits = persons.distinct_persons(
@@ -63,7 +65,7 @@ def enrich_cohort(
     )
     known = members.join(traits, "person_id").join(history, "person_id", "left")
     return (
-        sites.tag(persons.attach_addresses(known, person, location), "data_partner_id")
+        sites.tag(persons.attach_addresses(known, location, crowded), "data_partner_id")
         .withColumnRenamed("run_date", "data_extraction_date")
         .withColumns(persons.reporting_groups(config) | persons.birth_and_age(shift_days, config))
         .select(*COHORT_COLUMNS, *further)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.config import StudyConfig
 from cohortline.functions import demographics
 from cohortline.functions.draws import uniform_draw
-from cohortline.operators.joins import KeySet, Lookup, hot_keys, spread_join
+from cohortline.operators.joins import KeySet, Lookup, spread_join
 from cohortline.operators.rows import smallest_row
 
 BIRTH_PARTS = ("year_of_birth", "month_of_birth", "day_of_birth")
@@ -89,11 +90,6 @@ def dedupe_locations(location: DataFrame) -> DataFrame:
     return smallest.withColumnRenamed("zip", "postal_code")
 
 
-def attach_addresses(residents: DataFrame, person: DataFrame, location: DataFrame) -> DataFrame:
-    """Add the address of each row's ``location_id``; rows without one stay.
-
-    A null or placeholder location can be shared by much of the population, so the locations
-    that are crowded in the ``person`` table are salted.
-    """
-    crowded = hot_keys(person, "location_id")
+def attach_addresses(residents: DataFrame, location: DataFrame, crowded: pa.Table) -> DataFrame:
+    """Add the address of each row's ``location_id``, salting the crowded ones. All rows stay."""
     return spread_join(residents, dedupe_locations(location), "location_id", "left", crowded)

@@ -88,6 +88,8 @@ class _Merge:
         if covered and delivery.since and delivery.since > covered:
             gap = f"from {covered} to {delivery.since}"
             raise StoreError(f"{stage.name} would lack the loads {gap}")
+        if not covered and self._origins.records_before(delivery.since):
+            raise StoreError(f"{stage.name} would lack the loads before {delivery.since}")
         if covered and delivery.until and delivery.until <= covered:
             if last is None:
                 return False
@@ -110,6 +112,7 @@ class _Merge:
         origin = replace(self._origins[stage], batch=self.delivery.number)
         if record := self.store.whole_record(stage.name):
             earlier = record.origin
+            origin = replace(origin, until=max(origin.until or "", earlier.until or "") or None)
             unchanged = origin.basis, self._origins.records_before(_as_date(earlier.until))
             if (earlier.basis, earlier.records) != unchanged:
                 log.warning("%s: other inputs have changed too, so it needs a build", stage.name)
@@ -160,7 +163,7 @@ def _changed_cohort_rows(merge: _Merge) -> DataFrame:
     advanced = _advance_members(study, merge.delivery, person_keys(touched).keep(stored))
     changed = snapshot(advanced.withColumns(batches).select(*_REGISTER_COLUMNS), "changed-members")
     shift = largest_shift(stack([stored, changed]), study.sites)
-    return study.cohort_rows(changed, shift).select(cohort.columns)
+    return study.cohort_rows(changed, person_keys(changed), shift).select(cohort.columns)
 
 
 def refresh_cohort(store: TableStore, study: Study, delivery: Delivery) -> None:
@@ -172,8 +175,7 @@ def refresh_cohort(store: TableStore, study: Study, delivery: Delivery) -> None:
     """
     merge = _Merge(store, study, delivery, COHORT)
     if not merge.has(COHORT):
-        members = _numbered(merge.study.members, delivery.number)
-        merge.upsert(COHORT, merge.study.cohort_rows(members, merge.study.shift_days))
+        merge.upsert(COHORT, _numbered(merge.study.confirmed_cohort, delivery.number))
     elif merge.is_due(COHORT):
         if _BATCH_COLUMNS[0] not in store.whole_record(COHORT.name).fields.names:
             store.rewrite(COHORT.name, _numbered(CURRENT_COHORT.read(store), 0))

@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable
 from functools import cached_property, partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from cohortline.functions.severity import severity_level
 from cohortline.operators import events, measurements, outcomes, persons, summary, timeline, visits
 from cohortline.operators.cohort import COHORT_COLUMNS, enrich_cohort, with_index_date
 from cohortline.operators.features import BMI, HEIGHT, WEIGHT
-from cohortline.operators.joins import KeySet, Lookup
+from cohortline.operators.joins import KeySet, Lookup, hot_keys
 from cohortline.plans.vocabulary import VOCABULARY_TABLES, Vocabulary
 from cohortline.session import side_by_side
 from cohortline.sources.inputs import Inputs
@@ -89,9 +90,9 @@ class Study:
         else:
             setattr(self, stage, stored)
 
-    def _prepare(self, own: str, *lookups: str) -> None:
-        """Compute an attribute and some of the vocabulary's side by side, not one after another."""
-        wanted = [(self, own), *((self.vocabulary, name) for name in lookups)]
+    def _prepare(self, *names: str) -> None:
+        """Compute attributes of the study or its vocabulary side by side, not one after another."""
+        wanted = [(self if hasattr(Study, name) else self.vocabulary, name) for name in names]
         pending = [(owner, name) for owner, name in wanted if name not in vars(owner)]
         side_by_side(self.spark, lambda attribute: getattr(*attribute), pending)
 
@@ -203,9 +204,13 @@ class Study:
         plausible = visits.plausible_visits(self.table("microvisits"), self.sites, self.config)
         return visits.dedupe_visits(plausible)
 
-    def cohort_rows(self, members: DataFrame, shift_days: float) -> DataFrame:
-        """The rows of the cohort table for the members, who may have further columns."""
-        keys = persons.person_keys(members)
+    @cached_property
+    def crowded_locations(self) -> pa.Table:
+        """The hot location ids: a null or a placeholder can be shared by much of the population."""
+        return hot_keys(self.table("person"), "location_id")
+
+    def cohort_rows(self, members: DataFrame, keys: KeySet, shift_days: float) -> DataFrame:
+        """The cohort rows of the members with those keys, followed by their further columns."""
         visit_rows = keys.narrow(self.table("microvisits"))
         their_visits = visits.dedupe_visits(
             visits.plausible_visits(visit_rows, self.sites, self.config)
@@ -216,6 +221,7 @@ class Study:
             history=visits.visit_history(offsets),
             person=keys.narrow(self.table("person")),
             location=self.table("person_location"),
+            crowded=self.crowded_locations,
             sites=self.sites,
             shift_days=shift_days,
             config=self.config,
@@ -224,7 +230,9 @@ class Study:
     @cached_property
     def confirmed_cohort(self) -> DataFrame:
         """The cohort table."""
-        return self.cohort_rows(self.members, self.shift_days)
+        self._prepare("members", "crowded_locations")
+        self._prepare("member_keys", "shift_days")
+        return self.cohort_rows(self.members, self.member_keys, self.shift_days)
 
     # Patient days
 

@@ -71,9 +71,10 @@ def input_validation(spark: SparkSession, source: Source, output: str | None = N
 
     Raises an ``InputError`` that names each missing table and each missing or mistyped column.
     """
-    inputs = Study.of(spark, source).inputs
-    inputs.check()
-    profiles = stack(_profile(name, inputs[name]) for name in SCHEMAS)
+    study = Study.of(spark, source)
+    study.inputs.check()
+    study.require_life_support_flags()
+    profiles = stack(_profile(name, study.inputs[name]) for name in SCHEMAS)
     return TableStore(spark, output).write(INPUT_PROFILE, profiles)
 
 
