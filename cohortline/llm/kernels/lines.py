@@ -33,12 +33,11 @@ def line_keys(min_chars: int, batches: Batches) -> Batches:
         )
 
 
-def probe(filters: np.ndarray, first: int, shards: int, batches: Batches) -> Batches:
+def probe(filters: np.ndarray, first: int, batches: Batches) -> Batches:
     """The lines that ``filters``, those of the shards from ``first`` on, may hold."""
     for batch in batches:
-        own = batch["high"].to_numpy() % shards - first
-        rows = np.flatnonzero((own >= 0) & (own < len(filters)))
-        yield batch.take(rows[cuckoo.contains(filters, own[rows], batch["low"].to_numpy()[rows])])
+        shards, keys = batch["shard"].to_numpy() - first, batch["low"].to_numpy()
+        yield batch.filter(cuckoo.contains(filters, shards, keys))
 
 
 def update_filter(key: tuple[pa.Scalar], changes: pa.Table, stored: pa.Table) -> pa.Table:

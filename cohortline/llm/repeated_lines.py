@@ -21,7 +21,7 @@ from cohortline.llm.corpus import let, row_key, whole_text
 from cohortline.llm.grouping import look_up
 from cohortline.llm.kernels import cuckoo, lines
 from cohortline.operators.joins import KeySet
-from cohortline.sources.scratch import snapshot
+from cohortline.sources.scratch import snapshot, supersede
 
 _KEY = ["high", "low"]
 _TABLES = ("references", "counts", "filters")
@@ -91,8 +91,11 @@ class LineIndex:
         line, from which :func:`original_text` restores the text. A null text is one empty line
         and stays null. The filters go to the tasks in passes of 32 KB times ``shards_per_pass``.
         """
-        keys = snapshot(_line_keys(docs, self.min_chars), "line_keys")
-        firsts = range(0, self.shards, shards_per_pass)
+        keys = _line_keys(docs, self.min_chars).select("*", _shard(self.shards))
+        keys, firsts = snapshot(keys, "line_keys"), range(0, self.shards, shards_per_pass)
+        if len(firsts) > 1:
+            # In this order, each pass reads only the files with its own shards.
+            keys = supersede(keys, keys.orderBy("shard", "document"), "line_keys")
         hits = reduce(DataFrame.union, (self._probe(keys, at, shards_per_pass) for at in firsts))
         repeated = self._counts_of(hits).where(F.col("documents") >= self.min_documents)
         confirmed = hits.join(snapshot(repeated, "repeated_lines"), _KEY, "left_semi")
@@ -119,10 +122,10 @@ class LineIndex:
 
     def _probe(self, keys: DataFrame, first: int, count: int) -> DataFrame:
         filters = cuckoo.empty(min(count, self.shards - first))
-        stored = self.filters.where(F.col("shard").between(first, first + count - 1))
-        for shard, slots in stored.collect():
+        in_pass = F.col("shard").between(first, first + count - 1)
+        for shard, slots in self.filters.where(in_pass).collect():
             filters[shard - first] = cuckoo.from_bytes(slots)
-        hits = keys.mapInArrow(partial(lines.probe, filters, first, self.shards), keys.schema)
+        hits = keys.where(in_pass).mapInArrow(partial(lines.probe, filters, first), keys.schema)
         return snapshot(hits, "line_hits")
 
     def _counts_of(self, keys: DataFrame) -> DataFrame:
@@ -167,6 +170,10 @@ def _line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
     return texts.mapInArrow(partial(lines.line_keys, min_chars), schema)
 
 
+def _shard(shards: int) -> Column:
+    return F.pmod("high", F.lit(shards)).alias("shard")
+
+
 def _references(docs: DataFrame, min_chars: int) -> DataFrame:
     keys = _line_keys(docs.where(F.col("doc_id").isNotNull()), min_chars)
     return keys.select("document.doc_id", *_KEY).distinct()
@@ -182,7 +189,7 @@ def _summed(counts: DataFrame) -> DataFrame:
 
 def _update(filters: DataFrame, shards: int, changes: DataFrame) -> DataFrame | None:
     """The filters with the keys ``added`` or removed; None if one of them overflowed."""
-    routed = changes.select(F.pmod("high", F.lit(shards)).alias("shard"), "low", "added")
+    routed = changes.select(_shard(shards), "low", "added")
     paired = routed.groupBy("shard").cogroup(filters.groupBy("shard"))
     updated = snapshot(paired.applyInArrow(lines.update_filter, filters.schema), "line_filters")
     return updated if updated.where("slots IS NULL").count() == 0 else None

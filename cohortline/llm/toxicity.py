@@ -104,6 +104,7 @@ def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("label"))
     )
+    verdicts = snapshot(verdicts, "labels")
     likely = KeySet.of(verdicts.select("doc_id")).narrow(ids_and_texts(docs))
     return likely.join(broadcast_if_small(verdicts), "doc_id")
 

@@ -80,7 +80,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 def candidate_rules(targets: DataFrame, rules: DataFrame) -> DataFrame:
     """Each ``target`` (host and path) with the rules that are indexed under one of its tokens."""
     tokens = targets.select("target", F.explode(_tokens(F.col("target"), _TOKEN)).alias("token"))
-    return tokens.join(broadcast_if_small(index_rules(rules, tokens)), "token")
+    index = index_rules(rules, tokens)
+    return KeySet.of(index.select("token")).narrow(tokens).join(broadcast_if_small(index), "token")
 
 
 def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
