@@ -33,8 +33,8 @@ def find_leaks(
     ``items`` has an integer ``item_id``, a ``question`` and an ``answer``; either text may be null.
     ``leak`` is "question_and_answer", "question", or "excerpt" where only a verbatim run of the
     item was found. The row also has the ``bm25`` score, ``question_overlap`` and
-    ``answer_overlap``, null for a part without words. Repeated items count once. An item that is
-    shorter than one index term matches only a text that consists of it, and an empty one nothing.
+    ``answer_overlap``, null for a part without words. Repeated items count once, and those of
+    fewer than ``matching.min_words``, empty ones included, match nothing.
     """
     if matching.overlap_words > matching.stride_words:
         raise ValueError("passages cannot overlap by more than their stride")

@@ -31,7 +31,8 @@ class Matching(NamedTuple):
     are runs of ``term_words``. An item is surely retrieved by a passage that has ``sure_terms``
     of its terms, or the share ``min_overlap`` of its question's if that is less. The overlap of a
     question or answer is the share of its distinct runs of ``ngram_words`` that stand in or next
-    to the passage; a shorter one must stand there whole.
+    to the passage; a shorter one must stand there whole. Parts that have fewer than ``min_words``
+    together cannot be told from ordinary prose, so a short question needs its answer too.
     """
 
     stride_words: int = 96
@@ -40,6 +41,7 @@ class Matching(NamedTuple):
     sure_terms: int = 8
     ngram_words: int = 3
     min_overlap: float = 0.5
+    min_words: int = 5
     excerpt_words: int = 13
 
 
@@ -96,8 +98,10 @@ class ItemIndex:
             _overlap(part, around, min(matching.ngram_words, len(part))) if len(part) else None
             for part in np.split(whole, [self._question_sizes[item]])
         )
-        if (question or 0) >= matching.min_overlap:
-            leak = "question_and_answer" if (answer or 0) >= matching.min_overlap else "question"
+        asked, answered = ((share or 0) >= matching.min_overlap for share in (question, answer))
+        found_words = len(whole) if answered else self._question_sizes[item]
+        if asked and found_words >= matching.min_words:
+            leak = "question_and_answer" if answered else "question"
         elif _overlap(whole, around, matching.excerpt_words) > 0:
             leak = "excerpt"
         else:

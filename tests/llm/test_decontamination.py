@@ -56,6 +56,13 @@ def test_overlap_of_question_and_answer_decides_the_kind_of_leak(spark):
     assert all(row.contaminated == (row.n_items == 1) == bool(row.leak) for row in rows)
 
 
+def test_a_short_question_leaks_only_with_its_answer(spark):
+    items = table(spark, [(1, "What is it?", "a blue whale"), (2, "is it", None)], ITEMS)
+    docs = documents(spark, enumerate(["so what is it then", "what is it: a blue whale"]))
+    found = find_leaks(docs, items).select("document.doc_id", "item_id", "leak").collect()
+    assert found == [(1, 1, "question_and_answer")]
+
+
 def test_only_the_leaking_rows_go_whatever_their_ids(spark):
     item = "which of these seven rivers is the longest one"
     rows = [(1, item), (1, item), (1, "clean"), (None, item), (None, "tidy"), (2, None)]
