@@ -116,13 +116,18 @@ class KeySet:
         """The name of the id column, here and in the tables to cut down."""
         return self.ids.columns[0]
 
+    @property
+    def fits(self) -> bool:
+        """Whether the ids are within the broadcast limit."""
+        return self.bitmap is None
+
     def narrow(self, frame: DataFrame) -> DataFrame:
         """The rows with one of the ids and perhaps a few others, found without a shuffle."""
         return self._screen(frame, "left_semi")
 
     def confirm(self, narrowed: DataFrame) -> DataFrame:
         """Remove what :meth:`narrow` let pass. The rows may have been aggregated in between."""
-        return narrowed if self.bitmap is None else self._match(narrowed, self.ids, "left_semi")
+        return narrowed if self.fits else self._match(narrowed, self.ids, "left_semi")
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Exactly the rows with one of the ids."""
@@ -131,12 +136,12 @@ class KeySet:
     def drop(self, frame: DataFrame) -> DataFrame:
         """Exactly the rows with none of the ids. Only those that may have one are shuffled."""
         others = self._screen(frame, "left_anti")
-        if self.bitmap is None:
+        if self.fits:
             return others
         return others.union(self._match(self.narrow(frame), self.ids, "left_anti"))
 
     def _screen(self, frame: DataFrame, how: str) -> DataFrame:
-        if self.bitmap is None:
+        if self.fits:
             return self._match(frame, F.broadcast(self.ids), how)
         word, bit = self._place()
         is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)

@@ -65,6 +65,14 @@ def test_refresh_and_stream_write_their_tables(folders):
     assert persons_in(folders, "live_index_dates") == [1, 2, 3]
 
 
+def test_an_input_may_lie_elsewhere(folders, tmp_path):
+    elsewhere = Records()
+    elsewhere.person(2, site=2)
+    person = f"{elsewhere.write(tmp_path / 'elsewhere')}/person.parquet"
+    main(["report", *folders, "cohort_index_dates", "--at", "person", person])
+    assert persons_in(folders, "cohort_index_dates") == [2]
+
+
 def test_missing_input_ends_with_a_message(tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["build", str(tmp_path / "nothing"), str(tmp_path / "output")])

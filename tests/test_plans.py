@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortline import Study
 from cohortline.feasibility.concept_sets import approx_set_overlaps
 from cohortline.operators.joins import BROADCAST_ROWS
+from cohortline.operators.summary import unit_inventory
 from cohortline.operators.timeline import merge_domain_facts
 from cohortline.quality.integrity import events_after_death
 from cohortline.sources.scratch import snapshot
@@ -73,6 +74,13 @@ def test_day_facts_scan_the_visits_once(sample_study):
     assert sum("microvisits" in scan for scan in scans) == 1
 
 
+def test_units_are_made_distinct_in_all_tasks_before_one_lists_them(sample_study):
+    labs = snapshot(sample_study.quantitative_days, "labs")
+    plan = plan_of(unit_inventory(labs, sample_study.vocabulary.features))
+    spread, gathered = steps(plan, "Exchange")
+    assert "hashpartitioning(column" in spread and "SinglePartition" in gathered
+
+
 def test_only_the_records_of_the_dead_are_shuffled(spark, sample_study):
     records = sample_study.table("microvisits").count()
     assert shuffled_rows(events_after_death(spark, sample_study)) < records / 2
