@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortline.llm.corpus import lower_ascii, whole_text
 from cohortline.llm.grouping import look_up, per_key
-from cohortline.operators.joins import KeySet, broadcast_if_small
+from cohortline.operators.joins import KeySet
 from cohortline.sources.scratch import snapshot
 
 ALLOW, BLOCK = "allow", "block"
@@ -81,7 +81,10 @@ def candidate_rules(targets: DataFrame, rules: DataFrame) -> DataFrame:
     """Each ``target`` (host and path) with the rules that are indexed under one of its tokens."""
     tokens = targets.select("target", F.explode(_tokens(F.col("target"), _TOKEN)).alias("token"))
     index = index_rules(rules, tokens)
-    return KeySet.of(index.select("token")).narrow(tokens).join(broadcast_if_small(index), "token")
+    indexed = KeySet.of(index.select("token"))
+    if indexed.fits:
+        return tokens.join(F.broadcast(index), "token")
+    return indexed.narrow(tokens).join(index, "token")
 
 
 def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
