@@ -9,6 +9,8 @@ with the near duplicates, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from cohortline.llm.decontamination import as_questions, drop_contaminated, find
 from cohortline.llm.near_duplicates import drop_near_duplicates
 from cohortline.llm.queries import TOXICITY_THRESHOLD, draw_mixture, fit_toxicity
 from cohortline.llm.repeated_lines import drop_repeated_lines
+from cohortline.session import build_session
 from cohortline.sources.scratch import supersede
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = supersede(docs, stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the sampled documents")
+    options = parser.parse_args()
+    run(build_session(), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
