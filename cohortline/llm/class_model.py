@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.llm.corpus import ids_and_texts, whole_text
+from cohortline.llm.corpus import ids_and_texts, in_small_batches, whole_text
 from cohortline.llm.kernels import exchange, tokens
 from cohortline.llm.kernels.tokens import END, Scorer, Units
 from cohortline.sources.scratch import snapshot
@@ -61,7 +61,7 @@ class ClassModel:
     @classmethod
     def fit(cls, docs: DataFrame, shape: Clustering = Clustering()) -> ClassModel:
         """Learn from every row's text. The result does not depend on the partitioning."""
-        texts = docs.select(whole_text())
+        texts = in_small_batches(docs).select(whole_text())
         counter = partial(tokens.count_words, shape.endings)
         counted = texts.mapInArrow(counter, "word string, ending long, count long")
         totals = counted.groupBy("word", "ending").agg(F.sum("count").alias("count"))
@@ -102,7 +102,7 @@ class ClassModel:
             "doc_id long, n_tokens long, n_known long, word_score double, class_score double, "
             "rare array<struct<word: string, times: long>>"
         )
-        parts = ids_and_texts(docs).mapInArrow(self.scorer.score, schema)
+        parts = in_small_batches(ids_and_texts(docs)).mapInArrow(self.scorer.score, schema)
         parts = snapshot(parts.withColumn("row", F.monotonically_increasing_id()), "text_scores")
         rare = (
             parts.select("row", F.inline("rare"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from cohortline.sources.inputs import table_path
 
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
@@ -26,6 +28,16 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text())
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """``frame``, whose session will hand rows to Python 4 MB at a time unless told otherwise.
+
+    Spark's default of 64 MB is held several times over, outside the heap, by every running task.
+    """
+    settings = frame.sparkSession.conf
+    settings.set(_BATCH_BYTES[0], settings.get(*_BATCH_BYTES))
+    return frame
+
+
 def row_key() -> Column:
     """A join key for a document's row that is never null and tells texts of one id apart."""
     doc_id = F.col("doc_id").cast("long")

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.llm.corpus import row_key, whole_text
+from cohortline.llm.corpus import in_small_batches, row_key, whole_text
 from cohortline.llm.grouping import look_up, spare_name
 from cohortline.llm.kernels.leaks import ItemIndex, Matching
 from cohortline.operators.joins import broadcast_if_small
@@ -50,7 +50,7 @@ def find_leaks(
     def search(shard: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
         index = ItemIndex(own.sort_by([(name, "ascending") for name in items.columns]), matching)
-        return snapshot(texts.mapInArrow(index.find, _LEAKS), "leaks")
+        return snapshot(in_small_batches(texts).mapInArrow(index.find, _LEAKS), "leaks")
 
     return reduce(DataFrame.union, map(search, range(shards)))
 

@@ -14,9 +14,10 @@ from cohortline.llm.kernels.words import scramble
 # The token that ends every text. No word can equal it.
 END = "\n"
 _ENDING_BYTES = 3
-_SLICE_BYTES = 1 << 21
+_BATCH_ROWS = 1 << 16
+_SLICE_BYTES = 1 << 20
 # A task hands its counts over to Spark once it holds this many words or n-grams.
-_HELD_WORDS, _HELD_NGRAMS = 1 << 20, 1 << 22
+_HELD_WORDS, _HELD_NGRAMS = 1 << 19, 1 << 22
 
 
 class Units(NamedTuple):
@@ -92,9 +93,10 @@ def count_words(endings: int, batches: Batches) -> Batches:
 
     def merged(held: list[pa.Table]) -> Batches:
         counts = pa.concat_tables(held).group_by("word", use_threads=False)
-        for part in counts.aggregate([("count", "sum")]).to_batches(1 << 16):
+        for part in counts.aggregate([("count", "sum")]).to_batches(_BATCH_ROWS):
             word, count = part["word"], part["count_sum"]
             yield pa.record_batch({"word": word, "ending": _endings(word, endings), "count": count})
+        pa.default_memory_pool().release_unused()
 
     held = []
     for batch in slices(batches, _SLICE_BYTES):
@@ -112,20 +114,23 @@ def count_ngrams(
 ) -> Batches:
     """Partial counts of the n-grams of ``codes[unit]``, as numbers of ``order`` digits."""
 
-    def merged(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch({"key": keys, "count": counts})
+    def merged(held: list[np.ndarray]) -> Batches:
+        keys = np.concatenate(held)
+        held.clear()
+        keys.sort()
+        for start in range(0, len(keys), _BATCH_ROWS):
+            distinct, counts = np.unique(keys[start : start + _BATCH_ROWS], return_counts=True)
+            yield pa.record_batch({"key": distinct.astype(np.int64), "count": counts})
 
     held = []
     for batch in slices(batches, _SLICE_BYTES):
         words, tokens = tokenize(batch["text"])
         symbols = Lists(codes[units.of(words)][tokens.values], tokens.bounds)
-        held.append(_ngram_keys(symbols, order, base))
+        held.append(_ngram_keys(symbols, order, base).astype(np.min_scalar_type(base**order)))
         if sum(map(len, held)) >= _HELD_NGRAMS:
-            yield merged(held)
-            held = []
+            yield from merged(held)
     if held:
-        yield merged(held)
+        yield from merged(held)
 
 
 def _ngram_keys(symbols: Lists, order: int, base: int) -> np.ndarray:

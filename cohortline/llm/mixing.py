@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.draws import uniform_draw
-from cohortline.llm.corpus import whole_text
+from cohortline.llm.corpus import in_small_batches, whole_text
 from cohortline.llm.grouping import look_up
 from cohortline.llm.kernels.topics import tokens_and_topics
 from cohortline.sources.scratch import snapshot
@@ -133,7 +133,8 @@ def describe_documents(
     def describe(texts: pa.Array) -> pa.Array:
         return tokens_and_topics(keywords, GENERAL_TOPIC, texts)
 
-    described = docs.withColumn("topic", describe(F.make_valid_utf8(whole_text())))
+    text = F.make_valid_utf8(whole_text())
+    described = in_small_batches(docs).withColumn("topic", describe(text))
     return described.withColumns({name: F.col("topic")[name] for name in ("topic", "n_tokens")})
 
 

@@ -20,7 +20,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortline.llm.corpus import ids_and_texts
+from cohortline.llm.corpus import ids_and_texts, in_small_batches
 from cohortline.llm.grouping import connected_components, per_key, spare_name
 from cohortline.llm.kernels import minhash
 from cohortline.operators.joins import KeySet, broadcast_if_small
@@ -51,7 +51,7 @@ def near_duplicate_groups(docs: DataFrame, banding: Banding = Banding()) -> Data
     document is kept. A row without words or without an id links with nothing and is kept. Rows
     with the same id are one document, which links wherever one of its texts does.
     """
-    texts = ids_and_texts(docs)
+    texts = in_small_batches(ids_and_texts(docs))
     half_keys = 2 * banding.collection_size
     sketch = partial(minhash.sketches, banding.shingle_words, half_keys, banding.half_key_hashes)
     schema = "doc_id long, size long, digest struct<high: long, low: long>, half_keys array<long>"

@@ -17,7 +17,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.llm.corpus import let, row_key, whole_text
+from cohortline.llm.corpus import in_small_batches, let, row_key, whole_text
 from cohortline.llm.grouping import look_up
 from cohortline.llm.kernels import cuckoo, lines
 from cohortline.operators.joins import KeySet
@@ -166,7 +166,7 @@ def _numbered(number: Column, line: Column) -> Column:
 
 def _line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
     schema = "document struct<doc_id: long, text_hash: long>, number int, high long, low long"
-    texts = docs.select(row_key().alias("document"), whole_text())
+    texts = in_small_batches(docs).select(row_key().alias("document"), whole_text())
     return texts.mapInArrow(partial(lines.line_keys, min_chars), schema)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.draws import uniform_draw
-from cohortline.llm.corpus import ids_and_texts, whole_text
+from cohortline.llm.corpus import ids_and_texts, in_small_batches, whole_text
 from cohortline.llm.kernels.arrays import Lists
 from cohortline.llm.kernels.characters import WEIGHT_STEPS, Features, count_by_label
 from cohortline.llm.kernels.logistic import fit_logistic
@@ -61,7 +61,7 @@ class ToxicityModel:
         A document with several labels is toxic if one says so. Null labels and null ids are
         ignored. Without any labelled text, every score is 0.1.
         """
-        labelled = _labelled(docs, labels)
+        labelled = in_small_batches(_labelled(docs, labels))
         features = _choose_features(labelled, training)
         drawn = labelled.select("label", uniform_draw("toxicity", "doc_id").alias("draw"), "text")
         schema = "label int, draw double, features array<int>, values array<float>"
@@ -94,7 +94,7 @@ class ToxicityModel:
 
         A null or empty text, like any without features, has the score of the intercept.
         """
-        scored = docs.withColumn("score", self.probability())
+        scored = in_small_batches(docs).withColumn("score", self.probability())
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cohortline.llm.corpus import whole_text
+from cohortline.llm.corpus import in_small_batches, whole_text
 from cohortline.llm.grouping import per_key
 from cohortline.llm.kernels import archives
 from cohortline.llm.kernels.archives import RESPONSE, REVISIT
@@ -57,7 +57,7 @@ class Archive:
         """
         date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         writer = partial(archives.write_files, self._records_uri, date, file_bytes)
-        planned = _plan_records(pages, min_revisit_bytes)
+        planned = in_small_batches(_plan_records(pages, min_revisit_bytes))
         planned.mapInArrow(writer, _INDEX).write.parquet(f"{self.folder}/index")
 
     def records(self, selection: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortline.llm import queries, statements
-from tests.helpers import assert_same_rows, by_key
+from cohortline.llm.corpus import in_small_batches
+from tests.helpers import assert_same_rows, by_key, settings
 from tests.llm.corpora import words_of
 from tests.llm.test_near_duplicates import groups_by_all_pairs
 from tests.llm.test_personal_data import plain_spans
@@ -86,3 +87,11 @@ def test_toxicity_on_held_out_labels(spark, large):
 def test_the_mixture_has_half_the_tokens(spark, sample):
     share = F.sum(F.col("probability") * F.col("n_tokens")) / F.sum("n_tokens")
     assert queries.source_mixture(spark, sample).agg(share).first()[0] == pytest.approx(0.5)
+
+
+def test_batches_are_small_unless_the_session_says_otherwise(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with settings(spark, {key: "9m"}):
+        assert in_small_batches(spark.range(1)).sparkSession.conf.get(key) == "9m"
+        spark.conf.unset(key)
+        assert in_small_batches(spark.range(1)).sparkSession.conf.get(key) == "4m"
