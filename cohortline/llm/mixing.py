@@ -111,11 +111,11 @@ class Mixture:
     def draw(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """``docs`` with their ``probability`` and whether they are ``selected``.
 
-        The draw is a hash of id and text, so reruns and repeated rows decide alike. A row of a
-        cell that calibration did not see has the probability 0.
+        The draw is a hash of id and text, so reruns and repeated rows decide alike. A row without
+        tokens, or of a cell that calibration did not see, has the probability 0.
         """
         cells = F.broadcast(self.probabilities)
-        chance = F.coalesce("probability", F.lit(0.0))
+        chance = F.coalesce(F.when(F.col("n_tokens") > 0, F.col("probability")), F.lit(0.0))
         return look_up(docs, _cell(self.levels), cells, "probability").withColumns(
             {"probability": chance, "selected": uniform_draw(seed, "doc_id", "text") < chance}
         )

@@ -47,7 +47,9 @@ def test_all_marginals_are_met_at_once(docs):
 
 def test_a_level_with_too_few_tokens_gives_all_and_unnamed_ones_none(docs):
     mixture = Mixture.calibrate(docs, {"source": {"web": 1, "wiki": 1, "absent": 1}}, budget=0.5)
-    chances = dict(mixture.draw(docs).select("source", "probability").distinct().collect())
+    drawn, has_tokens = mixture.draw(docs), F.zeroifnull("n_tokens") > 0
+    assert drawn.where(~has_tokens & (F.col("probability") > 0)).isEmpty()
+    chances = dict(drawn.where(has_tokens).select("source", "probability").distinct().collect())
     assert chances == pytest.approx({"wiki": 1, "web": 0.4 / 0.7, "books": 0, None: 0}, abs=0.02)
     assert all(level.expected == pytest.approx(level.wanted) for level in mixture.marginals)
 

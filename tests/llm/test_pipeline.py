@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from cohortline.sources.scratch import snapshot
+from tests.helpers import plan_of
 from tests.llm.corpora import random_words, table, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -48,6 +49,11 @@ def test_each_stage_removes_its_own_cases(spark, sample):
     assert 10 < len(results["mixing"]) < 32
 
 
+def test_the_mixing_stage_describes_each_text_once_while_it_draws(spark, sample):
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    assert plan_of(corpus_pipeline.mix_sources(spark, docs, sample)).count(") ArrowEvalPython") == 1
+
+
 def test_an_empty_table_stays_empty(spark, sample):
     assert not any(stage_results(spark, table(spark, [], DOCUMENTS), sample).values())
 
