@@ -33,17 +33,28 @@ def line_keys(min_chars: int, batches: Batches) -> Batches:
         )
 
 
-def probe(filters: np.ndarray, first: int, batches: Batches) -> Batches:
-    """The lines that ``filters``, those of the shards from ``first`` on, may hold."""
+def probe(filters: np.ndarray, batches: Batches) -> Batches:
+    """The lines that ``filters``, those of all shards, may hold."""
     for batch in batches:
-        shards, keys = batch["shard"].to_numpy() - first, batch["low"].to_numpy()
+        shards, keys = batch["shard"].to_numpy(), batch["low"].to_numpy()
         yield batch.filter(cuckoo.contains(filters, shards, keys))
 
 
+def probe_shard(keys: pa.Table, stored: pa.Table) -> pa.Table:
+    """The keys that one shard's filter may hold."""
+    low = keys["low"].to_numpy()
+    held = cuckoo.contains(_filter_of(stored)[None], np.zeros_like(low), low)
+    return keys.select(["high", "low"]).filter(held)
+
+
 def update_filter(key: tuple[pa.Scalar], changes: pa.Table, stored: pa.Table) -> pa.Table:
     """One shard's filter after its keys were added or removed; null if they did not fit."""
-    table = cuckoo.from_bytes(stored["slots"][0].as_py()) if stored.num_rows else cuckoo.empty()
+    table = _filter_of(stored)
     keys, added = changes["low"].to_numpy(), changes["added"].to_numpy()
     cuckoo.remove(table, np.sort(keys[~added]))
     slots = table.tobytes() if cuckoo.add(table, np.sort(keys[added])) else None
     return pa.table({"shard": pa.array(key, pa.int64()), "slots": pa.array([slots], pa.binary())})
+
+
+def _filter_of(stored: pa.Table) -> np.ndarray:
+    return cuckoo.from_bytes(stored["slots"][0].as_py()) if stored.num_rows else cuckoo.empty()

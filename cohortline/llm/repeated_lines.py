@@ -3,7 +3,7 @@
 An index knows exactly which documents refer to which line keys, and how many refer to each. The
 keys whose count has reached the threshold are also held in sharded cuckoo filters, which they
 enter as documents are inserted and leave as documents are deleted. To clean a text, its lines
-probe the filters, and only the hits are shuffled and confirmed by the exact counts.
+probe the filters, and only the hits are looked up in the exact counts.
 
 A line ends at ``\\n``. Its key is a 128-bit hash of the line without ASCII whitespace at its ends
 and with A to Z in lower case.
@@ -12,7 +12,7 @@ and with A to Z in lower case.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +21,14 @@ from cohortline.llm.corpus import in_small_batches, let, row_key, whole_text
 from cohortline.llm.grouping import look_up
 from cohortline.llm.kernels import cuckoo, lines
 from cohortline.operators.joins import KeySet
-from cohortline.sources.scratch import snapshot, supersede
+from cohortline.sources.scratch import snapshot
 
 _KEY = ["high", "low"]
 _TABLES = ("references", "counts", "filters")
 _SETTINGS = ("shards", "min_documents", "min_chars")
 # A shard has a fixed size and is half full when built; a larger index has more shards.
 _KEYS_PER_SHARD = cuckoo.BUCKETS * cuckoo.SLOTS // 2
+_KEYS_PER_PROBE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -84,21 +85,22 @@ class LineIndex:
         gone = KeySet.of(ids).keep(self.references)
         return self._changed(self.references.join(ids, "doc_id", "left_anti"), _counted(gone, -1))
 
-    def clean(self, docs: DataFrame, shards_per_pass: int = 1024) -> DataFrame:
+    def clean(self, docs: DataFrame, broadcast_shards: int = 1024) -> DataFrame:
         """``docs``, indexed or not, with every repeated line cut from ``text``.
 
         Adds ``n_lines``, counted before, and ``dropped``, the ``number`` and ``line`` of each cut
         line, from which :func:`original_text` restores the text. A null text is one empty line
-        and stays null. The filters go to the tasks in passes of 32 KB times ``shards_per_pass``.
+        and stays null. Up to ``broadcast_shards`` filters, of 32 KB each, go to every task. If
+        there are more, the distinct keys go to their filters instead, with the same result.
         """
         keys = _line_keys(docs, self.min_chars).select("*", _shard(self.shards))
-        keys, firsts = snapshot(keys, "line_keys"), range(0, self.shards, shards_per_pass)
-        if len(firsts) > 1:
-            # In this order, each pass reads only the files with its own shards.
-            keys = supersede(keys, keys.orderBy("shard", "document"), "line_keys")
-        hits = reduce(DataFrame.union, (self._probe(keys, at, shards_per_pass) for at in firsts))
+        keys = snapshot(keys, "line_keys")
+        if self.shards <= broadcast_shards:
+            keys = hits = self._probe_in_place(keys)
+        else:
+            hits = self._probe_by_shard(keys)
         repeated = self._counts_of(hits).where(F.col("documents") >= self.min_documents)
-        confirmed = hits.join(snapshot(repeated, "repeated_lines"), _KEY, "left_semi")
+        confirmed = keys.join(snapshot(repeated, "repeated_lines"), _KEY, "left_semi")
         cuts = confirmed.groupBy("document").agg(F.collect_set("number"))
 
         numbers = F.array_sort(F.coalesce("dropped", F.array().cast("array<int>")))
@@ -120,13 +122,20 @@ class LineIndex:
             }
         )
 
-    def _probe(self, keys: DataFrame, first: int, count: int) -> DataFrame:
-        filters = cuckoo.empty(min(count, self.shards - first))
-        in_pass = F.col("shard").between(first, first + count - 1)
-        for shard, slots in self.filters.where(in_pass).collect():
-            filters[shard - first] = cuckoo.from_bytes(slots)
-        hits = keys.where(in_pass).mapInArrow(partial(lines.probe, filters, first), keys.schema)
-        return snapshot(hits, "line_hits")
+    def _probe_in_place(self, keys: DataFrame) -> DataFrame:
+        """The rows of ``keys`` that hit a filter."""
+        filters = cuckoo.empty(self.shards)
+        for shard, slots in self.filters.collect():
+            filters[shard] = cuckoo.from_bytes(slots)
+        return snapshot(keys.mapInArrow(partial(lines.probe, filters), keys.schema), "line_hits")
+
+    def _probe_by_shard(self, keys: DataFrame) -> DataFrame:
+        """The distinct keys that hit a filter. They meet copies of it in parts of bounded size."""
+        parts = F.lit(keys.count() // (self.shards * _KEYS_PER_PROBE) + 1).cast("long")
+        dealt = keys.select("shard", *_KEY).distinct().withColumn("part", F.pmod("low", parts))
+        copies = self.filters.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        paired = dealt.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
+        return snapshot(paired.applyInArrow(lines.probe_shard, "high long, low long"), "line_hits")
 
     def _counts_of(self, keys: DataFrame) -> DataFrame:
         """The exact counts of the keys, and perhaps of a few others."""

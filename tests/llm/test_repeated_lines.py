@@ -70,8 +70,18 @@ def test_an_overflowing_index_gets_more_shards(spark):
     rows = [(1, text), (2, f"{text}\nown")]
     index = LineIndex.build(documents(spark, []), min_documents=2).insert(documents(spark, rows))
     assert index.shards == 3
-    cleaned = index.clean(documents(spark, rows), shards_per_pass=2)
-    assert outcome(cleaned) == cleaned_directly(rows, rows, 2)
+    for broadcast_shards in (2, 3):
+        cleaned = index.clean(documents(spark, rows), broadcast_shards)
+        assert outcome(cleaned) == cleaned_directly(rows, rows, 2)
+
+
+def test_filters_beyond_the_broadcast_limit_are_never_collected(spark, monkeypatch):
+    rows = [(at, f"in every document\n{text}") for at, text in random_rows(100)] + [(None, None)]
+    index = LineIndex.build(documents(spark, rows), min_documents=4)
+    monkeypatch.setattr("cohortline.llm.repeated_lines._KEYS_PER_PROBE", 5)
+    monkeypatch.setattr(index.filters, "collect", None)
+    cleaned = index.clean(documents(spark, rows), broadcast_shards=0)
+    assert outcome(cleaned) == cleaned_directly(rows, rows, 4)
 
 
 def test_no_documents(spark):
