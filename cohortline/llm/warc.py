@@ -20,7 +20,7 @@ from cohortline.llm.corpus import in_small_batches, whole_text
 from cohortline.llm.grouping import per_key
 from cohortline.llm.kernels import archives
 from cohortline.llm.kernels.archives import RESPONSE, REVISIT
-from cohortline.operators.joins import broadcast_if_small
+from cohortline.operators.joins import broadcast_if_small, hot_keys, spread_join
 from cohortline.sources.files import SharedPath
 from cohortline.sources.scratch import snapshot
 
@@ -75,14 +75,18 @@ class Archive:
         """The records whose index rows meet a condition, with the payloads of revisits filled in.
 
         A response is fetched once for all its revisits, whether or not it is selected itself.
+        The revisits of a very common payload are salted: they are so small before they are filled
+        that adaptive execution would leave them all to one task.
         """
         chosen = self.index if where is None else self.index.where(where)
         is_revisit = F.col("record_type") == REVISIT
         wanted = chosen.where(is_revisit).select("payload_digest").distinct()
         revisited = self.index.where(~is_revisit).join(wanted, "payload_digest", "left_semi")
-        payloads = self.records(revisited.dropDuplicates(["payload_digest"]))
+        responses = self.records(revisited.dropDuplicates(["payload_digest"]))
+        payloads = responses.select("payload_digest", "payload")
         revisits = self.records(chosen.where(is_revisit)).drop("payload")
-        filled = revisits.join(payloads.select("payload_digest", "payload"), "payload_digest")
+        common = hot_keys(chosen.where(is_revisit), "payload_digest")
+        filled = spread_join(revisits, payloads, "payload_digest", "inner", common)
         return self.records(chosen.where(~is_revisit)).unionByName(filled)
 
     @property
@@ -101,11 +105,15 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
     large = described.where(F.col("payload_bytes") >= min_revisit_bytes)
     owners = per_key(large, "payload_digest", F.max("page_id").alias("owner")).where("rows > 1")
-    owners = broadcast_if_small(snapshot(owners.drop("rows"), "payload_owners"))
+    owners = snapshot(owners.drop("rows"), "payload_owners")
+    if (few := broadcast_if_small(owners)) is owners:
+        owned = spread_join(described, owners, "payload_digest", "left")
+    else:
+        owned = described.join(few, "payload_digest", "left")
     revisits = F.col("owner").isNotNull() & ~F.col("owner").eqNullSafe(F.col("page_id"))
     decided = {
         "record_type": F.when(revisits, REVISIT).otherwise(RESPONSE),
         "refers_to": F.when(revisits, F.col("owner")),
         "payload": F.when(~revisits, F.col("payload")),
     }
-    return described.join(owners, "payload_digest", "left").withColumns(decided).drop("owner")
+    return owned.withColumns(decided).drop("owner")

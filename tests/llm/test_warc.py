@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,8 @@ from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
 from cohortline.llm.warc import Archive
+from cohortline.operators.joins import BROADCAST_ROWS, HOT_KEY_ROWS
+from tests.helpers import settings
 from tests.llm.corpora import table, with_clashes
 
 PAGES = "page_id long, url string, html string"
@@ -67,6 +70,26 @@ def test_each_index_row_points_at_one_well_formed_record(archive):
     assert referred - ids == {None}
 
 
+def test_the_copies_of_one_payload_are_written_and_filled_in_by_many_tasks(spark, tmp_path):
+    rows = [(page, f"http://a.example/{page}", LARGE if page % 4 else None) for page in range(800)]
+    at_scale = {
+        BROADCAST_ROWS[0]: "0",
+        HOT_KEY_ROWS[0]: "20",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    archive = Archive(spark, str(tmp_path))
+    with settings(spark, at_scale):
+        archive.write(table(spark, rows, PAGES))
+        read = archive.pages().withColumn("task", F.spark_partition_id()).collect()
+    expected = [(page, (html or "").encode()) for page, _, html in rows]
+    assert sorted((row.page_id, row.payload) for row in read) == expected
+    filled = Counter(row.task for row in read if row.refers_to == 799)
+    written = Counter(entry.file for entry in archive.index.collect())
+    assert filled.total() == 599
+    assert max(filled.values()) < 200 and max(written.values()) < 270
+
+
 def test_an_archive_is_not_overwritten(spark, archive):
     with pytest.raises(AnalysisException, match="already exists"):
         archive.write(table(spark, [], PAGES))
