@@ -19,6 +19,14 @@ CONTEXT_CHARS = 40
 SUPPORT, DOUBT = 0.3, 0.2
 # Words that mark a nearby number or address as something else than a person's.
 DOUBTING_WORDS = ("dummy", "invoice", "isbn", "order", "placeholder", "serial", "sku", "version")
+# The countries whose account numbers end with a full group of four, by the length of the number.
+IBAN_COUNTRIES = {
+    16: ("BE",),
+    20: ("AT", "BA", "EE", "KZ", "LT", "LU", "MN", "XK"),
+    24: ("AD", "CZ", "ES", "MD", "PK", "RO", "SA", "SE", "SK", "TN", "VG"),
+    28: ("AL", "AZ", "BY", "CY", "DO", "GT", "HN", "HU", "LB", "NI", "PL", "SV"),
+    32: ("LC",),
+}
 
 
 def _digits(match: Column) -> Column:
@@ -67,6 +75,17 @@ def _is_iban(match: Column) -> Column:
     return F.size(_characters(match)).between(15, 34) & passes_mod_97(match)
 
 
+def _iban_pattern() -> str:
+    """Where no short group marks a number's end, its country keeps the next word out of it."""
+    group = "(?: ?[A-Z0-9]{4})"
+    bodies = [
+        f"(?<=(?:{'|'.join(countries)})..){group}{{{length // 4 - 1}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ]
+    bodies.append(group + "{2,7}(?: ?[A-Z0-9]{1,3})?")
+    return rf"[A-Z](?<!\w[A-Z])[A-Z][0-9]{{2}}(?:{'|'.join(bodies)})\b"
+
+
 def _is_issued_ssn(match: Column) -> Column:
     return ~match.rlike("^(000|666|9)|-00-|-0000")
 
@@ -112,7 +131,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"[A-Z](?<!\w[A-Z])[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         0.8,
         ("account", "bank", "iban", "transfer"),
         _is_iban,

@@ -64,6 +64,9 @@ def test_checksums_and_context_decide(spark):
         "GB82 WEST 1234 5698 7654 32": [("iban", 0, 27, 0.8)],
         "GB83 WEST 1234 5698 7654 32": [],
         "IBAN NL91ABNA0417164300.": [("iban", 5, 23, 1.0)],
+        "BE68 5390 0754 7034 BIC": [("iban", 0, 19, 0.8)],
+        "ES9121000418450200051332 2500 EUR": [("iban", 0, 24, 0.8)],
+        "ES9221000418450200051332 2500 EUR": [],
         "SSN 219-09-9999": [("ssn", 4, 15, 0.6)],
         "219-09-9999": [],
         "SSN 666-09-9999": [],
