@@ -81,6 +81,13 @@ def slices(batches: Batches, size: int = 1 << 19) -> Batches:
             yield batch.slice(start, end - start)
 
 
+def string_bytes(strings: pa.Array) -> Lists:
+    """The bytes of each string of a column without nulls, in place."""
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
+    return Lists(np.frombuffer(data, np.uint8), bounds.astype(np.int64))
+
+
 def raw_texts(texts: pa.Array) -> list[bytes]:
     """The bytes of each text, which need not be valid UTF-8."""
     return texts.cast(pa.large_binary()).to_pylist()

@@ -5,11 +5,12 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cohortline.llm.kernels.arrays import Batches, Lists, slices
-from cohortline.llm.kernels.words import scramble
+from cohortline.llm.kernels.arrays import Batches, Lists, slices, string_bytes
+from cohortline.llm.kernels.words import scramble, whole_hashes
 
 # The token that ends every text. No word can equal it.
 END = "\n"
@@ -33,10 +34,29 @@ class Units(NamedTuple):
 
     def of(self, words: pa.Array) -> np.ndarray:
         """The unit of each word."""
-        ranks = _ranks(words, self.words)
+        ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy()
         return np.where(ranks >= 0, ranks, len(self.words) + _endings(words, self.endings))
 
 
+class WordCounts:
+    """A hash table of words that a task builds once; Arrow would rebuild its own for every slice.
+
+    A hit is confirmed by comparing the words. Of two listed words with one hash, the second is
+    not found, and so takes the way of the rare words.
+    """
+
+    def __init__(self, words: pa.Array, counts: np.ndarray):
+        hashes, firsts = np.unique(whole_hashes(words), return_index=True)
+        self._hashes = pd.Index(hashes)
+        self._words, self._counts = words.take(firsts), counts[firsts]
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        """The count of each word, or 0 if it is not listed."""
+        places = np.maximum(self._hashes.get_indexer(whole_hashes(words)), 0)
+        found = pc.equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        return np.where(found, self._counts[places], 0)
+
+
 class Scorer(NamedTuple):
     """The part of a model that tasks hold. All logarithms are to base 10."""
 
@@ -50,12 +70,12 @@ class Scorer(NamedTuple):
     def score(self, batches: Batches) -> Batches:
         """Per text: its tokens, what classes and frequent words score, and its other words."""
         order, size = self.log_transitions.ndim, len(self.log_transitions)
+        frequent = WordCounts(self.frequent_words, self.frequent_counts)
         for batch in slices(batches, _SLICE_BYTES):
             words, tokens = tokenize(batch["text"])
             classes = Lists(self.classes[self.units.of(words)][tokens.values], tokens.bounds)
             transitions = self.log_transitions.ravel()[_ngram_keys(classes, order, size)]
-            ranks = _ranks(words, self.frequent_words)
-            counts = np.where(ranks >= 0, self.frequent_counts[ranks], 0)
+            counts = frequent.of(words)
             log_counts = np.where(counts > 0, np.log10(counts + 0.5), 0)
             is_frequent = (counts > 0)[tokens.values]
             per_token = {
@@ -78,14 +98,10 @@ class Scorer(NamedTuple):
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, Lists]:
     """The distinct tokens of the texts, and each text as numbers into them."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string())))
-    pieces = split.flatten()
-    is_word = pc.binary_length(pieces).to_numpy() > 0
-    bounds = Lists.sized(is_word, split.value_lengths().to_numpy()).where(is_word).bounds
-    encoded = pieces.filter(is_word).dictionary_encode()
-    numbers = np.insert(encoded.indices.to_numpy(), bounds[1:], len(encoded.dictionary))
-    words = pa.concat_arrays([encoded.dictionary, pa.array([END])])
-    return words, Lists(numbers, bounds + np.arange(len(bounds)))
+    words, bounds = _split(texts)
+    encoded = words.dictionary_encode()
+    distinct = pa.concat_arrays([encoded.dictionary, pa.array([END])])
+    return distinct, _ended(encoded.indices.to_numpy(), bounds, len(encoded.dictionary))
 
 
 def count_words(endings: int, batches: Batches) -> Batches:
@@ -122,10 +138,10 @@ def count_ngrams(
             distinct, counts = np.unique(keys[start : start + _BATCH_ROWS], return_counts=True)
             yield pa.record_batch({"key": distinct.astype(np.int64), "count": counts})
 
-    held = []
+    held, [end] = [], codes[units.of(pa.array([END]))]
     for batch in slices(batches, _SLICE_BYTES):
-        words, tokens = tokenize(batch["text"])
-        symbols = Lists(codes[units.of(words)][tokens.values], tokens.bounds)
+        words, bounds = _split(batch["text"])
+        symbols = _ended(codes[units.of(words)], bounds, end)
         held.append(_ngram_keys(symbols, order, base).astype(np.min_scalar_type(base**order)))
         if sum(map(len, held)) >= _HELD_NGRAMS:
             yield from merged(held)
@@ -143,14 +159,22 @@ def _ngram_keys(symbols: Lists, order: int, base: int) -> np.ndarray:
     return keys
 
 
-def _ranks(words: pa.Array, listed: pa.Array) -> np.ndarray:
-    return pc.index_in(words, listed).fill_null(-1).to_numpy().astype(np.int64)
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in order, and the bounds of each text among them."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string())))
+    pieces = split.flatten()
+    is_word = pc.binary_length(pieces).to_numpy() > 0
+    bounds = Lists.sized(is_word, split.value_lengths().to_numpy()).where(is_word).bounds
+    return pieces.filter(is_word), bounds
+
+
+def _ended(numbers: np.ndarray, bounds: np.ndarray, end: int) -> Lists:
+    return Lists(np.insert(numbers, bounds[1:], end), bounds + np.arange(len(bounds)))
 
 
 def _endings(words: pa.Array, endings: int) -> np.ndarray:
-    _, offsets, data = words.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset)
-    content, last = np.frombuffer(data, np.uint8), np.zeros(len(words), np.uint64)
+    content, bounds = string_bytes(words)
+    last = np.zeros(len(words), np.uint32)
     for back in range(1, _ENDING_BYTES + 1):
         last = last << 8 | content[np.maximum(bounds[1:] - back, bounds[:-1])]
-    return (scramble(last) % endings).astype(np.int64)
+    return (scramble(last.astype(np.uint64)) % endings).astype(np.int64)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cohortline.llm.kernels.arrays import Lists, ranges, raw_texts
+from cohortline.llm.kernels.arrays import Lists, ranges, raw_texts, string_bytes
 
 _SPACE = ord(" ")
 _AT_WHITESPACE = bytes.maketrans(
@@ -42,6 +42,12 @@ def plain_words(texts: pa.Array) -> Lists:
     return _hash_words(data, starts)
 
 
+def whole_hashes(strings: pa.Array) -> np.ndarray:
+    """One hash for each string, whatever it holds."""
+    data, bounds = string_bytes(strings)
+    return _hash_runs(np.append(data, np.zeros(8, np.uint8)), bounds[:-1], np.diff(bounds))
+
+
 def chained(words: np.ndarray, size: int) -> np.ndarray:
     """The hash of every run of ``size`` consecutive words."""
     count = max(len(words) - size + 1, 0)
@@ -69,10 +75,14 @@ def _joined(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hash_words(data: np.ndarray, text_starts: np.ndarray) -> Lists:
-    """Words are read eight bytes at a time, through a view that starts at every byte."""
     inside = data != _SPACE
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    return Lists(_hash_runs(data, starts, lengths), np.searchsorted(starts, text_starts))
+
+
+def _hash_runs(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Runs are read eight bytes at a time, through a view that starts at every byte."""
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
     def chunks(at: np.ndarray, left: np.ndarray) -> np.ndarray:
@@ -85,4 +95,4 @@ def _hash_words(data: np.ndarray, text_starts: np.ndarray) -> Lists:
     word, skipped = long[further.owners], 8 * further.values
     rest = chunks(starts[word] + skipped, lengths[word] - skipped)
     hashes[long] += np.add.reduceat(rest, further.bounds[:-1])
-    return Lists(hashes, np.searchsorted(starts, text_starts))
+    return hashes

@@ -7,10 +7,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortline.llm.class_model import ClassModel, Clustering
-from cohortline.llm.kernels.tokens import END
+from cohortline.llm.kernels.tokens import END, WordCounts
 from tests.helpers import by_key
 from tests.llm.corpora import ODD_TEXTS, documents, random_words, with_clashes, words_of
 
@@ -67,6 +68,23 @@ def test_counts_and_scores_equal_direct_counting(spark, model, training):
         assert row.score == pytest.approx(log_counts + steps.sum() - masses.sum())
 
 
+def test_held_counts_are_found_for_exactly_the_listed_words():
+    words = [END, "é", "a\x00", "a", "x" * 5000, *set(random_words(random.Random(3), 2000))]
+    listed = {word: count for count, word in enumerate(words[::2], 1)}
+    held = WordCounts(pa.array(listed), np.array(list(listed.values())))
+    asked = pa.array(["before the slice", *words])[1:]
+    assert held.of(asked).tolist() == [listed.get(word, 0) for word in words]
+
+
+def test_a_word_never_gets_the_count_of_another_with_its_hash(monkeypatch):
+    def lengths(words: pa.Array) -> np.ndarray:
+        return np.array([len(word) for word in words.to_pylist()], np.uint64)
+
+    monkeypatch.setattr("cohortline.llm.kernels.tokens.whole_hashes", lengths)
+    held = WordCounts(pa.array(["cat", "dog"]), np.array([5, 7]))
+    assert held.of(pa.array(["owl", "dog", "cat", "mouse"])).tolist() == [0, 0, 5, 0]
+
+
 def test_probabilities_of_all_next_tokens_add_up_to_one(model):
     scorer = model.scorer
     words, counts = zip(*model.vocabulary.select("word", "count").collect())
