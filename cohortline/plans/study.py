@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from functools import cached_property, partial
+from operator import call
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -316,12 +317,18 @@ class Study:
 
     @cached_property
     def patient_summary(self) -> DataFrame:
-        """The patient summary table."""
+        """The patient summary table. The cohort is prepared while the day facts are written."""
         facts, taken = self.day_facts, [*COHORT_COLUMNS, "severity_type"]
         episodes = timeline.episodes_beside(self.open_table("covid_episodes"), taken)
+
+        def stored_facts() -> DataFrame:
+            return facts if "day_facts" in self.stored_at else snapshot(facts, "day-facts")
+
+        def graded_cohort() -> DataFrame:
+            return self._with_course(self.confirmed_cohort, episodes, self.config.index_column)
+
         return summary.patient_summary(
-            facts if "day_facts" in self.stored_at else snapshot(facts, "day-facts"),
-            self._with_course(self.confirmed_cohort, episodes, self.config.index_column),
+            *side_by_side(self.spark, call, [stored_facts, graded_cohort]),
             self.table("covid_deaths"),
             self.vocabulary.features,
         )
