@@ -2,27 +2,29 @@
 
 Spark sums the tokens of each cell, a combination of one level per dimension. Iterative
 proportional fitting then finds a sampling probability per cell that meets the targets of all
-dimensions at once, and every document is drawn with the probability of its cell. Values that a
-target does not name form one level, so the targets, not the data, bound the number of cells.
+dimensions at once, and every document is drawn with the probability of its cell. Cells within the
+broadcast limit are fitted in memory; more are fitted by the same steps as a table.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.draws import uniform_draw
 from cohortline.llm.corpus import in_small_batches, whole_text
-from cohortline.llm.grouping import look_up
+from cohortline.llm.grouping import spare_name
 from cohortline.llm.kernels.topics import tokens_and_topics
-from cohortline.sources.scratch import snapshot
+from cohortline.operators.joins import BROADCAST_ROWS, hot_keys, spread_join
+from cohortline.sources.scratch import snapshot, supersede
 
 # Topics with the words that point to them.
 TOPIC_KEYWORDS = {
@@ -33,7 +35,6 @@ TOPIC_KEYWORDS = {
     "business": ("company", "customer", "investment", "market", "price", "revenue"),
 }
 GENERAL_TOPIC = "general"
-_MOST_CELLS = 2_000_000
 _MOST_PASSES, _TOLERANCE, _LARGEST_WEIGHT = 1000, 1e-9, 1e12
 
 
@@ -41,11 +42,12 @@ _MOST_PASSES, _TOLERANCE, _LARGEST_WEIGHT = 1000, 1e-9, 1e12
 class Tempered:
     """Target shares in proportion to a power of the present ones: 1 keeps them, 0 evens them.
 
-    The ``levels`` values with the most tokens are a level each, and all others one together.
+    Every value, null too, is a level of its own. To pool small values on purpose, give ``levels``:
+    that many values with the most tokens are then a level each, and all others one together.
     """
 
     exponent: float
-    levels: int = 100
+    levels: int | None = None
 
 
 # Explicit shares are given by value. The key None stands for nulls and all values not named.
@@ -64,11 +66,20 @@ class Marginal(NamedTuple):
 
 @dataclass(frozen=True)
 class Mixture:
-    """The named ``levels`` per dimension, the ``probabilities`` of cells, and their outcome."""
+    """The ``probabilities`` of cells, and as ``outcome`` a table of each level's marginal.
 
-    levels: dict[str, list[str]]
+    ``levels`` has the named values per dimension, or None where every value is a level.
+    """
+
+    levels: dict[str, list[str] | None]
     probabilities: DataFrame
-    marginals: list[Marginal]
+    outcome: DataFrame
+
+    @property
+    def marginals(self) -> list[Marginal]:
+        """The rows of ``outcome``, read into memory."""
+        rows = self.outcome.orderBy("dimension", "level").collect()
+        return [Marginal(*row) for row in rows]
 
     @classmethod
     def calibrate(cls, docs: DataFrame, targets: Mapping[str, Target], budget: float) -> Mixture:
@@ -84,29 +95,18 @@ class Mixture:
         values = (F.col(name).cast("string").alias(name) for name in targets)
         totals = snapshot(docs.groupBy(*values).agg(tokens), "token_totals")
         levels = {name: _named_levels(totals, name, target) for name, target in targets.items()}
-        shape = [len(named) + 1 for named in levels.values()]
-        if math.prod(shape) > _MOST_CELLS:
-            raise ValueError(f"the targets make more than {_MOST_CELLS} cells")
-
-        cells = totals.groupBy(_cell(levels).alias("cell")).agg(tokens).toArrow().sort_by("cell")
-        supply = cells["n_tokens"].to_numpy()
-        members = np.unravel_index(cells["cell"].to_numpy(), shape)
-        available = [np.bincount(own, supply, size) for own, size in zip(members, shape)]
-        shares = list(map(_shares, targets.values(), levels.values(), available))
-        usable = (have[share > 0].sum() for have, share in zip(available, shares))
-        total = min(budget * supply.sum(), *usable)
-        wanted = [_fill(have, share, total) for have, share in zip(available, shares)]
-        chances = rake(supply, members, wanted)
-
-        marginals = [
-            Marginal(name, level, *map(float, figures))
-            for name, own, have, goal in zip(levels, members, available, wanted)
-            for level, *figures in zip(
-                [None, *levels[name]], have, goal, np.bincount(own, supply * chances, len(goal))
-            )
-        ]
-        table = pa.table({"cell": cells["cell"], "probability": chances})
-        return cls(levels, docs.sparkSession.createDataFrame(table), marginals)
+        grouped = totals.groupBy(_cell(levels).alias("cell")).agg(tokens)
+        cells = snapshot(grouped, "cells")
+
+        shares = {name: _shares(cells, name, targets[name], levels[name]) for name in targets}
+        usable = F.sum(F.when(F.col("share") > 0, F.col("available")))
+        most = F.least(F.zeroifnull(usable), budget * F.sum("available"))
+        total = min(table.agg(most).first()[0] for table in shares.values())
+        goals = {name: _fill(table, total) for name, table in shares.items()}
+        raked = (_rake_in_memory if _fits(cells) else _rake_as_table)(cells, goals)
+
+        outcomes = (_outcome(raked, name, table) for name, table in goals.items())
+        return cls(levels, raked.select("cell", "probability"), reduce(DataFrame.union, outcomes))
 
     def draw(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """``docs`` with their ``probability`` and whether they are ``selected``.
@@ -114,11 +114,16 @@ class Mixture:
         The draw is a hash of id and text, so reruns and repeated rows decide alike. A row without
         tokens, or of a cell that calibration did not see, has the probability 0.
         """
-        cells = F.broadcast(self.probabilities)
-        chance = F.coalesce(F.when(F.col("n_tokens") > 0, F.col("probability")), F.lit(0.0))
-        return look_up(docs, _cell(self.levels), cells, "probability").withColumns(
+        key, value = spare_name(), spare_name()
+        keyed, cells = docs.withColumn(key, _cell(self.levels)), self.probabilities.toDF(key, value)
+        if _fits(cells):
+            joined = keyed.join(F.broadcast(cells), key, "left")
+        else:
+            joined = spread_join(keyed, cells, key, "left")
+        chance = F.coalesce(F.when(F.col("n_tokens") > 0, F.col(value)), F.lit(0.0))
+        return joined.withColumns(
             {"probability": chance, "selected": uniform_draw(seed, "doc_id", "text") < chance}
-        )
+        ).drop(key, value)
 
 
 def describe_documents(
@@ -158,36 +163,114 @@ def rake(
     return np.minimum(weights, 1)
 
 
-def _named_levels(totals: DataFrame, dimension: str, target: Target) -> list[str]:
+def _rake_in_memory(cells: DataFrame, goals: Mapping[str, DataFrame]) -> DataFrame:
+    rows = cells.toArrow().sort_by([(pc.field("cell", name), "ascending") for name in goals])
+    members, wanted = [], []
+    for dimension, table in goals.items():
+        goal = table.select("level", "wanted").toArrow()
+        own = pc.index_in(pc.struct_field(rows["cell"], dimension), goal["level"].combine_chunks())
+        members.append(own.to_numpy())
+        wanted.append(goal["wanted"].to_numpy())
+    chances = pa.array(rake(rows["n_tokens"].to_numpy(), members, wanted))
+    return cells.sparkSession.createDataFrame(rows.append_column("probability", chances))
+
+
+def _rake_as_table(cells: DataFrame, goals: Mapping[str, DataFrame]) -> DataFrame:
+    """The steps of :func:`rake`, each an aggregation by level and a join of the factors."""
+
+    def keyed(frame: DataFrame, dimension: str) -> DataFrame:
+        # In a struct, the null level joins like any other.
+        return frame.withColumn("key", F.struct(_level(dimension)))
+
+    def joined(frame: DataFrame, dimension: str, side: DataFrame) -> DataFrame:
+        if dimension in hot:
+            return spread_join(keyed(frame, dimension), side, "key", "left", hot[dimension])
+        return keyed(frame, dimension).join(F.broadcast(side), "key", "left")
+
+    hot = {name: hot_keys(keyed(cells, name), "key") for name in goals if not _fits(goals[name])}
+    state = cells.withColumns({"weight": F.lit(1.0), "error": F.lit(0.0)})
+    for at, (dimension, table) in enumerate(goals.items()):
+        wanted = table.select(F.struct("level").alias("key"), F.col("wanted").alias(f"wanted_{at}"))
+        state = supersede(state, joined(state, dimension, wanted).drop("key"), "weights")
+
+    chance = F.least("weight", F.lit(1.0))
+    have = F.sum(F.col("n_tokens") * chance)
+    weight = F.least(F.col("weight") * F.col("factor"), F.lit(_LARGEST_WEIGHT))
+    for _ in range(_MOST_PASSES):
+        for at, dimension in enumerate(goals):
+            factor = F.when(have > 0, F.max(f"wanted_{at}") / have).otherwise(1.0)
+            factors = keyed(state, dimension).groupBy("key").agg(factor.alias("factor"))
+            error = F.greatest(F.abs(F.col("factor") - 1), F.col("error") if at else F.lit(0.0))
+            step = joined(state, dimension, factors).withColumns({"weight": weight, "error": error})
+            state = supersede(state, step.drop("key", "factor"), "weights")
+        if state.where(F.col("error") >= _TOLERANCE).isEmpty():
+            break
+    return state.select("cell", "n_tokens", chance.alias("probability"))
+
+
+def _fits(frame: DataFrame) -> bool:
+    return frame.count() <= int(frame.sparkSession.conf.get(*BROADCAST_ROWS))
+
+
+def _named_levels(totals: DataFrame, dimension: str, target: Target) -> list[str] | None:
     if not isinstance(target, Tempered):
         return [level for level in target if level is not None]
+    if target.levels is None:
+        return None
     sizes = totals.dropna(subset=dimension).groupBy(dimension).agg(F.sum("n_tokens").alias("size"))
     return [row[0] for row in sizes.orderBy(F.desc("size"), dimension).take(target.levels)]
 
 
-def _cell(levels: Mapping[str, Sequence[str]]) -> Column:
-    number = F.lit(0).cast("long")
+def _cell(levels: Mapping[str, Sequence[str] | None]) -> Column:
+    fields = []
     for dimension, named in levels.items():
-        listed = F.lit(list(named)).cast("array<string>")
-        level = F.zeroifnull(F.array_position(listed, F.col(dimension).cast("string")))
-        number = number * (len(named) + 1) + level
-    return number
+        level = F.col(dimension).cast("string")
+        if named is not None:
+            level = F.when(F.array_contains(F.lit(list(named)).cast("array<string>"), level), level)
+        fields.append(level.alias(dimension))
+    return F.struct(*fields)
+
 
+def _level(dimension: str) -> Column:
+    return F.col("cell")[dimension].alias("level")
 
-def _shares(target: Target, named: Sequence[str], available: np.ndarray) -> np.ndarray:
+
+def _shares(cells: DataFrame, dimension: str, target: Target, named: list[str] | None) -> DataFrame:
+    """Each ``level`` that occurs or is named, with its ``available`` tokens and its ``share``."""
+    listed = [None, *(named or [])]
+    names, available = F.lit(listed).cast("array<string>"), F.col("available")
+    unseen = cells.sparkSession.range(0, 1, 1, 1).select(F.explode(names), F.lit(0.0))
+    rows = cells.select(_level(dimension), "n_tokens").union(unseen)
+    levels = rows.groupBy("level").agg(F.sum("n_tokens").alias("available"))
     if isinstance(target, Tempered):
-        return np.maximum(available, 1) ** target.exponent * (available > 0)
-    shares = np.array([target.get(level, 0) for level in (None, *named)], float)
-    if not (shares >= 0).all():
-        raise ValueError("target shares cannot be negative")
-    return shares
-
-
-def _fill(available: np.ndarray, shares: np.ndarray, total: float) -> np.ndarray:
-    """Split ``total`` by the shares, giving no level more than it has."""
-    wanted = np.zeros(len(shares))
-    open_levels = sorted(np.flatnonzero(shares), key=lambda at: available[at] / shares[at])
-    for done, level in enumerate(open_levels):
-        fair = (total - wanted.sum()) * shares[level] / shares[open_levels[done:]].sum()
-        wanted[level] = min(available[level], fair)
-    return wanted
+        share = F.when(available > 0, available**target.exponent).otherwise(0.0)
+    else:
+        shares = [float(target.get(level, 0)) for level in listed]
+        if not all(share >= 0 for share in shares):
+            raise ValueError("target shares cannot be negative")
+        place = F.zeroifnull(F.array_position(names, F.col("level")) - 1)
+        share = F.lit(shares)[place.cast("int")]
+    return snapshot(levels.withColumn("share", share), "levels")
+
+
+def _fill(levels: DataFrame, total: float) -> DataFrame:
+    """Add ``wanted``: ``total`` split by the shares, giving no level more than it has.
+
+    The tokens per share rise until no further level runs out.
+    """
+    available, share = F.col("available"), F.col("share")
+    rate, exhausted = 0.0, -1
+    while True:
+        runs_out = available <= share * rate
+        sums = F.sum(F.when(runs_out, available)), F.sum(F.when(~runs_out, share))
+        count, given, open_shares = levels.where(share > 0).agg(F.count_if(runs_out), *sums).first()
+        if count == exhausted or not open_shares:
+            return levels.withColumn("wanted", F.least(available, share * rate))
+        rate, exhausted = max(rate, (total - (given or 0)) / open_shares), count
+
+
+def _outcome(raked: DataFrame, dimension: str, goals: DataFrame) -> DataFrame:
+    expected = (F.col("n_tokens") * F.col("probability")).alias("expected")
+    rows = goals.unionByName(raked.select(_level(dimension), expected), allowMissingColumns=True)
+    sums = (F.sum(F.zeroifnull(name)).alias(name) for name in ("available", "wanted", "expected"))
+    return rows.groupBy(F.lit(dimension).alias("dimension"), "level").agg(*sums)

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortline.llm.mixing import Mixture, Tempered, describe_documents, rake
+from cohortline.operators.joins import BROADCAST_ROWS, HOT_KEY_ROWS
+from tests.helpers import settings
 from tests.llm.corpora import ODD_TEXTS, documents, table, with_clashes
 
 DESCRIBED = "doc_id long, text string, source string, lang string, topic string, n_tokens long"
@@ -61,6 +63,33 @@ def test_tempering_pools_the_small_levels_and_draws_alike_at_any_partitioning(do
     assert mixture.draw(docs.repartition(5)).exceptAll(mixture.draw(docs)).isEmpty()
 
 
+@pytest.mark.parametrize("broadcast_rows", [BROADCAST_ROWS[1], "10"])
+def test_each_of_many_small_sources_is_tempered_on_its_own(spark, broadcast_rows):
+    sizes = {"hot": 50_000, None: 100, **{f"small-{at}": 100 for at in range(999)}}
+    rows = [(at, None, name, "en", "law", size) for at, (name, size) in enumerate(sizes.items())]
+    docs = table(spark, rows, DESCRIBED)
+    with settings(spark, {BROADCAST_ROWS[0]: broadcast_rows}):
+        mixture = Mixture.calibrate(docs, {"lang": Tempered(0.7), "source": Tempered(0.5)}, 0.5)
+        chances = dict(mixture.draw(docs).select("source", "probability").collect())
+    rate = 0.5 * sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
+    assert chances == pytest.approx({name: rate / size**0.5 for name, size in sizes.items()})
+
+
+def test_cells_beyond_the_broadcast_limit_get_the_same_probabilities(spark):
+    sizes = {"web": (900, 800), None: (300, 280), "": (200, 190), "tiny": (2, 2)}
+    cells = [(name, *cell) for name, pair in sizes.items() for cell in zip(["en", None], pair)]
+    rows = [(at, None, name, lang, "law", size) for at, (name, lang, size) in enumerate(cells * 5)]
+    docs = with_clashes(table(spark, rows, DESCRIBED), "cell", "key", "probability")
+    targets = {"lang": {"en": 3, None: 2}, "source": Tempered(0.5)}
+    in_memory = Mixture.calibrate(docs, targets, 0.3).draw(docs).orderBy("doc_id").collect()
+    with settings(spark, {BROADCAST_ROWS[0]: "2", HOT_KEY_ROWS[0]: "1"}):
+        mixture = Mixture.calibrate(docs, targets, 0.3)
+        as_table = mixture.draw(docs).orderBy("doc_id").collect()
+    assert [row.asDict() for row in as_table] == [pytest.approx(row.asDict()) for row in in_memory]
+    assert min(row.probability for row in as_table if row.source == "tiny") == pytest.approx(1)
+    assert all(level.expected == pytest.approx(level.wanted) for level in mixture.marginals)
+
+
 def test_raking_keeps_the_odds_ratio_of_the_cells():
     supply = np.array([400.0, 100, 200, 300])
     members = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
