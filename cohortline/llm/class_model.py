@@ -2,11 +2,12 @@
 
 A token's probability is that of its class after the classes before it, times that of the token
 within its class. Classes come from distributed exchange clustering on the bigrams of the whole
-corpus. The most frequent words move between classes one by one. A rarer word has too few
+corpus. Every word with a minimum count moves between classes on its own. A rarer word has too few
 neighbours to go by, so it moves with the words that end like it, and so does an unknown word.
 
 Tokens are the runs between ASCII whitespace, with A to Z in lower case, and one end per text.
 Every token keeps its exact count: tasks hold those of the frequent ones and join the others.
+Likewise, they hold the classes of as many words as a broadcast may have, and join the others.
 """
 
 from __future__ import annotations
@@ -21,11 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.llm.corpus import ids_and_texts, in_small_batches, whole_text
+from cohortline.llm.grouping import look_up, per_key
 from cohortline.llm.kernels import exchange, tokens
+from cohortline.llm.kernels.exchange import Blocks
 from cohortline.llm.kernels.tokens import END, Scorer, Units
-from cohortline.sources.scratch import snapshot
+from cohortline.operators.joins import BROADCAST_ROWS
+from cohortline.sources.scratch import snapshot, supersede
 
 _COUNTS = "key long, count long"
+_PACKED = "block long, packed binary"
+_PAIRS = "first long, second long"
 _MOST_TRANSITIONS = 1 << 24
 
 
@@ -33,16 +39,18 @@ _MOST_TRANSITIONS = 1 << 24
 class Clustering:
     """The shape of a model.
 
-    ``single_words`` are clustered one by one and the others in ``endings`` groups. In each of the
-    ``steps``, a random half of them moves. ``held_words`` decides only which counts need a join.
+    Words that occur ``min_count`` times are clustered one by one, however many they are, unless
+    ``single_words`` asks for fewer. The others form ``endings`` groups. In each of the ``steps``,
+    a random half of all these units moves. ``held_words`` decides only which counts need a join.
     """
 
     classes: int = 64
     order: int = 3
-    single_words: int = 4096
+    single_words: int | None = None
     endings: int = 1024
     steps: int = 10
     held_words: int = 200_000
+    min_count: int = 20
 
     def __post_init__(self) -> None:
         if self.classes < 2 or self.order < 1 or self.classes**self.order > _MOST_TRANSITIONS:
@@ -51,12 +59,16 @@ class Clustering:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. ``vocabulary`` has every training token as ``word`` with its ``count``."""
+    """A fitted model. ``vocabulary`` has every training token as ``word`` with its ``count``.
+
+    ``joined_classes`` has the singly clustered words that ``scorer`` does not hold, if any.
+    """
 
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
     scorer: Scorer
+    joined_classes: DataFrame | None = None
 
     @classmethod
     def fit(cls, docs: DataFrame, shape: Clustering = Clustering()) -> ClassModel:
@@ -67,16 +79,19 @@ class ClassModel:
         totals = counted.groupBy("word", "ending").agg(F.sum("count").alias("count"))
         vocabulary = snapshot(totals, "vocabulary")
 
-        words, counts = _most_frequent(vocabulary, max(shape.held_words, shape.single_words, 1))
-        units = Units(pa.concat_arrays([words[: max(shape.single_words, 1)]]), shape.endings)
-        classes = _cluster(_count_ngrams(texts, units, np.arange(units.size), 2), units.size, shape)
-        ngrams = _count_ngrams(texts, units, classes, shape.order, shape.classes)
+        words, counts = _most_frequent(vocabulary, _least_count(vocabulary, shape.held_words))
+        units, blocks, others = _choose_units(vocabulary, shape)
+        classes, joined_classes = _cluster(texts, units, blocks, others, shape)
+        counter = partial(tokens.count_ngrams, units, classes, shape.order, shape.classes)
+        ngrams = _summed(_with_codes(texts, units, joined_classes).mapInArrow(counter, _COUNTS))
         transitions = _as_array(ngrams, (shape.classes,) * shape.order)
 
         class_tokens = transitions.reshape(-1, shape.classes).sum(axis=0)
-        unit_words, distinct_tokens = _words_per_unit(vocabulary, units)
+        unit_words, distinct_tokens = _words_per_unit(vocabulary, units, others)
         takes_unknown = np.bincount(classes[len(units.words) :], minlength=shape.classes) > 0
         outcomes = np.bincount(classes, unit_words, shape.classes) + takes_unknown
+        if joined_classes is not None:
+            outcomes += _as_array(joined_classes.groupBy("class").count(), (shape.classes,))
         scorer = Scorer(
             units,
             classes,
@@ -85,11 +100,15 @@ class ClassModel:
             words,
             counts,
         )
-        return cls(vocabulary, int(class_tokens.sum()), distinct_tokens, scorer)
+        return cls(vocabulary, int(class_tokens.sum()), distinct_tokens, scorer, joined_classes)
 
     def classes_of(self, words: list[str]) -> list[int]:
         """The class of each lower-cased word, known or not."""
-        return self.scorer.classes[self.scorer.units.of(pa.array(words, pa.string()))].tolist()
+        held = self.scorer.classes[self.scorer.units.of(pa.array(words, pa.string()))].tolist()
+        if self.joined_classes is None:
+            return held
+        joined = dict(self.joined_classes.where(F.col("word").isin(words)).collect())
+        return list(map(joined.get, words, held))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training) and three measures.
@@ -102,7 +121,9 @@ class ClassModel:
             "doc_id long, n_tokens long, n_known long, word_score double, class_score double, "
             "rare array<struct<word: string, times: long>>"
         )
-        parts = in_small_batches(ids_and_texts(docs)).mapInArrow(self.scorer.score, schema)
+        texts = in_small_batches(ids_and_texts(docs))
+        texts = _with_codes(texts, self.scorer.units, self.joined_classes)
+        parts = texts.mapInArrow(self.scorer.score, schema)
         parts = snapshot(parts.withColumn("row", F.monotonically_increasing_id()), "text_scores")
         rare = (
             parts.select("row", F.inline("rare"))
@@ -128,17 +149,21 @@ class ClassModel:
         )
 
 
-def _most_frequent(vocabulary: DataFrame, size: int) -> tuple[pa.Array, np.ndarray]:
-    """The end token, whether or not it occurs, then up to ``size`` words; and their counts.
+def _least_count(vocabulary: DataFrame, size: int) -> int:
+    """The least count that no more than ``size`` words reach.
 
-    The least count is read off the counts of counts. A sorted limit would send that many words
-    from every partition to one task.
+    It is read off the counts of counts. A sorted limit would send that many words from every
+    partition to one task.
     """
     histogram = vocabulary.groupBy("count").agg(F.count("*").alias("words")).toArrow()
     counts, words = (part.to_numpy() for part in histogram.sort_by([("count", "descending")]))
-    too_rare = int(counts[np.cumsum(words) > size].max(initial=0))
+    return int(counts[np.cumsum(words) > size].max(initial=0)) + 1
+
+
+def _most_frequent(vocabulary: DataFrame, least: int) -> tuple[pa.Array, np.ndarray]:
+    """The end token, whether or not it occurs, then the words with that count; and their counts."""
     is_word = F.col("word") != END
-    chosen = vocabulary.where(~is_word | (F.col("count") > too_rare)).withColumn("is_word", is_word)
+    chosen = vocabulary.where(~is_word | (F.col("count") >= least)).withColumn("is_word", is_word)
     order = [("is_word", "ascending"), ("count", "descending"), ("word", "ascending")]
     top = chosen.toArrow().sort_by(order)
     if not top.num_rows:
@@ -146,18 +171,56 @@ def _most_frequent(vocabulary: DataFrame, size: int) -> tuple[pa.Array, np.ndarr
     return top["word"].combine_chunks().cast(pa.string()), top["count"].to_numpy()
 
 
-def _words_per_unit(vocabulary: DataFrame, units: Units) -> tuple[np.ndarray, int]:
+def _choose_units(
+    vocabulary: DataFrame, shape: Clustering
+) -> tuple[Units, Blocks, DataFrame | None]:
+    """The held units, the blocks of all units, and any further ``word`` with its ``unit``.
+
+    Single words are numbered by falling count, and the ending groups follow them.
+    """
+    least = shape.min_count
+    if shape.single_words is not None:
+        least = max(least, _least_count(vocabulary, shape.single_words))
+    limit = int(vocabulary.sparkSession.conf.get(*BROADCAST_ROWS))
+    least_held = max(least, _least_count(vocabulary, limit))
+    words, _ = _most_frequent(vocabulary, least_held)
+
+    others, singles = None, len(words)
+    rest = vocabulary.where(F.col("count").between(least, least_held - 1) & (F.col("word") != END))
+    if least < least_held and not rest.isEmpty():
+        marks = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+        ranked = snapshot(rest.orderBy(F.desc("count"), "word").withColumns(marks), "ranked_words")
+        parts, shifts = ranked.groupBy("part").agg(F.min("row"), F.count("*")), {}
+        for part, first, size in sorted(parts.collect()):
+            shifts[part], singles = singles - first, singles + size
+        shift = F.lit([shifts.get(part, 0) for part in range(max(shifts) + 1)])[F.col("part")]
+        others = ranked.select("word", (F.col("row") + shift).alias("unit"), "ending")
+    held = np.append(np.arange(len(words)), singles + np.arange(shape.endings))
+    return Units(words, shape.endings), Blocks(held, singles + shape.endings), others
+
+
+def _words_per_unit(
+    vocabulary: DataFrame, units: Units, others: DataFrame | None
+) -> tuple[np.ndarray, int]:
     by_ending = _as_array(vocabulary.groupBy("ending").count(), (units.endings,))
     ending_of = Units(pa.array([], pa.string()), units.endings).of
     grouped = by_ending - np.bincount(ending_of(units.words), minlength=units.endings)
+    if others is not None:
+        grouped -= _as_array(others.groupBy("ending").count(), (units.endings,))
     return np.append(np.ones(len(units.words)), np.maximum(grouped, 0)), int(by_ending.sum())
 
 
-def _count_ngrams(
-    texts: DataFrame, units: Units, codes: np.ndarray, order: int, base: int | None = None
-) -> DataFrame:
-    counter = partial(tokens.count_ngrams, units, codes, order, base or units.size)
-    return _summed(texts.mapInArrow(counter, _COUNTS))
+def _with_codes(texts: DataFrame, units: Units, codes: DataFrame | None) -> DataFrame:
+    """Add to each text, as ``joined``, its rows of ``codes``, a table of words and numbers."""
+    if codes is None:
+        return texts
+    # Texts that share a hash only get rows that they do not need.
+    key = F.xxhash64("text")
+    keyed = texts.select(key.alias("key"), "text")
+    words = keyed.mapInArrow(partial(tokens.other_words, units), "key long, word string")
+    listed = F.collect_set(F.struct("word", "code"))
+    found = per_key(words.join(codes.toDF("word", "code"), "word"), "key", listed)
+    return look_up(texts, key, found.drop("rows"), "joined")
 
 
 def _summed(counts: DataFrame) -> DataFrame:
@@ -172,31 +235,85 @@ def _as_array(counts: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
     return dense
 
 
-def _cluster(bigrams: DataFrame, units: int, shape: Clustering) -> np.ndarray:
-    """The class of each unit. Moves made at once can clash, so the best state seen is kept."""
-    first, second = F.floor(F.col("key") / units), F.col("key") % units
-    sides = F.stack(F.lit(2), first, second, second, first + units).alias("unit", "neighbour")
-    grouped = bigrams.select(sides, "count").repartition("unit").groupBy("unit")
-    listed = F.collect_list(F.struct("neighbour", "count")).alias("neighbours")
-    contexts = snapshot(grouped.agg(listed), "contexts")
+def _cluster(
+    texts: DataFrame, units: Units, blocks: Blocks, others: DataFrame | None, shape: Clustering
+) -> tuple[np.ndarray, DataFrame | None]:
+    """The class of each held unit, and the ``class`` of each ``word`` of the others.
 
-    def count_bigrams(classes: np.ndarray) -> np.ndarray:
-        counter = partial(exchange.class_bigrams, classes, shape.classes)
-        return _as_array(_summed(contexts.mapInArrow(counter, _COUNTS)), (shape.classes,) * 2)
+    Moves made at once can clash, so the best state seen is kept.
+    """
+    classes = np.append(0, 1 + (blocks.held[1:] - 1) % (shape.classes - 1))
+    members = pairs = None
+    if others is not None:
+        first_class = 1 + (F.col("unit") - 1) % (shape.classes - 1)
+        members = others.select("unit", first_class.alias("class"))
+        texts = snapshot(_with_codes(texts, units, others.select("word", "unit")), "coded_texts")
+    counted = texts.mapInArrow(partial(tokens.count_held_pairs, units, blocks), _PACKED)
+    by_block = counted.repartition("block").sortWithinPartitions("block")
+    held_pairs = snapshot(by_block.mapInArrow(exchange.merge_blocks, _PACKED), "contexts")
+    if others is not None:
+        found = texts.mapInArrow(partial(tokens.other_pairs, units, blocks), _PAIRS)
+        sides = F.expr("stack(2, first, second, 0, second, first, 1) AS (unit, neighbour, side)")
+        summed = found.select(sides).groupBy("unit", "neighbour", "side").count()
+        pairs = supersede(texts, summed, "other_pairs")
+
+    contexts, best, last_move = held_pairs.select("*"), (-math.inf, classes, members), -1
+    for step in range(shape.steps + 1):
+        if members is not None:
+            joined = _joined_contexts(pairs, blocks, classes, members, shape.classes)
+            contexts = supersede(contexts, held_pairs.join(joined, "block", "full"), "contexts")
+        counter = partial(exchange.class_bigrams, blocks, classes, shape.classes)
+        bigrams = _as_array(_summed(contexts.mapInArrow(counter, _COUNTS)), (shape.classes,) * 2)
+        if (likelihood := exchange.log_likelihood(bigrams)) > best[0]:
+            best = likelihood, classes, members
+        if step == shape.steps:
+            break
 
-    classes = np.append(0, 1 + np.arange(units - 1) % (shape.classes - 1))
-    states = [(classes, count_bigrams(classes))]
-    for step in range(shape.steps):
         sweep, half = divmod(step, 2)
-        moving = contexts.where(f"unit > 0 AND pmod(xxhash64(unit, {sweep}), 2) = {half}")
-        moves = moving.mapInArrow(partial(exchange.best_moves, *states[-1]), "unit long, best long")
-        moved, best = (column.to_numpy() for column in moves.toArrow())
-        classes = classes.copy()
-        classes[moved] = best
-        if half and np.array_equal(classes, states[-2][0]):
+        moving = contexts.where(f"pmod(xxhash64(block, {sweep}), 2) = {half}")
+        mover = partial(exchange.best_moves, blocks, classes, bigrams)
+        moves = moving.mapInArrow(mover, "unit long, best long").where("unit > 0")
+        classes, members, moved = _apply_moves(moves, units, blocks, classes, members)
+        last_move = step if moved else last_move
+        if half and last_move < step - 1:
             break
-        states.append((classes, count_bigrams(classes)))
-    return max(states, key=lambda state: exchange.log_likelihood(state[1]))[0]
+
+    _, classes, members = best
+    if members is None:
+        return classes, None
+    return classes, snapshot(others.join(members, "unit").select("word", "class"), "classes")
+
+
+def _joined_contexts(
+    pairs: DataFrame, blocks: Blocks, classes: np.ndarray, members: DataFrame, size: int
+) -> DataFrame:
+    """Per block: the ``pairs`` of its units summed by side and class, and its ``members``."""
+    held = pairs.sparkSession.createDataFrame(pa.table({"unit": blocks.held, "class": classes}))
+    classed = pairs.join(held.union(members).toDF("neighbour", "class"), "neighbour")
+    cell = F.expr(f"if(unit = neighbour, {2 * size}, side * {size} + class)").alias("cell")
+    cells = classed.groupBy("unit", cell).agg(F.sum("count").alias("count"))
+
+    def listed(frame: DataFrame, name: str) -> DataFrame:
+        grouped = frame.groupBy((F.col("unit") % blocks.size).alias("block"))
+        return grouped.agg(F.collect_list(F.struct(*frame.columns)).alias(name))
+
+    return listed(cells, "joined").join(listed(members, "members"), "block", "left")
+
+
+def _apply_moves(
+    moves: DataFrame, units: Units, blocks: Blocks, classes: np.ndarray, members: DataFrame | None
+) -> tuple[np.ndarray, DataFrame | None, bool]:
+    """The classes of the held units and of the others after the moves, and whether any moved."""
+    any_moved = False
+    if members is not None:
+        moves = snapshot(moves, "moves")
+        any_moved, new_class = not moves.isEmpty(), F.coalesce("best", "class").alias("class")
+        members = snapshot(members.join(moves, "unit", "left").select("unit", new_class), "members")
+    is_held = ~F.col("unit").between(len(units.words), blocks.units - units.endings - 1)
+    moved, best = (column.to_numpy() for column in moves.where(is_held).toArrow())
+    classes = classes.copy()
+    classes[np.searchsorted(blocks.held, moved)] = best
+    return classes, members, any_moved or len(moved) > 0
 
 
 def _smoothed(counts: np.ndarray, in_use: np.ndarray) -> np.ndarray:

@@ -1,16 +1,84 @@
 """One step of exchange clustering on the neighbour counts of some units.
 
 The objective is the likelihood of a class bigram model (Kneser and Ney, 1993). A batch has a row
-per ``unit`` with its ``neighbours``: units that follow it, and, raised by the number of units,
-those that precede it. Class 0 is reserved for the end of a text.
+per ``block`` of units, with the ``packed`` counts of the pairs of units that tasks hold. If there
+are other units, ``joined`` has the counts of their pairs by class, and ``members`` their classes.
+Class 0 is reserved for the end of a text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
-from cohortline.llm.kernels.arrays import Batches
+from cohortline.llm.kernels.arrays import Batches, starts_run
+
+_BLOCK_UNITS, _LEAST_BLOCKS = 64, 4096
+# The pairs that a task gathers before it sums them, and the gains that it computes at a time.
+_HELD_PAIRS, _HELD_GAINS = 1 << 21, 1 << 16
+
+
+class Blocks(NamedTuple):
+    """So many ``units``, dealt into blocks in turn. Tasks hold those numbered in ``held``."""
+
+    held: np.ndarray
+    units: int
+
+    @property
+    def size(self) -> int:
+        """The number of blocks."""
+        return max(-(-self.units // _BLOCK_UNITS), _LEAST_BLOCKS)
+
+    @property
+    def width(self) -> int:
+        """A unit's possible neighbours: each held unit after it, each before it, and itself."""
+        return 2 * len(self.held) + 1
+
+
+def count_neighbours(blocks: Blocks, pairs: Iterator[np.ndarray]) -> Batches:
+    """Partial counts per block, from two-row arrays of adjacent places in ``blocks.held``."""
+    slot, block = np.divmod(blocks.held, blocks.size)
+    starts, span = (block * _BLOCK_UNITS + slot) * blocks.width, _BLOCK_UNITS * blocks.width
+
+    def merged(held: list[np.ndarray]) -> Batches:
+        keys = np.concatenate(held)
+        held.clear()
+        keys.sort()
+        bounds = np.searchsorted(keys, np.arange(blocks.size + 1) * span).tolist()
+        rows = {
+            block: _pack(*np.unique(keys[start:end] - block * span, return_counts=True))
+            for block, (start, end) in enumerate(pairwise(bounds))
+            if start < end
+        }
+        if rows:
+            yield pa.record_batch({"block": list(rows), "packed": list(rows.values())})
+
+    held = []
+    for first, second in pairs:
+        for unit, neighbour in ((first, second), (second, first + len(blocks.held))):
+            held.append(starts[unit] + np.where(first == second, blocks.width - 1, neighbour))
+        if sum(map(len, held)) >= 2 * _HELD_PAIRS:
+            yield from merged(held)
+    if held:
+        yield from merged(held)
+
+
+def merge_blocks(batches: Batches) -> Batches:
+    """One row per block, from partial counts that are sorted by block."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for block, parts in groupby(rows, itemgetter(0)):
+        held, added = [], 0
+        for _, packed in parts:
+            held.append(_unpack(packed))
+            added += len(held[-1][0])
+            if added >= _HELD_PAIRS:
+                held, added = [_summed(held)], 0
+        yield pa.record_batch({"block": [block], "packed": [_pack(*_summed(held))]})
 
 
 def log_likelihood(bigrams: np.ndarray) -> float:
@@ -18,54 +86,91 @@ def log_likelihood(bigrams: np.ndarray) -> float:
     return float(_x_log_x(bigrams).sum() - 2 * _x_log_x(bigrams.sum(axis=1)).sum())
 
 
-def class_bigrams(classes: np.ndarray, size: int, batches: Batches) -> Batches:
+def class_bigrams(blocks: Blocks, classes: np.ndarray, size: int, batches: Batches) -> Batches:
     """A task's part of each cell of the ``size`` by ``size`` matrix of class bigram counts."""
-    totals = np.zeros(size * size)
-    for batch in batches:
-        for unit, neighbours, counts in _units(batch):
-            follows = neighbours < len(classes)
-            cells = classes[unit] * size + classes[neighbours[follows]]
-            totals += np.bincount(cells, counts[follows], size * size)
+    totals = np.zeros((size, size))
+    for _, own, profiles in _profiles(blocks, classes, size, batches):
+        np.add.at(totals, own, profiles[:, :size])
+        np.add.at(totals, (own, own), profiles[:, -1] / 2)
     cells = np.flatnonzero(totals)
-    yield pa.record_batch({"key": cells, "count": totals[cells].astype(np.int64)})
-
-
-def best_moves(classes: np.ndarray, bigrams: np.ndarray, batches: Batches) -> Batches:
-    """For each unit, the class in which the objective is highest if no other unit moves."""
-    for batch in batches:
-        best = [_best_class(classes, bigrams, *row) for row in _units(batch)]
-        yield pa.record_batch({"unit": batch["unit"], "best": pa.array(best, pa.int64())})
-
-
-def _units(batch: pa.RecordBatch) -> zip:
-    ends = np.cumsum(batch["neighbours"].value_lengths().to_numpy())
-    entries = batch["neighbours"].flatten()
-    neighbours, counts = (entries.field(name).to_numpy() for name in ("neighbour", "count"))
-    return zip(batch["unit"].to_pylist(), np.split(neighbours, ends), np.split(counts, ends))
-
-
-def _best_class(
-    classes: np.ndarray, bigrams: np.ndarray, unit: int, neighbours: np.ndarray, counts: np.ndarray
-) -> int:
-    size, own = len(bigrams), classes[unit]
-    precedes, others = np.divmod(neighbours, len(classes))
-    is_self = others == unit
-    cells = precedes * size + classes[others]
-    after, before = np.bincount(cells, counts * ~is_self, 2 * size).reshape(2, size)
-    doubled = counts[is_self].sum() / 2
-
-    rest = bigrams.astype(float)
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= doubled
-    occurrences = after.sum() + doubled
-    class_totals = bigrams.sum(axis=1) - occurrences * (np.arange(size) == own)
-
-    cell_gains = _gain(rest, after) + _gain(rest.T, before)
-    np.fill_diagonal(cell_gains, _gain(rest.diagonal(), after + before + doubled))
-    gains = cell_gains.sum(axis=1) - 2 * _gain(class_totals, occurrences)
-    best = 1 + int(np.argmax(gains[1:]))
-    return best if gains[best] > gains[own] + 1e-6 else int(own)
+    yield pa.record_batch({"key": cells, "count": totals.flat[cells].astype(np.int64)})
+
+
+def best_moves(
+    blocks: Blocks, classes: np.ndarray, bigrams: np.ndarray, batches: Batches
+) -> Batches:
+    """The units for which another class is better if no other unit moves, with the best one."""
+    table, step = bigrams.astype(float), max(_HELD_GAINS // bigrams.size, 1)
+    for units, own, profiles in _profiles(blocks, classes, len(table), batches):
+        parts = (slice(start, start + step) for start in range(0, len(units), step))
+        best = np.concatenate([_best_classes(table, own[part], profiles[part]) for part in parts])
+        if (moved := best != own).any():
+            yield pa.record_batch({"unit": units[moved], "best": best[moved]})
+
+
+def _profiles(blocks: Blocks, classes: np.ndarray, size: int, batches: Batches) -> Iterator[tuple]:
+    """Per block: its units, their classes, and their neighbours summed by side and class."""
+    cells, width = 2 * size + 1, blocks.width
+    cell_of = np.concatenate([classes, classes + size, [2 * size]])
+    cell_of = cell_of.astype(np.min_scalar_type(cells))
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        units = np.arange(row["block"].as_py(), blocks.units, blocks.size)
+        own = classes[np.searchsorted(blocks.held, units)]
+        profiles = np.zeros(len(units) * cells)
+        if row["packed"].is_valid:
+            keys, counts = _unpack(row["packed"].as_py())
+            slots = keys // width
+            places = slots * cells + cell_of[keys - slots * width]
+            profiles += np.bincount(places, counts, len(profiles))
+        if "joined" in row.keys() and row["joined"].is_valid:
+            unit, cell, counts = (part.to_numpy() for part in row["joined"].values.flatten())
+            profiles[unit // blocks.size * cells + cell] += counts
+        if "members" in row.keys() and row["members"].is_valid:
+            unit, found = (part.to_numpy() for part in row["members"].values.flatten())
+            own[unit // blocks.size] = found
+        yield units, own, profiles.reshape(-1, cells)
+
+
+def _best_classes(bigrams: np.ndarray, own: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    size = len(bigrams)
+    after, before, doubled = profiles[:, :size], profiles[:, size:-1], profiles[:, -1:] / 2
+    is_own = own[:, None] == np.arange(size)
+    within, occurrences = after + before + doubled, after.sum(axis=1, keepdims=True) + doubled
+    gains = _gain(bigrams.diagonal() - within * is_own, within)
+    gains -= 2 * _gain(bigrams.sum(axis=1) - occurrences * is_own, occurrences)
+
+    for table, added, opposite in ((bigrams.T, after, before), (bigrams, before, after)):
+        unit, other = np.nonzero(added)
+        counts, each, shares_class = added[unit, other], np.arange(len(unit)), other == own[unit]
+        rest = table[other]
+        rest[each, own[unit]] -= counts
+        rest[shares_class] -= opposite[unit[shares_class]]
+        cell_gains = _gain(rest, counts[:, None])
+        cell_gains[each, other] = 0
+        starts = np.flatnonzero(starts_run(unit))
+        gains[unit[starts]] += np.add.reduceat(cell_gains, starts)
+    is_better = gains[:, 1:].max(axis=1) > gains[is_own] + 1e-6
+    return np.where(is_better, 1 + gains[:, 1:].argmax(axis=1), own)
+
+
+def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """Ascending keys and their counts. As gaps, and laid out by byte, they compress well."""
+    numbers = np.concatenate([keys[:1], keys[1:] - keys[:-1], counts]).astype("<i8")
+    planes = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"), np.uint8)
+    gaps, counts = np.stack(planes.reshape(8, -1), axis=1).view("<i8").reshape(2, -1)
+    return np.cumsum(gaps), counts
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys)
+    starts = np.flatnonzero(starts_run(keys[order]))
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
 
 
 def _gain(counts: np.ndarray, added: np.ndarray) -> np.ndarray:

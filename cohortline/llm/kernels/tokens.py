@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cohortline.llm.kernels.arrays import Batches, Lists, slices, string_bytes
+from cohortline.llm.kernels.exchange import Blocks, count_neighbours
 from cohortline.llm.kernels.words import scramble, whole_hashes
 
 # The token that ends every text. No word can equal it.
@@ -22,7 +24,7 @@ _HELD_WORDS, _HELD_NGRAMS = 1 << 19, 1 << 22
 
 
 class Units(NamedTuple):
-    """What is clustered: each of the ``words`` alone, and all others in groups by their ending."""
+    """The units that tasks hold: each of the ``words`` alone, and groups of words by ending."""
 
     words: pa.Array
     endings: int
@@ -57,6 +59,29 @@ class WordCounts:
         return np.where(found, self._counts[places], 0)
 
 
+class WordCodes:
+    """The ``codes`` of the units by word, in a hash table that a task builds once."""
+
+    def __init__(self, units: Units, codes: np.ndarray):
+        self._units, self._codes = units, codes
+        self._ranks = WordCounts(units.words, 1 + np.arange(len(units.words)))
+        self._clashing = np.flatnonzero(self._ranks.of(units.words) == 0)
+
+    def of(self, words: pa.Array, batch: pa.RecordBatch) -> np.ndarray:
+        """For each word, the code that was ``joined`` to the batch, or else that of its unit."""
+        held, ranks = self._units.words, self._ranks.of(words)
+        groups = len(held) + _endings(words, self._units.endings)
+        found = self._codes[np.where(ranks > 0, ranks - 1, groups)]
+        further = [(held.take(self._clashing), self._codes[self._clashing])]
+        if "joined" in batch.schema.names:
+            further.append(batch["joined"].flatten().flatten())
+        for listed, codes in further:
+            if len(listed):
+                places = pc.index_in(words, listed.cast(pa.string())).fill_null(-1).to_numpy()
+                found[places >= 0] = np.asarray(codes)[places[places >= 0]]
+        return found
+
+
 class Scorer(NamedTuple):
     """The part of a model that tasks hold. All logarithms are to base 10."""
 
@@ -71,9 +96,10 @@ class Scorer(NamedTuple):
         """Per text: its tokens, what classes and frequent words score, and its other words."""
         order, size = self.log_transitions.ndim, len(self.log_transitions)
         frequent = WordCounts(self.frequent_words, self.frequent_counts)
+        coded = WordCodes(self.units, self.classes)
         for batch in slices(batches, _SLICE_BYTES):
             words, tokens = tokenize(batch["text"])
-            classes = Lists(self.classes[self.units.of(words)][tokens.values], tokens.bounds)
+            classes = Lists(coded.of(words, batch)[tokens.values], tokens.bounds)
             transitions = self.log_transitions.ravel()[_ngram_keys(classes, order, size)]
             counts = frequent.of(words)
             log_counts = np.where(counts > 0, np.log10(counts + 0.5), 0)
@@ -138,10 +164,10 @@ def count_ngrams(
             distinct, counts = np.unique(keys[start : start + _BATCH_ROWS], return_counts=True)
             yield pa.record_batch({"key": distinct.astype(np.int64), "count": counts})
 
-    held, [end] = [], codes[units.of(pa.array([END]))]
+    held, coded = [], WordCodes(units, codes)
     for batch in slices(batches, _SLICE_BYTES):
-        words, bounds = _split(batch["text"])
-        symbols = _ended(codes[units.of(words)], bounds, end)
+        words, tokens = tokenize(batch["text"])
+        symbols = Lists(coded.of(words, batch)[tokens.values], tokens.bounds)
         held.append(_ngram_keys(symbols, order, base).astype(np.min_scalar_type(base**order)))
         if sum(map(len, held)) >= _HELD_NGRAMS:
             yield from merged(held)
@@ -149,6 +175,39 @@ def count_ngrams(
         yield from merged(held)
 
 
+def count_held_pairs(units: Units, blocks: Blocks, batches: Batches) -> Batches:
+    """Partial counts, by block, of the adjacent units of which tasks hold both."""
+    words, joined = len(units.words), blocks.units - units.size
+    pairs = _pairs(units, blocks, batches, held=True)
+    return count_neighbours(blocks, (pair - joined * (pair >= words) for pair in pairs))
+
+
+def other_pairs(units: Units, blocks: Blocks, batches: Batches) -> Batches:
+    """A row for each pair of adjacent units that :func:`count_held_pairs` leaves out."""
+    for first, second in _pairs(units, blocks, batches, held=False):
+        yield pa.record_batch({"first": first, "second": second})
+
+
+def other_words(units: Units, batches: Batches) -> Batches:
+    """With each text's ``key``, its distinct words that are not among those of the units."""
+    for batch in slices(batches, _SLICE_BYTES):
+        words, tokens = tokenize(batch["text"])
+        others, _ = tokens.where((units.of(words) >= len(units.words))[tokens.values]).tally()
+        keys = batch["key"].take(others.owners)
+        yield pa.record_batch({"key": keys, "word": words.take(others.values)})
+
+
+def _pairs(units: Units, blocks: Blocks, batches: Batches, held: bool) -> Iterator[np.ndarray]:
+    coded = WordCodes(units, blocks.held)
+    for batch in slices(batches, _SLICE_BYTES):
+        words, tokens = tokenize(batch["text"])
+        numbers = coded.of(words, batch)[tokens.values]
+        # Every text closes with the end token, so rolling puts one before every text.
+        pairs = np.stack([np.roll(numbers, 1), numbers])
+        is_held = (pairs < len(units.words)) | (pairs >= blocks.units - units.endings)
+        yield pairs.compress(is_held.all(axis=0) == held, axis=1)
+
+
 def _ngram_keys(symbols: Lists, order: int, base: int) -> np.ndarray:
     """The n-gram that ends at each symbol. Zeros, the symbol of the end, precede a text."""
     keys = earlier = symbols.values

@@ -11,8 +11,9 @@ import pyarrow as pa
 import pytest
 
 from cohortline.llm.class_model import ClassModel, Clustering
-from cohortline.llm.kernels.tokens import END, WordCounts
-from tests.helpers import by_key
+from cohortline.llm.kernels.tokens import END, Units, WordCodes, WordCounts
+from cohortline.operators.joins import BROADCAST_ROWS
+from tests.helpers import by_key, settings
 from tests.llm.corpora import ODD_TEXTS, documents, random_words, with_clashes, words_of
 
 SHAPE = Clustering(classes=8, single_words=16, endings=8, steps=6, held_words=20)
@@ -41,6 +42,29 @@ def test_exchange_clustering_keeps_parts_of_speech_apart(model):
     assert sum(map(len, found)) == len(set.union(*found))
 
 
+def test_thousands_of_words_with_one_ending_are_told_apart_by_their_neighbours(spark):
+    nouns, verbs = ([f"{at}{kind}ing" for at in range(2500)] for kind in "nv")
+    texts = [*(f"the {noun} sleeps" for noun in nouns), *(f"it {verb} well" for verb in verbs)]
+    model = ClassModel.fit(documents(spark, enumerate([*texts * 20, "seldom"])))
+    assert not set(model.classes_of(nouns)) & set(model.classes_of(verbs))
+    assert "seldom" not in model.scorer.units.words.to_pylist()
+
+
+def test_words_beyond_the_broadcast_limit_get_the_same_classes_and_scores(spark, training):
+    shape = Clustering(classes=8, endings=8, steps=3, held_words=20, min_count=2)
+    many = " ".join(random_words(random.Random(4), 5000) * 2)
+    docs = documents(spark, enumerate([*training, many, "echo echo echo"]))
+    held = ClassModel.fit(docs, shape)
+    in_parts = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {BROADCAST_ROWS[0]: "5", **in_parts}):
+        joined = ClassModel.fit(docs, shape)
+    assert held.joined_classes is None and joined.joined_classes.count() > 4096
+    words = ["unknown", "echo", *training[0].split(), *many.split()[:200]]
+    assert joined.classes_of(words) == held.classes_of(words)
+    found, expected = (each.score(docs).orderBy("doc_id").collect() for each in (joined, held))
+    assert found == [pytest.approx(row) for row in expected]
+
+
 def test_held_out_text_scores_better_than_by_unigrams_and_than_shuffled(spark, model):
     chance = random.Random(2)
     words = sentences(chance, 40).split()
@@ -83,6 +107,8 @@ def test_a_word_never_gets_the_count_of_another_with_its_hash(monkeypatch):
     monkeypatch.setattr("cohortline.llm.kernels.tokens.whole_hashes", lengths)
     held = WordCounts(pa.array(["cat", "dog"]), np.array([5, 7]))
     assert held.of(pa.array(["owl", "dog", "cat", "mouse"])).tolist() == [0, 0, 5, 0]
+    coded = WordCodes(Units(pa.array(["cat", "dog"]), 1), np.array([5, 7, 9]))
+    assert coded.of(pa.array(["owl", "dog", "cat"]), pa.record_batch({})).tolist() == [9, 7, 5]
 
 
 def test_probabilities_of_all_next_tokens_add_up_to_one(model):

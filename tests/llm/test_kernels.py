@@ -123,15 +123,18 @@ def test_an_exchange_move_is_the_best_of_all_moves():
         members = np.eye(size)[assigned]
         return members.T @ pairs @ members
 
+    blocks = exchange.Blocks(np.arange(units), units)
+    batches = list(exchange.count_neighbours(blocks, [np.stack([text, np.roll(text, -1)])]))
+    [cells] = exchange.class_bigrams(blocks, classes, size, batches)
+    assert np.array_equal(np.bincount(*cells.columns, size**2), by_class(classes).ravel())
+    best = classes.copy()
+    for moves in exchange.best_moves(blocks, classes, by_class(classes), batches):
+        best[moves["unit"].to_numpy()] = moves["best"].to_numpy()
     for unit in range(1, units):
-        counts = enumerate([*pairs[unit], *pairs[:, unit]])
-        listed = [{"neighbour": at, "count": count} for at, count in counts if count]
-        if listed:
-            batch = pa.record_batch({"unit": [unit], "neighbours": [listed]})
-            [move] = exchange.best_moves(classes, by_class(classes), [batch])
+        if pairs[unit].any():
             moved = (np.where(np.arange(units) == unit, to, classes) for to in range(size))
             outcomes = [exchange.log_likelihood(by_class(assigned)) for assigned in moved]
-            assert outcomes[move["best"][0].as_py()] == pytest.approx(max(outcomes[1:]))
+            assert outcomes[best[unit]] == pytest.approx(max(outcomes[1:]))
 
 
 def test_logistic_regression_recovers_known_weights():
