@@ -11,6 +11,7 @@ from cohortline.operators.concepts import SET_NAME, current_concepts
 from cohortline.operators.events import coded_events, dated
 from cohortline.operators.joins import Lookup
 from cohortline.operators.ordering import number_rows
+from cohortline.operators.partitions import shuffled_by
 from cohortline.operators.rows import stack
 from cohortline.plans.study import Source, Study
 from cohortline.sources.schemas import CODED_TABLES, CONDITIONS, EventTable
@@ -28,8 +29,10 @@ def cohorts_for_all_sets(spark: SparkSession, source: Source) -> DataFrame:
     study = Study.of(spark, source)
     sets = Lookup.of(current_concepts(study.table("concept_set_members")))
     recurs = F.datediff("date", "index_date") > study.config.reinfection_wait_days
+    events = _dated_events(study, CONDITIONS)
+    tasks = sets.tasks_to_tag(events, "concept_id")
     cohorts = (
-        sets.tag(_dated_events(study, CONDITIONS), "concept_id")
+        sets.tag_by(events, "concept_id", "person_id", tasks)
         .drop("concept_id")
         .distinct()
         .withColumn("index_date", F.min("date").over(Window.partitionBy("person_id", SET_NAME)))
@@ -40,7 +43,8 @@ def cohorts_for_all_sets(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     known = study.sites.keep(study.person_sites, "data_partner_id")
-    return cohorts.join(known, "person_id", "left_semi").select(cohorts.columns)
+    persons = shuffled_by(known.select("person_id"), "person_id", tasks)
+    return cohorts.join(persons, "person_id").select(cohorts.columns)
 
 
 def _person_sketches(study: Study, events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
