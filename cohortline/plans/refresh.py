@@ -32,7 +32,7 @@ from cohortline.sources.deliveries import DELIVERY_CUTOFFS, Delivery, split_at
 from cohortline.sources.inputs import DELIVERED
 from cohortline.sources.schemas import CODED_TABLES
 from cohortline.sources.scratch import snapshot
-from cohortline.sources.store import StoreError, TableStore
+from cohortline.sources.store import Origin, StoreError, TableStore
 from cohortline.sources.upserts import KeyedTable, reducing_with
 
 log = logging.getLogger(__name__)
@@ -108,7 +108,15 @@ class _Merge:
         return snapshot(persons.distinct(), "touched")
 
     def upsert(self, stage: Stage, rows: DataFrame) -> None:
-        """Merge rows. The stage counts as up to date if only the delivery changed the inputs."""
+        """Merge rows."""
+        stage.table.upsert(self.store, rows, self._announce(stage))
+
+    def upserted(self, stage: Stage, rows: DataFrame) -> DataFrame:
+        """Merge rows, and return them as written."""
+        return stage.table.upserted(self.store, rows, self._announce(stage))
+
+    def _announce(self, stage: Stage) -> Origin:
+        """Note the parameters. The new origin is current if just the delivery changed inputs."""
         origin = replace(self._origins[stage], batch=self.delivery.number)
         if record := self.store.whole_record(stage.name):
             earlier = record.origin
@@ -118,7 +126,7 @@ class _Merge:
                 log.warning("%s: other inputs have changed too, so it needs a build", stage.name)
                 origin = replace(origin, stamp=None, basis=None)
         note_parameters(self.store, stage.name, self.study)
-        stage.table.upsert(self.store, rows, origin)
+        return origin
 
 
 def _as_date(text: str | None) -> date | None:
@@ -216,10 +224,9 @@ def refresh_study(store: TableStore, study: Study, delivery: Delivery) -> None:
     part.adopt(COHORT.name, snapshot(person_keys(touched).keep(COHORT.table.read(store)), "cohort"))
 
     def renew(stage: Stage) -> None:
-        rows = snapshot(getattr(part, stage.name), stage.name)
-        part.adopt(stage.name, rows)
-        if stage in due:
-            merge.upsert(stage, rows)
+        rows = getattr(part, stage.name)
+        written = merge.upserted(stage, rows) if stage in due else snapshot(rows, stage.name)
+        part.adopt(stage.name, written)
 
     for day_stages in STEPS[1:-1]:
         side_by_side(store.spark, renew, day_stages)

@@ -8,14 +8,14 @@ per delivery thus stays in proportion to the delivery, and a read to the table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.operators.joins import KeySet
-from cohortline.sources.store import CHANGE, Origin, TableStore
+from cohortline.sources.store import CHANGE, Origin, TableRecord, TableStore
 
 # However small they are, this many upserts are folded in, to keep the number of files in check.
 MOST_CHANGES = 1000
@@ -30,13 +30,22 @@ def replacing_keys(*keys: str) -> Merge:
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
         dated = changes.withColumn("_latest", F.max(CHANGE).over(Window.partitionBy(*keys)))
         latest = dated.where(F.col(CHANGE) == F.col("_latest")).drop(CHANGE, "_latest")
-        key = F.struct(*keys)
-        changed = KeySet.of(changes.select(key.alias("_key")).distinct())
-        return changed.drop(stored.withColumn("_key", key)).drop("_key").unionByName(latest)
+        return _without_keys(stored, changes, keys).unionByName(latest)
 
     return merge
 
 
+def _without_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key has no change.
+
+    A struct makes nulls match, but a plain column is far cheaper to broadcast and to look up.
+    """
+    is_plain = len(keys) == 1 and not changes.where(F.isnull(keys[0])).count()
+    key = F.col(keys[0]) if is_plain else F.struct(*keys)
+    changed = KeySet.of(changes.select(key.alias("_key")).distinct())
+    return changed.drop(stored.withColumn("_key", key)).drop("_key")
+
+
 def reducing_with(reduce: Callable[[DataFrame], DataFrame]) -> Merge:
     """The merge that reduces old and new rows together, whatever their order, to one per key."""
     return lambda stored, changes: reduce(stored.unionByName(changes.drop(CHANGE)))
@@ -58,9 +67,16 @@ class KeyedTable:
 
         The table's new ``origin`` is recorded in the same step that makes the rows count.
         """
+        self._compact_if_due(store, store.append(self.name, self._in_order(rows), origin))
+
+    def upserted(self, store: TableStore, rows: DataFrame, origin: Origin = Origin()) -> DataFrame:
+        """:meth:`upsert` rows and return them as written, to be read until the next upsert."""
         record = store.append(self.name, self._in_order(rows), origin)
-        if record.changes_size >= record.size or record.changes >= MOST_CHANGES:
-            self.compact(store)
+        stored, changes = store.read_with_changes(self.name)
+        self._compact_if_due(store, record)
+        if changes is None:
+            return stored
+        return changes.where(F.col(CHANGE) == record.changes).drop(CHANGE)
 
     def read(self, store: TableStore) -> DataFrame:
         """The current rows."""
@@ -84,5 +100,9 @@ class KeyedTable:
         if record and record.in_spare:
             store.rewrite(self.name, store.read(self.name))
 
+    def _compact_if_due(self, store: TableStore, record: TableRecord) -> None:
+        if record.changes_size >= record.size or record.changes >= MOST_CHANGES:
+            self.compact(store)
+
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows.orderBy(*self.sorted_by) if self.sorted_by else rows

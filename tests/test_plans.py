@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from cohortline import Study
 from cohortline.feasibility.concept_sets import approx_set_overlaps
 from cohortline.operators.joins import BROADCAST_ROWS
+from cohortline.operators.rows import literal_table
 from cohortline.operators.summary import unit_inventory
 from cohortline.operators.timeline import merge_domain_facts
 from cohortline.quality.integrity import events_after_death
 from cohortline.sources.scratch import snapshot
+from cohortline.sources.store import CHANGE
+from cohortline.sources.upserts import replacing_keys
 from cohortline.streaming.runtime import rows_for
-from tests.helpers import assert_same_rows, plan_of, settings, shuffled_rows
+from tests.helpers import assert_rows, assert_same_rows, plan_of, settings, shuffled_rows
 
 
 @pytest.fixture(autouse=True)
@@ -96,3 +99,13 @@ def test_pairs_of_sets_are_formed_after_the_last_shuffle(spark, sample_study):
 def test_a_small_batch_looks_its_keys_up_inside_the_scan(spark):
     journal = snapshot(spark.range(1000), "journal").distinct()
     assert "In(id, [3,4,5])" in plan_of(rows_for(journal, spark.range(3, 6), "id"))
+
+
+@pytest.mark.parametrize("key", [1, None])
+def test_changed_rows_are_looked_up_by_their_plain_key_unless_it_is_null(spark, key):
+    old = {1: "old", 2: "old", None: "old"}
+    stored = snapshot(literal_table(spark, old.items(), "id long, value string"), "stored")
+    changes = literal_table(spark, [(key, "new", 1)], f"id long, value string, {CHANGE} int")
+    merged = replacing_keys("id")(stored, changes)
+    assert ("struct(id" in plan_of(merged)) == (key is None)
+    assert_rows(merged, list((old | {key: "new"}).items()))

@@ -140,6 +140,16 @@ def test_refreshed_study_equals_a_fresh_build_and_reports_read_it(spark, two_del
         assert_same_rows(getattr(stored, stage.name), getattr(study, stage.name))
 
 
+def test_a_delivery_writes_the_days_of_its_persons_once(spark, two_deliveries):
+    study, store = Study.of(spark, two_deliveries), TableStore(spark)
+    study_build(spark, refresh.as_delivered(study, FIRST), store.root)
+    with mock.patch.object(refresh, "snapshot", wraps=refresh.snapshot) as copies:
+        refresh.refresh_study(store, study, SECOND)
+    assert not any("date" in copy.args[0].columns for copy in copies.call_args_list)
+    for stage in (refresh.DAY_FACTS, refresh.SUMMARY):
+        assert_same_rows(stage.table.read(store), getattr(study, stage.name))
+
+
 def test_refresh_does_not_vouch_for_changes_outside_its_delivery(spark, tmp_path):
     records, store = Records(), TableStore(spark)
     records.member(1)
