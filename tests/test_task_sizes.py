@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortline.feasibility.concept_sets import cohorts_for_all_sets
 from cohortline.operators.joins import BROADCAST_ROWS
 from cohortline.operators.partitions import TASK_ROWS
+from cohortline.plans import tables
 from tests.helpers import assert_same_rows, defined, settings
 
 ROWS_PER_TASK = 3000
@@ -33,3 +34,8 @@ def test_cohorts_of_all_sets_are_made_in_small_tasks(spark, sample, broadcast_ro
     with settings(spark, {BROADCAST_ROWS[0]: broadcast_rows}):
         cohorts = cohorts_for_all_sets(spark, sample)
     assert_made_in_small_tasks(cohorts, sample, "cohorts_for_all_sets")
+
+
+def test_phase_features_are_made_in_small_tasks(spark, sample):
+    features = tables.phase_feature_values(spark, sample)
+    assert_made_in_small_tasks(features, sample, "phase_feature_values")
