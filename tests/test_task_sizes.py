@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.analyses.courses import first_last_occurrences
 from cohortline.feasibility.concept_sets import cohorts_for_all_sets
 from cohortline.operators.joins import BROADCAST_ROWS
 from cohortline.operators.partitions import TASK_ROWS
@@ -39,3 +40,8 @@ def test_cohorts_of_all_sets_are_made_in_small_tasks(spark, sample, broadcast_ro
 def test_phase_features_are_made_in_small_tasks(spark, sample):
     features = tables.phase_feature_values(spark, sample)
     assert_made_in_small_tasks(features, sample, "phase_feature_values")
+
+
+def test_first_and_last_occurrences_are_made_in_small_tasks(spark, sample):
+    occurrences = first_last_occurrences(spark, sample)
+    assert_made_in_small_tasks(occurrences, sample, "first_last_occurrences")
