@@ -97,8 +97,9 @@ def concept_version_drift(spark: SparkSession, source: Source) -> DataFrame:
     events = stack(coded_events(study.table(table.name), table) for table in CODED_TABLES)
     concepts = Lookup.of(contents)
     # Each person's concepts are spread over the versions only after the last large shuffle.
-    held = concepts.keep(events, "concept_id").drop("date").distinct().repartition("person_id")
-    matches = concepts.tag(held, "concept_id")
+    held = concepts.keep(events, "concept_id").drop("date").distinct()
+    tasks = concepts.tasks_to_tag(events, "concept_id")
+    matches = concepts.tag_by(held, "concept_id", "person_id", tasks)
     return beside(
         _VERSION,
         versions,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,9 @@ from cohortline.feasibility.concept_sets import cohorts_for_all_sets
 from cohortline.operators.joins import BROADCAST_ROWS
 from cohortline.operators.partitions import TASK_ROWS
 from cohortline.plans import tables
-from tests.helpers import assert_same_rows, defined, settings
+from cohortline.quality.membership import concept_version_drift
+from tests.helpers import assert_same_rows, defined, plan_of, settings
+from tests.records import COVID, Records
 
 ROWS_PER_TASK = 3000
 
@@ -45,3 +49,15 @@ def test_phase_features_are_made_in_small_tasks(spark, sample):
 def test_first_and_last_occurrences_are_made_in_small_tasks(spark, sample):
     occurrences = first_last_occurrences(spark, sample)
     assert_made_in_small_tasks(occurrences, sample, "first_last_occurrences")
+
+
+def test_version_drift_has_tasks_for_every_pair_of_a_record_and_a_version(spark, tmp_path):
+    records, persons, versions = Records(), range(1000), range(100, 190)
+    for person in persons:
+        records.member(person)
+    for version in versions:
+        records.concept_set(version, "CovidDiagnosis", [COVID + 1], latest=False)
+    drift = concept_version_drift(spark, records.write(tmp_path))
+    [tasks] = re.findall(r"hashpartitioning\(person_id#\w+, (\d+)\)", plan_of(drift))
+    assert int(tasks) * ROWS_PER_TASK >= len(persons) * len(versions)
+    assert_same_rows(drift, defined(tmp_path, "concept_version_drift"))
