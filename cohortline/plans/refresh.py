@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortline.columns import COHORT_DATES, FIRST_DIAGNOSIS, FIRST_POSITIVE, quoted
 from cohortline.operators.events import index_dates
+from cohortline.operators.partitions import shuffled_by, tasks_for
 from cohortline.operators.persons import born_within_shifts, largest_shift, person_keys
 from cohortline.operators.rows import stack
 from cohortline.operators.summary import unit_inventory, with_unit_lists
@@ -42,8 +43,10 @@ _REGISTER_COLUMNS = ("person_id", *COHORT_DATES, "data_partner_id", *_BATCH_COLU
 
 
 def _latest_measurements(rows: DataFrame) -> DataFrame:
+    """Few ids repeat, so rows are shuffled first: reducing them would sort whole input files."""
     fields = rows.drop("measurement_id", "first_load_date").columns
-    latest = rows.groupBy("measurement_id").agg(
+    spread = shuffled_by(rows, "measurement_id", tasks_for(rows.sparkSession, rows.count()))
+    latest = spread.groupBy("measurement_id").agg(
         F.max_by(F.struct(*fields), "load_date").alias("latest"),
         F.min("first_load_date").alias("first_load_date"),
     )

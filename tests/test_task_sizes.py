@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from cohortline.feasibility.concept_sets import cohorts_for_all_sets
 from cohortline.operators.joins import BROADCAST_ROWS
 from cohortline.operators.partitions import TASK_ROWS
 from cohortline.plans import tables
+from cohortline.plans.refresh import measurement_latest_delivery
 from cohortline.quality.membership import concept_version_drift
 from tests.helpers import assert_same_rows, defined, plan_of, settings
 from tests.records import COVID, Records
@@ -61,3 +63,8 @@ def test_version_drift_has_tasks_for_every_pair_of_a_record_and_a_version(spark,
     [tasks] = re.findall(r"hashpartitioning\(person_id#\w+, (\d+)\)", plan_of(drift))
     assert int(tasks) * ROWS_PER_TASK >= len(persons) * len(versions)
     assert_same_rows(drift, defined(tmp_path, "concept_version_drift"))
+
+
+def test_latest_measurements_are_chosen_in_small_tasks(spark, sample):
+    latest = measurement_latest_delivery(spark, sample, cutoffs=[date(2023, 6, 1)])
+    assert_made_in_small_tasks(latest, sample, "measurement_latest_delivery")
