@@ -68,3 +68,8 @@ def test_version_drift_has_tasks_for_every_pair_of_a_record_and_a_version(spark,
 def test_latest_measurements_are_chosen_in_small_tasks(spark, sample):
     latest = measurement_latest_delivery(spark, sample, cutoffs=[date(2023, 6, 1)])
     assert_made_in_small_tasks(latest, sample, "measurement_latest_delivery")
+
+
+def test_merged_days_are_made_in_small_tasks(spark, sample):
+    days = tables.merged_person_days(spark, sample)
+    assert_made_in_small_tasks(days, sample, "merged_person_days")
