@@ -161,8 +161,8 @@ def _numbered(members: DataFrame, number: int) -> DataFrame:
 def _changed_cohort_rows(merge: _Merge) -> DataFrame:
     """The new rows of the members with evidence or visits in a delivery."""
     evidence = merge.study.vocabulary.evidence(*(merge.rows(table.name) for table in CODED_TABLES))
-    touched = merge.persons_in(evidence, merge.rows("microvisits"))
-    study, cohort = merge.study.only(touched), CURRENT_COHORT.read(merge.store)
+    touched = person_keys(merge.persons_in(evidence, merge.rows("microvisits")))
+    study, cohort = merge.study.knowing(touched), CURRENT_COHORT.read(merge.store)
     stored = _numbered(cohort, 0).select(*_REGISTER_COLUMNS)
 
     index, number = study.config.index_column, F.lit(merge.delivery.number)
@@ -171,7 +171,7 @@ def _changed_cohort_rows(merge: _Merge) -> DataFrame:
         "first_batch": F.coalesce("before.first_batch", number),
         "index_batch": F.coalesce(F.when(index_kept, F.col("before.index_batch")), number),
     }
-    advanced = _advance_members(study, merge.delivery, person_keys(touched).keep(stored))
+    advanced = _advance_members(study, merge.delivery, touched.keep(stored))
     changed = snapshot(advanced.withColumns(batches).select(*_REGISTER_COLUMNS), "changed-members")
     shift = largest_shift(stack([stored, changed]), study.sites)
     return study.cohort_rows(changed, person_keys(changed), shift).select(cohort.columns)

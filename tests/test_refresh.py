@@ -22,6 +22,7 @@ from tests.helpers import (
     data_files,
     defined,
     failing,
+    plan_of,
     settings,
     shuffled_rows,
 )
@@ -189,3 +190,12 @@ def test_the_history_of_untouched_persons_is_hardly_shuffled(spark, tmp_path, jo
             job(store, study, delivery)
     build, merge = shuffled
     assert 0 < merge < 0.05 * build
+
+
+def test_new_cohort_rows_need_only_the_ids_of_the_changed_members(spark, two_deliveries):
+    study, store = Study.of(spark, two_deliveries), TableStore(spark)
+    refresh.refresh_cohort(store, study, FIRST)
+    with mock.patch.object(store, "append", wraps=store.append) as appended:
+        refresh.refresh_cohort(store, study, SECOND)
+    plan = plan_of(appended.call_args.args[1])
+    assert "/changed-members-" in plan and "/touched-" not in plan
