@@ -45,6 +45,11 @@ def test_day_facts_need_no_outer_merge_and_no_range_join(sample_study):
     assert not any("FullOuter" in join for join in joins)
 
 
+def test_day_facts_pass_through_one_window_with_each_table_packed(sample_study):
+    [window] = steps(plan_of(sample_study.day_facts.select("*")), "Window")
+    assert "diabetes" not in window and "creatinine" not in window
+
+
 @pytest.mark.parametrize("table", ["confirmed_cohort", "day_facts"])
 def test_no_row_per_patient_is_broadcast_beyond_the_limit(spark, sample, table):
     with settings(spark, {BROADCAST_ROWS[0]: "1000"}):
