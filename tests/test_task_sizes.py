@@ -73,3 +73,10 @@ def test_latest_measurements_are_chosen_in_small_tasks(spark, sample):
 def test_merged_days_are_made_in_small_tasks(spark, sample):
     days = tables.merged_person_days(spark, sample)
     assert_made_in_small_tasks(days, sample, "merged_person_days")
+
+
+def test_no_grouping_of_the_merged_days_is_sized_by_its_bytes(spark, sample):
+    with settings(spark, {TASK_ROWS[0]: "10"}):
+        plan = plan_of(tables.merged_person_days(spark, sample))
+    by_day = re.findall(r"hashpartitioning\(person_id#\w+, date#\w+, \d+\), (\w+)", plan)
+    assert by_day == ["REPARTITION_BY_NUM"] * 5
