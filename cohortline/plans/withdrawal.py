@@ -46,8 +46,8 @@ def withdraw_sites(store: TableStore, person: DataFrame, sites: Sequence[int]) -
         stored = table.read(store)
         before, removed = stored.count(), leaving.keep(stored).count()
         if removed or withdrawals != earlier and store.has_spare(name):
-            # Twice, so that neither folder of the table keeps any of their rows.
-            store.rewrite(name, table.rewrite(store, leaving.drop(stored)))
+            table.rewrite(store, leaving.drop(stored))
+            store.overwrite_old_rows(name)
         return name, before, removed, table.read(store).count()
 
     counts = side_by_side(store.spark, purge, names)

@@ -71,6 +71,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch_path(spark, "tables")
+        self._is_scratch = not root
 
     def path(self, name: str) -> str:
         """The folder of a table."""
@@ -149,6 +150,20 @@ class TableStore:
             self._mark_outdated(name)
         return self._scan(name, self._finish(name, new))
 
+    def overwrite_old_rows(self, name: str) -> None:
+        """After a :meth:`rewrite`, leave none of the replaced rows in the table's other folder.
+
+        A named folder gets the current rows there, for other tools to read. A scratch folder is
+        read only through this store, so it needs no second copy.
+        """
+        if not self._is_scratch:
+            self.rewrite(name, self.read(name))
+            return
+        in_spare = self._record(name).in_spare
+        self._save(_folder(name, not in_spare), self.read(name).limit(0))
+        if in_spare:
+            self._mark_outdated(name)
+
     def append(self, name: str, rows: DataFrame, origin: Origin = Origin()) -> TableRecord:
         """Store ``rows`` as the table's next change, or as the table if there is none yet."""
         record = self.whole_record(name)

@@ -10,11 +10,13 @@ import pytest
 
 from cohortline import Study, TableStore
 from cohortline.cli import REFRESHES, STREAMS, main
+from cohortline.operators.rows import literal_table
 from cohortline.plans.output import as_amended
+from cohortline.plans.withdrawal import withdraw_sites
 from cohortline.reports import reports
 from cohortline.sources.schemas import SCHEMAS
 from tests import records as r
-from tests.helpers import data_files
+from tests.helpers import assert_rows, data_files
 from tests.records import Records
 
 STAYING, LEAVING = 1, 2
@@ -97,3 +99,17 @@ def test_no_job_writes_them(folders, command):
     main([command[0], *folders, *command[1:]])
     assert data_files(folders[1]) - before
     assert stored_persons(folders[1]) == {STAYING}
+
+
+def test_a_scratch_study_loses_them_with_one_write_of_the_other_rows(spark):
+    rows = [(STAYING, STAYING), (LEAVING, LEAVING)]
+    person = literal_table(spark, rows, "person_id long, data_partner_id long")
+    store = TableStore(spark)
+    store.write("sites", person)
+    assert_rows(withdraw_sites(store, person, [LEAVING]), [("sites", 2, 1, 1)])
+    files = data_files(store.root)
+    assert stored_persons(store.root) == {STAYING}
+    assert sum(pq.read_metadata(path).num_rows for path in files) == 1
+
+    assert_rows(withdraw_sites(store, person, [LEAVING]), [("sites", 1, 0, 1)])
+    assert data_files(store.root) == files
