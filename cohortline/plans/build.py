@@ -15,7 +15,7 @@ from cohortline.operators.rows import literal_table
 from cohortline.plans.output import Withdrawals, as_amended, note_parameters, note_sheet_rows
 from cohortline.plans.stages import COHORT, STAGES, STEPS, SUMMARY, Origins, Stage
 from cohortline.plans.study import Source, Study
-from cohortline.session import side_by_side
+from cohortline.session import compilable_methods, side_by_side
 from cohortline.sources.store import StoreError, TableStore
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,8 @@ class StudyBuild:
         parameters. ``steps`` may be a leading part of the build.
         """
         spark, settle = self.study.spark, partial(self._settle, reuse=reuse)
-        results = [result for step in steps for result in side_by_side(spark, settle, step)]
+        with compilable_methods(spark):
+            results = [result for step in steps for result in side_by_side(spark, settle, step)]
         self.study.vocabulary.warn_of_unharmonized_sets()
         schema = "stage string, action string, row_count bigint, person_count bigint"
         return literal_table(spark, results, schema)

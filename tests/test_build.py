@@ -18,10 +18,11 @@ from cohortline.plans import build
 from cohortline.plans.refresh import refresh_cohort
 from cohortline.plans.stages import PERSON_STAGES, STAGES
 from cohortline.plans.withdrawal import site_withdrawal, withdraw_sites
+from cohortline.session import METHOD_LIMIT
 from cohortline.sources.deliveries import Delivery
 from cohortline.sources.schemas import SCHEMAS, InputError
 from cohortline.sources.store import StoreError
-from tests.helpers import assert_same_rows, data_files, defined, failing, run_sql
+from tests.helpers import assert_same_rows, data_files, defined, failing, run_sql, settings
 from tests.records import Records
 
 
@@ -186,3 +187,22 @@ def test_rehearsed_withdrawal_takes_the_largest_site(spark, damaged):
 def test_withdrawal_from_a_folder_without_a_study_is_refused(spark, sample_study, tmp_path):
     with pytest.raises(StoreError, match="no stage"):
         withdraw_sites(TableStore(spark, str(tmp_path)), sample_study.table("person"), [1])
+
+
+@pytest.mark.parametrize(("own", "used"), [(None, "8000"), ("20000", "20000")])
+def test_a_build_limits_generated_methods_unless_the_session_does(
+    spark, empty, monkeypatch, own, used
+):
+    limits = set()
+
+    def stop_writing(*_):
+        limits.add(spark.conf.get(METHOD_LIMIT))
+        raise OSError("simulated stop")
+
+    monkeypatch.setattr(TableStore, "write", stop_writing)
+    with settings(spark, {METHOD_LIMIT: used}):
+        if own is None:
+            spark.conf.unset(METHOD_LIMIT)
+        with pytest.raises(OSError, match="simulated stop"):
+            build.study_build(spark, empty)
+        assert limits == {used} and spark.conf.get(METHOD_LIMIT, None) == own
