@@ -13,7 +13,7 @@ from cohortline.operators.rows import literal_table, stack
 from cohortline.plans.build import StudyBuild
 from cohortline.plans.stages import DAY_FACTS, SUMMARY
 from cohortline.plans.study import Source, Study
-from cohortline.session import side_by_side
+from cohortline.session import compilable_methods, side_by_side
 from cohortline.sources.files import SharedPath
 from cohortline.sources.store import StoreError, TableStore
 
@@ -49,13 +49,15 @@ def with_keys(rows: DataFrame, secret: str) -> DataFrame:
     def digest(pad: str, message: Column) -> Column:
         return F.sha2(F.concat(pads.select(pad).scalar(), message), 256)
 
+    def digits(start: int, count: int) -> Column:
+        """Cut out as bytes, since cutting text walks through all its characters."""
+        return F.substring(F.col("pseudonym").cast("binary"), start, count).cast("string")
+
     message = F.col("person_id").cast("string").cast("binary")
     signed = rows.withColumn("pseudonym", digest("outer", F.unhex(digest("inner", message))))
-    draw = F.conv(F.substring("pseudonym", 33, 15), 16, 10).cast("long") % (2 * MOST_SHIFT_DAYS)
+    draw = F.conv(digits(33, 15), 16, 10).cast("long") % (2 * MOST_SHIFT_DAYS)
     shift = F.when(draw < MOST_SHIFT_DAYS, draw).otherwise(draw + 1) - MOST_SHIFT_DAYS
-    return signed.withColumns(
-        {"pseudonym": F.substring("pseudonym", 1, 32), "shift_days": shift.cast("int")}
-    )
+    return signed.withColumns({"pseudonym": digits(1, 32), "shift_days": shift.cast("int")})
 
 
 def deidentify(table: DataFrame, secret: str) -> DataFrame:
@@ -103,7 +105,8 @@ def release_study(study: Study, secret: str, release: TableStore, keys: TableSto
     def write(name: str) -> DataFrame:
         return release.write(name, deidentify(tables[name], secret))
 
-    return Release(*side_by_side(study.spark, write, tables), key_table)
+    with compilable_methods(study.spark):
+        return Release(*side_by_side(study.spark, write, tables), key_table)
 
 
 def deidentified_release(

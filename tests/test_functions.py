@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,16 @@ def test_birth_dates_are_completed_and_bounded(spark):
     assert evaluate(spark, "y int, m int, d int", birth, cases) == cases
 
 
+def test_a_birth_date_exists_exactly_if_its_parts_spell_a_date(spark):
+    years = -(2**31), -2000, -999, 0, 85, 999, 1000, 1900, 2000, 2023, 2024, 99999, 2**31 - 1
+    parts = product(years, (-1, *range(1, 14)), (-1, 1, *range(28, 33), 2**31 - 1))
+    imputed = demographics.impute_birth_date(*map(F.col, "ymd"))
+    spelled = F.concat_ws("-", *"ymd").try_cast("date")
+    rows = literal_table(spark, parts, "y int, m int, d int")
+    births = rows.select(F.unix_date(imputed), F.unix_date(spelled)).collect()
+    assert all(made == read for made, read in births) and any(made for made, _ in births)
+
+
 def test_age_counts_completed_years(spark):
     cases = {
         (date(2000, 2, 29), date(2021, 2, 27)): 20,

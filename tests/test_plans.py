@@ -39,6 +39,11 @@ def test_members_are_found_in_one_shuffle_with_concepts_pushed_into_the_scans(sa
     assert "value_source_value" not in plan
 
 
+def test_a_birth_date_is_put_together_once_and_without_text(sample_study):
+    plan = plan_of(sample_study.confirmed_cohort.select("*"))
+    assert plan.count("make_date") == 1 and "concat_ws" not in plan
+
+
 def test_day_facts_need_no_outer_merge_and_no_range_join(sample_study):
     joins = steps(plan_of(sample_study.day_facts.select("*")), r"\w*Join")
     assert joins and all("Join condition: None" in join for join in joins)
